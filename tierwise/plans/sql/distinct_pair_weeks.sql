@@ -1,0 +1 @@
+SELECT user_id, feature, week_start FROM numbered_weeks

@@ -1,0 +1 @@
+SELECT * FROM warehouse_events WHERE event_type = 'engagement'

@@ -1,0 +1 @@
+SELECT user_id, feature, event_time, event_date, week_start FROM uses

@@ -1,0 +1 @@
+SELECT * FROM csv_users

@@ -1,0 +1 @@
+SELECT user_id, feature, adoption_tier FROM pairs

@@ -1,0 +1 @@
+SELECT user_id, feature, tier_rank FROM pairs
