@@ -9,20 +9,30 @@ from pyspark.sql import functions as F
 
 from tierwise.functions import ColumnOrName, as_column
 
-_DATE_SHAPE = r"(?!0000)\d\d\d\d-\d\d-\d\d"
-_CLOCK_SHAPE = r"\d\d:\d\d:\d\d"
+_FIRST_TIME, _LAST_TIME = "0001-01-01 00:00:00", "9999-12-31 23:59:59"
 
 
 def parse_time(text: ColumnOrName) -> Column:
-    """``yyyy-MM-dd HH:mm:ss`` as a zoneless time, or null."""
+    """``yyyy-MM-dd HH:mm:ss`` as a zoneless time, or null.
+
+    This runs on every row of the log, where a regular expression would double the cost of the scan.
+    The cast takes a fraction only directly after the seconds, so appending one proves that the text
+    ends there. With a four-digit year, the full length then leaves no field short.
+    """
     text = as_column(text)
-    return F.when(text.rlike(rf"\A{_DATE_SHAPE} {_CLOCK_SHAPE}\z"), text.try_cast("timestamp_ntz"))
+    well_shaped = (
+        (F.octet_length(text) == len(_FIRST_TIME))
+        & text.between(_FIRST_TIME, _LAST_TIME)
+        & (F.instr(text, "-") == 5)
+        & text.contains(" ")
+    )
+    return F.when(well_shaped, F.concat(text, F.lit(".0")).try_cast("timestamp_ntz"))
 
 
 def parse_date(text: ColumnOrName) -> Column:
     """``yyyy-MM-dd`` as a date, or null."""
     text = as_column(text)
-    return F.when(text.rlike(rf"\A{_DATE_SHAPE}\z"), text.try_cast("date"))
+    return F.when(text.rlike(r"\A(?!0000)\d{4}-\d\d-\d\d\z"), text.try_cast("date"))
 
 
 def wall_clock(instant: ColumnOrName, zone: str) -> Column:
