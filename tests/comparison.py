@@ -6,6 +6,7 @@ from pathlib import Path
 import duckdb
 from pyspark.sql import DataFrame
 
+from tierwise.plans import with_common_terms
 from tierwise.sources.tables import LAYOUTS
 
 SPARK_TYPES = {
@@ -30,6 +31,12 @@ def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     return database
 
 
+def query(data_dir: str, select: str) -> list[tuple]:
+    """The rows of a query that may use the statements' common terms."""
+    with connect(data_dir) as database:
+        return database.sql(with_common_terms(select)).fetchall()
+
+
 def assert_matches_sql(result: DataFrame, statement: str, data_dir: str) -> int:
     """Check names, types and rows, in any order. Returns the number of rows."""
     with connect(data_dir) as database:

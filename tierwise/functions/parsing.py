@@ -35,6 +35,15 @@ def parse_date(text: ColumnOrName) -> Column:
     return F.when(text.rlike(r"\A(?!0000)\d{4}-\d\d-\d\d\z"), text.try_cast("date"))
 
 
+def evaluated_once(parsed: Column) -> Column:
+    """Select a costly expression that rows are then filtered by.
+
+    Spark copies an expression into each filter that it pushes down, and so computes it again. It
+    pushes no filter through a generator, which here yields exactly one row.
+    """
+    return F.explode(F.array(parsed))
+
+
 def wall_clock(instant: ColumnOrName, zone: str) -> Column:
     """The zoneless time that clocks in ``zone`` showed at a zoned timestamp."""
     epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")

@@ -3,48 +3,39 @@
 import uuid
 from collections.abc import Sequence
 
-from pyspark.ml import PipelineModel
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import FeatureHasher, VectorAssembler
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tierwise.sources.store import TableStore
 
-# Feature names are hashed into this many slots, so junk names cannot blow up the model.
-FEATURE_SLOTS = 512
-
 
 def fit_classifier(examples: DataFrame, inputs: Sequence[str], label: str) -> PipelineModel:
-    """Fit ``label`` (0 or 1) on numeric ``inputs`` of about unit size, plus an offset per feature.
+    """Fit ``label`` (0 or 1) on numeric ``inputs`` of about unit size.
 
-    The penalty amounts to a standard normal prior on each coefficient. It holds rare features to
-    the common rate and fades as examples grow in number.
+    With so few inputs, reweighted least squares converges in under ten passes over the examples,
+    where a gradient method takes a hundred. The penalty fades as examples grow in number.
     """
-    encoders = [
-        FeatureHasher(inputCols=["feature"], outputCol="feature_slot", numFeatures=FEATURE_SLOTS),
-        VectorAssembler(inputCols=[*inputs, "feature_slot"], outputCol="inputs"),
-    ]
-    # One faint example of each outcome keeps the fit defined for a log that has shown neither yet.
-    anchors = examples.sparkSession.range(2, numPartitions=1).select(
-        F.lit("").alias("feature"),
-        *[F.lit(0.0).alias(name) for name in inputs],
-        F.col("id").alias(label),
+    # Faint examples of both outcomes keep the fit defined for a log that is too young to show them.
+    anchors = examples.sparkSession.range(4, numPartitions=1).select(
+        *[(F.col("id") >= 2).cast("double").alias(name) for name in inputs],
+        F.col("id").isin(1, 3).cast("long").alias(label),
         F.lit(0.01).alias("weight"),
     )
-    training = examples.select("feature", *inputs, label, F.lit(1.0).alias("weight"))
-    learner = LogisticRegression(
+    training = examples.select(*inputs, label, F.lit(1.0).alias("weight")).unionByName(anchors)
+    learner = GeneralizedLinearRegression(
+        family="binomial",
         featuresCol="inputs",
         labelCol=label,
         weightCol="weight",
-        regParam=1 / max(examples.count(), 1),
-        standardization=False,
-        maxIter=60,
-        tol=1e-5,
+        predictionCol="score",
+        regParam=10 / max(examples.count(), 1),
+        tol=1e-3,
     )
-    fitted = learner.fit(PipelineModel(encoders).transform(training.unionByName(anchors)))
-    return PipelineModel([*encoders, fitted])
+    assembler = VectorAssembler(inputCols=list(inputs), outputCol="inputs")
+    return Pipeline(stages=[assembler, learner]).fit(training)
 
 
 def save_model(store: TableStore, model: PipelineModel) -> None:
@@ -61,5 +52,4 @@ def load_model(store: TableStore) -> PipelineModel:
 
 def with_score(rows: DataFrame, model: PipelineModel) -> DataFrame:
     """Add ``score``, the model's probability of outcome 1."""
-    score = vector_to_array(F.col("probability"))[1]
-    return model.transform(rows).select(*rows.columns, score.alias("score"))
+    return model.transform(rows).drop("inputs")

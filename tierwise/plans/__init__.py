@@ -30,6 +30,8 @@ TOPICS = (
     "measures",
 )
 
+_SQL = resources.files(__name__) / "sql"
+
 
 def jobs(topic: str | None = None) -> dict[str, Job]:
     """The jobs of one topic, or of all topics, by name."""
@@ -43,10 +45,12 @@ def jobs(topic: str | None = None) -> dict[str, Job]:
 
 
 def sql_statement(job: Job) -> str | None:
-    """DuckDB SQL for a job's result, over views named like the input tables; None if it has none."""
-    folder = resources.files(__name__) / "sql"
-    statement = folder / f"{job.__name__}.sql"
-    if not statement.is_file():
-        return None
-    terms = (folder / "common_terms.sql").read_text(encoding="utf-8")
-    return f"{terms}SELECT * FROM (\n{statement.read_text(encoding='utf-8')})"
+    """DuckDB SQL for a job's result, over views named like the input tables, if it has any."""
+    statement = _SQL / f"{job.__name__}.sql"
+    return with_common_terms(statement.read_text("utf-8")) if statement.is_file() else None
+
+
+def with_common_terms(select: str) -> str:
+    """Put the definitions that all statements share, such as ``uses``, in front of a query."""
+    terms = (_SQL / "common_terms.sql").read_text("utf-8")
+    return f"{terms}SELECT * FROM (\n{select})"

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StringType, TimestampNTZType, TimestampType
 
 from tierwise.functions.dates import event_day
-from tierwise.functions.parsing import parse_date, parse_time, wall_clock
+from tierwise.functions.parsing import evaluated_once, parse_date, parse_time, wall_clock
 from tierwise.sources.tables import LAYOUTS, SchemaError, require_columns
 
 # The documented event type and account types, and the segment of a user without a known type.
@@ -86,8 +86,7 @@ def bind_events(rows: DataFrame, mapping: EventMapping = LOG_EVENTS) -> DataFram
         rows = filter_event_type(rows, mapping.keep_type, mapping.event_type)
     time = _zoneless(rows, mapping.time, parse_time, mapping.zone)
     if isinstance(rows.select(mapping.time).schema[0].dataType, StringType):
-        # A filter is not pushed through a generator, so each text is parsed once and not twice.
-        time = F.explode(F.array(time))
+        time = evaluated_once(time)
     events = rows.select(
         F.col(mapping.user).alias("user_id"),
         F.col(mapping.feature).alias("feature"),

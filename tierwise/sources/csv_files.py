@@ -12,7 +12,7 @@ from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from tierwise.functions.dates import event_day, month_start
-from tierwise.functions.parsing import parse_time
+from tierwise.functions.parsing import evaluated_once, parse_time
 from tierwise.sources.binding import bind_users
 from tierwise.sources.store import Commit, Table
 from tierwise.sources.tables import LAYOUTS
@@ -115,22 +115,23 @@ def reject_report(event_lines: DataFrame, user_lines: DataFrame) -> DataFrame:
 
 
 def _split_records(lines: DataFrame, layout: StructType) -> DataFrame:
-    """Skip empty lines and headers; add ``well_formed`` and the fields, null where empty."""
+    """Skip empty lines and headers; add ``well_formed`` and a column for each declared field."""
     line, width = F.col("line_text"), len(layout)
-    quoted = line.contains('"')
-    # Most lines have no quotes, and splitting them is several times cheaper than the CSV parser.
-    plain = F.when(~quoted, F.split(line, ",", width + 1))
-    parsed = F.when(
-        quoted & line.rlike(r"\A" + ",".join([_FIELD] * width) + r"\z"),
-        F.from_csv(line, layout.simpleString(), {"escape": '"'}),
+    # Most lines have no quotes, and splitting them is several times cheaper than matching them.
+    tokens = F.when(~line.contains('"'), F.split(line, ",", width + 1)).when(
+        line.rlike(r"\A" + ",".join([_FIELD] * width) + r"\z"),
+        F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_FIELD}),")),
     )
-    # Filters are not pushed through a generator, so each line is split once however it is used.
-    split = lines.where(~line.isin("", ",".join(layout.names))).select(
-        "*", F.inline(F.array(F.struct(plain.alias("plain"), parsed.alias("parsed"))))
+    fields = {name: _unquote(F.get("tokens", index)) for index, name in enumerate(layout.names)}
+    return (
+        lines.where(~line.isin("", ",".join(layout.names)))
+        .withColumn("tokens", evaluated_once(tokens))
+        .withColumns({"well_formed": F.array_size("tokens").eqNullSafe(width), **fields})
+        .drop("tokens")
     )
-    fields = {
-        name: F.coalesce(F.nullif(F.get("plain", position), F.lit("")), F.col("parsed")[name])
-        for position, name in enumerate(layout.names)
-    }
-    well_formed = F.col("parsed").isNotNull() | F.array_size("plain").eqNullSafe(width)
-    return split.withColumns({"well_formed": well_formed, **fields}).drop("plain", "parsed")
+
+
+def _unquote(token: Column) -> Column:
+    """A field's text, or null if it is empty."""
+    inside = F.replace(F.substring(token, 2, F.length(token) - 2), F.lit('""'), F.lit('"'))
+    return F.when(token.isin("", '""'), None).when(token.startswith('"'), inside).otherwise(token)
