@@ -31,9 +31,12 @@ def test_rows_are_repeated_across_chunk_boundaries():
     assert rows_of(repeated) == [(n, copy) for n in (1, 3, 4, 7) for copy in range(1, n + 1)]
 
 
-def test_heavy_pairs_are_sequenced_like_any_other(spark, awkward_dir):
-    events = usage_log(spark, awkward_dir)
-    assert rows_of(use_sequence(events, heavy_rows=5)) == rows_of(use_sequence(events))
+@pytest.mark.parametrize("heavy_rows", [5, 100], ids=["heavy hours", "heavy pairs only"])
+def test_heavy_pairs_are_sequenced_like_any_other(spark, awkward_dir, heavy_rows):
+    around_the_clock = [("robot", "export", noon(0, 900 * (n // 2))) for n in range(500)]
+    events = usage_log(spark, awkward_dir).union(log(around_the_clock))
+    assert events.groupBy("user_id", "feature").count().where(f"count > {heavy_rows}").take(1)
+    assert rows_of(use_sequence(events, heavy_rows=heavy_rows)) == rows_of(use_sequence(events))
 
 
 def test_heavy_pairs_get_their_first_use(spark, awkward_dir):

@@ -14,6 +14,11 @@ def event_day(time: ColumnOrName) -> Column:
     return as_column(time).cast("date")
 
 
+def hour_number(time: ColumnOrName) -> Column:
+    """Whole wall-clock hours from the start of 1970 to a zoneless time."""
+    return F.unix_date(event_day(time)).cast("long") * 24 + F.hour(time)
+
+
 def week_start(day: ColumnOrName) -> Column:
     """The Monday on or before a date."""
     return F.trunc(day, "week")

@@ -8,7 +8,6 @@ from pyspark.sql import Column, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tierwise.functions import ColumnOrName, as_column
-from tierwise.functions.measures import rounded_ratio
 
 PAIR = ("user_id", "feature")
 
@@ -77,16 +76,12 @@ def fell_twice(current: ColumnOrName, previous: ColumnOrName, earlier: ColumnOrN
     return (as_column(current) < as_column(previous)) & (as_column(previous) < as_column(earlier))
 
 
-def rolling_average(uses: ColumnOrName, order: WindowSpec, rows: int) -> Column:
-    """The mean of the last ``rows`` rows, or of as many as there are so far, to two decimals."""
-    recent = order.rowsBetween(1 - rows, Window.currentRow)
-    return rounded_ratio(F.sum(uses).over(recent), F.count("*").over(recent), 2)
+def trailing_total(cumulative: ColumnOrName, order: WindowSpec, rows: int) -> Column:
+    """The sum of the last ``rows`` rows, as a difference of running totals.
 
-
-def above_rolling_average(uses: ColumnOrName, order: WindowSpec, rows: int) -> Column:
-    """1 when the row is at or above the unrounded mean of the last ``rows`` rows, else 0."""
-    recent = order.rowsBetween(1 - rows, Window.currentRow)
-    return (as_column(uses) * F.count("*").over(recent) >= F.sum(uses).over(recent)).cast("long")
+    A sliding frame would add up all of its rows again at every step.
+    """
+    return as_column(cumulative) - F.lag(cumulative, rows, 0).over(order)
 
 
 def calendar_total(uses: ColumnOrName, days: int) -> Column:

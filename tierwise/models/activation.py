@@ -15,6 +15,7 @@ from tierwise.functions.measures import default_if_missing
 from tierwise.functions.series import PAIR
 from tierwise.operators.activity import daily_counts
 from tierwise.operators.onboarding import TRIAL_DAYS, during_trial, trial_accounts
+from tierwise.operators.timeline import log_dates
 from tierwise.session import checkpoint
 
 # The normal quantile for a two-sided 95% interval.
@@ -78,14 +79,15 @@ def _cohort(
     usage: DataFrame, users: DataFrame, trial_days: int, outcome_days: int
 ) -> tuple[DataFrame, DataFrame]:
     """The fully observed trial accounts, and the same once per feature they used in the trial."""
-    days, followed = checkpoint(daily_counts(usage)), trial_days + outcome_days
-    log_start, log_end = (days.agg(end("event_date")).scalar() for end in (F.min, F.max))
+    log_start, log_end = log_dates(usage)
+    followed = trial_days + outcome_days
     trials = trial_accounts(users).where(
         (F.col("signup_date") >= log_start) & (span_days("signup_date", log_end) >= followed - 1)
     )
+    after_trial = F.col("days_since_signup").between(trial_days, followed - 1)
     # Outside the trial only the date matters, and inside it only the feature.
     activity = checkpoint(
-        trials.join(days, "user_id", "left")
+        trials.join(daily_counts(usage).repartition("user_id"), "user_id", "left")
         .withColumn("days_since_signup", span_days("signup_date", "event_date"))
         .groupBy(
             "user_id",
@@ -94,9 +96,7 @@ def _cohort(
         )
         .agg(
             F.sum(F.when(during_trial(trial_days), F.col("daily_uses"))).alias("uses"),
-            F.count_distinct(
-                F.when(F.col("days_since_signup").between(trial_days, followed - 1), F.col("event_date"))
-            ).alias("outcome"),
+            F.count_distinct(F.when(after_trial, F.col("event_date"))).alias("outcome"),
         )
     )
     accounts = activity.groupBy("user_id", "quarter").agg(

@@ -3,13 +3,13 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tierwise.functions.dates import span_days
+from tierwise.functions.dates import shift_date, span_days
 from tierwise.functions.measures import sum_if
 from tierwise.functions.series import PAIR
 from tierwise.models.classifier import fit_classifier, load_model, save_model, with_score
 from tierwise.operators.activity import daily_counts
 from tierwise.operators.retention import CHURN_DAYS
-from tierwise.operators.timeline import with_as_of
+from tierwise.operators.timeline import log_dates
 from tierwise.session import checkpoint
 from tierwise.sources.store import TableStore
 
@@ -38,11 +38,13 @@ def cutoff_snapshots(usage: DataFrame, earlier_cutoffs: int = 3) -> DataFrame:
     """
     ago, uses = F.col("days_ago"), F.col("daily_uses")
     past, recent = ago >= 0, ago.between(0, 7 * ACTIVE_WEEKS - 1)
+    _, log_end = log_dates(usage)
+    cutoff_date = shift_date(log_end, -(F.col("cutoff") + 1) * CHURN_DAYS)
     pairs = (
-        with_as_of(daily_counts(usage), "event_date")
+        daily_counts(usage)
         .repartition("user_id")
         .withColumn("cutoff", F.explode(F.sequence(F.lit(0), F.lit(earlier_cutoffs))))
-        .withColumn("days_ago", span_days("event_date", "as_of") - (F.col("cutoff") + 1) * CHURN_DAYS)
+        .withColumn("days_ago", span_days("event_date", cutoff_date))
         .where(ago >= -CHURN_DAYS)
         .groupBy(*PAIR, "cutoff")
         .agg(

@@ -1,10 +1,12 @@
 """Group users into personas by how they spread their use over the catalog's features."""
 
+from typing import NamedTuple
+
 import numpy as np
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.stat import Summarizer
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tierwise.functions.measures import default_if_missing
@@ -16,24 +18,35 @@ from tierwise.sources.store import Table, TableStore
 
 PROFILES = Table("persona_profiles", "persona bigint, users bigint, mean_mix map<string, double>")
 
-USERS_PER_TASK = 50_000
+USERS_PER_TASK = 200_000
+
+
+class _Groups(NamedTuple):
+    members: DataFrame
+    sizes: list[int]
+    means: np.ndarray
 
 
 def feature_mixes(usage: DataFrame, features: list[str]) -> DataFrame:
-    """Per user: their ``total_uses`` of ``features``, and each feature's share in them as ``mix``."""
-    share = F.transform(
-        F.lit(features).cast("array<string>"),
-        lambda name: default_if_missing(F.try_element_at("uses", name)) / F.col("total_uses"),
-    )
+    """Per user: their ``total_uses`` of ``features``, and each one's share of these as ``mix``."""
+    slot = F.array_position(F.lit(features).cast("array<string>"), F.col("feature"))
+    slots = list(range(1, len(features) + 1))
     return (
         lifetime_totals(usage.where(F.col("feature").isin(features)))
-        .repartition("user_id")
-        .groupBy("user_id")
-        .agg(
-            F.map_from_entries(F.collect_list(F.struct("feature", "total_uses"))).alias("uses"),
-            F.sum("total_uses").alias("total_uses"),
+        .select(
+            "user_id",
+            slot.alias("slot"),
+            F.col("total_uses").alias("uses"),
+            F.sum("total_uses").over(Window.partitionBy("user_id")).alias("total_uses"),
+        )
+        .groupBy("user_id", "total_uses")
+        .pivot("slot", slots)
+        .agg(F.sum(F.col("uses") / F.col("total_uses")))
+        .select(
+            "user_id",
+            "total_uses",
+            F.array([default_if_missing(str(n)) for n in slots]).cast("array<double>").alias("mix"),
         )
-        .select("user_id", "total_uses", share.alias("mix"))
     )
 
 
@@ -46,20 +59,22 @@ def usage_personas(
     """
     features = catalog_features(catalog)
     mixes = checkpoint(feature_mixes(usage, features))
-    members, means = _group(mixes, _centres(mixes, personas, seed))
+    members, sizes, means = _group(mixes, _centres(mixes, personas, seed))
     # k-means can leave a group empty. It is restarted from the mix that fits its own group worst.
     for _ in range(personas):
-        if len(means) == personas:
+        misfits = members.where("distance > 1e-24").orderBy(F.desc("distance"), "user_id")
+        if len(sizes) == personas or (worst := misfits.first()) is None:
             break
-        worst = members.where("distance > 1e-24").orderBy(F.desc("distance"), "user_id").first()
-        if worst is None:
-            break
-        members, means = _group(mixes, np.vstack([means, worst.mix]))
+        members, sizes, means = _group(mixes, np.vstack([means, worst.mix]))
 
-    mean_mix = F.map_from_arrays(F.lit(features), matrix_literal(means)[F.col("persona")])
-    profiles = members.groupBy("persona").agg(F.count("*").alias("users"))
+    persona = F.col("id")
+    profiles = store.spark.range(len(sizes), numPartitions=1).select(
+        persona.alias("persona"),
+        F.lit(sizes)[persona].alias("users"),
+        F.map_from_arrays(F.lit(features), matrix_literal(means)[persona]).alias("mean_mix"),
+    )
     with store.commit() as commit:
-        commit.replace(PROFILES, profiles.withColumn("mean_mix", mean_mix))
+        commit.replace(PROFILES, profiles)
     return members.select("user_id", "total_uses", "persona", "distance")
 
 
@@ -68,23 +83,27 @@ def _centres(mixes: DataFrame, personas: int, seed: int) -> np.ndarray:
     if users == 0:
         return np.empty((0, 0))
     # The starting centres are drawn by position, so the layout must follow from the data alone.
-    laid_out = mixes.repartition(users // USERS_PER_TASK + 1, "user_id").sortWithinPartitions("user_id")
-    points = laid_out.select(array_to_vector(F.col("mix")).alias("features"))
-    return np.array(KMeans(k=personas, seed=seed, maxIter=40, tol=1e-3).fit(points).clusterCenters())
+    points = (
+        mixes.repartition(users // USERS_PER_TASK + 4, "user_id")
+        .sortWithinPartitions("user_id")
+        .select(array_to_vector(F.col("mix")).alias("features"))
+    )
+    model = KMeans(k=personas, seed=seed, maxIter=40, tol=1e-3).fit(points)
+    return np.array(model.clusterCenters())
 
 
-def _group(mixes: DataFrame, centres: np.ndarray) -> tuple[DataFrame, np.ndarray]:
-    """Put each mix with its nearest centre. Returns the members, and the mean of each group."""
+def _group(mixes: DataFrame, centres: np.ndarray) -> _Groups:
+    """Put each mix with its nearest centre, and number the groups that are not empty."""
     distances = F.transform(matrix_literal(centres), _distance)
     nearest = F.array_position("distances", F.array_min("distances"))
     placed = mixes.withColumn("distances", distances).withColumn("centre", nearest)
-    groups = sorted(
-        placed.groupBy("centre").agg(Summarizer.mean(array_to_vector(F.col("mix")))).collect()
-    )
-    means = np.array([mean.toArray() for _, mean in groups])
-    in_use = F.lit([centre for centre, _ in groups]).cast("array<bigint>")
+    mean = Summarizer.mean(array_to_vector(F.col("mix"))).alias("mean")
+    groups = sorted(placed.groupBy("centre").agg(F.count("*").alias("users"), mean).collect())
+    means = np.array([group.mean.toArray() for group in groups])
+    in_use = F.lit([group.centre for group in groups]).cast("array<bigint>")
     members = placed.withColumn("persona", F.array_position(in_use, F.col("centre")) - 1)
-    return members.withColumn("distance", _distance(matrix_literal(means)[F.col("persona")])), means
+    members = members.withColumn("distance", _distance(matrix_literal(means)[F.col("persona")]))
+    return _Groups(members, [group.users for group in groups], means)
 
 
 def _distance(centre: Column) -> Column:

@@ -16,23 +16,22 @@ def event_quality_audit(
 
     The inputs are the tables as imported, before binding drops or merges anything.
     """
-    return _audit_events(raw_events, raw_users, catalog).unionByName(_audit_users(raw_users))
+    copies = raw_events.groupBy(*raw_events.columns).agg(F.count("*").alias("rows"))
+    return (
+        _audit_events(raw_events, raw_users, catalog)
+        .unionByName(_tally(copies, {"repeated_event": F.sum(F.col("rows") - 1)}))
+        .unionByName(_audit_users(raw_users))
+    )
 
 
 def _audit_events(raw_events: DataFrame, raw_users: DataFrame, catalog: DataFrame) -> DataFrame:
-    """One pass that narrows from distinct rows to pairs to features, each check at its own grain."""
-    pairs = (
-        raw_events.groupBy(*raw_events.columns)
-        .agg(F.count("*").alias("rows"))
-        .groupBy(*PAIR)
-        .agg(
-            F.sum("rows").alias("rows"),
-            sum_if(parse_time("event_time").isNull(), "rows").alias("bad_time"),
-            sum_if(~F.col("event_type").eqNullSafe(ENGAGEMENT), "rows").alias("other_event_type"),
-            F.sum(F.col("rows") - 1).alias("repeated_event"),
-        )
+    """Narrow from rows to pairs to features, so that no lookup is joined to the log itself."""
+    pairs = raw_events.groupBy(*PAIR).agg(
+        F.count("*").alias("rows"),
+        F.count_if(parse_time("event_time").isNull()).alias("bad_time"),
+        F.count_if(~F.col("event_type").eqNullSafe(ENGAGEMENT)).alias("other_event_type"),
     )
-    row_checks = ["bad_time", "other_event_type", "repeated_event"]
+    row_checks = ["bad_time", "other_event_type"]
     features = (
         _mark_listed(pairs, raw_users, "user_id")
         .groupBy("feature")

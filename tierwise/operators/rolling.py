@@ -10,13 +10,13 @@ from tierwise.functions.dates import shift_date, span_days
 from tierwise.functions.measures import default_if_missing, rounded_ratio, safe_percent, sum_if
 from tierwise.functions.series import (
     PAIR,
-    above_rolling_average,
     busiest_rank,
     by_day,
     by_pair,
     calendar_total,
-    rolling_average,
+    ordinal,
     running_total,
+    trailing_total,
 )
 from tierwise.operators.activity import daily_counts
 from tierwise.operators.timeline import fill_calendar, up_to, with_as_of, zero_when_idle
@@ -32,13 +32,21 @@ def daily_rolling_usage(
     Idle dates are skipped; `calendar_rolling_average` counts them. ``above_rolling_avg`` compares
     with the first of ``windows``. ``ordered`` sorts by user, feature and date.
     """
-    days = daily_counts(usage).withColumns(
-        {
-            **{f"rolling_{n}day_avg": rolling_average(USES, by_day(), n) for n in windows},
-            "cumulative_uses": running_total(USES, by_day()),
-            "above_rolling_avg": above_rolling_average(USES, by_day(), windows[0]),
-            "daily_use_rank": busiest_rank(USES),
-        }
+    totals = (
+        daily_counts(usage)
+        .withColumns({"cumulative_uses": running_total(USES, by_day()), "row": ordinal(by_day())})
+        .withColumns({f"last_{n}": trailing_total("cumulative_uses", by_day(), n) for n in windows})
+    )
+    length = {n: F.least("row", F.lit(n)) for n in windows}
+    at_or_above_mean = F.col(USES) * length[windows[0]] >= F.col(f"last_{windows[0]}")
+    days = totals.select(
+        *PAIR,
+        "event_date",
+        USES,
+        *[rounded_ratio(f"last_{n}", length[n], 2).alias(f"rolling_{n}day_avg") for n in windows],
+        "cumulative_uses",
+        at_or_above_mean.cast("long").alias("above_rolling_avg"),
+        busiest_rank(USES).alias("daily_use_rank"),
     )
     return days.orderBy(*PAIR, "event_date") if ordered else days
 

@@ -5,7 +5,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tierwise.functions.dates import span_days
+from tierwise.functions.dates import hour_number, span_days
 from tierwise.functions.series import PAIR, by_pair, ordinal, running_total, so_far
 from tierwise.operators.activity import event_calendar, lifetime_totals
 from tierwise.operators.skew import HEAVY_ROWS, heavy_keys, repeat_rows, salted_join
@@ -38,39 +38,43 @@ def _sequence_whole(events: DataFrame) -> DataFrame:
     )
 
 
-def _sequence_by_hour(events: DataFrame, chunk: int) -> DataFrame:
+def _sequence_by_hour(events: DataFrame, heavy_rows: int) -> DataFrame:
     """Sort each hour of a pair on its own, and carry the count over from the hours before."""
-    hour = [*PAIR, "hour"]
-    moments = (
-        events.groupBy(*PAIR, "event_time")
-        .agg(F.count("*").alias("uses"))
-        .withColumn("hour", F.unix_date(F.col("event_time").cast("date")) * 24 + F.hour("event_time"))
+    keys = [*PAIR, "hour"]
+    events = events.withColumn("hour", hour_number("event_time"))
+    hours = checkpoint(
+        events.groupBy(*keys).agg(F.count("*").alias("uses"), F.max("event_time").alias("last"))
     )
-    across, within = by_pair().orderBy("hour"), Window.partitionBy(*hour).orderBy("event_time")
-    carried = (
-        moments.groupBy(*hour)
-        .agg(F.sum("uses").alias("uses"), F.max("event_time").alias("last_time"))
-        .select(
-            *hour,
-            (running_total("uses", across) - F.col("uses")).alias("carried_uses"),
-            F.lag("last_time").over(across).alias("carried_time"),
-        )
-    )
-    placed = moments.join(carried, hour).select(
-        *PAIR,
-        "event_time",
-        "uses",
-        (F.col("carried_uses") + running_total("uses", within) - F.col("uses")).alias("before"),
-        F.coalesce(F.lag("event_time").over(within), "carried_time").alias("earlier_time"),
-    )
-    previous = F.when(F.col("copy") == 1, F.col("earlier_time")).otherwise(F.col("event_time"))
-    return repeat_rows(placed, "uses", chunk).select(
-        *PAIR,
-        "event_time",
-        (F.col("before") + F.col("copy")).alias("use_number"),
-        previous.alias("previous_time"),
+    across, within = by_pair().orderBy("hour"), Window.partitionBy(*keys).orderBy("event_time")
+    carried = hours.select(
+        *keys,
+        (running_total("uses", across) - F.col("uses")).alias("carried_uses"),
+        F.lag("last").over(across).alias("carried_time"),
     )
 
+    def place(runs: DataFrame) -> DataFrame:
+        """Number runs of simultaneous uses by the last use in each."""
+        return runs.join(carried, keys).select(
+            *PAIR,
+            "event_time",
+            (F.col("carried_uses") + running_total("count", within)).alias("use_number"),
+            F.coalesce(F.lag("event_time").over(within), "carried_time").alias("previous_time"),
+            "count",
+        )
+
+    if hours.where(F.col("uses") > heavy_rows).isEmpty():
+        return place(events.withColumn("count", F.lit(1))).drop("count")
+    # Even one hour can be too much for a task. It has only so many seconds, though, so its uses
+    # are counted per moment for the sort and unfolded again afterwards.
+    copies = repeat_rows(place(events.groupBy(*keys, "event_time").count()), "count", heavy_rows)
+    is_first = F.col("copy") == 1
+    return copies.withColumns(
+        {
+            "use_number": F.col("use_number") - F.col("count") + F.col("copy"),
+            "previous_time": F.when(is_first, F.col("previous_time")).otherwise(F.col("event_time")),
+        }
+    ).drop("count", "copy")
+
 
 def attach_first_use(events: DataFrame, heavy_rows: int = HEAVY_ROWS) -> DataFrame:
     """Tag every use with its day, its week and the days since the pair's first use."""

@@ -17,10 +17,16 @@ def up_to(usage: DataFrame, as_of: date | None) -> DataFrame:
     return dated if as_of is None else dated.where(F.col("event_date") <= as_of)
 
 
+def log_dates(usage: DataFrame) -> tuple[Column, Column]:
+    """The log's first and last use date, as constants. Both are null for an empty log."""
+    first, last = dated_uses(usage).agg(F.min("event_date"), F.max("event_date")).first()
+    return F.lit(first).cast("date"), F.lit(last).cast("date")
+
+
 def with_as_of(rollup: DataFrame, latest: str, as_of: date | None = None) -> DataFrame:
     """Add ``as_of``: the given date, or else the highest date in the column ``latest``.
 
-    Taking the date from the roll-up spares a second scan of the log.
+    For a roll-up far smaller than the log, this is cheaper than the second scan in `log_dates`.
     """
     if as_of is not None:
         return rollup.withColumn("as_of", F.lit(as_of))

@@ -46,22 +46,18 @@ def read_lines(reader: DataFrameReader | DataStreamReader, folder: str) -> DataF
 
 def check_event_lines(lines: DataFrame) -> DataFrame:
     """Add the typed event fields, and the ``reason`` for refusing the line, if there is one."""
-    records = _split_records(lines, LAYOUTS["feature_events"])
-    return records.withColumn("event_time", parse_time("event_time")).withColumn(
-        "reason",
-        F.when(~F.col("well_formed"), "malformed")
-        .when(F.isnull("user_id"), "missing_user")
-        .when(F.isnull("feature"), "missing_feature")
-        .when(F.isnull("event_time"), "bad_time"),
+    reason = _refusal().when(F.isnull("feature"), "missing_feature")
+    return (
+        _split_records(lines, LAYOUTS["feature_events"])
+        .withColumn("event_time", parse_time("event_time"))
+        .withColumn("reason", evaluated_once(reason.when(F.isnull("event_time"), "bad_time")))
     )
 
 
 def check_user_lines(lines: DataFrame) -> DataFrame:
     """Add the account fields, and the ``reason`` for refusing the line, if there is one."""
-    return _split_records(lines, LAYOUTS["app_users"]).withColumn(
-        "reason",
-        F.when(~F.col("well_formed"), "malformed").when(F.isnull("user_id"), "missing_user"),
-    )
+    records = _split_records(lines, LAYOUTS["app_users"])
+    return records.withColumn("reason", evaluated_once(_refusal()))
 
 
 def rejected(checked: DataFrame) -> DataFrame:
@@ -114,6 +110,10 @@ def reject_report(event_lines: DataFrame, user_lines: DataFrame) -> DataFrame:
     )
 
 
+def _refusal() -> Column:
+    return F.when(~F.col("well_formed"), "malformed").when(F.isnull("user_id"), "missing_user")
+
+
 def _split_records(lines: DataFrame, layout: StructType) -> DataFrame:
     """Skip empty lines and headers; add ``well_formed`` and a column for each declared field."""
     line, width = F.col("line_text"), len(layout)
@@ -125,7 +125,7 @@ def _split_records(lines: DataFrame, layout: StructType) -> DataFrame:
     fields = {name: _unquote(F.get("tokens", index)) for index, name in enumerate(layout.names)}
     return (
         lines.where(~line.isin("", ",".join(layout.names)))
-        .withColumn("tokens", evaluated_once(tokens))
+        .withColumn("tokens", tokens)
         .withColumns({"well_formed": F.array_size("tokens").eqNullSafe(width), **fields})
         .drop("tokens")
     )

@@ -133,6 +133,7 @@ class Commit(Snapshot):
             fields = StructType.fromDDL(table.columns)
             rows = rows.select([F.col(field.name).cast(field.dataType) for field in fields])
         if table.partition_by:
+            # Otherwise every task would leave a small file in every partition.
             rows = rows.hint("rebalance", *table.partition_by)
         layer = f"{table.name}/layer={self.state['version']:010d}-{uuid.uuid4().hex[:12]}"
         rows.write.partitionBy(*table.partition_by).parquet(f"{self.root}/{layer}")
