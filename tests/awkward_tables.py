@@ -17,7 +17,7 @@ from tierwise.sources.tables import LAYOUTS
 START = datetime(2023, 12, 4)
 
 # The last two names sort one way as UTF-8 bytes and the other way as UTF-16 code units.
-FEATURES = ["search", "export", "Search", "search ", "", "all", "null", 'a,"b"\\', "ｓ", "\U0001f4cc"]
+FEATURES = ["search", "export", "Search", "search ", "", "all", "null", 'a,"b"\\', "ｓ", "📌"]
 USERS = [f"u{number}" for number in range(24)] + ["", " u1", "U1", "ｕ", "\U0001f600", "x" * 300]
 TYPES = ["trial", "trial", "trial", "paid", "enterprise", "Trial", "", "unknown", "all", None]
 BAD_TIMES = [
@@ -37,7 +37,7 @@ BAD_TIMES = [
     "0000-01-01 00:00:00",
 ]
 BAD_DATES = [None, "", "2024-02-30", "2024-1-5", " 2024-01-05", "2024-01-05 10:00:00", "pending"]
-# Steps between uses that land on, or just beside, the limits of sessions, weeks, dormancy and churn.
+# Steps between uses that land on or beside the limits of sessions, weeks, dormancy and churn.
 STEPS = [timedelta(seconds=s) for s in (0, 1, 1799, 1800, 1801)] + [timedelta(days=1)] * 3
 LONG_STEPS = [timedelta(days=d) for d in (6, 7, 13, 14, 15, 29, 30, 31)]
 BAD_LINES = [
@@ -101,11 +101,17 @@ def _events(rng: random.Random, runs: int) -> list[tuple]:
             kind = rng.choice(["engagement"] * 12 + ["ENGAGEMENT", None])
             rows += [(user, feature, kind, str(at))] * rng.choice([1] * 60 + [12])
             at += rng.choice(LONG_STEPS if rng.random() < 0.15 else STEPS)
+    # An account that runs around the clock, and one on the verge of power use as the log ends.
+    end = max(datetime.fromisoformat(row[3]) for row in rows)
+    rows += [("robot", "export", None, str(START + timedelta(hours=5 * n))) for n in range(120)]
+    rows += [("keen", "search", None, str(end - timedelta(days=n))) for n in range(13, 36)]
     # The hours that daylight saving skips and repeats in the tests' time zone.
     for clock in ["01:45:00", "02:10:00", "02:40:00", "03:20:00"]:
-        rows += [("u1", "search", "engagement", f"{on} {clock}") for on in ("2024-03-10", "2023-11-05")]
+        for on in ["2024-03-10", "2023-11-05"]:
+            rows.append(("u1", "search", "engagement", f"{on} {clock}"))
     rows += [("u2", "export", "engagement", text) for text in BAD_TIMES]
-    rows += [(None, "search", None, "2031-01-01 00:00:00"), ("u3", None, None, "2031-01-01 00:00:00")]
+    # These are no uses, so they must not move the end of the log.
+    rows += [(*pair, None, "2031-01-01 00:00:00") for pair in [(None, "search"), ("u3", None)]]
     rows += [(None, None, None, None)] * 2
     rng.shuffle(rows)
     return rows
@@ -137,7 +143,7 @@ def _batches(rng: random.Random, events: list[tuple]) -> list[tuple]:
 
 def _updates(rng: random.Random, events: list[tuple]) -> list[tuple]:
     """Changes that take effect at the very second of a use, often with a rival in that second."""
-    moments = [(user, _time(text)) for user, _, _, text in events if user is not None and _time(text)]
+    moments = [(user, _time(text)) for user, *_, text in events if user is not None and _time(text)]
     chosen = [*rng.sample(moments, 40), ("only_in_feed", START)]
     chosen += chosen[:15]
     rows = [

@@ -14,7 +14,7 @@ class Stopped(Exception):
 
 @contextmanager
 def stop_at_commit(number: int = 1, after: bool = False) -> Iterator[None]:
-    """Stop when the given commit has written its files: just before it counts, or just ``after``."""
+    """Stop once the given commit has written its files: just before it counts, or ``after``."""
     publish, commits = TableStore._publish, count(1)
 
     def interrupted(store, state):

@@ -14,7 +14,8 @@ from tierwise.sources.tables import SchemaError, read_table
 def test_unusable_rows_are_dropped_and_empty_text_is_a_value():
     at = "2024-03-10 02:30:00"
     raw = [("", "", None, at), ("u", "f", "x", at), ("u", "f", "x", at)]
-    raw += [(None, "f", "x", at), ("u", None, "x", at), ("u", "f", "x", None), ("u", "f", "x", "junk")]
+    raw += [(None, "f", "x", at), ("u", None, "x", at)]
+    raw += [("u", "f", "x", None), ("u", "f", "x", "junk")]
     time = datetime(2024, 3, 10, 2, 30)
     assert rows_of(bind_events(frame("feature_events", raw))) == [
         ("", "", time),
@@ -34,7 +35,10 @@ def test_columns_and_event_type_can_be_mapped():
 
 @pytest.mark.parametrize(
     ("zone", "expected"),
-    [("UTC", datetime(2023, 11, 5, 6, 30, 0, 7)), ("Asia/Tokyo", datetime(2023, 11, 5, 15, 30, 0, 7))],
+    [
+        ("UTC", datetime(2023, 11, 5, 6, 30, 0, 7)),
+        ("Asia/Tokyo", datetime(2023, 11, 5, 15, 30, 0, 7)),
+    ],
 )
 def test_zoned_times_follow_the_mapped_zone_and_not_the_sessions(zone, expected):
     instant = datetime(2023, 11, 5, 6, 30, 0, 7, tzinfo=UTC)
@@ -64,7 +68,8 @@ def test_a_warehouse_user_is_trial_if_any_row_of_their_first_day_was_never_activ
     morning, evening, next_day = (datetime(2024, 1, *at) for at in [(1, 8), (1, 20), (2, 8)])
     raw = [(1, morning, evening), (1, evening, None), (2, morning, evening), (2, next_day, None)]
     users = bind_users(frame("warehouse_users", [*raw, (3, None, None)]), WAREHOUSE_USERS)
-    assert rows_of(users) == [(1, "trial", morning.date()), (2, None, morning.date()), (3, "trial", None)]
+    first_day = morning.date()
+    assert rows_of(users) == [(1, "trial", first_day), (2, None, first_day), (3, "trial", None)]
 
 
 def test_the_type_rule_is_a_parameter():

@@ -45,7 +45,7 @@ def split_user_lines(lines):
 
 
 def test_every_short_line_splits_as_a_strict_reader_would():
-    lines = ["".join(chars) for size in range(1, 8) for chars in itertools.product('a,"', repeat=size)]
+    lines = ["".join(chars) for n in range(1, 8) for chars in itertools.product('a,"', repeat=n)]
     records = {line: read_record(line) for line in lines}
     assert split_user_lines(lines) == {
         line: fields for line, fields in records.items() if fields and len(fields) == 3
@@ -101,7 +101,8 @@ def test_a_rerun_replaces_the_load(store, tmp_path):
 
 def test_archived_lines_come_back_unchanged_under_their_own_file_names(spark, tmp_path):
     names = ["plain.csv", "_a b+c%41/d=é.csv", ""]
-    lines = [(name, no, text) for name in names for no, text in enumerate(["a\rb", "", "c\r", " "], 1)]
+    texts = ["a\rb", "", "c\r", " "]
+    lines = [(name, line_no, text) for name in names for line_no, text in enumerate(texts, 1)]
     restore_exports(frame("event_csv_lines", lines), str(tmp_path))
     restored = csv_files.read_lines(spark.read, str(tmp_path))
     assert rows_of(restored.withColumn("source_file", export_name("source_file"))) == sorted(

@@ -24,7 +24,8 @@ def test_active_users_from_stored_sketches(spark, data_dir):
         """SELECT feature, grain, min(if(grain = 'all', event_date, period)), count(*),
                   count(DISTINCT user_id)
            FROM uses u, (VALUES ('week', u.week_start), ('all', NULL),
-                                ('month', date_trunc('month', u.event_date)::DATE)) g (grain, period)
+                                ('month', date_trunc('month', u.event_date)::DATE)
+                        ) periods (grain, period)
            GROUP BY feature, grain, period ORDER BY ALL""",
     )
     estimated = rows_of(jobs.approx_active_users(spark, data_dir))
@@ -61,7 +62,8 @@ def test_audience_overlap(spark, data_dir):
            GROUP BY 1 ORDER BY 1""",
     )
     estimated = rows_of(jobs.approx_audience_overlap(spark, data_dir))
-    for row, ((a, users_a), (b, users_b)) in zip(estimated, combinations(audiences, 2), strict=True):
+    exact = combinations(audiences, 2)
+    for row, ((a, users_a), (b, users_b)) in zip(estimated, exact, strict=True):
         either, both = len({*users_a} | {*users_b}), len({*users_a} & {*users_b})
         assert row[:2] == (a, b)
         assert row[2:] == pytest.approx((either, both), abs=0.04 * either)
@@ -70,7 +72,7 @@ def test_audience_overlap(spark, data_dir):
 
 def test_overlap_of_audiences_far_larger_than_a_sketch(spark):
     def audience(feature, start, end):
-        return spark.range(start, end).select(F.col("id").alias("user_id"), F.lit(feature).alias("feature"))
+        return spark.range(start, end).toDF("user_id").withColumn("feature", F.lit(feature))
 
     usage = audience("a", 0, 300_000).union(audience("b", 200_000, 400_000))
     [(_, _, either, both)] = rows_of(estimates.approx_audience_overlap(usage, catalog("a", "b")))

@@ -52,8 +52,8 @@ def test_only_exact_times_that_exist_are_parsed():
 
 
 def test_only_exact_dates_that_exist_are_parsed():
-    bad = ["2023-02-29", "2024-2-29", " 2024-02-29", "2024-02-29\n", "2024-02-29T", "0000-01-01", ""]
-    texts = frame("text string", [(text,) for text in ["2024-02-29", None, *bad]])
+    bad = ["2023-02-29", "2024-2-29", " 2024-02-29", "2024-02-29\n", "2024-02-29T", "0000-01-01"]
+    texts = frame("text string", [(text,) for text in ["2024-02-29", None, "", *bad]])
     parsed = texts.select("text", parse_date("text")).dropna()
     assert [tuple(row) for row in parsed.collect()] == [("2024-02-29", date(2024, 2, 29))]
 
@@ -68,7 +68,8 @@ def test_ratios_round_half_up_on_the_exact_value():
     ratios = frame("a bigint, b bigint", cases).withColumns(
         {"ratio": rounded_ratio("a", "b", 2), "percent": safe_percent("a", "b")}
     )
-    assert rows_of(ratios) == [(a, b, exact(a, b, "0.01"), exact(100 * a, b, "0.1")) for a, b in cases]
+    expected = [(a, b, exact(a, b, "0.01"), exact(100 * a, b, "0.1")) for a, b in cases]
+    assert rows_of(ratios) == expected
 
 
 def test_weeks_and_cycles_start_on_monday_also_before_1970():
@@ -94,14 +95,18 @@ def test_median_of_a_histogram_skips_nulls_and_averages_the_middle_two():
     assert rows_of(medians) == [("even", 2.5), ("odd", 4.0)]
 
 
-@pytest.mark.parametrize("rules", [TierRules(), TierRules(2, 6, 2, 15, 3), TierRules(1, 4, 5, 4, 2)])
+@pytest.mark.parametrize(
+    "rules", [TierRules(), TierRules(2, 6, 2, 15, 3), TierRules(1, 4, 5, 4, 2)]
+)
 def test_tier_rule_on_a_whole_grid(rules):
     def expected(uses, weeks):
         if uses < rules.occasional_uses:
             return "first_use"
         if rules.regular_uses <= uses < rules.power_uses and weeks >= rules.regular_weeks:
             return "regular"
-        return "power_user" if uses >= rules.power_uses and weeks >= rules.power_weeks else "occasional"
+        if uses >= rules.power_uses and weeks >= rules.power_weeks:
+            return "power_user"
+        return "occasional"
 
     grid = list(itertools.product(range(1, 30), range(1, 8)))
     tiers = frame("uses bigint, weeks bigint", grid).withColumn(

@@ -1,12 +1,13 @@
 """Stored tables end up the same however the feed is cut, repeated or interrupted."""
 
+from datetime import date, datetime
+
 import pytest
-from pyspark.sql import functions as F
 
 from tests.builders import accounts, as_batch, day, frame, log, noon, on_days, rows_of, weekly
 from tests.comparison import assert_matches_sql
 from tests.faults import Stopped, stop_at_commit
-from tierwise import TableStore
+from tierwise import TableStore, TierRules
 from tierwise.incremental.alerts import DormancyAlerts, PowerUserAlerts
 from tierwise.incremental.base import split_by_time
 from tierwise.incremental.counts import DailyCounts, PublishedWeeks
@@ -35,7 +36,9 @@ def last_written(store, table):
         (PublishedWeeks, upkeep.late_week_restatement, PublishedWeeks.restatements),
     ],
 )
-def test_broken_deliveries_replays_and_a_stop_change_nothing(spark, awkward_dir, store, kind, job, view):
+def test_broken_deliveries_replays_and_a_stop_change_nothing(
+    spark, awkward_dir, store, kind, job, view
+):
     events, batches = usage_log(spark, awkward_dir), read_table(spark, awkward_dir, "event_batches")
     broken_off = batches.where("row_no <= 40 AND batch_id != 7")
     kind(store).start(events)
@@ -75,6 +78,20 @@ def test_history_cannot_follow_batches(store):
         counts.start(log(weekly("a", "search", 1)))
 
 
+def test_a_table_cannot_be_continued_under_other_rules(store):
+    TierTable(store).start(log(weekly("a", "search", 1)))
+    with pytest.raises(ValueError, match="was built with rules"):
+        TierTable(store, TierRules(power_uses=30)).merge(batch(1, weekly("a", "search", 1)))
+
+
+def test_uses_at_both_ends_of_the_calendar_are_merged(store):
+    extremes = [("a", "search", datetime(1, 1, 1)), ("a", "search", datetime(9999, 12, 31))]
+    counts = DailyCounts(store)
+    counts.merge(batch(1, extremes))
+    counts.merge(batch(2, extremes))
+    assert rows_of(counts.read(), "event_date", "daily_uses") == [(date.min, 2), (date.max, 2)]
+
+
 def test_only_published_weeks_with_late_uses_are_restated(store):
     weeks = PublishedWeeks(store)
     weeks.start(log(weekly("a", "search", 2, 3)))
@@ -122,8 +139,8 @@ def test_a_power_user_is_announced_once_and_corrected_by_late_uses(store):
     assert last_written(store, PowerUserAlerts.ALERTS).isEmpty()
     alerts.merge(batch(3, on_days("u", "search", {-3: 1})))
     assert rows_of(alerts.read()) == [("u", "search", noon(21), 24)]
-    evidence = store.read(PowerUserAlerts.EVIDENCE).select(F.size("first_uses"), F.size("week_openers"))
-    assert tuple(evidence.first()) == (25, 5)
+    evidence = store.read(PowerUserAlerts.EVIDENCE).first()
+    assert (len(evidence.first_uses), len(evidence.week_openers)) == (25, 5)
 
 
 def test_a_dormancy_alert_is_raised_closed_and_withdrawn(store):

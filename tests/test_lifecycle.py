@@ -4,7 +4,18 @@ from datetime import date
 
 import pytest
 
-from tests.builders import accounts, catalog, day, frame, log, noon, on_days, rows_of, spread, weekly
+from tests.builders import (
+    accounts,
+    catalog,
+    day,
+    frame,
+    log,
+    noon,
+    on_days,
+    rows_of,
+    spread,
+    weekly,
+)
 from tierwise.functions.tiers import Tier
 from tierwise.operators import (
     activity,
@@ -23,7 +34,8 @@ FALL_AND_RECOVER = weekly("u", "search", 8, 8, 8, 1, 1)
 
 
 def test_idle_weeks_are_filled_through_a_given_date():
-    dense = trends.dense_weekly_trend(log(weekly("u", "search", 4, 2, 0, 0, 2, 0, 9)), until=day(36))
+    events = log(weekly("u", "search", 4, 2, 0, 0, 2, 0, 9))
+    dense = trends.dense_weekly_trend(events, until=day(36))
     assert rows_of(dense, "week_start", "uses_this_week", "usage_trend") == [
         (day(0), 4, "new"),
         (day(7), 2, "decreasing"),
@@ -85,7 +97,8 @@ def test_the_earliest_of_equally_long_streaks_is_reported():
 
 
 def test_a_tier_can_fall_and_recover():
-    assert rows_of(progression.tier_spells(log(FALL_AND_RECOVER)), "valid_from", "valid_to", "adoption_tier") == [
+    spells = progression.tier_spells(log(FALL_AND_RECOVER))
+    assert rows_of(spells, "valid_from", "valid_to", "adoption_tier") == [
         (day(0), day(14), "occasional"),
         (day(14), day(21), "regular"),
         (day(21), day(28), "occasional"),
@@ -123,7 +136,7 @@ def test_conversion_counts_day_30_and_not_day_31():
 
 
 def test_survival_does_not_hold_brief_observation_against_a_user():
-    events = log(FALL_AND_RECOVER, on_days("old", "search", {0: 1}), on_days("new", "search", {20: 1}))
+    events = log(FALL_AND_RECOVER, weekly("old", "search", 1), on_days("new", "search", {20: 1}))
     assert rows_of(progression.time_to_power_survival(events)) == [("search", 28, 2, 1, 0.5)]
 
 
@@ -158,7 +171,10 @@ def test_series_run_on_to_an_as_of_date_beyond_the_log():
     triangle = retention.weekly_retention(events, as_of=day(15))
     assert rows_of(triangle, "weeks_since", "retention_pct") == [(0, 100.0), (1, 0.0), (2, 0.0)]
     mix = trends.weekly_trend_mix(events, as_of=day(15))
-    assert rows_of(mix, "week_start", "new_users", "lapsed_users") == [(day(0), 1, 0), (day(7), 0, 1)]
+    assert rows_of(mix, "week_start", "new_users", "lapsed_users") == [
+        (day(0), 1, 0),
+        (day(7), 0, 1),
+    ]
     active = rolling.rolling_active_users(events, spans=(1, 2), as_of=day(2))
     assert rows_of(active.drop("feature")) == [
         (day(0), 1, 1, 100.0),
@@ -184,7 +200,9 @@ def test_co_adoption_at_a_lower_tier():
     ]
 
 
-@pytest.mark.parametrize(("adopters", "bundles"), [(100, [(["export", "search"], 2, 7, 0.07)]), (101, [])])
+@pytest.mark.parametrize(
+    ("adopters", "bundles"), [(100, [(["export", "search"], 2, 7, 0.07)]), (101, [])]
+)
 def test_a_bundle_exactly_at_the_support_threshold_is_listed(adopters, bundles):
     everyone = [weekly(f"u{n}", "search", 3) for n in range(adopters)]
     seven = [weekly(f"u{n}", "export", 3) for n in range(7)]

@@ -25,7 +25,7 @@ def auc(scores, outcomes):
 
 
 def scrambled_ending(events, days):
-    """The log with the uses of its last ``days`` dates all handed to one made-up user and feature."""
+    """The log with all uses of its last ``days`` dates handed to one made-up pair."""
     end = events.agg(F.max(F.col("event_time").cast("date"))).first()[0]
     late = F.datediff(F.lit(end), "event_time") < days
     return events.withColumns(
@@ -97,7 +97,8 @@ def test_churn_scores_do_not_depend_on_what_follows_the_cutoff(spark, small_dir,
 def test_personas_are_tight_stable_and_stored(spark, medium_dir, store):
     counts = query(
         medium_dir,
-        "SELECT user_id, feature, total_uses FROM pair_counts SEMI JOIN feature_catalog USING (feature)",
+        """SELECT user_id, feature, total_uses
+           FROM pair_counts SEMI JOIN feature_catalog USING (feature)""",
     )
     uses = pd.DataFrame(counts).pivot(index=0, columns=1, values=2).fillna(0)
     mixes = uses.div(uses.sum(axis=1), axis=0).to_numpy()
@@ -121,7 +122,8 @@ def test_personas_are_tight_stable_and_stored(spark, medium_dir, store):
 @pytest.mark.parametrize("mixes", [1, 2, 5])
 def test_every_distinct_mix_gets_a_persona_however_rare(store, mixes):
     crowd = [weekly(f"u{n}", "search", 1 + n % 3) for n in range(200)]
-    rare = [weekly(f"rare{n}", "search", 50) + weekly(f"rare{n}", "export", n**3) for n in range(1, mixes)]
+    rare = [weekly(f"rare{n}", "search", 50) for n in range(1, mixes)]
+    rare += [weekly(f"rare{n}", "export", n**3) for n in range(1, mixes)]
     grouped = personas.usage_personas(log(*crowd, *rare), catalog("search", "export"), store)
     assert {row.persona for row in grouped.collect()} == set(range(mixes))
     assert grouped.agg(F.max("distance")).first()[0] == pytest.approx(0)
@@ -175,8 +177,8 @@ def test_the_forecast_beats_repeating_the_last_week(spark, medium_dir):
     predicted = rows_of(jobs.feature_usage_forecast(spark, medium_dir))
     assert [row[:3] for row in predicted] == [row[:3] for row in expected]
     assert all(0 <= row[3] < np.inf for row in predicted)
-    error, naive_error = (sum(abs(row[2] - row[3]) for row in rows) for rows in (predicted, expected))
-    assert error < 0.9 * naive_error
+    naive_error = sum(abs(actual - repeated) for *_, actual, repeated in expected)
+    assert sum(abs(actual - guess) for *_, actual, guess in predicted) < 0.9 * naive_error
 
 
 def test_the_forecast_does_not_depend_on_what_follows_the_cutoff(spark, small_dir):
@@ -228,7 +230,8 @@ def test_the_effect_estimate_follows_only_fully_observed_trial_accounts(spark, m
            FROM (
                SELECT count(DISTINCT event_date)
                           FILTER (event_date - signup_date BETWEEN 14 AND 73) AS outcome,
-                      list(DISTINCT feature) FILTER (event_date - signup_date BETWEEN 0 AND 13) AS tried,
+                      list(DISTINCT feature)
+                          FILTER (event_date - signup_date BETWEEN 0 AND 13) AS tried,
                       count(*) OVER () AS everyone, sum(outcome) OVER () AS total
                FROM log_end, accounts LEFT JOIN uses USING (user_id)
                WHERE user_type = 'trial'

@@ -30,11 +30,12 @@ logs = st.lists(bursts, min_size=1, max_size=40).map(
 @settings(max_examples=8)
 @given(logs)
 def test_lifetime_totals_equal_a_plain_count(uses):
-    dates = defaultdict(list)
+    dates, weeks = defaultdict(list), defaultdict(set)
     for user, feature, at in uses:
         dates[user, feature].append(at.date())
+        weeks[user, feature].add(at.isocalendar()[:2])
     assert rows_of(activity.pair_totals(log(uses))) == sorted(
-        (*pair, len(days), len(set(days)), len({d.isocalendar()[:2] for d in days}), min(days), max(days))
+        (*pair, len(days), len(set(days)), len(weeks[pair]), min(days), max(days))
         for pair, days in dates.items()
     )
 
@@ -92,7 +93,13 @@ def unusual_settings(spark):
 @pytest.mark.usefixtures("unusual_settings")
 @pytest.mark.parametrize(
     "name",
-    ["tier_classification", "usage_sessions", "load_events_csv", "upsert_users", "stream_rolling_usage"],
+    [
+        "tier_classification",
+        "usage_sessions",
+        "load_events_csv",
+        "upsert_users",
+        "stream_rolling_usage",
+    ],
 )
 def test_results_do_not_depend_on_session_settings(spark, awkward_dir, name):
     job = jobs()[name]

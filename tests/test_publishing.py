@@ -11,7 +11,8 @@ from tierwise.sources.tables import SchemaError, read_table
 
 
 def test_a_stopped_run_is_finished_from_its_own_inputs(spark, awkward_dir, store):
-    events, users = (read_table(spark, awkward_dir, name) for name in ("feature_events", "app_users"))
+    events = read_table(spark, awkward_dir, "feature_events")
+    users = read_table(spark, awkward_dir, "app_users")
     with stop_at_commit(4), pytest.raises(Stopped):
         publishing.publish_reports(events, users, store)
     finished = store.folders()

@@ -110,7 +110,8 @@ def test_tier_report_shows_each_pairs_own_last_two_weeks():
 
 def test_tiers_and_standing_on_both_sides_of_every_threshold():
     tiers = tier_classification(log(*BOUNDARY_USES))
-    assert rows_of(tiers, "user_id", "adoption_tier", "usage_rank_in_feature", "usage_percentile") == [
+    standing = ["usage_rank_in_feature", "usage_percentile"]
+    assert rows_of(tiers, "user_id", "adoption_tier", *standing) == [
         (user, tier, rank, percentile) for user, *_, tier, rank, percentile in BOUNDARIES
     ]
 

@@ -24,7 +24,7 @@ def test_work_folders_are_new_and_lie_in_the_folder_that_the_cluster_names():
     session.sparkContext.setCheckpointDir.assert_not_called()
 
 
-@pytest.mark.parametrize("master", ["yarn", "spark://example.invalid:7077", "local-cluster[2,1,1024]"])
+@pytest.mark.parametrize("master", ["yarn", "spark://example.invalid", "local-cluster[2,1,1024]"])
 def test_a_cluster_never_falls_back_to_a_local_folder(master):
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(session_on(master, None))

@@ -1,31 +1,43 @@
 """Every exact job gives the same columns, types and rows as its SQL statement."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from tests.comparison import assert_matches_sql
 from tierwise.plans import jobs, sql_statement
 
-EXACT = {name: job for name, job in jobs().items() if sql_statement(job)}
+EXACT = [name for name, job in jobs().items() if sql_statement(job)]
 # The narrow extracts run the same operators as the other jobs, so one set of tables does for them.
 MAIN = [name for name in jobs() if name not in jobs("measures")]
+CASES = [
+    *[("awkward", name) for name in EXACT],
+    *[("small", name) for name in MAIN if name in EXACT],
+    *[("empty", name) for name in MAIN],
+]
 
 
-@pytest.mark.parametrize("name", EXACT)
-def test_on_awkward_tables(spark, awkward_dir, name):
-    job = EXACT[name]
-    assert assert_matches_sql(job(spark, awkward_dir), sql_statement(job), awkward_dir) > 0
-
-
-@pytest.mark.parametrize("name", [name for name in MAIN if name in EXACT])
-def test_on_sample_tables(spark, small_dir, name):
-    job = EXACT[name]
-    assert assert_matches_sql(job(spark, small_dir), sql_statement(job), small_dir) > 0
-
-
-@pytest.mark.parametrize("name", MAIN)
-def test_on_empty_tables(spark, empty_dir, name):
+def run(spark, name, data_dir):
+    """A job's number of rows, after holding them to its statement if it has one."""
     job = jobs()[name]
-    if name in EXACT:
-        assert_matches_sql(job(spark, empty_dir), sql_statement(job), empty_dir)
-    else:
-        assert job(spark, empty_dir).isEmpty()
+    result, statement = job(spark, data_dir), sql_statement(job)
+    return assert_matches_sql(result, statement, data_dir) if statement else result.count()
+
+
+@pytest.fixture(scope="module")
+def outcomes(request, spark):
+    """The selected cases, running side by side, since one job on tiny tables leaves cores idle."""
+    selected = [item for item in request.session.items if item.module is request.module]
+    pool, running = ThreadPoolExecutor(max_workers=4), {}
+    for case in (item.callspec.params for item in selected):
+        data_dir = request.getfixturevalue(f"{case['tables']}_dir")
+        running[case["tables"], case["name"]] = pool.submit(run, spark, case["name"], data_dir)
+    yield running
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize(("tables", "name"), CASES)
+def test_job_matches_its_statement(outcomes, tables, name):
+    rows = outcomes[tables, name].result()
+    has_fixed_rows = name in ("publish_reports", "event_quality_audit")
+    assert (rows > 0) == (tables != "empty" or has_fixed_rows)

@@ -1,5 +1,7 @@
 """Calendar arithmetic on dates and zoneless times. Nothing here reads the session time zone."""
 
+from datetime import date
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -9,6 +11,11 @@ from tierwise.functions import ColumnOrName, as_column
 _EPOCH_WEEKDAY = 3
 
 
+def date_literal(day: date | str | None) -> Column:
+    """A constant date. It travels as text, since Spark cannot take very early Python dates."""
+    return F.lit(day and str(day)).cast("date")
+
+
 def event_day(time: ColumnOrName) -> Column:
     """The calendar date of a zoneless time."""
     return as_column(time).cast("date")
@@ -44,6 +51,11 @@ def span_weeks(first: ColumnOrName, last: ColumnOrName) -> Column:
     return F.floor(F.datediff(last, first) / 7)
 
 
+def span_months(first: ColumnOrName, last: ColumnOrName) -> Column:
+    """Calendar months from the month of ``first`` to that of ``last``."""
+    return 12 * (F.year(last) - F.year(first)) + F.month(last) - F.month(first)
+
+
 def span_seconds(first: ColumnOrName, last: ColumnOrName) -> Column:
     """Whole wall-clock seconds between two zoneless times, unaffected by daylight saving."""
     return (as_column(last) - as_column(first)).cast("long")

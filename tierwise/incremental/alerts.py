@@ -4,11 +4,11 @@ Further uses can only push a pair's running totals up. Whatever lies beyond a th
 never matters again, and each pair is remembered by a few dozen values however much it is used.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tierwise.functions.dates import event_day, shift_date, span_days, week_start
-from tierwise.functions.series import PAIR, by_day, by_pair
+from tierwise.functions.dates import date_literal, event_day, shift_date, span_days, week_start
+from tierwise.functions.series import PAIR, by_day
 from tierwise.functions.tiers import STANDARD_RULES, Tier, TierRules, in_tier
 from tierwise.incremental.base import MaintainedResult
 from tierwise.operators.activity import daily_counts
@@ -41,20 +41,23 @@ class PowerUserAlerts(MaintainedResult):
         self.uses, self.weeks = rules.power_uses, rules.power_weeks
 
     def absorb(self, commit: Commit, events: DataFrame) -> None:
-        evidence = commit.upsert(self.EVIDENCE, self._evidence(commit.read(self.EVIDENCE), events))
+        commit.pin(uses=self.uses, weeks=self.weeks)
+        stored = commit.lookup(self.EVIDENCE, events, PAIR)
+        evidence = commit.upsert(self.EVIDENCE, self._evidence(stored, events))
         reached_at = F.greatest(F.element_at("first_uses", -1), F.element_at("week_openers", -1))
         days = span_days(event_day(F.element_at("first_uses", 1)), event_day(reached_at))
         alerts = evidence.where(
             (F.size("first_uses") == self.uses) & (F.size("week_openers") == self.weeks)
         ).select(*PAIR, reached_at.alias("reached_at"), days.alias("days_to_power_user"))
-        commit.upsert(self.ALERTS, alerts.join(commit.read(self.ALERTS), alerts.columns, "anti"))
+        announced = commit.lookup(self.ALERTS, alerts, PAIR)
+        commit.upsert(self.ALERTS, alerts.join(announced, alerts.columns, "anti"))
 
     def read(self) -> DataFrame:
         return self.store.read(self.ALERTS)
 
     def _evidence(self, stored: DataFrame, events: DataFrame) -> DataFrame:
         """Per touched pair: its earliest uses, and the first use in each of its earliest weeks."""
-        in_week = F.row_number().over(by_pair().partitionBy(*PAIR, "week").orderBy("event_time"))
+        in_week = F.row_number().over(Window.partitionBy(*PAIR, "week").orderBy("event_time"))
         # Spark applies the limit in every task before the shuffle, so no pair can swamp a task.
         arrived = (
             events.withColumn("week", week_start("event_time"))
@@ -110,20 +113,20 @@ class DormancyAlerts(MaintainedResult):
         self.idle_days, self.rules = idle_days, rules
 
     def absorb(self, commit: Commit, events: DataFrame) -> None:
+        commit.pin(idle_days=self.idle_days, rules=self.rules)
         added = commit.hold(daily_counts(events))
-        touched = added.select(*PAIR).distinct()
-        before = F.lit(commit.marks.get("as_of")).cast("date")
+        before = date_literal(commit.marks.get("as_of"))
         latest = added.agg(F.greatest(F.max("event_date"), before).cast("string"))
         commit.marks["as_of"] = latest.first()[0]
-        now = F.lit(commit.marks["as_of"]).cast("date")
+        now = date_literal(commit.marks["as_of"])
 
-        watched = commit.read(self.WATCH)
-        history = added.unionByName(watched.join(touched, list(PAIR), "semi").select(added.columns))
-        rewatched = commit.upsert(self.WATCH, self._watch(history))
-        waiting = watched.where(F.col("alert_date") > before).join(touched, list(PAIR), "anti")
-        due = rewatched.unionByName(waiting).where(F.col("alert_date") <= now)
+        waiting = commit.read(self.WATCH).where(F.col("alert_date") > before)
+        untouched = waiting.join(added.select(*PAIR).distinct(), list(PAIR), "anti")
+        history = added.unionByName(commit.lookup(self.WATCH, added, PAIR).select(added.columns))
+        touched = commit.upsert(self.WATCH, self._watch(history))
+        due = touched.unionByName(untouched).where(F.col("alert_date") <= now)
 
-        standing = self._standing(commit.read(self.ALERTS)).join(touched, list(PAIR), "semi")
+        standing = self._standing(commit.lookup(self.ALERTS, added, PAIR))
         commit.upsert(self.ALERTS, self._changes(standing, due))
 
     def read(self) -> DataFrame:

@@ -6,7 +6,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tierwise.functions.dates import event_day
+from tierwise.functions.dates import date_literal, event_day
 from tierwise.functions.measures import default_if_missing
 from tierwise.sources.binding import bind_events
 from tierwise.sources.store import Commit, Table, TableStore
@@ -78,7 +78,7 @@ def stored_on_dates(commit: Commit, table: Table, increment: DataFrame, column:
     stored = commit.read(table)
     if table not in commit:
         return stored
-    dates = [row[column] for row in increment.select(column).distinct().collect()]
+    dates = [date_literal(row[column]) for row in increment.select(column).distinct().collect()]
     return stored.where(F.col(column).isin(dates))
 
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tierwise.functions.dates import month_start, week_start
+from tierwise.functions.dates import date_literal, month_start, week_start
 from tierwise.functions.series import PAIR
 from tierwise.incremental.base import MaintainedResult, add_to_stored, stored_on_dates
 from tierwise.operators.activity import daily_counts, weekly_counts
@@ -36,7 +36,8 @@ class DailyAudience(MaintainedResult):
     """Uses and exact distinct users per feature and date."""
 
     VISITS = Table(
-        "daily_visits", "user_id string, feature string, event_date date, uses bigint, is_new boolean"
+        "daily_visits",
+        "user_id string, feature string, event_date date, uses bigint, is_new boolean",
     )
     TOTALS = Table(
         "daily_audience",
@@ -83,7 +84,7 @@ class PublishedWeeks(MaintainedResult):
         commit.marks["published_through"] = latest.first()[0]
 
     def absorb(self, commit: Commit, events: DataFrame) -> None:
-        published_through = F.lit(commit.marks.get("published_through")).cast("date")
+        published_through = date_literal(commit.marks.get("published_through"))
         late = events.where(week_start("event_time") <= published_through)
         growth = self._growth(commit, late).withColumns(
             {"published_uses": F.lit(0), "published_users": F.lit(0)}
@@ -118,12 +119,14 @@ class PublishedWeeks(MaintainedResult):
 def _record_visits(commit: Commit, table: Table, visits: DataFrame, period: str) -> DataFrame:
     """Store who came in which period, and return the ``uses`` and ``users`` each period gains.
 
-    Distinct counts cannot be added up, so a visitor is counted only if the period has not seen them.
+    Distinct counts cannot be added up, so a visitor counts only if they are new to the period.
     """
     key = [*PAIR, period]
     seen = stored_on_dates(commit, table, visits, period).where("is_new")
     flagged = visits.join(seen.select(*key, F.lit(True).alias("seen")), key, "left")
-    recorded = commit.append(table, flagged.withColumn("is_new", F.isnull("seen")))
-    return recorded.groupBy("feature", period).agg(
-        F.sum("uses").alias("uses"), F.count_if("is_new").alias("users")
+    in_order = flagged.withColumn("is_new", F.isnull("seen")).sortWithinPartitions(period)
+    return (
+        commit.append(table, in_order)
+        .groupBy("feature", period)
+        .agg(F.sum("uses").alias("uses"), F.count_if("is_new").alias("users"))
     )

@@ -32,23 +32,23 @@ class TierTable(MaintainedResult):
         self.rules = rules
 
     def begin(self, commit: Commit, events: DataFrame) -> None:
+        commit.pin(rules=self.rules)
         tiers = self._classify(self._summarise(events))
         commit.replace(self.TIERS, tiers.withColumn("starting_tier", F.col("adoption_tier")))
 
     def absorb(self, commit: Commit, events: DataFrame) -> None:
-        stored = commit.read(self.TIERS)
+        commit.pin(rules=self.rules)
+        stored = commit.lookup(self.TIERS, events, PAIR)
         before = stored.select(*PAIR, F.struct(stored.drop(*PAIR).columns).alias("before"))
-        merged = (
-            self._summarise(events)
-            .join(before, list(PAIR), "left")
-            .select(
-                *PAIR,
-                (F.col("total_uses") + default_if_missing("before.total_uses")).alias("total_uses"),
-                F.least("first_use_date", "before.first_use_date").alias("first_use_date"),
-                F.greatest("last_use_date", "before.last_use_date").alias("last_use_date"),
-                F.coalesce(F.array_union("weeks", "before.weeks"), "weeks").alias("weeks"),
-                "before.starting_tier",
-            )
+        touched = self._summarise(events).join(before, list(PAIR), "left")
+        merged = touched.withColumns(
+            {
+                "total_uses": F.col("total_uses") + default_if_missing("before.total_uses"),
+                "first_use_date": F.least("first_use_date", "before.first_use_date"),
+                "last_use_date": F.greatest("last_use_date", "before.last_use_date"),
+                "weeks": F.coalesce(F.array_union("weeks", "before.weeks"), "weeks"),
+                "starting_tier": F.col("before.starting_tier"),
+            }
         )
         commit.upsert(self.TIERS, self._classify(merged))
 
@@ -95,9 +95,9 @@ class TierSpells(MaintainedResult):
         self.rules = rules
 
     def absorb(self, commit: Commit, events: DataFrame) -> None:
-        earlier = commit.read(self.COUNTS)
-        added = commit.append(self.COUNTS, daily_counts(events))
-        history = added.unionByName(earlier.join(added.select(*PAIR).distinct(), list(PAIR), "semi"))
+        commit.pin(rules=self.rules)
+        earlier = commit.lookup(self.COUNTS, events, PAIR)
+        history = commit.append(self.COUNTS, daily_counts(events)).unionByName(earlier)
         commit.upsert(self.SPELLS, tier_spells(history.repartition(*PAIR), self.rules))
 
     def read(self) -> DataFrame:
@@ -116,7 +116,7 @@ class WeeklyTrend(MaintainedResult):
 
     def absorb(self, commit: Commit, events: DataFrame) -> None:
         added = commit.hold(weekly_counts(events))
-        stored = commit.read(self.WEEKS).join(added.select(*PAIR).distinct(), list(PAIR), "semi")
+        stored = commit.lookup(self.WEEKS, added, PAIR)
         weeks = (
             added.withColumn("grew", F.lit(True))
             .unionByName(stored.withColumn("grew", F.lit(False)), allowMissingColumns=True)

@@ -33,15 +33,16 @@ class UserTable:
     def merge(self, updates: DataFrame) -> None:
         """Apply an increment from `bind_updates`: latest time first, then highest update id."""
         version = F.struct("updated_at", "update_id")
-        latest = (
-            updates.groupBy("user_id")
-            .agg(F.max(F.struct("updated_at", "update_id", "user_type", "signup_date")).alias("row"))
-            .select("user_id", "row.*")
-        )
+        whole_row = F.struct("updated_at", "update_id", "user_type", "signup_date")
+        latest = updates.groupBy("user_id").agg(F.max(whole_row).alias("row"))
         with self.store.commit() as commit:
-            stored = commit.read(self.USERS).where(F.col("updated_at").isNotNull())
-            rivals = latest.join(stored.select("user_id", version.alias("stored")), "user_id", "left")
-            commit.upsert(self.USERS, rivals.where(F.isnull("stored") | (version > F.col("stored"))))
+            stored = commit.lookup(self.USERS, updates, ["user_id"]).dropna(subset="updated_at")
+            newer = (
+                latest.select("user_id", "row.*")
+                .join(stored.select("user_id", version.alias("stored")), "user_id", "left")
+                .where(F.isnull("stored") | (version > F.col("stored")))
+            )
+            commit.upsert(self.USERS, newer)
 
     def read(self) -> DataFrame:
         """The user list as stored, with the time of each row's update, if it had one."""

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tierwise.functions.dates import span_days
-from tierwise.functions.measures import default_if_missing
+from tierwise.functions.measures import default_if_missing, sum_if
 from tierwise.functions.series import PAIR
 from tierwise.operators.activity import daily_counts
 from tierwise.operators.onboarding import TRIAL_DAYS, during_trial, trial_accounts
@@ -46,22 +46,24 @@ def activation_effect_estimate(
     # spares pairing every account with every feature that it did not use.
     n, total, squares = (F.col(f"pool_{m}") - F.col(f"taken_{m}") for m in ("n", "sum", "squares"))
     early, matched = F.col("early_n"), n >= 2
-    control_variance = (squares - total / n * total) / (n - 1)
-    early_variance = F.when(
-        early >= 2, (F.col("early_squares") - F.col("early_sum") ** 2 / early) / (early - 1)
-    ).otherwise(control_variance)
+    control_variance = _variance(n, total, squares)
+    early_variance = F.when(early < 2, control_variance).otherwise(
+        _variance(early, F.col("early_sum"), F.col("early_squares"))
+    )
+    gain = F.col("early_sum") - total / n * early
+    gain_variance = early * early_variance + early**2 * control_variance / n
     features = strata.groupBy("feature").agg(
         F.sum(early).alias("early_users"),
         F.sum("early_sum").alias("early_sum"),
-        default_if_missing(F.sum(F.when(matched, early))).alias("matched_users"),
-        F.sum(F.when(matched, F.col("early_sum") - total / n * early)).alias("gain"),
-        F.sum(F.when(matched, early * early_variance + early**2 * control_variance / n)).alias("noise"),
+        sum_if(matched, early).alias("matched_users"),
+        sum_if(matched, gain).alias("gain"),
+        sum_if(matched, gain_variance).alias("gain_variance"),
     )
     others = pool.agg(F.sum("pool_n")).scalar() - F.col("early_users")
     others_sum = pool.agg(F.sum("pool_sum")).scalar() - F.col("early_sum")
     naive = F.col("early_sum") / F.col("early_users") - F.try_divide(others_sum, others)
     effect = F.try_divide("gain", "matched_users")
-    error = F.try_divide(F.sqrt("noise"), "matched_users")
+    error = F.try_divide(F.sqrt("gain_variance"), "matched_users")
     return features.select(
         "feature",
         "early_users",
@@ -116,6 +118,10 @@ def _stratum(uses: Column, features: Column) -> Column:
     ).alias("stratum")
 
 
+def _variance(n: Column, total: Column, squares: Column) -> Column:
+    return F.greatest((squares - total / n * total) / (n - 1), F.lit(0.0))
+
+
 def _moments(rows: DataFrame, prefix: str, *keys: Column | str) -> DataFrame:
     return rows.groupBy(*keys).agg(
         F.count("*").alias(f"{prefix}_n"),

@@ -31,7 +31,8 @@ def feature_usage_forecast(
     history = series.where(F.col("weeks_back") >= 0)
     feature, weekday = Window.partitionBy("feature"), Window.partitionBy("feature", "weekday")
     known_uses = F.when(F.col("weeks_back") >= 0, F.col("uses")).otherwise(0)
-    weekly_level = 7 * F.sum(known_uses * F.col("weight")).over(feature) / F.sum("weight").over(feature)
+    weight = F.col("weight")
+    weekly_level = 7 * F.sum(known_uses * weight).over(feature) / F.sum(weight).over(feature)
     prior = PROFILE_PRIOR_USES * default_if_missing("product_share", 1 / 7)
     share = (F.sum(known_uses).over(weekday) + prior) / (
         F.sum(known_uses).over(feature) + PROFILE_PRIOR_USES
@@ -52,7 +53,8 @@ def feature_usage_forecast(
 
 def _daily_series(usage: DataFrame, catalog: DataFrame, horizon: int, holdout: int) -> DataFrame:
     """Uses per feature and date, zeros included, over the recent weeks and the horizon."""
-    totals = dated_uses(usage).groupBy("feature", "event_date").agg(F.sum("daily_uses").alias("uses"))
+    uses = F.sum("daily_uses").alias("uses")
+    totals = dated_uses(usage).groupBy("feature", "event_date").agg(uses)
     cutoff = shift_date("as_of", -holdout)
     end = shift_date(cutoff, horizon)
     launched = (

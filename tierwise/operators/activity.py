@@ -30,7 +30,8 @@ def dated_uses(usage: DataFrame) -> DataFrame:
 
 def daily_counts(usage: DataFrame) -> DataFrame:
     """``daily_uses`` per pair and active date."""
-    return dated_uses(usage).groupBy(*PAIR, "event_date").agg(F.sum("daily_uses").alias("daily_uses"))
+    uses = F.sum("daily_uses").alias("daily_uses")
+    return dated_uses(usage).groupBy(*PAIR, "event_date").agg(uses)
 
 
 def weekly_activity(usage: DataFrame) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tierwise.functions.measures import safe_percent
+from tierwise.functions.series import PAIR
 from tierwise.functions.tiers import STANDARD_RULES, Tier, TierRules, reached_tier
 from tierwise.operators.activity import lifetime_totals
 from tierwise.operators.tiers import pair_tiers
@@ -65,17 +66,23 @@ def feature_bundles(
 
     A set needs ``min_users`` users, and ``min_support`` of all users who adopted anything.
     """
-    adopted = lifetime_totals(usage).where(F.col("total_uses") >= rules.occasional_uses)
-    sets = checkpoint(feature_sets(adopted).select("features"))
-    adopters = sets.count()
+    pairs = lifetime_totals(usage).where(F.col("total_uses") >= rules.occasional_uses)
+    adopted = checkpoint(pairs.select(*PAIR))
+    adopters = adopted.select("user_id").distinct().count()
     needed = max(min_users, math.ceil(Fraction(str(min_support)) * adopters))
-    # The miner rounds support x adopters up; aiming half a user low makes that land on `needed`.
+    # A rare name is in no bundle. Leaving those out bounds each user's set, even for an account
+    # that has sent millions of stray feature names.
+    common = adopted.groupBy("feature").count().where(F.col("count") >= needed)
+    sets = feature_sets(adopted.join(common, "feature", "semi")).select("features")
+    sets = checkpoint(sets.where(F.size("features") >= 2))
+    candidates = sets.count()
+    # The miner rounds support x sets up; aiming half a user low makes that land on `needed`.
     miner = FPGrowth(
         itemsCol="features",
-        minSupport=(needed - 0.5) / max(adopters, needed),
+        minSupport=(needed - 0.5) / max(candidates, needed),
         numPartitions=shuffle_partitions(sets),
     )
-    frequent = miner.fit(sets if adopters >= needed else sets.limit(0)).freqItemsets
+    frequent = miner.fit(sets if candidates >= needed else sets.limit(0)).freqItemsets
     return frequent.where(F.size("items") >= 2).select(
         F.sort_array("items").alias("bundle"),
         F.size("items").cast("long").alias("bundle_size"),

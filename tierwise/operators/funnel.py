@@ -4,6 +4,8 @@
 having reached regular; `tierwise.operators.progression` looks at where pairs have ever been.
 """
 
+from statistics import NormalDist
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -118,6 +120,33 @@ def funnel_by_segment(
     )
 
 
+def conversion_intervals(
+    usage: DataFrame, confidence: float = 0.95, rules: TierRules = STANDARD_RULES
+) -> DataFrame:
+    """Each feature's conversion to power user, with its Wilson score interval.
+
+    A feature with three users can top the funnel's ranking by luck. Comparing features by
+    ``pct_low`` asks each for as much evidence as its audience can give.
+    """
+    z = NormalDist().inv_cdf((1 + confidence) / 2)
+    users, converted = F.col("total_ever_used"), F.col("reached_power_user")
+    centre = (converted + z**2 / 2) / (users + z**2)
+    margin = z * F.sqrt(converted / users * (users - converted) + z**2 / 4) / (users + z**2)
+    return (
+        pair_tiers(usage, rules)
+        .groupBy("feature")
+        .agg(*tier_reach())
+        .select(
+            "feature",
+            users,
+            converted,
+            conversion_to(Tier.POWER_USER),
+            F.round(100 * (centre - margin), 1).alias("pct_low"),
+            F.round(100 * (centre + margin), 1).alias("pct_high"),
+        )
+    )
+
+
 def uses_after_first_use(usage: DataFrame, days: int) -> DataFrame:
     """Daily counts from each pair's first date through ``days`` days later."""
     return (
@@ -198,7 +227,6 @@ def signup_cohort_funnel(
         .groupBy("signup_month", "feature")
         .agg(*tier_reach())
         .join(cohorts, "signup_month")
-        .select(
-            "signup_month", "feature", "cohort_users", *REACH_COLUMNS, conversion_to(Tier.POWER_USER)
-        )
+        .select("signup_month", "feature", "cohort_users", *REACH_COLUMNS)
+        .withColumn("pct_to_power_user", conversion_to(Tier.POWER_USER))
     )

@@ -147,7 +147,10 @@ def feature_uptake_order(events: DataFrame) -> DataFrame:
         .groupBy("from_feature", "to_feature", "days")
         .count()
         .groupBy("from_feature", "to_feature")
-        .agg(F.sum("count").alias("user_count"), histogram_median("days", "count").alias("median_days"))
+        .agg(
+            F.sum("count").alias("user_count"),
+            histogram_median("days", "count").alias("median_days"),
+        )
         .select(
             "from_feature",
             "to_feature",

@@ -7,7 +7,7 @@ from operator import add
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tierwise.functions.dates import month_start, span_days, week_start
+from tierwise.functions.dates import month_start, span_days, span_months, week_start
 from tierwise.functions.measures import default_if_missing, histogram_median, safe_percent, sum_if
 from tierwise.functions.series import PAIR, by_day, running_total, so_far
 from tierwise.functions.tiers import EARNED_TIERS, STANDARD_RULES, Tier, TierRules, reached_tier
@@ -67,15 +67,16 @@ def tier_milestones(usage: DataFrame, rules: TierRules = STANDARD_RULES) -> Data
 
     A tier is reached on the first date the pair stands in it or above, even if it falls back.
     """
-    first_date = F.min("event_date")
-    days_to = [
-        span_days(first_date, F.min(F.when(reached_tier(tier), F.col("event_date")))).alias(tier.label)
-        for tier in EARNED_TIERS
-    ]
+    day = F.col("event_date")
+    reached_on = {tier.label: F.min(F.when(reached_tier(tier), day)) for tier in EARNED_TIERS}
     return (
         daily_standing(usage, rules)
         .groupBy(*PAIR)
-        .agg(first_date.alias("first_use_date"), F.max("event_date").alias("last_use_date"), *days_to)
+        .agg(
+            F.min(day).alias("first_use_date"),
+            F.max(day).alias("last_use_date"),
+            *[span_days(F.min(day), on).alias(label) for label, on in reached_on.items()],
+        )
     )
 
 
@@ -172,7 +173,7 @@ def monthly_tier_transitions(
     )
     # Idle months are filled in after counting, for groups of pairs and not for each pair.
     last_month = F.coalesce(F.add_months("next_month", -1), month_start("as_of"))
-    idle_months = F.round(span_days("month", last_month) / (365.2425 / 12)).cast("int")
+    idle_months = span_months("month", last_month)
     came_from = F.when(F.col("idle") == 0, F.col("from_tier")).otherwise(F.col("adoption_tier"))
     return (
         with_as_of(steps, "month", as_of)
@@ -204,13 +205,11 @@ def tier_mix_projection(
 
     # Every step into a tier is followed by a step out of it, except those of the latest month.
     present = [sum_if(target == t, "user_count") - sum_if(source == t, "user_count") for t in tiers]
+    inflows = F.array([F.array([chance(old, new) for old in tiers]) for new in tiers])
     chains = (
         monthly_tier_transitions(usage, rules, as_of)
         .groupBy("feature")
-        .agg(
-            F.array(present).cast("array<double>").alias("mix"),
-            F.array([F.array([chance(old, new) for old in tiers]) for new in tiers]).alias("inflows"),
-        )
+        .agg(F.array(present).alias("mix"), inflows.alias("inflows"))
     )
 
     def advance(path: Column, _: Column) -> Column:
@@ -222,12 +221,13 @@ def tier_mix_projection(
 
     start = F.array("mix").cast("array<array<double>>")
     path = F.aggregate(F.array_repeat(F.lit(0), months), start, advance)
+    by_tier = F.map_from_arrays(F.lit(tiers), "mix")
     return (
         chains.select("feature", F.posexplode(path).alias("months_ahead", "mix"))
         .where(F.col("months_ahead") > 0)
         .select(
             "feature",
             F.col("months_ahead").cast("long"),
-            F.explode(F.map_from_arrays(F.lit(tiers), "mix")).alias("adoption_tier", "expected_users"),
+            F.explode(by_tier).alias("adoption_tier", "expected_users"),
         )
     )

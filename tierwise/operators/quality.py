@@ -1,9 +1,9 @@
-"""Checks of the raw log and user list against their documented layout and against each other."""
+"""Checks of the inputs: rows that break the documented rules, and accounts run by programs."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tierwise.functions.measures import default_if_missing, sum_if
+from tierwise.functions.measures import default_if_missing, safe_percent, sum_if
 from tierwise.functions.parsing import parse_date, parse_time
 from tierwise.functions.series import PAIR
 from tierwise.sources.binding import ENGAGEMENT, ENTERPRISE, PAID, TRIAL
@@ -24,6 +24,29 @@ def event_quality_audit(
     )
 
 
+def automated_accounts(
+    events: DataFrame, min_uses: int = 100, night_hours: int = 8, min_night_pct: int = 20
+) -> DataFrame:
+    """Accounts that never sleep, and so are programs or ids that many people share.
+
+    The reports count them like any other user, which can multiply a feature's mean uses. An
+    account's night is its own quietest stretch of ``night_hours``, whatever its time zone. A person
+    has next to no uses then; an account is listed if it has ``min_night_pct`` of its uses then.
+    """
+    hours_after = [F.pmod(F.col("hour") - start, F.lit(24)) for start in range(24)]
+    stretches = [sum_if(hours < night_hours, "count") for hours in hours_after]
+    uses, night_uses = F.col("total_uses"), F.col("night_uses")
+    return (
+        events.groupBy("user_id", F.hour("event_time").alias("hour"))
+        .count()
+        .repartition("user_id")
+        .groupBy("user_id")
+        .agg(F.sum("count").alias("total_uses"), F.least(*stretches).alias("night_uses"))
+        .where((uses >= min_uses) & (night_uses * 100 >= uses * min_night_pct))
+        .withColumn("night_pct", safe_percent(night_uses, uses))
+    )
+
+
 def _audit_events(raw_events: DataFrame, raw_users: DataFrame, catalog: DataFrame) -> DataFrame:
     """Narrow from rows to pairs to features, so that no lookup is joined to the log itself."""
     pairs = raw_events.groupBy(*PAIR).agg(

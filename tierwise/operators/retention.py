@@ -4,6 +4,7 @@
 ignored, which shows a report as it would have stood on that date.
 """
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, Window
@@ -11,9 +12,9 @@ from pyspark.sql import functions as F
 
 from tierwise.functions.dates import span_days, span_weeks, week_start
 from tierwise.functions.measures import safe_percent, sum_if
-from tierwise.functions.series import PAIR, by_pair, by_week, fell_twice, lagged_uses
+from tierwise.functions.series import PAIR, by_day, by_pair, by_week, fell_twice, lagged_uses
 from tierwise.functions.tiers import STANDARD_RULES, Tier, TierRules, in_tier
-from tierwise.operators.activity import pair_totals, weekly_activity, weekly_counts
+from tierwise.operators.activity import daily_counts, pair_totals, weekly_activity, weekly_counts
 from tierwise.operators.tiers import with_tier
 from tierwise.operators.timeline import fill_calendar, up_to, with_as_of, zero_when_idle
 from tierwise.operators.trends import recent_weeks
@@ -61,6 +62,65 @@ def dormant_regulars(
     )
 
 
+def dormancy_return_rates(
+    usage: DataFrame,
+    thresholds: Sequence[int] = (7, 14, 21, 30),
+    follow_up_days: int = CHURN_DAYS,
+    as_of: date | None = None,
+) -> DataFrame:
+    """Per feature and threshold: how often users who were idle that long came back by themselves.
+
+    A dormancy threshold after which most users return anyway raises needless alerts. A lapse is a
+    use followed by ``idle_days`` dates without one. It has returned if the next use falls in the
+    ``follow_up_days`` after those, and it is counted only if these are over by ``as_of``.
+    """
+    pause = F.datediff(F.lead("event_date").over(by_day()), "event_date")
+    never = max(thresholds) + follow_up_days + 1
+    pauses = (
+        daily_counts(up_to(usage, as_of))
+        .withColumn("pause", F.least(pause, F.lit(never)))
+        .groupBy("feature", "event_date", "pause")
+        .count()
+    )
+    idle, deadline = F.col("idle_days"), F.col("idle_days") + follow_up_days
+    return (
+        with_as_of(pauses, "event_date", as_of)
+        .withColumn("idle_days", F.explode(F.lit(list(thresholds)).cast("array<bigint>")))
+        .where((F.col("pause") > idle) & (span_days("event_date", "as_of") >= deadline))
+        .groupBy("feature", "idle_days")
+        .agg(
+            F.sum("count").alias("lapses"),
+            sum_if(F.col("pause") <= deadline, "count").alias("returned"),
+        )
+        .withColumn("return_pct", safe_percent("returned", "lapses"))
+    )
+
+
+def near_power_users(
+    usage: DataFrame,
+    uses_short: int = 5,
+    weeks_short: int = 1,
+    rules: TierRules = STANDARD_RULES,
+    as_of: date | None = None,
+) -> DataFrame:
+    """A nudge list: pairs that are not dormant, and only a little short of being power users."""
+    columns = [*PAIR, "total_uses", "active_weeks", "last_use_date"]
+    pairs = with_as_of(pair_totals(up_to(usage, as_of)).select(columns), "last_use_date", as_of)
+    uses_needed = F.greatest(rules.power_uses - F.col("total_uses"), F.lit(0))
+    weeks_needed = F.greatest(rules.power_weeks - F.col("active_weeks"), F.lit(0))
+    return (
+        with_tier(pairs, rules)
+        .where(~in_tier(Tier.POWER_USER) & (span_days("last_use_date", "as_of") < DORMANT_DAYS))
+        .where((uses_needed <= uses_short) & (weeks_needed <= weeks_short))
+        .select(
+            *columns,
+            "adoption_tier",
+            uses_needed.alias("uses_needed"),
+            weeks_needed.alias("weeks_needed"),
+        )
+    )
+
+
 def at_risk_users(
     usage: DataFrame, rules: TierRules = STANDARD_RULES, as_of: date | None = None
 ) -> DataFrame:

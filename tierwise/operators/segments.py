@@ -123,7 +123,7 @@ def usage_by_segment_at_time(
     type is carried forward, so uses are never paired with updates.
     """
     user_type = default_if_missing("user_type", UNKNOWN).alias("user_type")
-    uses = events.select(*PAIR, F.col("event_time").alias("at"), F.lit(1).cast("long").alias("uses"))
+    uses = events.select(*PAIR, F.col("event_time").alias("at"), F.lit(1).alias("uses"))
     changes = updates.select("user_id", F.col("updated_at").alias("at"), "update_id", user_type)
     # An account has no time, so it sorts before everything else.
     timeline = uses.unionByName(changes, allowMissingColumns=True).unionByName(

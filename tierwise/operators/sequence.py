@@ -67,11 +67,11 @@ def _sequence_by_hour(events: DataFrame, heavy_rows: int) -> DataFrame:
     # Even one hour can be too much for a task. It has only so many seconds, though, so its uses
     # are counted per moment for the sort and unfolded again afterwards.
     copies = repeat_rows(place(events.groupBy(*keys, "event_time").count()), "count", heavy_rows)
-    is_first = F.col("copy") == 1
+    previous = F.when(F.col("copy") == 1, F.col("previous_time")).otherwise(F.col("event_time"))
     return copies.withColumns(
         {
             "use_number": F.col("use_number") - F.col("count") + F.col("copy"),
-            "previous_time": F.when(is_first, F.col("previous_time")).otherwise(F.col("event_time")),
+            "previous_time": previous,
         }
     ).drop("count", "copy")
 
@@ -104,7 +104,8 @@ def usage_sessions(events: DataFrame, gap_seconds: int = 1800) -> DataFrame:
     )
     in_time = Window.partitionBy("user_id").orderBy("first_time", "feature")
     busy_until = F.max("last_time").over(in_time.rowsBetween(Window.unboundedPreceding, -1))
-    opens = busy_until.isNull() | (F.col("first_time") - busy_until > timedelta(seconds=gap_seconds))
+    pause = F.col("first_time") - busy_until
+    opens = F.coalesce(pause > timedelta(seconds=gap_seconds), F.lit(True))
     return (
         bursts.withColumn("opened_at", F.when(opens, F.col("first_time")))
         .withColumn("session_start", F.max("opened_at").over(so_far(in_time)))

@@ -101,7 +101,7 @@ def tier_rule_sensitivity(
     rule_sets: Mapping[str, TierRules] = RULE_SETS,
     baseline: TierRules = STANDARD_RULES,
 ) -> DataFrame:
-    """Each feature's tier mix under every rule set, and how many users leave their baseline tier."""
+    """Each feature's tier mix under every rule set, and the users who leave their baseline tier."""
     verdicts = [
         F.struct(
             F.lit(name).alias("rule_set"),

@@ -6,7 +6,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tierwise.functions.dates import shift_date
+from tierwise.functions.dates import date_literal, shift_date
 from tierwise.operators.activity import dated_uses
 from tierwise.session import checkpoint
 
@@ -20,7 +20,7 @@ def up_to(usage: DataFrame, as_of: date | None) -> DataFrame:
 def log_dates(usage: DataFrame) -> tuple[Column, Column]:
     """The log's first and last use date, as constants. Both are null for an empty log."""
     first, last = dated_uses(usage).agg(F.min("event_date"), F.max("event_date")).first()
-    return F.lit(first).cast("date"), F.lit(last).cast("date")
+    return date_literal(first), date_literal(last)
 
 
 def with_as_of(rollup: DataFrame, latest: str, as_of: date | None = None) -> DataFrame:

@@ -213,7 +213,7 @@ def weekly_trend_mix(usage: DataFrame, as_of: date | None = None) -> DataFrame:
     movement = F.when(returning, "returning").otherwise(
         trend_label(USES, lagged_uses(USES, by_week(), default=None))
     )
-    groups = {
+    counts = {"active_users": F.count("*")} | {
         f"{name}_users": F.count_if(F.col("movement") == name)
         for name in ("new", "returning", "increasing", "flat", "decreasing")
     }
@@ -221,13 +221,14 @@ def weekly_trend_mix(usage: DataFrame, as_of: date | None = None) -> DataFrame:
         weekly_counts(up_to(usage, as_of))
         .withColumn("movement", movement)
         .groupBy("feature", "week_start")
-        .agg(F.count("*").alias("active_users"), *[n.alias(name) for name, n in groups.items()])
+        .agg(*[count.alias(name) for name, count in counts.items()])
+        .transform(with_as_of, "week_start", as_of)
     )
     # A week in which nobody was active is kept only to show who lapsed from the week before.
     weeks = (
-        fill_calendar(with_as_of(active, "week_start", as_of), ["feature"], "week_start", 7, F.col("as_of"))
+        fill_calendar(active, ["feature"], "week_start", 7, F.col("as_of"))
         .where(F.col("idle_periods") <= 1)
-        .select("feature", "week_start", *[zero_when_idle(c).alias(c) for c in ("active_users", *groups)])
+        .select("feature", "week_start", *[zero_when_idle(name).alias(name) for name in counts])
     )
     active_before = lagged_uses("active_users", Window.partitionBy("feature").orderBy("week_start"))
     stayed = F.col("increasing_users") + F.col("flat_users") + F.col("decreasing_users")

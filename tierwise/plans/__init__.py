@@ -35,7 +35,8 @@ _SQL = resources.files(__name__) / "sql"
 
 def jobs(topic: str | None = None) -> dict[str, Job]:
     """The jobs of one topic, or of all topics, by name."""
-    modules = [importlib.import_module(f"{__name__}.{name}") for name in ([topic] if topic else TOPICS)]
+    topics = [topic] if topic else TOPICS
+    modules = [importlib.import_module(f"{__name__}.{name}") for name in topics]
     return {
         name: job
         for module in modules

@@ -36,6 +36,11 @@ def conversion_from_signup(spark: SparkSession, data_dir: str) -> DataFrame:
     return funnel.conversion_from_signup(usage_log(spark, data_dir), user_list(spark, data_dir))
 
 
+def conversion_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each feature's conversion to power user, with a 95% interval that shows thin evidence."""
+    return funnel.conversion_intervals(usage_log(spark, data_dir))
+
+
 def first_use_dropoff(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many users each feature loses right after their first use."""
     return funnel.first_use_dropoff(usage_log(spark, data_dir))

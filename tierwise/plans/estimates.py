@@ -6,7 +6,9 @@ from tierwise.operators import estimates
 from tierwise.plans.inputs import feature_catalog, open_store, usage_log
 
 
-def approx_active_users(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def approx_active_users(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Users per feature for weeks, months and all time, from small stored daily sketches."""
     store = open_store(spark, out_dir, "user-sketches")
     with store.commit() as commit:

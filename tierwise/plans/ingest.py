@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tierwise import publishing
 from tierwise.operators import quality
 from tierwise.operators.funnel import REACH_COLUMNS
-from tierwise.plans.inputs import feature_catalog, open_store
+from tierwise.plans.inputs import feature_catalog, open_store, usage_log
 from tierwise.session import new_work_folder
 from tierwise.sources import binding, csv_files
 from tierwise.sources.archive import restore_exports
@@ -41,7 +41,8 @@ def load_users_csv(spark: SparkSession, data_dir: str, out_dir: str | None = Non
 def csv_reject_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store every CSV line that an import refuses, with its place and reason."""
     rejects = csv_files.reject_report(
-        read_table(spark, data_dir, "event_csv_lines"), read_table(spark, data_dir, "user_csv_lines")
+        read_table(spark, data_dir, "event_csv_lines"),
+        read_table(spark, data_dir, "user_csv_lines"),
     )
     store = open_store(spark, out_dir, "rejects")
     with store.commit() as commit:
@@ -74,7 +75,8 @@ def bind_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bind_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """The warehouse's user table, presented as the user list."""
-    return binding.bind_users(read_table(spark, data_dir, "warehouse_users"), binding.WAREHOUSE_USERS)
+    rows = read_table(spark, data_dir, "warehouse_users")
+    return binding.bind_users(rows, binding.WAREHOUSE_USERS)
 
 
 def warehouse_adoption_run(
@@ -105,6 +107,11 @@ def event_quality_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def automated_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accounts that work around the clock and inflate the reports' means."""
+    return quality.automated_accounts(usage_log(spark, data_dir))
+
+
 def _csv_folder(spark: SparkSession, data_dir: str, archive: str) -> str:
     """Restore an archived export to CSV files in the shared folder."""
     folder = new_work_folder(spark, archive)

@@ -32,14 +32,18 @@ def stream_csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     return csv_ingest.ingest_tally(store)
 
 
-def stream_daily_counts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def stream_daily_counts(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Live daily uses and users per feature, from a feed that can deliver a batch twice."""
     audience = DailyAudience(open_store(spark, out_dir, "daily-audience"))
     follow_batches(stream_table(spark, data_dir, "event_batches"), audience).awaitTermination()
     return audience.read()
 
 
-def stream_weekly_trend(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def stream_weekly_trend(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Each user's live week-over-week trend, mended when late uses fill earlier weeks."""
     trend = WeeklyTrend(open_store(spark, out_dir, "weekly-trend"))
     follow_events(usage_stream(spark, data_dir), trend).awaitTermination()
@@ -59,7 +63,7 @@ def stream_tier_table(spark: SparkSession, data_dir: str, out_dir: str | None =
     """Every user's live lifetime tier per feature."""
     store = open_store(spark, out_dir, "live-tiers")
     aggregates.follow_tiers(usage_stream(spark, data_dir), store).awaitTermination()
-    return store.read(aggregates.LIVE_TIERS).drop("tier_rank")
+    return store.read(aggregates.LIVE_TIERS)
 
 
 def stream_segment_funnel(

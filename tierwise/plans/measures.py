@@ -3,7 +3,7 @@
 A dashboard that needs one figure gets a cheaper plan from these than from a whole report.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tierwise.functions import series
@@ -242,13 +242,10 @@ def feature_weekly_uses(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def same_day_last_week(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each feature's uses per date, beside its uses on the same weekday a week before."""
-    days = feature_daily_uses(spark, data_dir)
-    week_ago = days.select(
-        "feature", shift_date("event_date", 7).alias("event_date"), F.col("daily_uses").alias("before")
-    )
-    return days.join(week_ago, ["feature", "event_date"], "left").select(
-        *days.columns, default_if_missing("before").alias("uses_a_week_before")
-    )
+    in_time = Window.partitionBy("feature", F.weekday("event_date")).orderBy("event_date")
+    was_active = F.lag("event_date").over(in_time) == shift_date("event_date", -7)
+    before = F.when(was_active, series.lagged_uses("daily_uses", in_time)).otherwise(0)
+    return feature_daily_uses(spark, data_dir).withColumn("uses_a_week_before", before)
 
 
 def accounts_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:

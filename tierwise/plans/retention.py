@@ -26,6 +26,16 @@ def dormant_regulars(spark: SparkSession, data_dir: str) -> DataFrame:
     return retention.dormant_regulars(usage_log(spark, data_dir))
 
 
+def dormancy_return_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often users come back by themselves after 7, 14, 21 and 30 idle days."""
+    return retention.dormancy_return_rates(usage_log(spark, data_dir))
+
+
+def near_power_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Active users who are at most five uses and one week short of being power users."""
+    return retention.near_power_users(usage_log(spark, data_dir))
+
+
 def at_risk_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """Users whose use of a feature fell in both of their last two active weeks."""
     return retention.at_risk_users(usage_log(spark, data_dir))

@@ -1,6 +1,7 @@
 WITH spine AS (
     SELECT user_id, feature, first_use_date,
-           unnest(generate_series(first_use_date, last_use_date, INTERVAL 1 DAY))::DATE AS event_date
+           unnest(generate_series(first_use_date, last_use_date, INTERVAL 1 DAY))::DATE
+               AS event_date
     FROM pair_counts
 )
 SELECT user_id, feature, event_date, coalesce(d.daily_uses, 0) AS daily_uses,

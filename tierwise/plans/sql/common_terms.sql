@@ -77,7 +77,8 @@ pairs AS (
 ),
 days_so_far AS (
     SELECT user_id, feature, d.event_date, d.day_number,
-           sum(o.daily_uses)::BIGINT AS cumulative_uses, count(DISTINCT o.week_start) AS active_weeks,
+           sum(o.daily_uses)::BIGINT AS cumulative_uses,
+           count(DISTINCT o.week_start) AS active_weeks,
            max(d.event_date - o.event_date) AS days_since_first_use
     FROM pair_days d JOIN pair_days o USING (user_id, feature)
     WHERE o.event_date <= d.event_date
@@ -96,14 +97,15 @@ tier_arrivals AS (
 ),
 pair_months AS (
     SELECT user_id, feature,
-           unnest(generate_series(date_trunc('month', first_use_date), as_of, INTERVAL 1 MONTH))::DATE
-               AS month_start
+           unnest(generate_series(
+               date_trunc('month', first_use_date), as_of, INTERVAL 1 MONTH
+           ))::DATE AS month_start
     FROM pair_counts, log_end
 ),
 month_steps AS (
     SELECT m.feature, month_start, adoption_tier AS to_tier,
-           lag(adoption_tier, 1, 'none') OVER (PARTITION BY m.user_id, m.feature ORDER BY month_start)
-               AS from_tier
+           lag(adoption_tier, 1, 'none')
+               OVER (PARTITION BY m.user_id, m.feature ORDER BY month_start) AS from_tier
     FROM pair_months m ASOF JOIN day_tiers d
       ON m.user_id = d.user_id AND m.feature = d.feature AND last_day(month_start) >= d.event_date
 ),
@@ -124,7 +126,8 @@ csv_fields AS (
 ),
 csv_records AS (
     SELECT *, try_strptime(fields[4], '%Y-%m-%d %H:%M:%S') AS event_time,
-           CASE WHEN len(tokens) <> width OR array_to_string(tokens, ',') <> line_text THEN 'malformed'
+           CASE WHEN len(tokens) <> width OR array_to_string(tokens, ',') <> line_text
+                    THEN 'malformed'
                 WHEN fields[1] IS NULL THEN 'missing_user'
                 WHEN source_name = 'users' THEN NULL
                 WHEN fields[2] IS NULL THEN 'missing_feature'

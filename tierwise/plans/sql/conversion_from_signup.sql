@@ -9,7 +9,8 @@ SELECT feature, count(*) AS total_ever_used, count(*) FILTER (tier_rank > 1) AS
        round(avg(if(tier_rank > 3, 1000, 0))) / 10 AS pct_to_power_user,
        count(*) FILTER (user_type = 'trial') AS trial_users_total,
        count(*) FILTER (user_type = 'trial' AND tier_rank > 3) AS trial_power_users,
-       round(avg(if(tier_rank > 3, 1000, 0)) FILTER (user_type = 'trial')) / 10 AS trial_to_power_pct
+       round(avg(if(tier_rank > 3, 1000, 0)) FILTER (user_type = 'trial')) / 10
+           AS trial_to_power_pct
 FROM early
 JOIN tier_bands ON n BETWEEN min_uses AND max_uses AND weeks BETWEEN min_weeks AND max_weeks
 GROUP BY feature

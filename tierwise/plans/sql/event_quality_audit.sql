@@ -17,7 +17,8 @@ account_checks AS (
     SELECT count(*) AS checked_rows,
            count(*) - count(user_id) AS account_null_id,
            count(user_id) - count(DISTINCT user_id) AS account_repeated,
-           count(*) - count(*) FILTER (user_type IN ('trial', 'paid', 'enterprise')) AS account_bad_type,
+           count(*) - count(*) FILTER (user_type IN ('trial', 'paid', 'enterprise'))
+               AS account_bad_type,
            count(*) - count(try_cast(signup_date AS DATE)) FILTER (
                signup_date SIMILAR TO '\d{4}-\d\d-\d\d' AND signup_date >= '0001'
            ) AS account_bad_date

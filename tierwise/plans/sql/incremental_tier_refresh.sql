@@ -7,4 +7,5 @@ SELECT totals.*, adoption_tier, starting_tier
 FROM totals
 JOIN tier_bands ON total_uses BETWEEN min_uses AND max_uses
                AND active_weeks BETWEEN min_weeks AND max_weeks
-LEFT JOIN (SELECT user_id, feature, adoption_tier AS starting_tier FROM pairs) USING (user_id, feature)
+LEFT JOIN (SELECT user_id, feature, adoption_tier AS starting_tier FROM pairs)
+USING (user_id, feature)

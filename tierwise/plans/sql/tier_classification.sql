@@ -2,8 +2,8 @@ WITH levels AS (SELECT feature, total_uses, count(*) AS n FROM pair_counts GROUP
 standing AS (
     SELECT feature, l.total_uses,
            1 + count(*) FILTER (o.total_uses > l.total_uses) AS usage_rank_in_feature,
-           round(1000 * sum(if(o.total_uses < l.total_uses, o.n, 0)) / greatest(sum(o.n) - 1, 1)) / 10
-               AS usage_percentile
+           round(1000 * sum(if(o.total_uses < l.total_uses, o.n, 0))
+                 / greatest(sum(o.n) - 1, 1)) / 10 AS usage_percentile
     FROM levels l JOIN levels o USING (feature) GROUP BY ALL
 )
 SELECT user_id, feature, total_uses, active_days, active_weeks, first_use_date, last_use_date,

@@ -1,4 +1,5 @@
-WITH RECURSIVE states AS (SELECT DISTINCT feature, t.adoption_tier AS tier FROM pair_counts, tier_bands t),
+WITH RECURSIVE
+states AS (SELECT DISTINCT feature, t.adoption_tier AS tier FROM pair_counts, tier_bands t),
 moves AS (SELECT feature, from_tier, to_tier, count(*) AS n FROM month_steps GROUP BY ALL),
 chances AS (
     SELECT a.feature, a.tier AS source, b.tier AS target,

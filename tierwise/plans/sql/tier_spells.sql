@@ -1,4 +1,6 @@
-WITH days AS (SELECT user_id, feature, event_date, week_start, count(*) AS n FROM all_uses GROUP BY ALL),
+WITH days AS (
+    SELECT user_id, feature, event_date, week_start, count(*) AS n FROM all_uses GROUP BY ALL
+),
 so_far AS (
     SELECT user_id, feature, d.event_date, sum(o.n) AS n, count(DISTINCT o.week_start) AS weeks
     FROM days d JOIN days o USING (user_id, feature) WHERE o.event_date <= d.event_date GROUP BY ALL

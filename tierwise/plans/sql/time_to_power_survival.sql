@@ -11,6 +11,6 @@ steps AS (
     JOIN durations d USING (feature)
     WHERE d.days >= t.days GROUP BY ALL
 )
-SELECT *, 1 - product(1 - converted / at_risk) OVER (PARTITION BY feature ORDER BY days_since_first_use)
-              AS conversion_probability
+SELECT *, 1 - product(1 - converted / at_risk)
+              OVER (PARTITION BY feature ORDER BY days_since_first_use) AS conversion_probability
 FROM steps

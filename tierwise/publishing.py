@@ -69,7 +69,10 @@ def run_from_warehouse(
 
 
 def publish_reports(
-    raw_events: DataFrame, raw_users: DataFrame, store: TableStore, rules: TierRules = STANDARD_RULES
+    raw_events: DataFrame,
+    raw_users: DataFrame,
+    store: TableStore,
+    rules: TierRules = STANDARD_RULES,
 ) -> DataFrame:
     """Write all six reports from one scan of the log, and return their `control_totals`.
 
@@ -123,7 +126,9 @@ def control_totals(store: TableStore) -> DataFrame:
     return reduce(DataFrame.unionByName, totals)
 
 
-def _publish_adoption(commit: Commit, events: DataFrame, users: DataFrame, rules: TierRules) -> None:
+def _publish_adoption(
+    commit: Commit, events: DataFrame, users: DataFrame, rules: TierRules
+) -> None:
     tiers = commit.replace(TIERS, tier_classification(events, rules))
     commit.replace(FUNNEL, _funnel(tiers, users, rules))
 
@@ -134,8 +139,10 @@ def _funnel(tiers: DataFrame, users: DataFrame, rules: TierRules) -> DataFrame:
 
 
 def _audit(source: str, raw: DataFrame, stored: DataFrame, kept: Column) -> DataFrame:
-    return (
-        stored.agg(default_if_missing(kept).alias("rows_kept"))
-        .select(F.lit(source).alias("source"), raw.agg(F.count("*")).scalar().alias("rows_read"), "*")
-        .withColumn("rows_dropped", F.col("rows_read") - F.col("rows_kept"))
+    rows_read = raw.agg(F.count("*")).scalar()
+    return stored.agg(default_if_missing(kept).alias("rows_kept")).select(
+        F.lit(source).alias("source"),
+        rows_read.alias("rows_read"),
+        "rows_kept",
+        (rows_read - F.col("rows_kept")).alias("rows_dropped"),
     )

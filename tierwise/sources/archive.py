@@ -29,7 +29,6 @@ def export_name(source_file: ColumnOrName) -> Column:
     path = F.url_decode(F.replace(source_file, F.lit("+"), F.lit("%2B")))
     restored_part = r"/export=name-([^/]*)/[^/]+\z"
     # Spark escapes a folder name once more when it writes it.
-    restored_name = F.url_decode(F.regexp_replace(F.regexp_extract(path, restored_part, 1), "%25", "%"))
-    return F.when(path.rlike(restored_part), restored_name).otherwise(
-        F.substring_index(path, "/", -1)
-    )
+    encoded = F.regexp_replace(F.regexp_extract(path, restored_part, 1), "%25", "%")
+    file_name = F.substring_index(path, "/", -1)
+    return F.when(path.rlike(restored_part), F.url_decode(encoded)).otherwise(file_name)

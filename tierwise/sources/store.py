@@ -15,7 +15,7 @@ at a time.
 import copy
 import json
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import ExitStack, closing, contextmanager
 from dataclasses import dataclass
 from typing import Any
@@ -70,9 +70,18 @@ class Snapshot:
         if not key or len(layers) == 1:
             return self._scan(table, layers).drop("layer")
         base, changes = self._scan(table, layers[:1]).drop("layer"), self._scan(table, layers[1:])
-        newest = F.col("layer") == F.max("layer").over(Window.partitionBy(*key))
-        changed = changes.withColumn("newest", newest).where("newest").select(base.columns)
-        return changed.unionByName(base.join(changes.select(key), key, "anti"))
+        return _newest(changes, key).unionByName(base.join(changes.select(key), key, "anti"))
+
+    def lookup(self, table: Table, wanted: DataFrame, on: Sequence[str]) -> DataFrame:
+        """The stored rows that match a row of ``wanted`` on some or all of the key's columns.
+
+        The match comes first, so a small increment filters the table without shuffling it.
+        """
+        if table not in self:
+            return self._empty(table)
+        rows = self._scan(table, self.state["tables"][table.name]["layers"])
+        matches = rows.join(wanted.select(*on).distinct(), list(on), "semi").select(rows.columns)
+        return _newest(matches, table.key) if table.key else matches.drop("layer")
 
     def _scan(self, table: Table, layers: list[str]) -> DataFrame:
         schema = StructType.fromJson(self.state["tables"][table.name]["schema"])
@@ -123,6 +132,13 @@ class Commit(Snapshot):
         """Rewrite a table as one layer with the same rows."""
         self.replace(table, self.read(table))
 
+    def pin(self, **settings: object) -> None:
+        """Record the settings that stored rows depend on, and refuse to go on with other ones."""
+        for name, value in settings.items():
+            stored = self.marks.setdefault(name, repr(value))
+            if stored != repr(value):
+                raise ValueError(f"{self.root} was built with {name}={stored}, not {value!r}")
+
     def hold(self, rows: DataFrame) -> DataFrame:
         """Cache an increment that several writes need, until the commit ends."""
         self._cleanup.callback(rows.unpersist)
@@ -157,9 +173,13 @@ class TableStore:
 
     def snapshot(self) -> Snapshot:
         """The latest commit. Tables read from one snapshot are consistent with each other."""
-        version = self._state["version"]
-        while self._files.exists(self._commit_file(version + 1)):
-            version += 1
+        # Commits are numbered without gaps, so the last one is found by search and not by listing.
+        version, step = self._state["version"], 1
+        while step:
+            if self._files.exists(self._commit_file(version + step)):
+                version, step = version + step, step * 2
+            else:
+                step //= 2
         if version != self._state["version"]:
             with closing(self._files.open(self._commit_file(version))) as stream:
                 self._state = json.loads(bytes(stream.readAllBytes()))
@@ -197,5 +217,10 @@ class TableStore:
         return self._path(f"{self.root}/_commits/{version:010d}.json")
 
 
+def _newest(layered: DataFrame, key: Sequence[str]) -> DataFrame:
+    is_newest = F.col("layer") == F.max("layer").over(Window.partitionBy(*key))
+    return layered.withColumn("is_newest", is_newest).where("is_newest").drop("layer", "is_newest")
+
+
 def _declared(table: Table | str) -> Table:
     return Table(table) if isinstance(table, str) else table

@@ -8,7 +8,7 @@ from tierwise.functions.dates import event_day, shift_date, week_start
 from tierwise.functions.measures import rounded_ratio
 from tierwise.functions.series import PAIR
 from tierwise.functions.tiers import STANDARD_RULES, TierRules
-from tierwise.operators.funnel import tier_reach
+from tierwise.operators.funnel import REACH_COLUMNS, tier_reach
 from tierwise.operators.segments import with_segment
 from tierwise.operators.tiers import with_tier
 from tierwise.sources.store import Commit, Table, TableStore
@@ -17,9 +17,13 @@ from tierwise.streaming.sink import write_to_store
 LIVE_TIERS = Table(
     "live_tiers",
     "user_id string, feature string, total_uses bigint, active_days bigint, active_weeks bigint, "
-    "first_use_date date, last_use_date date, adoption_tier string, tier_rank bigint",
+    "first_use_date date, last_use_date date, adoption_tier string",
     key=PAIR,
 )
+# The segment and tier under which the funnel counts each pair.
+FUNNEL_MEMBERS = Table(
+    "funnel_members", "user_id string, feature string, tier_rank bigint, user_type string", key=PAIR
+)
 SEGMENT_FUNNEL = Table(
     "segment_funnel",
     "feature string, user_type string, total_ever_used bigint, reached_occasional bigint, "
@@ -59,6 +63,7 @@ def follow_tiers(
     """Keep `LIVE_TIERS` current."""
 
     def upsert(commit: Commit, changed: DataFrame) -> None:
+        commit.pin(rules=rules)
         commit.upsert(LIVE_TIERS, changed)
 
     return write_to_store(live_tiers(events, rules), store, upsert, interval)
@@ -71,15 +76,27 @@ def follow_segment_funnel(
     rules: TierRules = STANDARD_RULES,
     interval: str | None = None,
 ) -> StreamingQuery:
-    """Keep `SEGMENT_FUNNEL` current, along with the `LIVE_TIERS` behind it.
+    """Keep `SEGMENT_FUNNEL` current, with segments from a fixed user list.
 
-    The funnel is counted from the stored tiers, so a regular who falls back also leaves its stage.
+    A changed pair is taken out of the counts as it was and put back as it is. The funnel is never
+    counted afresh, and a regular who falls back also leaves that stage.
     """
+    groups = ["feature", "user_type"]
 
     def refresh(commit: Commit, changed: DataFrame) -> None:
-        commit.upsert(LIVE_TIERS, changed)
-        tiers = with_segment(commit.read(LIVE_TIERS), users)
-        commit.replace(SEGMENT_FUNNEL, tiers.groupBy("feature", "user_type").agg(*tier_reach()))
+        commit.pin(rules=rules)
+        changed = commit.hold(changed.select(*PAIR, "tier_rank"))
+        before = commit.lookup(FUNNEL_MEMBERS, changed, PAIR)
+        after = commit.upsert(FUNNEL_MEMBERS, with_segment(changed, users))
+        lost, gained = (pairs.groupBy(groups).agg(*tier_reach()) for pairs in (before, after))
+        funnel = (
+            commit.read(SEGMENT_FUNNEL)
+            .unionByName(gained)
+            .unionByName(lost.withColumns({name: -F.col(name) for name in REACH_COLUMNS}))
+            .groupBy(groups)
+            .agg(*[F.sum(name).alias(name) for name in REACH_COLUMNS])
+        )
+        commit.replace(SEGMENT_FUNNEL, funnel.where("total_ever_used > 0"))
 
     return write_to_store(live_tiers(events, rules), store, refresh, interval)
 
@@ -96,6 +113,7 @@ def follow_rolling_usage(
     )
 
     def upsert(commit: Commit, changed: DataFrame) -> None:
+        commit.pin(days=days)
         commit.upsert(ROLLING_USAGE, changed)
 
     return write_to_store(windows, store, upsert, interval)
