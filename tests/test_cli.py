@@ -27,6 +27,16 @@ def test_an_option_that_the_job_lacks_is_refused(awkward_dir, capsys):
     assert "feature_reach does not take --ordered" in capsys.readouterr().err
 
 
+def test_a_missing_input_or_table_is_reported_in_one_line(tmp_path, capsys):
+    for command, message in [
+        (["run", "feature_reach", str(tmp_path)], "Path does not exist"),
+        (["show", str(tmp_path), "tiers"], "No table tiers"),
+    ]:
+        with pytest.raises(SystemExit):
+            main(command)
+        assert message in capsys.readouterr().err
+
+
 def test_from_csv_files_to_a_stored_tier_report(tmp_path, capsys):
     (tmp_path / "events.csv").write_text("u,search,engagement,2024-05-01 10:00:00\n" * 3)
     (tmp_path / "users.csv").write_text("u,trial,2024-05-01\n")

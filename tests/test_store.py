@@ -5,7 +5,7 @@ import pytest
 from tests.builders import frame, rows_of
 from tierwise import TableStore
 from tierwise.sources import store as store_module
-from tierwise.sources.store import ConcurrentWriteError, Table
+from tierwise.sources.store import ConcurrentWriteError, Table, UnknownTableError
 
 LAYOUT = "name string, value bigint"
 KEYED = Table("keyed", LAYOUT, key=("name",))
@@ -20,7 +20,7 @@ def upsert(store, *rows):
 def test_a_declared_table_reads_as_empty_and_an_unknown_one_is_an_error(store):
     assert store.read(KEYED).dtypes == [("name", "string"), ("value", "bigint")]
     assert store.read(KEYED).isEmpty()
-    with pytest.raises(KeyError, match="No table other"):
+    with pytest.raises(UnknownTableError, match="No table other"):
         store.read("other")
 
 

@@ -4,12 +4,13 @@ import argparse
 import inspect
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from tierwise.plans import TOPICS, jobs
 from tierwise.publishing import run_from_csv
 from tierwise.session import build_session
-from tierwise.sources.store import TableStore
+from tierwise.sources.store import TableStore, UnknownTableError
 from tierwise.sources.tables import SchemaError
 from tierwise.streaming.csv_ingest import follow_csv_folder, ingest_tally
 
@@ -35,7 +36,7 @@ def main(argv: Sequence[str] | None = None) -> None:
             parser.error(f"{args.job} does not take --{option.replace('_', '-')}")
     try:
         result = args.action(build_session(args.master), args)
-    except SchemaError as error:
+    except (AnalysisException, SchemaError, UnknownTableError) as error:
         parser.exit(1, f"{error}\n")
     if args.save:
         options = CSV_OPTIONS if args.format == "csv" else {}

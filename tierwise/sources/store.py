@@ -42,6 +42,10 @@ class Table:
     partition_by: tuple[str, ...] = ()
 
 
+class UnknownTableError(LookupError):
+    """No table of that name has been committed."""
+
+
 class ConcurrentWriteError(RuntimeError):
     """Another writer committed first. Nothing of the losing commit is visible."""
 
@@ -91,7 +95,8 @@ class Snapshot:
 
     def _empty(self, table: Table) -> DataFrame:
         if table.columns is None:
-            raise KeyError(f"No table {table.name} has been committed in {self.root}")
+            known = ", ".join(self.state["tables"]) or "none"
+            raise UnknownTableError(f"No table {table.name} in {self.root}; it has {known}")
         fields = StructType.fromDDL(table.columns)
         nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in fields]
         return self.spark.range(0).select(nulls).limit(0)
