@@ -21,7 +21,6 @@ def spark():
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "America/New_York",
-            "spark.sql.codegen.cache.maxEntries": "2000",
             "spark.sql.leafNodeDefaultParallelism": "2",
             "spark.log.level": "ERROR",
             "spark.ui.showConsoleProgress": "false",

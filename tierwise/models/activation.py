@@ -110,7 +110,7 @@ def _cohort(
 
 
 def _stratum(uses: Column, features: Column) -> Column:
-    """Signup quarter, number of features up to four, and uses in doubling bands."""
+    """Signup quarter, number of features up to four, and uses in bands of 0, 1-2, 3-6, 7-14..."""
     return F.struct(
         "quarter",
         F.least(features, F.lit(4)).alias("features"),

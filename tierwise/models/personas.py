@@ -18,7 +18,10 @@ from tierwise.sources.store import Table, TableStore
 
 PROFILES = Table("persona_profiles", "persona bigint, users bigint, mean_mix map<string, double>")
 
-USERS_PER_TASK = 200_000
+# k-means runs on this many tasks, and one more for each so many users.
+MIN_TASKS, USERS_PER_TASK = 4, 200_000
+# A squared distance below this is rounding noise between equal mixes.
+SAME_MIX = 1e-24
 
 
 class _Groups(NamedTuple):
@@ -62,7 +65,7 @@ def usage_personas(
     members, sizes, means = _group(mixes, _centres(mixes, personas, seed))
     # k-means can leave a group empty. It is restarted from the mix that fits its own group worst.
     for _ in range(personas):
-        misfits = members.where("distance > 1e-24").orderBy(F.desc("distance"), "user_id")
+        misfits = members.where(F.col("distance") > SAME_MIX).orderBy(F.desc("distance"), "user_id")
         if len(sizes) == personas or (worst := misfits.first()) is None:
             break
         members, sizes, means = _group(mixes, np.vstack([means, worst.mix]))
@@ -84,7 +87,7 @@ def _centres(mixes: DataFrame, personas: int, seed: int) -> np.ndarray:
         return np.empty((0, 0))
     # The starting centres are drawn by position, so the layout must follow from the data alone.
     points = (
-        mixes.repartition(users // USERS_PER_TASK + 4, "user_id")
+        mixes.repartition(MIN_TASKS + users // USERS_PER_TASK, "user_id")
         .sortWithinPartitions("user_id")
         .select(array_to_vector(F.col("mix")).alias("features"))
     )

@@ -71,9 +71,10 @@ def feature_bundles(
     adopters = adopted.select("user_id").distinct().count()
     needed = max(min_users, math.ceil(Fraction(str(min_support)) * adopters))
     # A rare name is in no bundle. Leaving those out bounds each user's set, even for an account
-    # that has sent millions of stray feature names.
-    common = adopted.groupBy("feature").count().where(F.col("count") >= needed)
-    sets = feature_sets(adopted.join(common, "feature", "semi")).select("features")
+    # that sent millions of stray names. At most (mean set size / min_support) names are common.
+    common = adopted.groupBy("feature").count().where(F.col("count") >= needed).collect()
+    is_common = F.col("feature").isin([row.feature for row in common])
+    sets = feature_sets(adopted.where(is_common)).select("features")
     sets = checkpoint(sets.where(F.size("features") >= 2))
     candidates = sets.count()
     # The miner rounds support x sets up; aiming half a user low makes that land on `needed`.

@@ -10,6 +10,8 @@ RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
     # Recording a Python call site for every column expression makes plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # One increment generates more classes than the default cache holds for the next.
+    "spark.sql.codegen.cache.maxEntries": "1000",
     # Spark discards a checkpoint once nothing refers to it any more.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Lifetime state never expires, so it belongs on disk rather than on the heap.
