@@ -111,7 +111,7 @@ def test_personas_are_tight_stable_and_stored(spark, medium_dir, store):
     assert dict(zip(users, total_uses)) == uses.sum(axis=1).to_dict()
     assert distance == pytest.approx(distances[np.arange(len(users)), persona])
     assert (distances.argmin(axis=1) == persona).mean() >= 0.99
-    assert distance.sum() < 0.7 * ((mixes - mixes.mean(axis=0)) ** 2).sum()
+    assert distance.sum() < 0.6 * ((mixes - mixes.mean(axis=0)) ** 2).sum()
     for number, size, mean_mix in store.read(personas.PROFILES).collect():
         assert size == (persona == number).sum()
         assert [mean_mix[feature] for feature in uses.columns] == pytest.approx(means[number])

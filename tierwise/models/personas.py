@@ -1,15 +1,15 @@
-"""Group users into personas by how they spread their use over the catalog's features."""
+"""Group users into personas by how they spread their use over the catalog's features.
 
-from typing import NamedTuple
+This is k-means, started from the users' favourite features. MLlib's k-means accepts no starting
+centres and draws them far apart, which here picks the few devotees of rare features and makes the
+groups depend on the partitioning. Each step is one aggregation whose result has a row per persona
+and feature.
+"""
 
 import numpy as np
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tierwise.functions.measures import default_if_missing
 from tierwise.models.matrices import matrix_literal
 from tierwise.operators.activity import lifetime_totals
 from tierwise.operators.catalog import catalog_features
@@ -18,97 +18,121 @@ from tierwise.sources.store import Table, TableStore
 
 PROFILES = Table("persona_profiles", "persona bigint, users bigint, mean_mix map<string, double>")
 
-# k-means runs on this many tasks, and one more for each so many users.
-MIN_TASKS, USERS_PER_TASK = 4, 200_000
+# The groups have settled once no mean share moves by this much in a step.
+MAX_STEPS, SETTLED = 50, 0.002
 # A squared distance below this is rounding noise between equal mixes.
-SAME_MIX = 1e-24
-
-
-class _Groups(NamedTuple):
-    members: DataFrame
-    sizes: list[int]
-    means: np.ndarray
+SAME_MIX = 1e-14
 
 
 def feature_mixes(usage: DataFrame, features: list[str]) -> DataFrame:
-    """Per user: their ``total_uses`` of ``features``, and each one's share of these as ``mix``."""
-    slot = F.array_position(F.lit(features).cast("array<string>"), F.col("feature"))
-    slots = list(range(1, len(features) + 1))
+    """Per user: their ``total_uses`` of ``features``, and their ``mix``.
+
+    A mix lists only the features that were used, each by its ``slot`` in ``features`` and with its
+    ``share`` of the uses.
+    """
+    slot = F.array_position(F.lit(features).cast("array<string>"), F.col("feature")) - 1
+    entry = F.struct(slot.alias("slot"), (F.col("uses") / F.col("total_uses")).alias("share"))
     return (
         lifetime_totals(usage.where(F.col("feature").isin(features)))
-        .select(
-            "user_id",
-            slot.alias("slot"),
-            F.col("total_uses").alias("uses"),
-            F.sum("total_uses").over(Window.partitionBy("user_id")).alias("total_uses"),
-        )
+        .withColumnRenamed("total_uses", "uses")
+        .withColumn("total_uses", F.sum("uses").over(Window.partitionBy("user_id")))
         .groupBy("user_id", "total_uses")
-        .pivot("slot", slots)
-        .agg(F.sum(F.col("uses") / F.col("total_uses")))
-        .select(
-            "user_id",
-            "total_uses",
-            F.array([default_if_missing(str(n)) for n in slots]).cast("array<double>").alias("mix"),
-        )
+        .agg(F.sort_array(F.collect_list(entry)).alias("mix"))
     )
 
 
 def usage_personas(
-    usage: DataFrame, catalog: DataFrame, store: TableStore, personas: int = 5, seed: int = 0
+    usage: DataFrame, catalog: DataFrame, store: TableStore, personas: int = 5
 ) -> DataFrame:
-    """Each user's persona by k-means, and their squared distance from its mean mix.
+    """Each user's persona, and their squared distance from the mean mix of its members.
 
     The personas' sizes and mean mixes are written to `PROFILES` in ``store``.
     """
     features = catalog_features(catalog)
     mixes = checkpoint(feature_mixes(usage, features))
-    members, sizes, means = _group(mixes, _centres(mixes, personas, seed))
-    # k-means can leave a group empty. It is restarted from the mix that fits its own group worst.
-    for _ in range(personas):
-        misfits = members.where(F.col("distance") > SAME_MIX).orderBy(F.desc("distance"), "user_id")
-        if len(sizes) == personas or (worst := misfits.first()) is None:
+    centres = _starting_centres(mixes, personas, len(features))
+    for _ in range(MAX_STEPS):
+        members = mixes.withColumn("persona", _nearest(centres)["persona"])
+        totals = _share_totals(members, centres.shape)
+        means = _means(totals)
+        if len(means) < personas:
+            means = _with_worst_fit(mixes, means)
+        unchanged_groups = totals.any(axis=1).all() and means.shape == centres.shape
+        if unchanged_groups and np.allclose(means, centres, rtol=0, atol=SETTLED):
             break
-        members, sizes, means = _group(mixes, np.vstack([means, worst.mix]))
+        centres = means
+
+    sizes = totals.sum(axis=1).round()
+    means = totals / np.maximum(sizes, 1)[:, None]
+    _store_profiles(store, features, sizes, means)
+    distance = _distances(means)[F.col("persona")].alias("distance")
+    return members.select("user_id", "total_uses", F.col("persona").cast("long"), distance)
+
+
+def _starting_centres(mixes: DataFrame, personas: int, width: int) -> np.ndarray:
+    """One group for each of the most common favourite features, and one for all other users."""
+    favourite = F.array_max(F.arrays_zip("mix.share", "mix.slot"))["slot"]
+    totals = _share_totals(mixes.withColumn("persona", favourite), (width, width))
+    largest_first = totals[np.argsort(-totals.sum(axis=1).round(), kind="stable")]
+    leaders, others = np.split(largest_first, [personas - 1])
+    return _means(np.vstack([leaders, others.sum(axis=0)]))
+
+
+def _share_totals(members: DataFrame, shape: tuple[int, int]) -> np.ndarray:
+    """The summed shares per persona and slot. A mix adds up to 1, so a row adds up to its users."""
+    totals = np.zeros(shape)
+    cells = members.select("persona", F.inline("mix")).groupBy("persona", "slot").sum("share")
+    for persona, slot, total in cells.collect():
+        totals[persona, slot] = total
+    return totals
+
+
+def _means(totals: np.ndarray) -> np.ndarray:
+    """The mean mixes of the groups that are not empty."""
+    filled = totals[totals.any(axis=1)]
+    return filled / filled.sum(axis=1, keepdims=True).round()
+
 
+def _with_worst_fit(mixes: DataFrame, centres: np.ndarray) -> np.ndarray:
+    """Start a missing group from the mix that is farthest from all centres, if any differs."""
+    misfits = mixes.withColumn("distance", _nearest(centres)["distance"])
+    worst = misfits.orderBy(F.desc("distance"), "user_id").first()
+    if worst is None or worst.distance < SAME_MIX:
+        return centres
+    shares = dict(worst.mix)
+    return np.vstack([centres, [shares.get(slot, 0.0) for slot in range(centres.shape[1])]])
+
+
+def _distances(centres: np.ndarray) -> Column:
+    """The squared distance to each centre: its squared length, corrected for the slots in use."""
+    lengths = F.lit((centres**2).sum(axis=1).tolist()).cast("array<double>")
+
+    def distance(centre: Column, length: Column) -> Column:
+        def correct(total: Column, entry: Column) -> Column:
+            return total + entry["share"] * (entry["share"] - 2 * centre[entry["slot"]])
+
+        return F.greatest(F.aggregate("mix", length, correct), F.lit(0.0))
+
+    return F.zip_with(matrix_literal(centres), lengths, distance)
+
+
+def _nearest(centres: np.ndarray) -> Column:
+    """The ``distance`` to the nearest centre, and that centre's number as ``persona``."""
+
+    def numbered(distance: Column, number: Column) -> Column:
+        return F.struct(distance.alias("distance"), number.alias("persona"))
+
+    return F.array_min(F.transform(_distances(centres), numbered))
+
+
+def _store_profiles(
+    store: TableStore, features: list[str], sizes: np.ndarray, means: np.ndarray
+) -> None:
     persona = F.col("id")
     profiles = store.spark.range(len(sizes), numPartitions=1).select(
         persona.alias("persona"),
-        F.lit(sizes)[persona].alias("users"),
+        F.lit(sizes.tolist())[persona].alias("users"),
         F.map_from_arrays(F.lit(features), matrix_literal(means)[persona]).alias("mean_mix"),
     )
     with store.commit() as commit:
         commit.replace(PROFILES, profiles)
-    return members.select("user_id", "total_uses", "persona", "distance")
-
-
-def _centres(mixes: DataFrame, personas: int, seed: int) -> np.ndarray:
-    users = mixes.count()
-    if users == 0:
-        return np.empty((0, 0))
-    # The starting centres are drawn by position, so the layout must follow from the data alone.
-    points = (
-        mixes.repartition(MIN_TASKS + users // USERS_PER_TASK, "user_id")
-        .sortWithinPartitions("user_id")
-        .select(array_to_vector(F.col("mix")).alias("features"))
-    )
-    model = KMeans(k=personas, seed=seed, maxIter=40, tol=1e-3).fit(points)
-    return np.array(model.clusterCenters())
-
-
-def _group(mixes: DataFrame, centres: np.ndarray) -> _Groups:
-    """Put each mix with its nearest centre, and number the groups that are not empty."""
-    distances = F.transform(matrix_literal(centres), _distance)
-    nearest = F.array_position("distances", F.array_min("distances"))
-    placed = mixes.withColumn("distances", distances).withColumn("centre", nearest)
-    mean = Summarizer.mean(array_to_vector(F.col("mix"))).alias("mean")
-    groups = sorted(placed.groupBy("centre").agg(F.count("*").alias("users"), mean).collect())
-    means = np.array([group.mean.toArray() for group in groups])
-    in_use = F.lit([group.centre for group in groups]).cast("array<bigint>")
-    members = placed.withColumn("persona", F.array_position(in_use, F.col("centre")) - 1)
-    members = members.withColumn("distance", _distance(matrix_literal(means)[F.col("persona")]))
-    return _Groups(members, [group.users for group in groups], means)
-
-
-def _distance(centre: Column) -> Column:
-    gaps = F.zip_with("mix", centre, lambda share, mean: (share - mean) * (share - mean))
-    return F.aggregate(gaps, F.lit(0.0), lambda total, gap: total + gap)
