@@ -18,12 +18,52 @@ from tierwise.plans import predictions as jobs
 from tierwise.plans.inputs import feature_catalog, usage_log
 
 
+@pytest.fixture(params=["awkward_dir", "medium_dir"])
+def data_dir(request):
+    return request.getfixturevalue(request.param)
+
+
 def auc(scores, outcomes):
     ranks, positives = pd.Series(scores).rank().to_numpy(), outcomes.sum()
     pairs_won = ranks[outcomes == 1].sum() - positives * (positives + 1) / 2
     return pairs_won / (positives * (len(outcomes) - positives))
 
 
+def uses_by_feature(data_dir):
+    counts = query(
+        data_dir,
+        """SELECT user_id, feature, total_uses
+           FROM pair_counts SEMI JOIN feature_catalog USING (feature)""",
+    )
+    return pd.DataFrame(counts).pivot(index=0, columns=1, values=2).fillna(0)
+
+
+def untried_features(data_dir):
+    """Each user's candidates 60 days before the end, most popular first, and those tried later."""
+    tried, tried_later = defaultdict(set), defaultdict(set)
+    for user, feature, known in query(
+        data_dir,
+        """SELECT user_id, feature, first_use_date <= as_of - 60
+           FROM log_end, pair_counts SEMI JOIN feature_catalog USING (feature)""",
+    ):
+        (tried if known else tried_later)[user].add(feature)
+    audience = Counter(feature for features in tried.values() for feature in features)
+    popular = sorted(audience, key=lambda feature: (-audience[feature], feature))
+    return {user: [f for f in popular if f not in own] for user, own in tried.items()}, tried_later
+
+
+def repeated_last_week(data_dir):
+    """Per feature and held-out date: its uses, and those of its weekday before the cutoff."""
+    return query(
+        data_dir,
+        """SELECT feature, as_of - 28 + ahead::INT,
+                  count(*) FILTER (event_date = as_of - 28 + ahead::INT),
+                  count(*) FILTER (event_date = as_of - 34 + (ahead::INT - 1) % 7)
+           FROM log_end, range(1, 29) days (ahead), uses SEMI JOIN feature_catalog USING (feature)
+           GROUP BY 1, 2 HAVING bool_or(event_date <= as_of - 28) ORDER BY 1, 2""",
+    )
+
+
 def scrambled_ending(events, days):
     """The log with all uses of its last ``days`` dates handed to one made-up pair."""
     end = events.agg(F.max(F.col("event_time").cast("date"))).first()[0]
@@ -36,9 +76,7 @@ def scrambled_ending(events, days):
     )
 
 
-@pytest.mark.parametrize("tables", ["awkward_dir", "medium_dir"])
-def test_propensity_scores_the_younger_pairs(spark, request, tables):
-    data_dir = request.getfixturevalue(tables)
+def test_propensity_scores_the_younger_pairs(spark, data_dir):
     expected = query(
         data_dir,
         """SELECT user_id, feature, count(*) FILTER (event_date - first_use_date <= 13),
@@ -69,18 +107,22 @@ def test_the_saved_propensity_model_sees_nothing_after_day_13(spark, medium_dir,
     assert scores <= set(rows_of(rescored, *PAIR, "score"))
 
 
-def test_churn_risk_beats_idle_days(spark, medium_dir):
+def test_churn_risk_scores_the_pairs_active_at_the_cutoff(spark, data_dir):
     expected = query(
-        medium_dir,
+        data_dir,
         """SELECT user_id, feature,
                   min(as_of - 30 - event_date) FILTER (event_date <= as_of - 30) AS idle_days,
                   bool_and(event_date <= as_of - 30)::INT
            FROM uses, log_end GROUP BY 1, 2 HAVING idle_days < 28 ORDER BY 1, 2""",
     )
-    scored = rows_of(jobs.churn_risk_model(spark, medium_dir))
+    scored = rows_of(jobs.churn_risk_model(spark, data_dir))
     assert [row[:4] for row in scored] == expected
-    idle_days, churned, score = np.array([row[2:] for row in scored]).T
-    assert ((score >= 0) & (score <= 1)).all()
+    assert all(0 <= row[4] <= 1 for row in scored)
+
+
+def test_churn_risk_beats_idle_days(spark, medium_dir):
+    scored = jobs.churn_risk_model(spark, medium_dir)
+    idle_days, churned, score = np.array(rows_of(scored, "idle_days", "churned", "score")).T
     assert auc(score, churned) > auc(idle_days, churned) + 0.05
     assert ((score - churned) ** 2).mean() < 0.9 * churned.var()
 
@@ -94,15 +136,10 @@ def test_churn_scores_do_not_depend_on_what_follows_the_cutoff(spark, small_dir,
     assert scores(scrambled_ending(events, 30)) == pytest.approx(scores(events))
 
 
-def test_personas_are_tight_stable_and_stored(spark, medium_dir, store):
-    counts = query(
-        medium_dir,
-        """SELECT user_id, feature, total_uses
-           FROM pair_counts SEMI JOIN feature_catalog USING (feature)""",
-    )
-    uses = pd.DataFrame(counts).pivot(index=0, columns=1, values=2).fillna(0)
+def test_personas_are_settled_stable_and_stored(spark, data_dir, store):
+    uses = uses_by_feature(data_dir)
     mixes = uses.div(uses.sum(axis=1), axis=0).to_numpy()
-    events, features = usage_log(spark, medium_dir), feature_catalog(spark, medium_dir)
+    events, features = usage_log(spark, data_dir), feature_catalog(spark, data_dir)
     grouped = rows_of(personas.usage_personas(events, features, store))
     users, total_uses, persona, distance = map(np.array, zip(*grouped))
 
@@ -111,7 +148,6 @@ def test_personas_are_tight_stable_and_stored(spark, medium_dir, store):
     assert dict(zip(users, total_uses)) == uses.sum(axis=1).to_dict()
     assert distance == pytest.approx(distances[np.arange(len(users)), persona])
     assert (distances.argmin(axis=1) == persona).mean() >= 0.99
-    assert distance.sum() < 0.6 * ((mixes - mixes.mean(axis=0)) ** 2).sum()
     for number, size, mean_mix in store.read(personas.PROFILES).collect():
         assert size == (persona == number).sum()
         assert [mean_mix[feature] for feature in uses.columns] == pytest.approx(means[number])
@@ -119,6 +155,13 @@ def test_personas_are_tight_stable_and_stored(spark, medium_dir, store):
     assert rows_of(rerun, "user_id", "persona") == list(zip(users, persona))
 
 
+def test_personas_are_far_tighter_than_a_single_group(spark, medium_dir):
+    uses = uses_by_feature(medium_dir)
+    mixes = uses.div(uses.sum(axis=1), axis=0).to_numpy()
+    spread = jobs.usage_personas(spark, medium_dir).agg(F.sum("distance")).first()[0]
+    assert spread < 0.6 * ((mixes - mixes.mean(axis=0)) ** 2).sum()
+
+
 @pytest.mark.parametrize("mixes", [1, 2, 5])
 def test_every_distinct_mix_gets_a_persona_however_rare(store, mixes):
     crowd = [weekly(f"u{n}", "search", 1 + n % 3) for n in range(200)]
@@ -129,27 +172,22 @@ def test_every_distinct_mix_gets_a_persona_however_rare(store, mixes):
     assert grouped.agg(F.max("distance")).first()[0] == pytest.approx(0)
 
 
-def test_suggestions_are_untried_features_and_beat_the_most_popular_ones(spark, medium_dir):
-    tried, tried_later = defaultdict(set), defaultdict(set)
-    for user, feature, known in query(
-        medium_dir,
-        """SELECT user_id, feature, first_use_date <= as_of - 60
-           FROM log_end, pair_counts SEMI JOIN feature_catalog USING (feature)""",
-    ):
-        (tried if known else tried_later)[user].add(feature)
-    audience = Counter(feature for features in tried.values() for feature in features)
-    popular = sorted(audience, key=lambda feature: (-audience[feature], feature))
-    baseline = {user: [f for f in popular if f not in own][:3] for user, own in tried.items()}
-
-    suggestions = rows_of(jobs.next_feature_recommendations(spark, medium_dir))
-    places = [(user, n + 1) for user in sorted(baseline) for n in range(len(baseline[user]))]
+def test_each_user_is_offered_different_untried_features(spark, data_dir):
+    untried, tried_later = untried_features(data_dir)
+    suggestions = rows_of(jobs.next_feature_recommendations(spark, data_dir))
+    places = [(user, n + 1) for user in sorted(untried) for n in range(len(untried[user][:3]))]
     assert [row[:2] for row in suggestions] == places
     assert len({(user, feature) for user, _, feature, _ in suggestions}) == len(suggestions)
     for user, _, feature, hit in suggestions:
-        assert feature in audience.keys() - tried[user]
+        assert feature in untried[user]
         assert hit == (feature in tried_later[user])
-    baseline_hits = sum(len(tried_later[user] & set(best)) for user, best in baseline.items())
-    assert sum(row[3] for row in suggestions) > baseline_hits
+
+
+def test_suggestions_beat_the_most_popular_features(spark, medium_dir):
+    untried, tried_later = untried_features(medium_dir)
+    popular_hits = sum(len(tried_later[user] & set(untried[user][:3])) for user in untried)
+    hits = jobs.next_feature_recommendations(spark, medium_dir).where("hit = 1").count()
+    assert hits > popular_hits
 
 
 def test_a_user_gets_fewer_suggestions_when_fewer_features_are_left(store):
@@ -165,18 +203,15 @@ def test_a_user_gets_fewer_suggestions_when_fewer_features_are_left(store):
     assert rows_of(suggested) == [("some", 1, "export", 1)]
 
 
+def test_the_forecast_covers_every_launched_feature_and_date(spark, data_dir):
+    predicted = rows_of(jobs.feature_usage_forecast(spark, data_dir))
+    assert [row[:3] for row in predicted] == [row[:3] for row in repeated_last_week(data_dir)]
+    assert all(0 <= row[3] < np.inf for row in predicted)
+
+
 def test_the_forecast_beats_repeating_the_last_week(spark, medium_dir):
-    expected = query(
-        medium_dir,
-        """SELECT feature, as_of - 28 + ahead::INT,
-                  count(*) FILTER (event_date = as_of - 28 + ahead::INT),
-                  count(*) FILTER (event_date = as_of - 34 + (ahead::INT - 1) % 7)
-           FROM log_end, range(1, 29) days (ahead), uses SEMI JOIN feature_catalog USING (feature)
-           GROUP BY 1, 2 HAVING bool_or(event_date <= as_of - 28) ORDER BY 1, 2""",
-    )
     predicted = rows_of(jobs.feature_usage_forecast(spark, medium_dir))
-    assert [row[:3] for row in predicted] == [row[:3] for row in expected]
-    assert all(0 <= row[3] < np.inf for row in predicted)
+    expected = repeated_last_week(medium_dir)
     naive_error = sum(abs(actual - repeated) for *_, actual, repeated in expected)
     assert sum(abs(actual - guess) for *_, actual, guess in predicted) < 0.9 * naive_error
 
@@ -222,24 +257,30 @@ def test_matching_separates_a_real_effect_from_self_selection():
     assert (effects["search"].other_users, effects["search"].adjusted_effect) == (0, None)
 
 
-def test_the_effect_estimate_follows_only_fully_observed_trial_accounts(spark, medium_dir):
-    expected = query(
-        medium_dir,
-        """SELECT feature, count(*), max(everyone) - count(*),
-                  avg(outcome) - (max(total) - sum(outcome)) / (max(everyone) - count(*))
-           FROM (
-               SELECT count(DISTINCT event_date)
-                          FILTER (event_date - signup_date BETWEEN 14 AND 73) AS outcome,
-                      list(DISTINCT feature)
-                          FILTER (event_date - signup_date BETWEEN 0 AND 13) AS tried,
-                      count(*) OVER () AS everyone, sum(outcome) OVER () AS total
-               FROM log_end, accounts LEFT JOIN uses USING (user_id)
-               WHERE user_type = 'trial'
-                 AND signup_date BETWEEN (SELECT min(event_date) FROM uses) AND as_of - 73
-               GROUP BY user_id
-           ), unnest(tried) t (feature) GROUP BY 1 ORDER BY 1""",
+def test_the_effect_estimate_equals_matching_each_user_by_hand(spark, data_dir):
+    cohort = query(
+        data_dir,
+        """SELECT date_trunc('quarter', signup_date),
+                  list(feature) FILTER (event_date - signup_date BETWEEN 0 AND 13),
+                  count(DISTINCT event_date) FILTER (event_date - signup_date BETWEEN 14 AND 73)
+           FROM log_end, accounts LEFT JOIN uses USING (user_id)
+           WHERE user_type = 'trial'
+             AND signup_date BETWEEN (SELECT min(event_date) FROM uses) AND as_of - 73
+           GROUP BY user_id, signup_date""",
     )
-    estimate = jobs.activation_effect_estimate(spark, medium_dir)
-    found = rows_of(estimate, "feature", "early_users", "other_users", "naive_difference")
-    assert [row[:3] for row in found] == [row[:3] for row in expected]
-    assert [row[3] for row in found] == pytest.approx([row[3] for row in expected])
+    estimates = jobs.activation_effect_estimate(spark, data_dir).collect()
+    assert {row.feature for row in estimates} == {f for _, used, _ in cohort for f in used or []}
+    for row in estimates:
+        early, controls = [], defaultdict(list)
+        for quarter, used, outcome in cohort:
+            rest = [feature for feature in used or [] if feature != row.feature]
+            stratum = quarter, min(len(set(rest)), 4), (len(rest) + 1).bit_length()
+            if row.feature in (used or []):
+                early.append((stratum, outcome))
+            else:
+                controls[stratum].append(outcome)
+        others = [outcome for outcomes in controls.values() for outcome in outcomes]
+        gains = [outcome - np.mean(controls[s]) for s, outcome in early if len(controls[s]) >= 2]
+        naive = np.mean([outcome for _, outcome in early]) - np.mean(others)
+        assert row[1:4] == (len(early), len(others), len(gains))
+        assert row[4:6] == pytest.approx((naive, np.mean(gains) if gains else None))

@@ -5,7 +5,7 @@ import pytest
 from tests.builders import as_raw, frame, noon, rows_of, spread, weekly
 from tests.comparison import assert_matches_sql
 from tests.faults import Stopped, stop_at_commit
-from tierwise import EventMapping, publishing
+from tierwise import EventMapping, TierRules, publishing
 from tierwise.plans import jobs, sql_statement
 from tierwise.sources.tables import SchemaError, read_table
 
@@ -16,14 +16,22 @@ def test_a_stopped_run_is_finished_from_its_own_inputs(spark, awkward_dir, store
     with stop_at_commit(4), pytest.raises(Stopped):
         publishing.publish_reports(events, users, store)
     finished = store.folders()
-    assert finished.keys() & publishing.CONTROL_COLUMNS == {"first_use_summary", "weekly_usage"}
+    assert finished.keys() & publishing.CONTROL_COLUMNS == {publishing.TIERS, publishing.FUNNEL}
 
     publishing.publish_reports(events.union(events), users, store)
-    assert store.folders()["weekly_usage"] == finished["weekly_usage"]
+    assert store.folders()[publishing.TIERS] == finished[publishing.TIERS]
     for name in publishing.CONTROL_COLUMNS:
         assert_matches_sql(store.read(name), sql_statement(jobs()[name]), awkward_dir)
 
 
+def test_a_stopped_run_is_not_finished_under_other_rules(store):
+    inputs = frame("feature_events", as_raw(weekly("u", "search", 2))), frame("app_users", [])
+    with stop_at_commit(3), pytest.raises(Stopped):
+        publishing.publish_reports(*inputs, store)
+    publishing.publish_reports(*inputs, store, TierRules(occasional_uses=2))
+    assert rows_of(store.read(publishing.TIERS), "adoption_tier") == [("occasional",)]
+
+
 def test_a_finished_run_is_replaced_by_the_next_and_dropped_rows_are_counted(store):
     users = frame("app_users", [("u", "paid", None), ("u", "trial", None), (None, None, None)])
     for uses in (weekly("u", "search", 1), weekly("u", "search", 2, 3)):

@@ -86,7 +86,7 @@ def pair_totals(usage: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
 
 
 def lifetime_totals(usage: DataFrame) -> DataFrame:
-    """Per pair: ``total_uses`` and the first and last date. One shuffle less than `pair_totals`."""
+    """`pair_totals` without the active days and weeks, which saves a shuffle."""
     return (
         dated_uses(usage)
         .groupBy(*PAIR)
@@ -107,12 +107,9 @@ def first_events(events: DataFrame) -> DataFrame:
     )
 
 
-def first_use_summary(usage: DataFrame, ordered: bool = False) -> DataFrame:
-    """When each user first and last used each feature, and how much.
-
-    ``ordered`` sorts by feature, heaviest user first.
-    """
-    summary = pair_totals(usage).select(
+def summarise_first_use(totals: DataFrame) -> DataFrame:
+    """`first_use_summary` from pairs that already have their `pair_totals`."""
+    return totals.select(
         *PAIR,
         "first_use_date",
         F.col("total_uses").alias("total_lifetime_uses"),
@@ -120,6 +117,14 @@ def first_use_summary(usage: DataFrame, ordered: bool = False) -> DataFrame:
         "last_use_date",
         span_days("first_use_date", "last_use_date").alias("engagement_span_days"),
     )
+
+
+def first_use_summary(usage: DataFrame, ordered: bool = False) -> DataFrame:
+    """When each user first and last used each feature, and how much.
+
+    ``ordered`` sorts by feature, heaviest user first.
+    """
+    summary = summarise_first_use(pair_totals(usage))
     if ordered:
         return summary.orderBy("feature", F.desc("total_lifetime_uses"), "user_id")
     return summary

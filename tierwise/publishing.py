@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tierwise.functions.measures import default_if_missing
 from tierwise.functions.tiers import STANDARD_RULES, TierRules
-from tierwise.operators.activity import daily_counts, first_use_summary
+from tierwise.operators.activity import daily_counts, summarise_first_use
 from tierwise.operators.funnel import summarise_funnel
 from tierwise.operators.rolling import daily_rolling_usage
 from tierwise.operators.segments import with_segment
@@ -31,12 +31,12 @@ TIERS, FUNNEL = "tier_classification", "adoption_funnel"
 
 # The six reports in the order of writing, each with the column that its control total sums.
 CONTROL_COLUMNS = {
+    TIERS: "total_uses",
+    FUNNEL: "total_ever_used",
     "first_use_summary": "total_lifetime_uses",
     "weekly_usage": "uses_this_week",
     "weekly_trend": "uses_this_week",
     "daily_rolling_usage": "daily_uses",
-    TIERS: "total_uses",
-    FUNNEL: "total_ever_used",
 }
 
 
@@ -78,10 +78,12 @@ def publish_reports(
 
     The log's daily counts and the user list are stored first, and each report is committed on its
     own. A run that stopped is finished from those same inputs, even if the log has grown since. On
-    a finished store a new run begins. The table ``input_audit`` counts the dropped rows.
+    a finished store, or with other rules, a new run begins. The table ``input_audit`` counts the
+    dropped rows.
     """
     events, users = bind_events(raw_events), bind_users(raw_users)
-    if not store.snapshot().marks.get("pending"):
+    marks = store.snapshot().marks
+    if not marks.get("pending") or marks["pending_rules"] != repr(rules):
         with store.commit() as commit:
             counts = commit.replace("daily_counts", daily_counts(events))
             accounts = commit.replace("users", users)
@@ -89,17 +91,17 @@ def publish_reports(
                 _audit("users", raw_users, accounts, F.count("*"))
             )
             commit.replace("input_audit", audit)
-            commit.marks["pending"] = list(CONTROL_COLUMNS)
+            commit.marks.update(pending=list(CONTROL_COLUMNS), pending_rules=repr(rules))
 
     # Daily counts hold no heavy key, so one shuffle by user serves all the steps of a report.
     counts = store.read("daily_counts").repartition("user_id")
     reports = {
-        "first_use_summary": lambda: first_use_summary(counts),
+        TIERS: lambda: tier_classification(counts, rules),
+        FUNNEL: lambda: _funnel(store.read(TIERS), store.read("users"), rules),
+        "first_use_summary": lambda: summarise_first_use(store.read(TIERS)),
         "weekly_usage": lambda: weekly_usage(counts),
         "weekly_trend": lambda: weekly_trend(counts),
         "daily_rolling_usage": lambda: daily_rolling_usage(counts),
-        TIERS: lambda: tier_classification(counts, rules),
-        FUNNEL: lambda: _funnel(store.read(TIERS), store.read("users"), rules),
     }
     for name in store.snapshot().marks["pending"]:
         with store.commit() as commit:
