@@ -60,3 +60,8 @@ def test_a_core_report_scans_the_log_once_and_counts_before_it_shuffles(plan_of,
     assert first_stage.count("as timestamp_ntz") == 1
     assert plan.count("Exchange hashpartitioning") == shuffles
     assert "Expand" not in plan
+
+
+def test_top_users_are_narrowed_down_before_a_feature_meets_in_one_task(plan_of):
+    map_side = r"Exchange hashpartitioning\(feature#\d+, 8\).*\n.*WindowGroupLimit.*Partial"
+    assert re.search(map_side, plan_of("top_users_per_feature"))

@@ -38,11 +38,10 @@ def histogram_median(value: ColumnOrName, frequency: ColumnOrName) -> Column:
     return F.percentile(value, 0.5, as_column(frequency))
 
 
-def count_distinct_positions(position: Column) -> Column:
-    """Aggregate: the exact number of distinct values of an integer from 0 to 63.
+def bit_set(position: Column) -> Column:
+    """Aggregate: the set of values of an integer from 0 to 63, as one bit each.
 
-    One bit stands for each value, so the count merges map-side in eight bytes and does not add the
-    shuffle or the row expansion that ``count_distinct`` needs.
+    Its ``bit_count`` is an exact distinct count that merges map-side in eight bytes, without the
+    extra shuffle or the row expansion that ``count_distinct`` needs.
     """
-    bit = F.call_function("shiftleft", F.lit(1).cast("long"), position.cast("int"))
-    return F.bit_count(F.bit_or(bit)).cast("long")
+    return F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), position.cast("int")))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tierwise.functions.dates import day_in_cycle, event_day, span_days, week_start
-from tierwise.functions.measures import count_distinct_positions
+from tierwise.functions.measures import bit_set
 from tierwise.functions.series import PAIR
 
 # Nine weeks are 63 days: the longest run of whole weeks with a bit per day in one 64-bit word.
@@ -41,7 +41,7 @@ def weekly_activity(usage: DataFrame) -> DataFrame:
         .groupBy(*PAIR, week_start("event_date").alias("week_start"))
         .agg(
             F.sum("daily_uses").alias("uses_this_week"),
-            count_distinct_positions(day_in_cycle("event_date", 1)).alias("active_days"),
+            F.bit_count(bit_set(day_in_cycle("event_date", 1))).alias("active_days"),
             F.min("event_date").alias("first_use_date"),
             F.max("event_date").alias("last_use_date"),
         )
@@ -53,32 +53,39 @@ def weekly_counts(usage: DataFrame) -> DataFrame:
     return weekly_activity(usage).select(*PAIR, "week_start", "uses_this_week")
 
 
-def pair_totals(usage: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
-    """Per pair: ``total_uses``, exact ``active_days`` and ``active_weeks``, first and last date.
+def cycle_activity(usage: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
+    """Per pair and nine-week cycle: its ``uses``, and its active ``days`` and ``weeks`` as bits.
 
-    ``carry`` names further columns to keep, which must be constant within a pair. Distinct days and
-    weeks are counted per nine-week cycle and then added up, so a year of daily use is shuffled as
-    seven rows and not 365. The result is partitioned by user, ready for a join to the user list.
+    A year of daily use is thus shuffled as seven rows and not 365. The result is partitioned by
+    user, which serves the roll-up to pairs and a join to the user list alike.
     """
     day = day_in_cycle("event_date", CYCLE_WEEKS)
-    cycles = (
+    return (
         dated_uses(usage)
         .groupBy(*PAIR, *carry, F.date_sub("event_date", day).alias("cycle_start"))
         .agg(
             F.sum("daily_uses").alias("uses"),
-            count_distinct_positions(day).alias("days"),
-            count_distinct_positions(F.floor(day / 7)).alias("weeks"),
+            bit_set(day).alias("days"),
+            bit_set(F.floor(day / 7)).alias("weeks"),
             F.min("event_date").alias("first_date"),
             F.max("event_date").alias("last_date"),
         )
+        .repartition("user_id")
     )
+
+
+def pair_totals(usage: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
+    """Per pair: ``total_uses``, exact ``active_days`` and ``active_weeks``, first and last date.
+
+    ``carry`` names further columns to keep, which must be constant within a pair.
+    """
     return (
-        cycles.repartition("user_id")
+        cycle_activity(usage, carry)
         .groupBy(*PAIR, *carry)
         .agg(
             F.sum("uses").alias("total_uses"),
-            F.sum("days").alias("active_days"),
-            F.sum("weeks").alias("active_weeks"),
+            F.sum(F.bit_count("days")).alias("active_days"),
+            F.sum(F.bit_count("weeks")).alias("active_weeks"),
             F.min("first_date").alias("first_use_date"),
             F.max("last_date").alias("last_use_date"),
         )

@@ -3,16 +3,18 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tierwise.functions.dates import event_day, month_start, week_start
+from tierwise.functions.dates import event_day, month_start
 from tierwise.functions.measures import default_if_missing
 from tierwise.functions.series import PAIR, so_far
 from tierwise.functions.tiers import STANDARD_RULES, Tier, TierRules, in_tier
-from tierwise.operators.activity import daily_counts, dated_uses
+from tierwise.operators.activity import cycle_activity, dated_uses
 from tierwise.operators.skew import HEAVY_ROWS, heavy_keys
 from tierwise.operators.tiers import pair_tiers, with_tier
 from tierwise.sources.binding import UNKNOWN
 
+# What a subtotal row shows in the column it sums over, and the names of the four levels of detail.
 ALL = "all"
+GRAINS = ["feature_segment", "feature", "segment", "total"]
 
 
 def with_segment(rollup: DataFrame, users: DataFrame) -> DataFrame:
@@ -39,22 +41,26 @@ def user_adoption_profile(
     usage: DataFrame, users: DataFrame, rules: TierRules = STANDARD_RULES
 ) -> DataFrame:
     """One row per user with an account or a use: their features by tier, and their favourite."""
-    same_day = Window.partitionBy("user_id", "event_date").orderBy("feature")
+    earlier_features = (
+        Window.partitionBy("user_id", "cycle_start")
+        .orderBy("feature")
+        .rowsBetween(Window.unboundedPreceding, -1)
+    )
+    # Crediting each of a user's dates to just one feature lets the distinct dates be summed.
+    credited = default_if_missing(F.bit_or("days").over(earlier_features))
     pairs = (
-        daily_counts(usage)
-        .repartition("user_id")
-        # Crediting each of a user's dates to just one feature lets the distinct dates be summed.
-        .withColumn("opens_day", F.row_number().over(same_day) == 1)
+        cycle_activity(usage)
+        .withColumn("own_days", F.col("days").bitwiseAND(F.bitwise_not(credited)))
         .groupBy(*PAIR)
         .agg(
-            F.sum("daily_uses").alias("total_uses"),
-            F.count_if("opens_day").alias("days_opened"),
-            F.count_distinct(week_start("event_date")).alias("active_weeks"),
+            F.sum("uses").alias("total_uses"),
+            F.sum(F.bit_count("own_days")).alias("own_days"),
+            F.sum(F.bit_count("weeks")).alias("active_weeks"),
         )
     )
     counts = {
         "total_uses": F.sum("total_uses"),
-        "active_days": F.sum("days_opened"),
+        "active_days": F.sum("own_days"),
         **{f"{tier.label}_features": F.count_if(in_tier(tier)) for tier in Tier},
     }
     profiles = (
@@ -92,25 +98,19 @@ def monthly_usage_totals(usage: DataFrame, users: DataFrame) -> DataFrame:
             F.count_if("marked").alias("marked_users"),
         )
     )
-    grains = {
-        "feature_segment": (F.col("feature"), F.col("user_type"), "feature_users"),
-        "feature": (F.col("feature"), F.lit(ALL), "feature_users"),
-        "segment": (F.lit(ALL), F.col("user_type"), "marked_users"),
-        "total": (F.lit(ALL), F.lit(ALL), "marked_users"),
-    }
-    groups = [
-        F.struct(
-            F.lit(grain).alias("grain"),
-            feature.alias("feature"),
-            user_type.alias("user_type"),
-            F.col(counted).alias("users"),
-        )
-        for grain, (feature, user_type, counted) in grains.items()
-    ]
+    grain = F.lit(GRAINS)[2 * F.grouping("feature") + F.grouping("user_type")]
+    all_features = F.grouping("feature") == 1
+    active_users = F.when(all_features, F.sum("marked_users")).otherwise(F.sum("feature_users"))
+    keys = ["month_start", "feature", "user_type"]
     return (
-        cells.select("month_start", "uses", F.inline(F.array(groups)))
-        .groupBy("month_start", "grain", "feature", "user_type")
-        .agg(F.sum("uses").alias("total_uses"), F.sum("users").alias("active_users"))
+        cells.groupingSets([keys, keys[:2], ["month_start", "user_type"], keys[:1]], *keys)
+        .agg(
+            grain.alias("grain"),
+            F.sum("uses").alias("total_uses"),
+            active_users.alias("active_users"),
+        )
+        .fillna(ALL, ["feature", "user_type"])
+        .select("month_start", "grain", "feature", "user_type", "total_uses", "active_users")
     )
 
 

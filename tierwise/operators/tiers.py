@@ -177,7 +177,7 @@ def top_users_per_feature(usage: DataFrame, places: int = 10) -> DataFrame:
     """The heaviest users of each feature, ties by user, and their share of its uses."""
     pairs = lifetime_totals(usage).select(*PAIR, "total_uses")
     heaviest_first = Window.partitionBy("feature").orderBy(F.desc("total_uses"), "user_id")
-    # Spark applies the limit in every task before the shuffle, so only contenders meet.
+    # Spark applies a limit of up to 1,000 in every task before the shuffle: only contenders meet.
     leaders = pairs.withColumn("place", F.row_number().over(heaviest_first)).where(
         F.col("place") <= places
     )
