@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tierwise.functions.dates import day_in_cycle, event_day, span_days, week_start
+from tierwise.functions.dates import day_in_cycle, event_day, shift_date, span_days, week_start
 from tierwise.functions.measures import bit_set
 from tierwise.functions.series import PAIR
 
@@ -74,6 +74,25 @@ def cycle_activity(usage: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
     )
 
 
+def active_dates(usage: DataFrame) -> DataFrame:
+    """Each pair's ``event_date`` values. Without counts they cross the shuffle as bits."""
+    return _unpack(cycle_activity(usage), "days", 1, "event_date")
+
+
+def active_weeks(usage: DataFrame) -> DataFrame:
+    """Each pair's ``week_start`` values. Without counts they cross the shuffle as bits."""
+    return _unpack(cycle_activity(usage), "weeks", 7, "week_start")
+
+
+def _unpack(cycles: DataFrame, bits: str, days_per_bit: int, period: str) -> DataFrame:
+    positions = F.sequence(F.lit(0), F.lit(7 * CYCLE_WEEKS // days_per_bit - 1))
+    return (
+        cycles.withColumn("position", F.explode(positions))
+        .where(F.bit_get(bits, "position") == 1)
+        .select(*PAIR, shift_date("cycle_start", F.col("position") * days_per_bit).alias(period))
+    )
+
+
 def pair_totals(usage: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
     """Per pair: ``total_uses``, exact ``active_days`` and ``active_weeks``, first and last date.
 

@@ -14,7 +14,7 @@ from tierwise.functions.dates import span_days, span_weeks, week_start
 from tierwise.functions.measures import safe_percent, sum_if
 from tierwise.functions.series import PAIR, by_day, by_pair, by_week, fell_twice, lagged_uses
 from tierwise.functions.tiers import STANDARD_RULES, Tier, TierRules, in_tier
-from tierwise.operators.activity import daily_counts, pair_totals, weekly_activity, weekly_counts
+from tierwise.operators.activity import active_dates, active_weeks, pair_totals, weekly_activity
 from tierwise.operators.tiers import with_tier
 from tierwise.operators.timeline import fill_calendar, up_to, with_as_of, zero_when_idle
 from tierwise.operators.trends import recent_weeks
@@ -27,7 +27,7 @@ def weekly_retention(usage: DataFrame, as_of: date | None = None) -> DataFrame:
     """Of the users who first used a feature in one week, how many are active in each later week."""
     cohort = ["feature", "cohort_week"]
     active = (
-        weekly_counts(up_to(usage, as_of))
+        active_weeks(up_to(usage, as_of))
         .withColumn("cohort_week", F.min("week_start").over(by_pair()))
         .groupBy(*cohort, "week_start")
         .agg(F.count("*").alias("active_users"))
@@ -77,7 +77,7 @@ def dormancy_return_rates(
     pause = F.datediff(F.lead("event_date").over(by_day()), "event_date")
     never = max(thresholds) + follow_up_days + 1
     pauses = (
-        daily_counts(up_to(usage, as_of))
+        active_dates(up_to(usage, as_of))
         .withColumn("pause", F.least(pause, F.lit(never)))
         .groupBy("feature", "event_date", "pause")
         .count()

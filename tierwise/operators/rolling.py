@@ -18,7 +18,7 @@ from tierwise.functions.series import (
     running_total,
     trailing_total,
 )
-from tierwise.operators.activity import daily_counts
+from tierwise.operators.activity import active_dates, daily_counts
 from tierwise.operators.timeline import fill_calendar, up_to, with_as_of, zero_when_idle
 
 USES = "daily_uses"
@@ -96,7 +96,7 @@ def rolling_active_users(
     """
     next_date = F.lead("event_date").over(by_day())
     visits = (
-        daily_counts(up_to(usage, as_of))
+        active_dates(up_to(usage, as_of))
         .withColumn("stay", F.least(F.datediff(next_date, "event_date"), F.lit(max(spans))))
         .groupBy("feature", "event_date", "stay")
         .agg(F.count("*").alias("users"))

@@ -19,7 +19,7 @@ from tierwise.functions.series import (
     trend_label,
 )
 from tierwise.functions.tiers import STANDARD_RULES, TierRules, tier_label, tier_rank
-from tierwise.operators.activity import weekly_activity, weekly_counts
+from tierwise.operators.activity import active_weeks, weekly_activity, weekly_counts
 from tierwise.operators.timeline import fill_calendar, up_to, with_as_of, zero_when_idle
 
 USES = "uses_this_week"
@@ -187,7 +187,7 @@ def current_week_trend(
 
 def weekly_streaks(usage: DataFrame) -> DataFrame:
     """Each pair's longest run of consecutive active weeks, and its longest break between runs."""
-    weeks = weekly_counts(usage).select(
+    weeks = active_weeks(usage).select(
         *PAIR_WEEK,
         # Stepping back one week per row gives the same date throughout an unbroken run.
         shift_date("week_start", -7 * ordinal(by_week())).alias("streak"),
