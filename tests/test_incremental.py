@@ -71,6 +71,17 @@ def test_an_increment_writes_only_the_pairs_it_touches(store):
     ]
 
 
+def test_a_late_use_changes_the_tier_on_past_dates(store):
+    def tiers_on(*offsets):
+        return [[row.adoption_tier for row in spells.on(day(n)).collect()] for n in offsets]
+
+    spells = TierSpells(store)
+    spells.start(log(on_days("u", "search", {0: 2, 9: 1})))
+    assert tiers_on(-1, 8, 9) == [[], ["first_use"], ["occasional"]]
+    spells.merge(batch(1, on_days("u", "search", {-1: 1})))
+    assert tiers_on(-1, 0, 9) == [["first_use"], ["occasional"], ["occasional"]]
+
+
 def test_history_cannot_follow_batches(store):
     counts = DailyCounts(store)
     counts.merge(batch(1, weekly("a", "search", 1)))

@@ -14,6 +14,7 @@ from tierwise.functions.series import PAIR
 from tierwise.models import activation, churn, forecast, personas, propensity, recommendations
 from tierwise.models.classifier import load_model, with_score
 from tierwise.operators.sequence import attach_first_use
+from tierwise.operators.timeline import up_to
 from tierwise.plans import predictions as jobs
 from tierwise.plans.inputs import feature_catalog, usage_log
 
@@ -136,6 +137,15 @@ def test_churn_scores_do_not_depend_on_what_follows_the_cutoff(spark, small_dir,
     assert scores(scrambled_ending(events, 30)) == pytest.approx(scores(events))
 
 
+def test_current_churn_scores_equal_those_of_a_later_backtest(spark, small_dir, store):
+    events = usage_log(spark, small_dir)
+    [(cutoff,)] = query(small_dir, "SELECT as_of - 30 FROM log_end")
+    current = rows_of(churn.churn_risk(up_to(events, cutoff), store, holdout_days=0))
+    backtest = rows_of(churn.churn_risk(events, store))
+    assert [row[:4] for row in current] == [(*row[:3], None) for row in backtest]
+    assert [row[4] for row in current] == pytest.approx([row[4] for row in backtest])
+
+
 def test_personas_are_settled_stable_and_stored(spark, data_dir, store):
     uses = uses_by_feature(data_dir)
     mixes = uses.div(uses.sum(axis=1), axis=0).to_numpy()

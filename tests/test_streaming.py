@@ -1,6 +1,7 @@
 """Streams give the batch answer, whatever the order of arrival and wherever they are stopped."""
 
 import os
+import time
 from datetime import datetime
 
 import pyarrow.parquet as pq
@@ -24,6 +25,9 @@ def deliver(data_dir, table, wave, rows):
     folder = data_dir / f"{table}.parquet"
     folder.mkdir(parents=True, exist_ok=True)
     pq.write_table(arrow_table(LAYOUTS[table], rows), folder / f".{wave}")
+    # Each wave looks a month older than the last, as a copy that keeps its times can.
+    modified = time.time() - wave * 30 * 86_400
+    os.utime(folder / f".{wave}", (modified, modified))
     (folder / f".{wave}").rename(folder / f"{wave}.parquet")
 
 

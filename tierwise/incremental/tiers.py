@@ -1,5 +1,7 @@
 """Stored tiers and trends. An increment rewrites only the pairs that it touches."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -103,6 +105,11 @@ class TierSpells(MaintainedResult):
     def read(self) -> DataFrame:
         return self.store.read(self.SPELLS)
 
+    def on(self, day: date) -> DataFrame:
+        """The spell that each pair was in at the end of ``day``, if it had started by then."""
+        begun, ended = F.col("valid_from") <= day, F.col("valid_to") <= day
+        return self.read().where(begun & (F.isnull("valid_to") | ~ended))
+
 
 class WeeklyTrend(MaintainedResult):
     """Each pair's active weeks with their trend. A late use mends its own week and the next one."""

@@ -29,17 +29,18 @@ INPUTS = (
 )
 
 
-def cutoff_snapshots(usage: DataFrame, earlier_cutoffs: int = 3) -> DataFrame:
+def cutoff_snapshots(usage: DataFrame, earlier_cutoffs: int, holdout_days: int) -> DataFrame:
     """Each active pair as it stood at a series of cutoffs, and whether it then ``churned``.
 
-    ``cutoff`` 0 lies one churn period before the log's end, and each further one a period earlier.
-    The outcome of an earlier cutoff is therefore settled by cutoff 0, and no input looks past its
-    own cutoff.
+    ``cutoff`` 0 lies ``holdout_days`` before the log's end, and each further one a churn period
+    earlier. The outcome of an earlier cutoff is therefore settled by cutoff 0, and no input looks
+    past its own cutoff. ``churned`` is null where the log ends before the churn period does.
     """
     ago, uses = F.col("days_ago"), F.col("daily_uses")
     past, recent = ago >= 0, ago.between(0, 7 * ACTIVE_WEEKS - 1)
     _, log_end = log_dates(usage)
-    cutoff_date = shift_date(log_end, -(F.col("cutoff") + 1) * CHURN_DAYS)
+    days_observed = holdout_days + F.col("cutoff") * CHURN_DAYS
+    cutoff_date = shift_date(log_end, -days_observed)
     pairs = (
         daily_counts(usage)
         .repartition("user_id")
@@ -48,7 +49,7 @@ def cutoff_snapshots(usage: DataFrame, earlier_cutoffs: int = 3) -> DataFrame:
         .where(ago >= -CHURN_DAYS)
         .groupBy(*PAIR, "cutoff")
         .agg(
-            F.bool_and(past).cast("long").alias("churned"),
+            F.when(days_observed >= CHURN_DAYS, F.bool_and(past).cast("long")).alias("churned"),
             F.min(F.when(past, ago)).alias("idle_days"),
             F.max(ago).alias("age"),
             F.count_if(past).alias("days"),
@@ -76,9 +77,14 @@ def cutoff_snapshots(usage: DataFrame, earlier_cutoffs: int = 3) -> DataFrame:
     ).select(*PAIR, "cutoff", "idle_days", "churned", *INPUTS)
 
 
-def churn_risk(usage: DataFrame, store: TableStore, earlier_cutoffs: int = 3) -> DataFrame:
-    """Train on earlier cutoffs, save the model in ``store``, and score the latest one with it."""
-    snapshots = checkpoint(cutoff_snapshots(usage, earlier_cutoffs))
+def churn_risk(
+    usage: DataFrame, store: TableStore, earlier_cutoffs: int = 3, holdout_days: int = CHURN_DAYS
+) -> DataFrame:
+    """Train on earlier cutoffs, save the model in ``store``, and score the latest one with it.
+
+    With no holdout the scores are the current ones, and their outcome is still unknown.
+    """
+    snapshots = checkpoint(cutoff_snapshots(usage, earlier_cutoffs, holdout_days))
     save_model(store, fit_classifier(snapshots.where("cutoff > 0"), INPUTS, "churned"))
     scored = with_score(snapshots.where("cutoff = 0"), load_model(store))
     return scored.select(*PAIR, "idle_days", "churned", "score")

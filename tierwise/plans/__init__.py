@@ -4,8 +4,8 @@ A job takes a session and the folder that holds the input tables, and returns a
 that stores tables also takes ``out_dir``. Given the same folder again it resumes or replaces its
 earlier work; without one it uses a new folder under ``spark.checkpoint.dir``.
 
-The ``sql`` folder states the result of every exact job a second time, in plain DuckDB SQL and with
-no regard for scale. The tests hold each job to its statement.
+``sql/<module>/<job>.sql`` states the result of an exact job a second time, in plain DuckDB SQL and
+with no regard for scale. The tests hold each job to its statement.
 """
 
 import importlib
@@ -47,7 +47,8 @@ def jobs(topic: str | None = None) -> dict[str, Job]:
 
 def sql_statement(job: Job) -> str | None:
     """DuckDB SQL for a job's result, over views named like the input tables, if it has any."""
-    statement = _SQL / f"{job.__name__}.sql"
+    topic = job.__module__.rpartition(".")[2]
+    statement = _SQL / topic / f"{job.__name__}.sql"
     return with_common_terms(statement.read_text("utf-8")) if statement.is_file() else None
 
 

@@ -6,6 +6,7 @@ A data folder holds each table as ``NAME.parquet``, which may be one file or a f
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import (
     DataType,
     LongType,
@@ -15,6 +16,9 @@ from pyspark.sql.types import (
     TimestampNTZType,
 )
 
+# A backlog is worked off in micro-batches of at most this many files.
+FILES_PER_BATCH = 1000
+
 _TEXT, _NUMBER, _TIME = StringType(), LongType(), TimestampNTZType()
 
 
@@ -62,13 +66,16 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return rows
 
 
+def file_stream(spark: SparkSession, files_per_batch: int = FILES_PER_BATCH) -> DataStreamReader:
+    """A reader that takes every new file, also one that arrives with an old modification time."""
+    # By default Spark passes over a file that is a week older than the newest it has seen.
+    return spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
+
+
 def stream_table(
-    spark: SparkSession, data_dir: str, name: str, files_per_batch: int = 1000
+    spark: SparkSession, data_dir: str, name: str, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
     """One input table as a stream: the files it has now, then each file that is added to it."""
     # The braces make the path a pattern; a file stream accepts a single file only that way.
-    return (
-        spark.readStream.schema(LAYOUTS[name])
-        .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(f"{data_dir}/{{{name}.parquet}}")
-    )
+    pattern = f"{data_dir}/{{{name}.parquet}}"
+    return file_stream(spark, files_per_batch).schema(LAYOUTS[name]).parquet(pattern)

@@ -14,22 +14,25 @@ from tierwise.sources.csv_files import (
     rejected,
 )
 from tierwise.sources.store import Commit, TableStore
+from tierwise.sources.tables import FILES_PER_BATCH, file_stream
 from tierwise.streaming.sink import write_to_store
 
 
 def follow_csv_folder(
-    folder: str, store: TableStore, files_per_batch: int = 1000, interval: str | None = None
+    folder: str,
+    store: TableStore,
+    files_per_batch: int = FILES_PER_BATCH,
+    interval: str | None = None,
 ) -> StreamingQuery:
     """Append each new file's valid lines to the event table, and the others to the quarantine."""
 
-    def append(commit: Commit, lines: DataFrame) -> None:
-        checked = check_event_lines(lines)
+    def append(commit: Commit, arrived: DataFrame) -> None:
+        checked = check_event_lines(arrived)
         commit.append(EVENTS, accepted_events(checked))
         commit.append(EVENT_QUARANTINE, rejected(checked))
 
-    # By default Spark passes over a file that is a week older than the newest it has seen.
-    reader = store.spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
-    return write_to_store(read_lines(reader, folder), store, append, interval)
+    lines = read_lines(file_stream(store.spark, files_per_batch), folder)
+    return write_to_store(lines, store, append, interval)
 
 
 def ingest_tally(store: TableStore) -> DataFrame:
