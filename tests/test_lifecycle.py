@@ -97,7 +97,7 @@ def test_the_earliest_of_equally_long_streaks_is_reported():
 
 
 def test_a_tier_can_fall_and_recover():
-    spells = progression.tier_spells(log(FALL_AND_RECOVER))
+    spells = progression.tier_spells(progression.tier_history(log(FALL_AND_RECOVER)))
     assert rows_of(spells, "valid_from", "valid_to", "adoption_tier") == [
         (day(0), day(14), "occasional"),
         (day(14), day(21), "regular"),

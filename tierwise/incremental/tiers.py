@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from tierwise.functions.measures import default_if_missing
 from tierwise.functions.series import PAIR, by_week, lagged_uses, trend_label
-from tierwise.functions.tiers import STANDARD_RULES, TierRules
+from tierwise.functions.tiers import STANDARD_RULES, Tier, TierRules
 from tierwise.incremental.base import MaintainedResult
 from tierwise.operators.activity import daily_counts, weekly_activity, weekly_counts
-from tierwise.operators.progression import tier_spells
+from tierwise.operators.progression import daily_standing, tier_spells
 from tierwise.operators.tiers import with_tier
 from tierwise.sources.store import Commit, Table, TableStore
 
@@ -79,12 +79,15 @@ class TierSpells(MaintainedResult):
     """The periods each pair spent in each tier, for lookups at any past date.
 
     A late use can move every later boundary of its pair, so a touched pair's spells are derived
-    anew from its stored daily counts.
+    anew from its stored daily counts. A power user stays one, so counts are kept only until then,
+    which is a few dozen dates at most.
     """
 
-    # Each increment appends its own counts; a date's uses are the sum of its rows.
-    COUNTS = Table(
-        "daily_increments", "user_id string, feature string, event_date date, daily_uses bigint"
+    DAYS = Table(
+        "deciding_days",
+        "user_id string, feature string, event_date date, daily_uses bigint, "
+        "adoption_tier string, previous_tier string",
+        key=PAIR,
     )
     SPELLS = Table(
         "tier_spells",
@@ -98,9 +101,11 @@ class TierSpells(MaintainedResult):
 
     def absorb(self, commit: Commit, events: DataFrame) -> None:
         commit.pin(rules=self.rules)
-        earlier = commit.lookup(self.COUNTS, events, PAIR)
-        history = commit.append(self.COUNTS, daily_counts(events)).unionByName(earlier)
-        commit.upsert(self.SPELLS, tier_spells(history.repartition(*PAIR), self.rules))
+        added = daily_counts(events)
+        counts = added.unionByName(commit.lookup(self.DAYS, events, PAIR).select(added.columns))
+        history = daily_standing(counts.repartition(*PAIR), self.rules)
+        deciding = history.where(~F.col("previous_tier").eqNullSafe(Tier.POWER_USER.label))
+        commit.upsert(self.SPELLS, tier_spells(commit.upsert(self.DAYS, deciding)))
 
     def read(self) -> DataFrame:
         return self.store.read(self.SPELLS)

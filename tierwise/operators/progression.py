@@ -19,7 +19,10 @@ NO_TIER = "none"
 
 
 def daily_standing(usage: DataFrame, rules: TierRules = STANDARD_RULES) -> DataFrame:
-    """Daily counts with the pair's ``cumulative_uses``, ``active_weeks`` and tier at day's end."""
+    """Daily counts with the pair's ``cumulative_uses``, ``active_weeks`` and tier at day's end.
+
+    ``previous_tier`` is its tier on the active date before, and null on its first.
+    """
     previous_date = F.lag("event_date").over(by_day())
     opens_week = previous_date.isNull() | (previous_date < week_start("event_date"))
     days = (
@@ -33,32 +36,25 @@ def daily_standing(usage: DataFrame, rules: TierRules = STANDARD_RULES) -> DataF
         )
         .drop("opens_week")
     )
-    return with_tier(days, rules, uses="cumulative_uses")
+    tiers = with_tier(days, rules, uses="cumulative_uses")
+    return tiers.withColumn("previous_tier", F.lag("adoption_tier").over(by_day()))
 
 
 def tier_history(usage: DataFrame, rules: TierRules = STANDARD_RULES) -> DataFrame:
     """Each pair's tier at the end of every active date, beside its tier on the one before."""
     return daily_standing(usage, rules).select(
-        *PAIR,
-        "event_date",
-        "cumulative_uses",
-        "active_weeks",
-        "adoption_tier",
-        F.lag("adoption_tier").over(by_day()).alias("previous_tier"),
+        *PAIR, "event_date", "cumulative_uses", "active_weeks", "adoption_tier", "previous_tier"
     )
 
 
-def tier_spells(usage: DataFrame, rules: TierRules = STANDARD_RULES) -> DataFrame:
-    """The periods each pair spent in each tier. ``valid_to`` is exclusive, and null while open."""
-    return (
-        tier_history(usage, rules)
-        .where(~F.col("adoption_tier").eqNullSafe(F.col("previous_tier")))
-        .select(
-            *PAIR,
-            "adoption_tier",
-            F.col("event_date").alias("valid_from"),
-            F.lead("event_date").over(by_day()).alias("valid_to"),
-        )
+def tier_spells(history: DataFrame) -> DataFrame:
+    """A `tier_history` as periods in each tier. ``valid_to`` is exclusive, and null while open."""
+    changes = history.where(~F.col("adoption_tier").eqNullSafe(F.col("previous_tier")))
+    return changes.select(
+        *PAIR,
+        "adoption_tier",
+        F.col("event_date").alias("valid_from"),
+        F.lead("event_date").over(by_day()).alias("valid_to"),
     )
 
 
