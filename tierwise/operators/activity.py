@@ -53,11 +53,11 @@ def weekly_counts(usage: DataFrame) -> DataFrame:
     return weekly_activity(usage).select(*PAIR, "week_start", "uses_this_week")
 
 
-def cycle_activity(usage: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
+def cycle_activity(usage: DataFrame, carry: Sequence[str] = (), by_user: bool = False) -> DataFrame:
     """Per pair and nine-week cycle: its ``uses``, and its active ``days`` and ``weeks`` as bits.
 
     A year of daily use is thus shuffled as seven rows and not 365. The result is partitioned by
-    user, which serves the roll-up to pairs and a join to the user list alike.
+    pair, or else ``by_user``, which saves a later shuffle when a per-user step follows.
     """
     day = day_in_cycle("event_date", CYCLE_WEEKS)
     return (
@@ -70,7 +70,7 @@ def cycle_activity(usage: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
             F.min("event_date").alias("first_date"),
             F.max("event_date").alias("last_date"),
         )
-        .repartition("user_id")
+        .repartition(*(["user_id"] if by_user else PAIR))
     )
 
 
@@ -93,13 +93,14 @@ def _unpack(cycles: DataFrame, bits: str, days_per_bit: int, period: str) -> Dat
     )
 
 
-def pair_totals(usage: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
+def pair_totals(usage: DataFrame, carry: Sequence[str] = (), by_user: bool = False) -> DataFrame:
     """Per pair: ``total_uses``, exact ``active_days`` and ``active_weeks``, first and last date.
 
-    ``carry`` names further columns to keep, which must be constant within a pair.
+    ``carry`` names further columns to keep, which must be constant within a pair. ``by_user``
+    leaves the result partitioned for a join to the user list.
     """
     return (
-        cycle_activity(usage, carry)
+        cycle_activity(usage, carry, by_user)
         .groupBy(*PAIR, *carry)
         .agg(
             F.sum("uses").alias("total_uses"),

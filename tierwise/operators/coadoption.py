@@ -77,7 +77,7 @@ def feature_bundles(
     sets = feature_sets(adopted.where(is_common)).select("features")
     sets = checkpoint(sets.where(F.size("features") >= 2))
     candidates = sets.count()
-    # The miner rounds support x sets up; aiming half a user low makes that land on `needed`.
+    # The miner's threshold is ceil(support * sets); aiming half a user low makes that `needed`.
     miner = FPGrowth(
         itemsCol="features",
         minSupport=(needed - 0.5) / max(candidates, needed),

@@ -31,11 +31,8 @@ def daily_user_sketches(usage: DataFrame, precision: int = 13) -> DataFrame:
 
 def approx_active_users(sketches: DataFrame) -> DataFrame:
     """Uses and estimated users per feature for each week, each month and all time."""
-    periods = F.create_map(
-        F.lit("week"), week_start("event_date"),
-        F.lit("month"), month_start("event_date"),
-        F.lit("all"), F.lit(None),
-    )
+    starts = F.array(week_start("event_date"), month_start("event_date"), F.lit(None))
+    periods = F.map_from_arrays(F.lit(["week", "month", "all"]), starts)
     return (
         sketches.select("*", F.explode(periods).alias("grain", "period"))
         .groupBy("feature", "grain", "period")

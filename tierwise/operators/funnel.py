@@ -187,7 +187,7 @@ def conversion_from_signup(
 ) -> DataFrame:
     """The funnel on each account's uses within ``days`` days after it signed up."""
     early = uses_since_signup(usage, users).where(F.col("days_since_signup").between(0, days))
-    return _conversion(pair_tiers(early, rules, carry=["user_type"]), segment)
+    return _conversion(pair_tiers(early, rules, carry=["user_type"], by_user=True), segment)
 
 
 def _conversion(tiers: DataFrame, segment: str) -> DataFrame:
@@ -222,7 +222,7 @@ def signup_cohort_funnel(
     members = users.select("user_id", month_start("signup_date").alias("signup_month")).dropna()
     cohorts = members.groupBy("signup_month").agg(F.count("*").alias("cohort_users"))
     return (
-        pair_tiers(usage, rules)
+        pair_tiers(usage, rules, by_user=True)
         .join(members, "user_id")
         .groupBy("signup_month", "feature")
         .agg(*tier_reach())

@@ -42,7 +42,7 @@ def trial_upgrade_by_tier(
         .distinct()
     )
     return (
-        pair_tiers(in_trial, rules)
+        pair_tiers(in_trial, rules, by_user=True)
         .join(upgrades, "user_id", "left")
         .groupBy("feature", "adoption_tier")
         .agg(F.count("*").alias("trial_users"), F.count("upgraded").alias("upgraded_users"))

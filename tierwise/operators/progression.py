@@ -168,8 +168,7 @@ def monthly_tier_transitions(
         .count()
     )
     # Idle months are filled in after counting, for groups of pairs and not for each pair.
-    last_month = F.coalesce(F.add_months("next_month", -1), month_start("as_of"))
-    idle_months = span_months("month", last_month)
+    idle_months = span_months("month", F.coalesce(F.add_months("next_month", -1), "as_of"))
     came_from = F.when(F.col("idle") == 0, F.col("from_tier")).otherwise(F.col("adoption_tier"))
     return (
         with_as_of(steps, "month", as_of)

@@ -32,7 +32,7 @@ def segment_tiers(
     usage: DataFrame, users: DataFrame, rules: TierRules = STANDARD_RULES
 ) -> DataFrame:
     """The table behind the funnels: every pair with its user's segment and its tier."""
-    return with_segment(pair_tiers(usage, rules), users).select(
+    return with_segment(pair_tiers(usage, rules, by_user=True), users).select(
         *PAIR, "user_type", "total_uses", "active_weeks", "adoption_tier", "tier_rank"
     )
 
@@ -49,7 +49,7 @@ def user_adoption_profile(
     # Crediting each of a user's dates to just one feature lets the distinct dates be summed.
     credited = default_if_missing(F.bit_or("days").over(earlier_features))
     pairs = (
-        cycle_activity(usage)
+        cycle_activity(usage, by_user=True)
         .withColumn("own_days", F.col("days").bitwiseAND(F.bitwise_not(credited)))
         .groupBy(*PAIR)
         .agg(

@@ -30,10 +30,13 @@ def with_tier(
 
 
 def pair_tiers(
-    usage: DataFrame, rules: TierRules = STANDARD_RULES, carry: Sequence[str] = ()
+    usage: DataFrame,
+    rules: TierRules = STANDARD_RULES,
+    carry: Sequence[str] = (),
+    by_user: bool = False,
 ) -> DataFrame:
     """`pair_totals` with each pair's tier."""
-    return with_tier(pair_totals(usage, carry), rules)
+    return with_tier(pair_totals(usage, carry, by_user), rules)
 
 
 def with_usage_standing(pairs: DataFrame) -> DataFrame:
