@@ -20,7 +20,6 @@ from tierwise.llm.arrays import ROW_BYTES, chunks
 from tierwise.llm.chat_template import MARKUP_TOKENS, escape, escape_role, render
 from tierwise.llm.corpus import text_or_empty
 from tierwise.llm.tokens import ENCODE_BYTES, share_encoder
-from tierwise.session import checkpoint
 
 # A task holds this many turns of one conversation at most, besides their history.
 SECTION_TURNS = 1024
@@ -159,7 +158,7 @@ def _numbered(turns: DataFrame, stretch_turns: int) -> DataFrame:
 
 
 def _sections(numbered: DataFrame, history_turns: int, section_turns: int) -> DataFrame:
-    """Runs of turns, each after the system turn and the history that its first window may repeat."""
+    """Runs of turns, each after the system turn and the history for its first window."""
     position, last = F.col("position"), F.col("total") - 1
     is_system = (position == 0) & (F.col("role") == "system")
     needed_until = F.when(is_system, last).otherwise(F.least(position + history_turns, last))

@@ -61,7 +61,7 @@ def write_index(docs: DataFrame, path: str, segment_bytes: int = SEGMENT_BYTES)
                 "terms": coded.dictionary,
                 "term_counts": np.bincount(terms).astype(np.int32),
             }
-            row = {name: pa.ListArray.from_arrays([0, len(own)], own) for name, own in lists.items()}
+            row = {key: pa.ListArray.from_arrays([0, len(own)], own) for key, own in lists.items()}
             yield pa.record_batch(row | {"positions": [postings.astype("<u4").tobytes()]})
 
     texts_of(docs).mapInArrow(invert, _INDEX).write.options(**_PARQUET_OPTIONS).parquet(path)
@@ -106,9 +106,10 @@ def contamination(index: DataFrame, matches: DataFrame) -> DataFrame:
     ``n_hit`` counts the words inside exact matches, and ``item_ids`` lists their items in text
     order, without null. ``near_item_ids`` lists the items that occur only nearly.
     """
-    earlier = Window.partitionBy("doc_id").orderBy("start", "end")
+    in_order = Window.partitionBy("doc_id").orderBy("start", "end")
+    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
     exact, item = F.col("exact"), F.col("item_id")
-    reach = F.max(F.when(exact, F.col("end"))).over(earlier.rowsBetween(Window.unboundedPreceding, -1))
+    reach = F.max(F.when(exact, F.col("end"))).over(earlier)
     fresh = F.when(exact, F.greatest(F.col("end") - F.greatest("start", reach), F.lit(0)))
     hits = (
         matches.withColumn("fresh", fresh)
@@ -139,7 +140,9 @@ def screen_corpus(
         return checkpoint(contamination(index, find_matches(index, benchmark, window, slop)))
 
 
-def drop_contaminated(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
+def drop_contaminated(
+    docs: DataFrame, benchmark: DataFrame, window: int = WINDOW_WORDS
+) -> DataFrame:
     """The documents that hold no window of the benchmark, with all their columns."""
     return without(docs, screen_corpus(docs, benchmark, window).where("n_hit > 0"))
 

@@ -59,7 +59,8 @@ def document_identities(
     values, finished = _blocks(texts_of(docs), block_bytes), []
     for level in count():
         names = _named(values, buckets)
-        finished.append(names.where("last = 0").select("doc_id", F.lit(level).alias("level"), "name"))
+        whole = names.where("last = 0")
+        finished.append(whole.select("doc_id", F.lit(level).alias("level"), "name"))
         values = checkpoint(_adjacent_pairs(names.where("last > 0")))
         if values.isEmpty():
             return reduce(DataFrame.union, finished)

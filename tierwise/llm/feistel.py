@@ -14,11 +14,13 @@ class Permutation:
     def __init__(self, key: bytes, tweak: str, size: int):
         self._size = size
         self._half_bits = max(1, -(-(size - 1).bit_length() // 2))
-        self._keyed = hashlib.shake_256(hashlib.sha256(key).digest() + f"{tweak}:{size:x}:".encode())
+        domain = f"{tweak}:{size:x}:".encode()
+        self._keyed = hashlib.shake_256(hashlib.sha256(key).digest() + domain)
 
     def step(self, value: int, steps: int = 1) -> int:
-        """Move along one keyed cycle through all values, so that a step never leaves a value as is."""
-        return self._walk((self._walk(value, range(ROUNDS)) + steps) % self._size, range(ROUNDS)[::-1])
+        """Move along one keyed cycle through all values, so that no value stays in place."""
+        place = self._walk(value, range(ROUNDS))
+        return self._walk((place + steps) % self._size, range(ROUNDS)[::-1])
 
     def _walk(self, value: int, rounds: range) -> int:
         """Apply the network until the value is in range again. Reversed rounds undo it."""

@@ -6,11 +6,13 @@ from dataclasses import dataclass
 from html.parser import HTMLParser
 
 # Elements without content.
-VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
+VOID_TAGS = frozenset(
+    "area base br col embed hr img input link meta param source track wbr".split()
+)
 # Elements that do not part the text around them.
 INLINE_TAGS = frozenset(
-    "a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd mark nobr q rp rt "
-    "ruby s samp small span strike strong sub sup time tt u var wbr".split()
+    "a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd mark nobr q rp "
+    "rt ruby s samp small span strike strong sub sup time tt u var wbr".split()
 )
 # Elements whose content is never part of an article.
 CLUTTER_TAGS = frozenset(
@@ -88,7 +90,7 @@ def _marked_as_clutter(attributes: dict[str, str | None]) -> bool:
         return True
     names = " ".join(attributes.get(key) or "" for key in ("class", "id", "role")).split()
     worded = ([word.lower() for word in _NAME_WORD.findall(name)] for name in names)
-    return any(not CLUTTER_NAMES.isdisjoint(words) and words[0] not in QUALIFIERS for words in worded)
+    return any(CLUTTER_NAMES & set(words) and words[0] not in QUALIFIERS for words in worded)
 
 
 class _BlockParser(HTMLParser):

@@ -84,7 +84,7 @@ def main_text(html: str, rules: BlockRules = BlockRules()) -> str:
     longest one that is not made of links stands in for prose.
     """
     blocks, marks_article = blocks_of(html)
-    labels = [rules.label(block) if block.in_article == marks_article else False for block in blocks]
+    labels = [block.in_article == marks_article and rules.label(block) for block in blocks]
     if True not in labels:
         candidates = [
             at

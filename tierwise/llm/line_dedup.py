@@ -23,7 +23,7 @@ MIN_CHARS = 10
 def dedup_lines(
     docs: DataFrame, min_documents: int = MIN_DOCUMENTS, min_chars: int = MIN_CHARS
 ) -> DataFrame:
-    """Per document: ``doc_id``, the remaining ``text``, ``n_lines``, ``n_dropped`` and ``original``.
+    """Per document: ``doc_id``, the new ``text``, ``n_lines``, ``n_dropped`` and ``original``.
 
     Texts are split at line feeds. A line's key is the line without ASCII white space at its ends
     and with A-Z lower-cased. A key of ``min_chars`` or more that ``min_documents`` or more hold
@@ -88,7 +88,8 @@ def _recurring_lines(texts: DataFrame, min_documents: int, min_chars: int) -> Da
             by_document = hashed.group_by(["doc_id", "key"], use_threads=False)
             yield from by_document.aggregate([("at", "list")]).to_batches()
 
-    keyed = checkpoint(texts.mapInArrow(explode_keys, "doc_id long, key binary, at_list array<int>"))
+    layout = "doc_id long, key binary, at_list array<int>"
+    keyed = checkpoint(texts.mapInArrow(explode_keys, layout))
     # Stored first, so that Spark can split the join below where one line is very common.
     recurring = checkpoint(
         keyed.groupBy("key")

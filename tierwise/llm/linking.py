@@ -51,8 +51,8 @@ def spanning_links(
     columns = ["group", "cell", "doc_id", "anchored", "split_load"]
     hubs = dealt.where(is_split).select("group", "cell", "hub", F.lit(True), F.lit(None)).distinct()
     own = dealt.where(~(is_split & F.col("anchored")))
-    seats = own.withColumn("split_load", F.when(is_split, F.col("load"))).select(columns).union(hubs)
-    first = checkpoint(_link_cells(seats, payloads, matcher))
+    seats = own.withColumn("split_load", F.when(is_split, F.col("load"))).select(columns)
+    first = checkpoint(_link_cells(seats.union(hubs), payloads, matcher))
 
     split = first.where(F.col("split_load").isNotNull())
     if not split.where(~F.col("anchored")).isEmpty():
@@ -86,7 +86,7 @@ def _stray_cells(members: DataFrame, slice_load: int) -> DataFrame:
 
 
 def _link_cells(seats: DataFrame, payloads: DataFrame, matcher: Matcher) -> DataFrame:
-    """Link each seat to a root in its cell. Unlinked seats are returned if they have a split load."""
+    """Link each seat to a root in its cell. The seats of split groups are all returned."""
 
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -96,7 +96,7 @@ def _link_cells(seats: DataFrame, payloads: DataFrame, matcher: Matcher) -> Data
             roots = np.arange(len(ids))
             for start, end in pairwise(bounds.tolist()):
                 roots[start:end] = start + _roots(matcher(payload[start:end]), anchored[start:end])
-            wanted = (roots != np.arange(len(ids))) | loads.is_valid().to_numpy(zero_copy_only=False)
+            is_split = loads.is_valid().to_numpy(zero_copy_only=False)
             yield pa.record_batch(
                 {
                     "group": batch["group"].take(owners(bounds)),
@@ -105,7 +105,7 @@ def _link_cells(seats: DataFrame, payloads: DataFrame, matcher: Matcher) -> Data
                     "anchored": anchored[roots],
                     "split_load": loads,
                 }
-            ).filter(wanted)
+            ).filter(is_split | (roots != np.arange(len(ids))))
 
     seat = F.struct("doc_id", "anchored", F.col("split_load").cast("double"), "payload")
     return (

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest, xxh3_128_digest
 
 from tierwise.llm import probminhash
-from tierwise.llm.arrays import binary_rows, slices
+from tierwise.llm.arrays import slices
 from tierwise.llm.components import connected_components
 from tierwise.llm.corpus import texts_of, without
 from tierwise.llm.linking import CELL_LOAD, Matches, spanning_links
@@ -132,13 +132,13 @@ def _sign(texts: DataFrame, likeness: Likeness) -> DataFrame:
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
             bags = likeness.shingles(batch["text"])
-            registers = probminhash.signatures(bags, likeness.registers).ravel()
+            registers = probminhash.signatures(bags, likeness.registers)
             rows = range(len(bags))
             yield pa.record_batch(
                 {
                     "doc_id": batch["doc_id"],
                     "fingerprint": [xxh3_128_digest(b"".join(bags.row(row))) for row in rows],
-                    "signature": binary_rows(registers, np.arange(len(bags) + 1) * likeness.registers),
+                    "signature": [registers[row].tobytes() for row in rows],
                 }
             )
 

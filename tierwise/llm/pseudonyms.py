@@ -1,7 +1,7 @@
 """Replace personal data by keyed pseudonyms of the same format.
 
-A value is validated, ranked among all valid values of its format, moved by a Feistel permutation and
-written back in its old layout. Equal values therefore get equal pseudonyms in every document and
+A value is validated, ranked among all valid values of its format, moved by a Feistel permutation
+and written back in its old layout. Equal values thus get equal pseudonyms in every document and
 different values never do, with no lookup table and no shuffle. Whoever has the key can undo it.
 """
 
@@ -167,7 +167,9 @@ FORMATS = {
 }
 # A value ends with its word, unless it is the date of a timestamp.
 _ENDS = r"(?:(?!\w)|(?=T\d\d:))"
-_PATTERNS = {kind: re.compile(f"(?:{form}){_ENDS}", re.ASCII) for kind, (form, _) in FORMATS.items()}
+_PATTERNS = {
+    kind: re.compile(f"(?:{pattern}){_ENDS}", re.ASCII) for kind, (pattern, _) in FORMATS.items()
+}
 # A secret is known only by the name that it is assigned to.
 _SECRET_NAMES = "password|passwd|secret|token|api[_-]?key"
 _CANDIDATE = re.compile(

@@ -5,7 +5,6 @@ pooled one and towards a sphere (Friedman, "Regularized Discriminant Analysis",
 the chance of label 1, from the difference of the two log densities.
 """
 
-from collections.abc import Mapping
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -157,13 +156,13 @@ def fit_quality(
         "quality", "statistics", F.posexplode(F.array(*terms)).alias("row", "term")
     )
     sums = rows.groupBy("quality", "row").agg(F.array(*(F.sum(F.col("term") * t) for t in terms)))
-    moments = {label: np.zeros((len(terms), len(terms))) for label in (0, 1)}
+    moments = np.zeros((2, len(terms), len(terms)))
     for label, row, products in sums.collect():
         moments[label][row] = products
     return _from_moments(moments, pooling, sphering)
 
 
-def _from_moments(moments: Mapping[int, np.ndarray], pooling: float, sphering: float) -> QualityModel:
+def _from_moments(moments: np.ndarray, pooling: float, sphering: float) -> QualityModel:
     def mean_and_covariance(sums: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         mean = sums[0, 1:] / sums[0, 0]
         return mean, sums[1:, 1:] / sums[0, 0] - np.outer(mean, mean)
@@ -187,5 +186,5 @@ def _from_moments(moments: Mapping[int, np.ndarray], pooling: float, sphering: f
 def drop_poor_documents(
     docs: DataFrame, model: QualityModel, threshold: float = THRESHOLD
 ) -> DataFrame:
-    """The rows that score at least ``threshold``, each judged by its text alone, with no shuffle."""
+    """The rows that score at least ``threshold``, each judged by its text alone."""
     return docs.where(model.score(statistics(text_or_empty())) >= threshold)

@@ -77,7 +77,7 @@ def assign_shards(
 
 
 def write_shards(docs: DataFrame, path: str, shards: int = SHARDS) -> None:
-    """Write ``doc_id``, ``slot`` and ``text`` as Parquet into a new folder, one subfolder a shard."""
+    """Write ``doc_id``, ``slot`` and ``text`` into a new Parquet folder, partitioned by shard."""
     slots = assign_shards(docs, shards).drop("size")
     rows = texts_of(docs).join(slots.hint("shuffle_hash"), "doc_id")
     in_order = rows.repartitionByRange(shuffle_partitions(rows), "shard", "slot")
@@ -95,7 +95,8 @@ def _balance(groups: DataFrame, shards: int, pool_groups: int) -> DataFrame:
     heavy, loads = None, [0] * shards
     if pools > 1:
         is_heavy = F.col("bytes") > total / (pools * shards * _LIGHT_PER_SHARD)
-        heavy, groups = _balance(groups.where(is_heavy), shards, pool_groups), groups.where(~is_heavy)
+        heavy = _balance(groups.where(is_heavy), shards, pool_groups)
+        groups = groups.where(~is_heavy)
         for shard, load in heavy.groupBy("shard").sum("bytes").collect():
             loads[shard] = load
 
