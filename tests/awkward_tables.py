@@ -82,6 +82,8 @@ def build(seed: int = 7) -> dict[str, list[tuple]]:
             )
             for user, _, _ in accounts
         ],
+        "events": [(_number(user), feature, _time(text)) for user, feature, _, text in events]
+        + [(1, "search", datetime(2025, 1, 31, 23, 59, 59)), (1, "search", datetime(2025, 2, 1))],
     }
 
 
@@ -155,7 +157,7 @@ def _updates(rng: random.Random, events: list[tuple]) -> list[tuple]:
 
 def _csv_lines(rng: random.Random, table: str, rows: list[tuple]) -> list[tuple]:
     header = ",".join(LAYOUTS[table].names)
-    names = ["plain.csv", "_2024/01 a+b%41=c.csv", "événements.csv", ""]
+    names = ["plain.csv", "_2024/01 a+b%41=c.csv", "événements.csv", "", "выгрузка_" * 40]
     lines = [("header_only.csv", 1, header)]
     for number, name in enumerate(names):
         text = io.StringIO()

@@ -1,9 +1,12 @@
 """The command line."""
 
 import csv
+from datetime import datetime
 
 import pytest
 
+from tests.builders import frame, noon, rows_of, spread, weekly
+from tierwise import TableStore
 from tierwise.cli import main
 from tierwise.plans import jobs
 
@@ -44,3 +47,90 @@ def test_from_csv_files_to_a_stored_tier_report(tmp_path, capsys):
     assert "power_user_rank" in capsys.readouterr().out
     main(["show", f"{tmp_path}/out", "tier_classification"])
     assert "occasional" in capsys.readouterr().out
+
+
+SETTINGS = """
+[events]
+table = "clicks"
+user = "account"
+feature = "screen"
+time = "at"
+event_type = "kind"
+keep_type = "tap"
+
+[users]
+table = "customers"
+user = "id"
+user_type = "plan"
+signup = "joined"
+
+[tiers]
+regular_uses = 4
+power_uses = 6
+power_weeks = 2
+"""
+
+
+@pytest.fixture
+def own_tables(tmp_path):
+    """A folder with tables of another layout, and a settings file that maps them."""
+    uses = [*spread(1, "search", uses=6, weeks=2), *weekly(2, "search", 1)]
+    rows = [(*use, "tap") for use in [*uses, (3, "search", datetime(9999, 1, 1))]]
+    layout = "account long, screen string, at timestamp_ntz, kind string"
+    rows.append((4, "search", noon(0), "ping"))
+    frame(layout, rows).write.parquet(f"{tmp_path}/clicks.parquet")
+    customers = frame("id long, plan string, joined date", [(1, "trial", None)])
+    customers.write.parquet(f"{tmp_path}/customers.parquet")
+    (tmp_path / "own.toml").write_text(SETTINGS)
+    return tmp_path
+
+
+def run_and_read(spark, job, folder, *options):
+    main(["run", job, str(folder), "--save", f"{folder}/saved", *options])
+    return spark.read.parquet(f"{folder}/saved")
+
+
+@pytest.mark.parametrize("job", ["funnel_by_segment", "stream_segment_funnel"])
+def test_a_funnel_runs_on_renamed_columns_with_other_thresholds(spark, own_tables, job):
+    funnel = run_and_read(spark, job, own_tables, "--settings", f"{own_tables}/own.toml")
+    counts = rows_of(funnel, "user_type", "total_ever_used", "reached_power_user")
+    assert counts == [("trial", 1, 1), ("unknown", 2, 0)]
+
+
+def test_a_single_setting_overrides_the_file(spark, own_tables):
+    options = ["--settings", f"{own_tables}/own.toml", "--set", "tiers.power_uses=7"]
+    funnel = run_and_read(spark, "adoption_funnel", own_tables, *options)
+    assert rows_of(funnel, "total_ever_used", "reached_power_user") == [(3, 0)]
+
+
+def test_a_use_in_the_year_9999_is_ignored_as_of_an_earlier_date(spark, own_tables):
+    options = ["--settings", f"{own_tables}/own.toml", "--as-of", "2021-01-13"]
+    assert run_and_read(spark, "rolling_active_users", own_tables, *options).count() == 10
+
+
+def test_a_configured_run_stores_both_reports_under_its_files_name(spark, own_tables):
+    options = ["--runs", f"{own_tables}/own.toml", "--out-dir", f"{own_tables}/out"]
+    headlines = run_and_read(spark, "configured_adoption_run", own_tables, *options)
+    assert rows_of(headlines) == [("own", "search", 8, 3, 1, 1, 1, 33.3, 1)]
+    store = TableStore(spark, own_tables / "out" / "own")
+    assert store.read("tier_classification").count() == 3
+    assert rows_of(store.read("adoption_funnel"), "trial_to_power_pct") == [(100.0,)]
+
+
+@pytest.mark.parametrize(
+    ("settings", "message"),
+    [
+        ("[events]\ntime = 'when'", "has no column when"),
+        ("[users]\nsignup = 'joined'", "has no column joined"),
+        ("[events]\ncolour = 'red'", "Unknown setting events.colour"),
+        ("[tiers]\npower_uses = 2", "must be positive and ascending"),
+        ("[tiers]\npower_uses = 'many'", "needs type int"),
+        ("as_of = 'today'", "needs type date"),
+        ("[events", "Cannot read the settings"),
+    ],
+)
+def test_a_bad_setting_is_reported_in_one_line(awkward_dir, tmp_path, capsys, settings, message):
+    (tmp_path / "bad.toml").write_text(settings)
+    with pytest.raises(SystemExit):
+        main(["run", "adoption_funnel", awkward_dir, "--settings", f"{tmp_path}/bad.toml"])
+    assert message in capsys.readouterr().err

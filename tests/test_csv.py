@@ -10,7 +10,7 @@ from hypothesis import strategies as st
 
 from tests.builders import frame, rows_of
 from tierwise.sources import csv_files
-from tierwise.sources.archive import export_name, restore_exports
+from tierwise.sources.archive import export_names, restore_exports, with_file_name
 
 HEADER = "user_id,feature,event_type,event_time"
 AT = "2024-03-10 02:30:00"
@@ -100,11 +100,12 @@ def test_a_rerun_replaces_the_load(store, tmp_path):
 
 
 def test_archived_lines_come_back_unchanged_under_their_own_file_names(spark, tmp_path):
-    names = ["plain.csv", "_a b+c%41/d=é.csv", ""]
+    names = ["plain.csv", "_a b+c%41/d=é.csv", "", "выгрузка_" * 40]
     texts = ["a\rb", "", "c\r", " "]
     lines = [(name, line_no, text) for name in names for line_no, text in enumerate(texts, 1)]
-    restore_exports(frame("event_csv_lines", lines), str(tmp_path))
+    archive = frame("event_csv_lines", lines)
+    restore_exports(archive, str(tmp_path))
     restored = csv_files.read_lines(spark.read, str(tmp_path))
-    assert rows_of(restored.withColumn("source_file", export_name("source_file"))) == sorted(
+    assert rows_of(with_file_name(restored, export_names(archive))) == sorted(
         (name, text) for name, _, text in lines
     )

@@ -24,7 +24,8 @@ def batch(batch_id, *groups):
 
 
 def last_written(store, table):
-    return store.spark.read.parquet(store.folders()[table.name][-1])
+    layer = f"{store.root}/{table.name}/{store.path(table.name).names()[-1]}"
+    return store.spark.read.schema(table.columns).parquet(layer)
 
 
 @pytest.mark.parametrize(

@@ -21,11 +21,11 @@ from tierwise.operators import (
     activity,
     coadoption,
     funnel,
+    journeys,
     onboarding,
     progression,
     retention,
     rolling,
-    sequence,
     trends,
 )
 
@@ -186,7 +186,7 @@ def test_series_run_on_to_an_as_of_date_beyond_the_log():
 def test_a_pause_of_exactly_half_an_hour_does_not_end_a_session():
     uses = [("search", 0), ("search", 0), ("export", 1800), ("search", 3600), ("search", 5401)]
     events = log([("u", feature, noon(0, seconds)) for feature, seconds in uses])
-    assert rows_of(sequence.usage_sessions(events)) == [
+    assert rows_of(journeys.usage_sessions(events)) == [
         ("u", noon(0), noon(0, 3600), 4, 2),
         ("u", noon(0, 5401), noon(0, 5401), 1, 1),
     ]

@@ -9,7 +9,7 @@ from hypothesis import strategies as st
 
 from tests.builders import accounts, log, rows_of
 from tests.comparison import assert_matches_sql
-from tierwise.operators import activity, funnel, rolling, sequence, trends
+from tierwise.operators import activity, funnel, journeys, rolling, trends
 from tierwise.plans import jobs, sql_statement
 
 bursts = st.tuples(
@@ -49,7 +49,7 @@ def test_sessions_equal_a_walk_through_the_sorted_uses(uses):
         if last is None or last[0] != user or at - last[1] > timedelta(seconds=1800):
             sessions.append([])
         sessions[-1].append((user, at, feature))
-    assert rows_of(sequence.usage_sessions(log(uses))) == [
+    assert rows_of(journeys.usage_sessions(log(uses))) == [
         (s[0][0], s[0][1], s[-1][1], len(s), len({feature for *_, feature in s})) for s in sessions
     ]
 

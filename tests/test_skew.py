@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tests.builders import frame, log, noon, rows_of
 from tests.comparison import assert_matches_sql
+from tierwise.operators import journeys
 from tierwise.operators.segments import usage_by_segment_at_time
 from tierwise.operators.sequence import attach_first_use, use_sequence
 from tierwise.operators.skew import heavy_keys, repeat_rows
@@ -48,7 +49,7 @@ def test_heavy_pairs_get_their_first_use(spark, awkward_dir):
 def test_heavy_users_are_credited_to_the_segment_of_the_moment(spark, request, tables):
     folder = request.getfixturevalue(tables)
     inputs = usage_log(spark, folder), user_list(spark, folder), user_updates(spark, folder)
-    credited = usage_by_segment_at_time(*inputs, heavy_rows=5)
+    credited = usage_by_segment_at_time(*inputs)
     assert_matches_sql(credited, sql_statement(activity.usage_by_segment_at_time), folder)
 
 
@@ -57,3 +58,23 @@ def test_a_flood_of_identical_uses_is_numbered_in_many_tasks():
     numbered = use_sequence(log(flood, [("robot", "export", noon(-1))]), heavy_rows=50)
     assert rows_of(numbered, "use_number") == [(number,) for number in range(1, 4002)]
     assert largest_task_share(numbered) < 0.3
+
+
+def test_an_endless_session_on_thousands_of_features_is_sorted_in_many_tasks(spark, monkeypatch):
+    shares, checkpoint = [], journeys.checkpoint
+
+    def measured(rows):
+        shares.append(largest_task_share(stored := checkpoint(rows)))
+        return stored
+
+    monkeypatch.setattr(journeys, "checkpoint", measured)
+    events = log([("robot", f"feature {n % 3000}", noon(0, 600 * n)) for n in range(12_000)])
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        sessions = rows_of(journeys.usage_sessions(events))
+        paths = journeys.session_paths(events).count()
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert sessions == [("robot", noon(0), noon(0, 600 * 11_999), 12_000, 3000)]
+    assert paths == 3 * 3000
+    assert max(shares) < 0.3

@@ -1,6 +1,9 @@
 """Stored tables change all at once or not at all."""
 
+import re
+
 import pytest
+from pyspark.sql import functions as F
 
 from tests.builders import frame, rows_of
 from tierwise import TableStore
@@ -9,7 +12,8 @@ from tierwise.sources.store import ConcurrentWriteError, Table, UnknownTableErro
 
 LAYOUT = "name string, value bigint"
 KEYED = Table("keyed", LAYOUT, key=("name",))
-PLAIN = Table("plain", LAYOUT, partition_by=("value",))
+BUCKETED = Table("bucketed", LAYOUT, key=("name",), bucket_by=("name",))
+PLAIN = Table("plain", LAYOUT, partition_by="value")
 
 
 def upsert(store, *rows):
@@ -80,3 +84,62 @@ def test_writes_must_suit_the_table(store):
             commit.append(KEYED, frame(LAYOUT, []))
         with pytest.raises(ValueError, match="has no key"):
             commit.upsert(PLAIN, frame(LAYOUT, []))
+
+
+def numbered(spark, count, value=0):
+    return spark.range(count).select(F.col("id").cast("string"), F.lit(value)).toDF("name", "value")
+
+
+def test_a_lookup_reads_only_its_own_bucket_and_does_not_shuffle_it(spark, store):
+    with store.commit() as commit:
+        commit.replace(BUCKETED, numbered(spark, 500))
+        commit.upsert(BUCKETED, numbered(spark, 100, value=1))
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    spark.conf.set("spark.sql.shuffle.partitions", "11")
+    try:
+        with store.commit() as commit:
+            found = commit.lookup(BUCKETED, frame("name bigint", [(42,), (42,)]))
+            plan = found._jdf.queryExecution().executedPlan().toString()
+            assert "Exchange" not in plan[: plan.index("FileScan")]
+            assert rows_of(found) == [("42", 1)]
+            read = found._jdf.queryExecution().optimizedPlan().collectLeaves().head().relation()
+            assert len({re.search(r"bucket=\d+", path)[0] for path in read.inputFiles()}) == 1
+            everyone = commit.lookup(BUCKETED, numbered(spark, 600))
+            assert rows_of(everyone) == sorted((str(n), int(n < 100)) for n in range(500))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+        spark.conf.set("spark.sql.shuffle.partitions", "8")
+    assert not spark.catalog.listTables(pattern="tierwise_*")
+
+
+def test_fifty_appends_keep_few_folders_and_leave_other_partitions_alone(store):
+    with store.commit() as commit:
+        commit.append(PLAIN, frame(LAYOUT, [("untouched", 1)]))
+    [untouched] = store.folders()["plain"]
+    for number in range(50):
+        with store.commit() as commit:
+            commit.append(PLAIN, frame(LAYOUT, [(str(number), 2)]))
+        assert untouched in store.folders()["plain"]
+        assert len(store.folders()["plain"]) <= store_module.MAX_LAYERS + 1
+    assert rows_of(store.snapshot().read(PLAIN, [2])) == sorted((str(n), 2) for n in range(50))
+
+
+def test_small_upserts_are_merged_without_rewriting_the_bulk(spark, store, monkeypatch):
+    monkeypatch.setattr(store_module, "MAX_LAYERS", 3)
+    monkeypatch.setattr(store_module, "SMALL_BYTES", 0)
+    with store.commit() as commit:
+        commit.replace(BUCKETED, numbered(spark, 50_000))
+    bulk = set(store.folders()["bucketed"])
+    for value in range(1, 7):
+        with store.commit() as commit:
+            commit.upsert(BUCKETED, numbered(spark, 100 - value, value))
+    assert bulk < set(store.folders()["bucketed"])
+    assert len(store.folders()["bucketed"]) <= 3 * len(bulk)
+    counts = dict(store.read(BUCKETED).groupBy("value").count().collect())
+    assert counts == {0: 49_901, 1: 1, 2: 1, 3: 1, 4: 1, 5: 1, 6: 94}
+
+
+def test_a_store_works_in_a_folder_with_an_odd_name(spark, tmp_path):
+    with TableStore(spark, tmp_path / "it's 100% é").commit() as commit:
+        commit.upsert(BUCKETED, numbered(spark, 3))
+        assert commit.lookup(BUCKETED).count() == 3

@@ -1,6 +1,7 @@
 """Streams give the batch answer, whatever the order of arrival and wherever they are stopped."""
 
 import os
+import shutil
 import time
 from datetime import datetime
 
@@ -12,6 +13,7 @@ from tests import awkward_tables
 from tests.builders import arrow_table, as_raw, rows_of, weekly
 from tests.comparison import assert_matches_sql
 from tests.faults import stop_at_commit
+from tierwise import TableStore
 from tierwise.plans import jobs, sql_statement
 from tierwise.plans.inputs import usage_stream
 from tierwise.sources.tables import LAYOUTS
@@ -19,10 +21,11 @@ from tierwise.streaming.aggregates import LIVE_TIERS, follow_tiers
 from tierwise.streaming.csv_ingest import follow_csv_folder, ingest_tally
 
 STREAMED = ("feature_events", "event_batches")
+TABLE_STREAMS = [name for name in jobs("live") if name != "stream_csv_ingest"]
 
 
-def deliver(data_dir, table, wave, rows):
-    folder = data_dir / f"{table}.parquet"
+def deliver(data_dir, table, wave, rows, partition=""):
+    folder = data_dir / f"{table}.parquet" / partition
     folder.mkdir(parents=True, exist_ok=True)
     pq.write_table(arrow_table(LAYOUTS[table], rows), folder / f".{wave}")
     # Each wave looks a month older than the last, as a copy that keeps its times can.
@@ -31,7 +34,7 @@ def deliver(data_dir, table, wave, rows):
     (folder / f".{wave}").rename(folder / f"{wave}.parquet")
 
 
-@pytest.mark.parametrize("name", [name for name in jobs("live") if name != "stream_csv_ingest"])
+@pytest.mark.parametrize("name", TABLE_STREAMS)
 def test_shuffled_waves_with_stops_around_the_commit(spark, tmp_path, name):
     job, tables, data_dir = jobs()[name], awkward_tables.build(), tmp_path / "data"
     for table in tables.keys() - STREAMED:
@@ -48,6 +51,42 @@ def test_shuffled_waves_with_stops_around_the_commit(spark, tmp_path, name):
         assert_matches_sql(result, sql_statement(job), str(data_dir))
 
 
+@pytest.mark.parametrize("name", TABLE_STREAMS)
+def test_a_partitioned_table_gains_a_partition_between_runs(spark, awkward_dir, tmp_path, name):
+    job, tables = jobs()[name], awkward_tables.build()
+    deliver(tmp_path, "app_users", 0, tables["app_users"])
+    for wave in range(2):
+        for table in STREAMED:
+            deliver(tmp_path, table, wave, tables[table][wave::2], f"day={wave}")
+        result = job(spark, str(tmp_path), f"{tmp_path}/out")
+    assert_matches_sql(result, sql_statement(job), awkward_dir)
+
+
+@pytest.mark.parametrize("lost", ["_stream", "_commits"])
+def test_a_store_and_checkpoint_that_do_not_belong_together_stop_the_stream(spark, tmp_path, lost):
+    job = jobs()["stream_tier_table"]
+    deliver(tmp_path, "feature_events", 0, as_raw(weekly("u", "search", 2)))
+    job(spark, str(tmp_path), f"{tmp_path}/out")
+    shutil.copytree(tmp_path / "out", tmp_path / "copy", ignore=shutil.ignore_patterns(lost))
+    before = TableStore(spark, tmp_path / "copy").folders()
+    deliver(tmp_path, "feature_events", 1, as_raw(weekly("u", "search", 3)))
+    with pytest.raises(StreamingQueryException, match="Restore the matching _stream folder"):
+        job(spark, str(tmp_path), f"{tmp_path}/copy")
+    assert TableStore(spark, tmp_path / "copy").folders() == before
+
+
+@pytest.mark.parametrize("after", [False, True])
+def test_one_archived_file_lands_in_two_waves_and_a_stopped_replay_resumes(spark, tmp_path, after):
+    job, name, at = jobs()["stream_csv_ingest"], "é" * 300, datetime(2024, 5, 1, 10)
+    lines = [f"u,search,,{at}"] * 4 + ["junk"]
+    deliver(tmp_path, "event_csv_lines", 0, [(name, n, line) for n, line in enumerate(lines, 1)])
+    with stop_at_commit(2, after), pytest.raises(StreamingQueryException, match="Stopped"):
+        job(spark, str(tmp_path), f"{tmp_path}/out")
+    for _ in range(2):
+        assert rows_of(job(spark, str(tmp_path), f"{tmp_path}/out")) == [(name, 4, 1, at, at)]
+    assert len({part.parents[1] for part in (tmp_path / "out/inbox").rglob("part-*")}) == 2
+
+
 def test_a_running_stream_picks_up_new_files(spark, store, tmp_path):
     deliver(tmp_path, "feature_events", 0, as_raw(weekly("u", "search", 2)))
     query = follow_tiers(usage_stream(spark, str(tmp_path)), store, interval="100 milliseconds")

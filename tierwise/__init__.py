@@ -9,11 +9,13 @@ with one feature. A pair's *tier* is ``first_use``, ``occasional``, ``regular``
 
 from tierwise.functions.tiers import TierRules
 from tierwise.session import build_session
+from tierwise.settings import Settings
 from tierwise.sources.binding import EventMapping, UserMapping, bind_events, bind_users
 from tierwise.sources.store import TableStore
 
 __all__ = [
     "EventMapping",
+    "Settings",
     "TableStore",
     "TierRules",
     "UserMapping",

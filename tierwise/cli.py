@@ -2,7 +2,9 @@
 
 import argparse
 import inspect
+import re
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -10,10 +12,14 @@ from pyspark.sql import DataFrame, SparkSession
 from tierwise.plans import TOPICS, jobs
 from tierwise.publishing import run_from_csv
 from tierwise.session import build_session
+from tierwise.settings import Settings, SettingsError, read_entries
 from tierwise.sources.store import TableStore, UnknownTableError
 from tierwise.sources.tables import SchemaError
 from tierwise.streaming.csv_ingest import follow_csv_folder, ingest_tally
 
+# Options that only some jobs take.
+JOB_OPTIONS = ("out_dir", "ordered", "runs", "retention_days", "steps", "limit_seconds")
+
 # Quoting as in RFC 4180, with text kept exactly as it is.
 CSV_OPTIONS = {
     "header": True,
@@ -36,7 +42,7 @@ def main(argv: Sequence[str] | None = None) -> None:
             parser.error(f"{args.job} does not take --{option.replace('_', '-')}")
     try:
         result = args.action(build_session(args.master), args)
-    except (AnalysisException, SchemaError, UnknownTableError) as error:
+    except (AnalysisException, SchemaError, SettingsError, UnknownTableError) as error:
         parser.exit(1, f"{error}\n")
     if args.save:
         options = CSV_OPTIONS if args.format == "csv" else {}
@@ -53,11 +59,24 @@ def _list_jobs() -> None:
 
 
 def _job_options(args: argparse.Namespace) -> dict[str, object]:
-    return {name: getattr(args, name) for name in ("out_dir", "ordered") if getattr(args, name)}
+    return {name: getattr(args, name) for name in JOB_OPTIONS if getattr(args, name) is not None}
+
+
+def _settings(args: argparse.Namespace) -> Settings:
+    """The entries of the settings file, overridden by those on the command line."""
+    entries = read_entries(args.settings) if args.settings else {}
+    Settings.parse(args.data_dir, entries)
+    for assignment in args.set:
+        if not (parts := re.fullmatch(r"(events|users|tiers)\.(\w+)=(.*)", assignment)):
+            raise SettingsError(f"--set takes SECTION.NAME=VALUE, not {assignment}")
+        section, name, value = parts.groups()
+        is_number = section == "tiers" and value.isdecimal()
+        entries.setdefault(section, {})[name] = int(value) if is_number else value
+    return Settings.parse(args.data_dir, entries | ({"as_of": args.as_of} if args.as_of else {}))
 
 
 def _run(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    return jobs()[args.job](spark, args.data_dir, **_job_options(args))
+    return jobs()[args.job](spark, _settings(args), **_job_options(args))
 
 
 def _from_csv(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -90,7 +109,20 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("job", choices=jobs(), metavar="job", help="a name from the list command")
     run.add_argument("data_dir", help="folder with the input tables as NAME.parquet")
     run.add_argument("--out-dir", help="folder for the tables that the job stores")
-    run.add_argument("--ordered", action="store_true", help="sort a core report for reading")
+    run.add_argument("--ordered", action="store_true", default=None, help="sort a core report")
+    run.add_argument("--settings", metavar="FILE", help="TOML file with mappings and thresholds")
+    run.add_argument(
+        "--set",
+        action="append",
+        default=[],
+        metavar="SECTION.NAME=VALUE",
+        help="one setting, such as events.time=ts, events.keep_type=click or tiers.power_uses=40",
+    )
+    run.add_argument("--as-of", type=date.fromisoformat, help="ignore uses after this date")
+    run.add_argument("--runs", nargs="+", metavar="FILE", help="a settings file per configured run")
+    run.add_argument("--retention-days", type=int, help="idle days after which a user is erased")
+    run.add_argument("--steps", nargs="+", metavar="FEATURE", help="the features of a workflow")
+    run.add_argument("--limit-seconds", type=int, help="the time allowed for a workflow")
     run.set_defaults(action=_run)
 
     from_csv = commands.add_parser(

@@ -4,6 +4,8 @@ Further uses can only push a pair's running totals up. Whatever lies beyond a th
 never matters again, and each pair is remembered by a few dozen values however much it is used.
 """
 
+from datetime import date, timedelta
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -29,11 +31,13 @@ class PowerUserAlerts(MaintainedResult):
         "user_id string, feature string, "
         "first_uses array<timestamp_ntz>, week_openers array<timestamp_ntz>",
         key=PAIR,
+        bucket_by=PAIR,
     )
     ALERTS = Table(
         "power_user_alerts",
         "user_id string, feature string, reached_at timestamp_ntz, days_to_power_user bigint",
         key=PAIR,
+        bucket_by=PAIR,
     )
 
     def __init__(self, store: TableStore, rules: TierRules = STANDARD_RULES) -> None:
@@ -42,14 +46,14 @@ class PowerUserAlerts(MaintainedResult):
 
     def absorb(self, commit: Commit, events: DataFrame) -> None:
         commit.pin(uses=self.uses, weeks=self.weeks)
-        stored = commit.lookup(self.EVIDENCE, events, PAIR)
+        stored = commit.lookup(self.EVIDENCE, events)
         evidence = commit.upsert(self.EVIDENCE, self._evidence(stored, events))
         reached_at = F.greatest(F.element_at("first_uses", -1), F.element_at("week_openers", -1))
         days = span_days(event_day(F.element_at("first_uses", 1)), event_day(reached_at))
         alerts = evidence.where(
             (F.size("first_uses") == self.uses) & (F.size("week_openers") == self.weeks)
         ).select(*PAIR, reached_at.alias("reached_at"), days.alias("days_to_power_user"))
-        announced = commit.lookup(self.ALERTS, alerts, PAIR)
+        announced = commit.lookup(self.ALERTS, alerts)
         commit.upsert(self.ALERTS, alerts.join(announced, alerts.columns, "anti"))
 
     def read(self) -> DataFrame:
@@ -98,12 +102,20 @@ class DormancyAlerts(MaintainedResult):
         "user_id string, feature string, event_date date, daily_uses bigint, "
         "alert_date date, returned_date date",
         key=PAIR,
+        bucket_by=PAIR,
     )
     ALERTS = Table(
         "dormancy_alerts",
         "user_id string, feature string, last_use_date date, alert_date date, "
         "returned_date date, status string",
         key=(*PAIR, "last_use_date"),
+        bucket_by=PAIR,
+    )
+    # The pairs to look at again when a date comes, so that nobody has to scan the watched ones.
+    REMINDERS = Table(
+        "dormancy_reminders",
+        "user_id string, feature string, alert_date date",
+        partition_by="alert_date",
     )
 
     def __init__(
@@ -115,23 +127,34 @@ class DormancyAlerts(MaintainedResult):
     def absorb(self, commit: Commit, events: DataFrame) -> None:
         commit.pin(idle_days=self.idle_days, rules=self.rules)
         added = commit.hold(daily_counts(events))
-        before = date_literal(commit.marks.get("as_of"))
+        earlier = commit.marks.get("as_of")
+        before = date_literal(earlier)
         latest = added.agg(F.greatest(F.max("event_date"), before).cast("string"))
         commit.marks["as_of"] = latest.first()[0]
         now = date_literal(commit.marks["as_of"])
 
-        waiting = commit.read(self.WATCH).where(F.col("alert_date") > before)
+        reminded = commit.read(self.REMINDERS, self._dates_passed(earlier, commit.marks["as_of"]))
+        waiting = commit.lookup(self.WATCH, reminded).where(F.col("alert_date") > before)
         untouched = waiting.join(added.select(*PAIR).distinct(), list(PAIR), "anti")
-        history = added.unionByName(commit.lookup(self.WATCH, added, PAIR).select(added.columns))
+        history = added.unionByName(commit.lookup(self.WATCH, added).select(added.columns))
         touched = commit.upsert(self.WATCH, self._watch(history))
+        commit.append(self.REMINDERS, touched.where(F.col("alert_date") > now))
         due = touched.unionByName(untouched).where(F.col("alert_date") <= now)
 
-        standing = self._standing(commit.lookup(self.ALERTS, added, PAIR))
+        standing = self._standing(commit.lookup(self.ALERTS, added))
         commit.upsert(self.ALERTS, self._changes(standing, due))
 
     def read(self) -> DataFrame:
         return self._standing(self.store.read(self.ALERTS))
 
+    def _dates_passed(self, before: str | None, now: str | None) -> list[date]:
+        """The dates after ``before`` and through ``now`` for which a reminder can have been set."""
+        if before is None:
+            return []
+        start = date.fromisoformat(before)
+        days = min(self.idle_days, (date.fromisoformat(now) - start).days)
+        return [start + timedelta(ahead) for ahead in range(1, days + 1)]
+
     @staticmethod
     def _standing(alerts: DataFrame) -> DataFrame:
         return alerts.where(F.col("status") != "withdrawn").drop("status")

@@ -6,7 +6,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tierwise.functions.dates import date_literal, event_day
+from tierwise.functions.dates import event_day
 from tierwise.functions.measures import default_if_missing
 from tierwise.sources.binding import bind_events
 from tierwise.sources.store import Commit, Table, TableStore
@@ -16,7 +16,8 @@ DELIVERY_KEY = ["batch_id", "row_no"]
 RECEIVED = Table(
     "received_rows",
     "batch_id bigint, row_no bigint, export_date date, "
-    "user_id string, feature string, event_time string",
+    "user_id string, feature string, event_type string, event_time string",
+    partition_by="export_date",
 )
 
 
@@ -41,6 +42,10 @@ class MaintainedResult(ABC):
         """Write the starting tables. By default the history is just the first increment."""
         self.absorb(commit, events)
 
+    def absorb_batches(self, commit: Commit, batches: DataFrame) -> None:
+        """Absorb the uses among the batch rows that were not delivered before."""
+        self.absorb(commit, bind_events(receive(commit, batches)))
+
     def start(self, events: DataFrame) -> None:
         """Build the tables from the log so far. On a store that has been started, do nothing."""
         stored = self.store.snapshot()
@@ -55,31 +60,27 @@ class MaintainedResult(ABC):
     def merge(self, batches: DataFrame) -> None:
         """Take in an increment of exported batches. Rows that were delivered before are skipped."""
         with self.store.commit() as commit:
-            self.absorb(commit, receive(commit, batches))
+            self.absorb_batches(commit, batches)
 
 
 def receive(commit: Commit, batches: DataFrame) -> DataFrame:
-    """Record the batch rows that the store has not seen, and return their uses.
+    """Record the batch rows that the store has not seen, and return them with ``export_date``.
 
     Rows and not whole batches are tracked, since a delivery can break off and be completed later.
     A re-sent row keeps its export time, so only the record of those export dates is consulted.
     """
     rows = batches.withColumn("export_date", event_day("exported_at"))
-    seen = stored_on_dates(commit, RECEIVED, rows, "export_date")
+    seen = touched_partitions(commit, RECEIVED, rows)
     fresh = rows.dropDuplicates(DELIVERY_KEY).join(seen, DELIVERY_KEY, "anti")
-    return bind_events(commit.append(RECEIVED, fresh))
-
+    return commit.append(RECEIVED, fresh)
 
-def stored_on_dates(commit: Commit, table: Table, increment: DataFrame, column: str) -> DataFrame:
-    """The stored rows on the dates that an increment touches; Parquet skips the rest.
 
-    The list of dates is bounded by the calendar.
-    """
-    stored = commit.read(table)
+def touched_partitions(commit: Commit, table: Table, increment: DataFrame) -> DataFrame:
+    """The stored rows of the periods that an increment touches. No other folder is even listed."""
     if table not in commit:
-        return stored
-    dates = [date_literal(row[column]) for row in increment.select(column).distinct().collect()]
-    return stored.where(F.col(column).isin(dates))
+        return commit.read(table)
+    periods = increment.select(F.col(table.partition_by).cast("string")).distinct().collect()
+    return commit.read(table, [row[0] for row in periods])
 
 
 def add_to_stored(

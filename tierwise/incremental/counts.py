@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tierwise.functions.dates import date_literal, month_start, week_start
 from tierwise.functions.series import PAIR
-from tierwise.incremental.base import MaintainedResult, add_to_stored, stored_on_dates
+from tierwise.incremental.base import MaintainedResult, add_to_stored, touched_partitions
 from tierwise.operators.activity import daily_counts, weekly_counts
 from tierwise.sources.store import Commit, Table
 
@@ -20,12 +20,12 @@ class DailyCounts(MaintainedResult):
         "daily_counts",
         "user_id string, feature string, event_date date, daily_uses bigint, month_start date",
         key=(*PAIR, "event_date", "month_start"),
-        partition_by=("month_start",),
+        partition_by="month_start",
     )
 
     def absorb(self, commit: Commit, events: DataFrame) -> None:
         days = daily_counts(events).withColumn("month_start", month_start("event_date"))
-        stored = stored_on_dates(commit, self.COUNTS, days, "month_start")
+        stored = touched_partitions(commit, self.COUNTS, days)
         commit.upsert(self.COUNTS, add_to_stored(days, stored, self.COUNTS.key, ["daily_uses"]))
 
     def read(self) -> DataFrame:
@@ -37,7 +37,9 @@ class DailyAudience(MaintainedResult):
 
     VISITS = Table(
         "daily_visits",
-        "user_id string, feature string, event_date date, uses bigint, is_new boolean",
+        "user_id string, feature string, event_date date, uses bigint, is_new boolean, "
+        "month_start date",
+        partition_by="month_start",
     )
     TOTALS = Table(
         "daily_audience",
@@ -67,7 +69,9 @@ class PublishedWeeks(MaintainedResult):
 
     VISITS = Table(
         "weekly_visits",
-        "user_id string, feature string, week_start date, uses bigint, is_new boolean",
+        "user_id string, feature string, week_start date, uses bigint, is_new boolean, "
+        "month_start date",
+        partition_by="month_start",
     )
     FIGURES = Table(
         "weekly_figures",
@@ -122,11 +126,14 @@ def _record_visits(commit: Commit, table: Table, visits: DataFrame, period: str)
     Distinct counts cannot be added up, so a visitor counts only if they are new to the period.
     """
     key = [*PAIR, period]
-    seen = stored_on_dates(commit, table, visits, period).where("is_new")
+    visits = visits.withColumn("month_start", month_start(period))
+    touched = visits.select(F.col(period).cast("string"), F.col("month_start").cast("string"))
+    months = dict(touched.distinct().collect()) if table in commit else {}
+    in_period = F.col(period).isin([date_literal(start) for start in months])
+    seen = commit.read(table, months.values()).where(in_period & F.col("is_new"))
     flagged = visits.join(seen.select(*key, F.lit(True).alias("seen")), key, "left")
-    in_order = flagged.withColumn("is_new", F.isnull("seen")).sortWithinPartitions(period)
     return (
-        commit.append(table, in_order)
+        commit.append(table, flagged.withColumn("is_new", F.isnull("seen")))
         .groupBy("feature", period)
         .agg(F.sum("uses").alias("uses"), F.count_if("is_new").alias("users"))
     )

@@ -27,6 +27,7 @@ class TierTable(MaintainedResult):
         "first_use_date date, last_use_date date, adoption_tier string, starting_tier string, "
         "weeks array<date>",
         key=PAIR,
+        bucket_by=PAIR,
     )
 
     def __init__(self, store: TableStore, rules: TierRules = STANDARD_RULES) -> None:
@@ -40,7 +41,7 @@ class TierTable(MaintainedResult):
 
     def absorb(self, commit: Commit, events: DataFrame) -> None:
         commit.pin(rules=self.rules)
-        stored = commit.lookup(self.TIERS, events, PAIR)
+        stored = commit.lookup(self.TIERS, events)
         before = stored.select(*PAIR, F.struct(stored.drop(*PAIR).columns).alias("before"))
         touched = self._summarise(events).join(before, list(PAIR), "left")
         merged = touched.withColumns(
@@ -88,11 +89,13 @@ class TierSpells(MaintainedResult):
         "user_id string, feature string, event_date date, daily_uses bigint, "
         "adoption_tier string, previous_tier string",
         key=PAIR,
+        bucket_by=PAIR,
     )
     SPELLS = Table(
         "tier_spells",
         "user_id string, feature string, adoption_tier string, valid_from date, valid_to date",
         key=PAIR,
+        bucket_by=PAIR,
     )
 
     def __init__(self, store: TableStore, rules: TierRules = STANDARD_RULES) -> None:
@@ -102,7 +105,7 @@ class TierSpells(MaintainedResult):
     def absorb(self, commit: Commit, events: DataFrame) -> None:
         commit.pin(rules=self.rules)
         added = daily_counts(events)
-        counts = added.unionByName(commit.lookup(self.DAYS, events, PAIR).select(added.columns))
+        counts = added.unionByName(commit.lookup(self.DAYS, events).select(added.columns))
         history = daily_standing(counts.repartition(*PAIR), self.rules)
         deciding = history.where(~F.col("previous_tier").eqNullSafe(Tier.POWER_USER.label))
         commit.upsert(self.SPELLS, tier_spells(commit.upsert(self.DAYS, deciding)))
@@ -124,11 +127,12 @@ class WeeklyTrend(MaintainedResult):
         "user_id string, feature string, week_start date, uses_this_week bigint, "
         "prev_week_uses bigint, usage_trend string",
         key=(*PAIR, "week_start"),
+        bucket_by=PAIR,
     )
 
     def absorb(self, commit: Commit, events: DataFrame) -> None:
         added = commit.hold(weekly_counts(events))
-        stored = commit.lookup(self.WEEKS, added, PAIR)
+        stored = commit.lookup(self.WEEKS, added)
         weeks = (
             added.withColumn("grew", F.lit(True))
             .unionByName(stored.withColumn("grew", F.lit(False)), allowMissingColumns=True)

@@ -18,6 +18,7 @@ class UserTable:
         "user_id string, user_type string, signup_date date, updated_at timestamp_ntz, "
         "update_id bigint",
         key=("user_id",),
+        bucket_by=("user_id",),
     )
 
     def __init__(self, store: TableStore) -> None:
@@ -26,7 +27,7 @@ class UserTable:
     def start(self, users: DataFrame) -> None:
         """Add the listed users whom the table does not know yet."""
         with self.store.commit() as commit:
-            unknown = users.join(commit.read(self.USERS), "user_id", "anti")
+            unknown = users.join(commit.lookup(self.USERS), "user_id", "anti")
             never_updated = {"updated_at": F.lit(None), "update_id": F.lit(None)}
             commit.upsert(self.USERS, unknown.withColumns(never_updated))
 
@@ -36,7 +37,7 @@ class UserTable:
         whole_row = F.struct("updated_at", "update_id", "user_type", "signup_date")
         latest = updates.groupBy("user_id").agg(F.max(whole_row).alias("row"))
         with self.store.commit() as commit:
-            stored = commit.lookup(self.USERS, updates, ["user_id"]).dropna(subset="updated_at")
+            stored = commit.lookup(self.USERS, updates).dropna(subset="updated_at")
             newer = (
                 latest.select("user_id", "row.*")
                 .join(stored.select("user_id", version.alias("stored")), "user_id", "left")

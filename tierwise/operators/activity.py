@@ -35,7 +35,12 @@ def daily_counts(usage: DataFrame) -> DataFrame:
 
 
 def weekly_activity(usage: DataFrame) -> DataFrame:
-    """Per pair and active week: its uses, its active days, and its first and last date."""
+    """Per pair and active week: its uses, its active days, and its first and last date.
+
+    A stored result of this function is taken as it is, so weekly reports can share one.
+    """
+    if "uses_this_week" in usage.columns:
+        return usage
     return (
         dated_uses(usage)
         .groupBy(*PAIR, week_start("event_date").alias("week_start"))

@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 from tierwise.functions.dates import month_start, span_seconds, week_start
 from tierwise.functions.measures import safe_percent
+from tierwise.functions.series import PAIR
 from tierwise.functions.tiers import STANDARD_RULES, Tier, TierRules, in_tier
-from tierwise.operators.activity import dated_uses, lifetime_totals
+from tierwise.operators.activity import dated_uses
 from tierwise.operators.catalog import for_each_feature
-from tierwise.operators.sequence import use_sequence
+from tierwise.operators.sequence import hourly_counts, use_sequence
 from tierwise.operators.tiers import pair_tiers
 from tierwise.session import checkpoint
 
@@ -52,9 +53,10 @@ def approx_usage_percentiles(
 
     Each is an observed value whose rank is off by about 1/``accuracy`` at most.
     """
-    totals = checkpoint(lifetime_totals(events).drop("first_use_date", "last_use_date"))
+    hours = hourly_counts(events)
+    totals = hours.groupBy(*PAIR).agg(F.sum("uses").alias("total_uses"))
     gaps = (
-        use_sequence(events, totals)
+        use_sequence(events, hours)
         .select("feature", span_seconds("previous_time", "event_time").alias("gap_seconds"))
         .dropna()
     )

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tierwise.functions.dates import span_days, week_start
+from tierwise.functions.dates import event_day, span_days, week_start
 from tierwise.functions.measures import default_if_missing, histogram_median, safe_percent
 from tierwise.functions.series import PAIR
 from tierwise.functions.tiers import STANDARD_RULES, Tier, TierRules, in_tier
@@ -50,6 +50,26 @@ def trial_upgrade_by_tier(
     )
 
 
+def tier_at_upgrade(spells: DataFrame, users: DataFrame, updates: DataFrame) -> DataFrame:
+    """The tier spell that each trial user was in, per feature, on the date they first paid.
+
+    A feature that they had not used by the end of that date has no row.
+    """
+    upgrades = (
+        updates.where(F.col("user_type").isin(PAID, ENTERPRISE))
+        .groupBy("user_id")
+        .agg(event_day(F.min("updated_at")).alias("upgrade_date"))
+        .join(users.where(F.col("user_type") == TRIAL), "user_id", "semi")
+    )
+    on = F.col("upgrade_date")
+    return (
+        spells.join(upgrades, "user_id")
+        .where((F.col("valid_from") <= on) & (F.isnull("valid_to") | (on < F.col("valid_to"))))
+        .select(*PAIR, on, "adoption_tier", "valid_from")
+        .withColumn("days_in_tier", span_days("valid_from", on))
+    )
+
+
 def activation_hook(
     usage: DataFrame,
     users: DataFrame,

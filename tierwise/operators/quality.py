@@ -1,8 +1,9 @@
 """Checks of the inputs: rows that break the documented rules, and accounts run by programs."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tierwise.functions.dates import event_day, span_days
 from tierwise.functions.measures import default_if_missing, safe_percent, sum_if
 from tierwise.functions.parsing import parse_date, parse_time
 from tierwise.functions.series import PAIR
@@ -24,6 +25,42 @@ def event_quality_audit(
     )
 
 
+def batch_delivery_audit(batches: DataFrame, late_after_days: int = 1) -> DataFrame:
+    """Per batch: its re-sent, missing and unusable rows, and how late its uses came.
+
+    A row is missing if a higher ``row_no`` was delivered. A use's delay is the days from its date
+    to that of the batch's first export, and the longest shows how far back figures can change.
+    """
+    has_pair = F.col("user_id").isNotNull() & F.col("feature").isNotNull()
+    rows = batches.groupBy("batch_id", "row_no").agg(
+        F.count("*").alias("copies"),
+        F.min("exported_at").alias("exported_at"),
+        F.min(F.when(has_pair, event_day(parse_time("event_time")))).alias("use_date"),
+    )
+    dates = rows.groupBy("batch_id", "use_date").agg(
+        F.min("exported_at").alias("exported_at"),
+        F.sum("copies").alias("copies"),
+        F.count("*").alias("rows"),
+        F.count_if(F.col("row_no") >= 1).alias("numbered"),
+        F.max("row_no").alias("highest"),
+    )
+    first_export = F.min("exported_at").over(Window.partitionBy("batch_id"))
+    return (
+        dates.withColumn("delay", span_days("use_date", event_day(first_export)))
+        .groupBy("batch_id")
+        .agg(
+            F.min("exported_at").alias("exported_at"),
+            F.sum("copies").alias("delivered_rows"),
+            (F.sum("copies") - F.sum("rows")).alias("resent_rows"),
+            (F.greatest(F.max("highest"), F.lit(0)) - F.sum("numbered")).alias("missing_rows"),
+            sum_if(F.col("use_date").isNotNull(), "rows").alias("total_uses"),
+            sum_if(F.isnull("use_date"), "rows").alias("unusable_rows"),
+            sum_if(F.col("delay") > late_after_days, "rows").alias("late_uses"),
+            F.max("delay").alias("max_delay_days"),
+        )
+    )
+
+
 def automated_accounts(
     events: DataFrame, min_uses: int = 100, night_hours: int = 8, min_night_pct: int = 20
 ) -> DataFrame:

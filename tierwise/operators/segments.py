@@ -8,7 +8,6 @@ from tierwise.functions.measures import default_if_missing
 from tierwise.functions.series import PAIR, so_far
 from tierwise.functions.tiers import STANDARD_RULES, Tier, TierRules, in_tier
 from tierwise.operators.activity import cycle_activity, dated_uses
-from tierwise.operators.skew import HEAVY_ROWS, heavy_keys
 from tierwise.operators.tiers import pair_tiers, with_tier
 from tierwise.sources.binding import UNKNOWN
 
@@ -114,9 +113,7 @@ def monthly_usage_totals(usage: DataFrame, users: DataFrame) -> DataFrame:
     )
 
 
-def usage_by_segment_at_time(
-    events: DataFrame, users: DataFrame, updates: DataFrame, heavy_rows: int = HEAVY_ROWS
-) -> DataFrame:
+def usage_by_segment_at_time(events: DataFrame, users: DataFrame, updates: DataFrame) -> DataFrame:
     """Uses and users per feature, by the segment each user was in at the moment of the use.
 
     This is an as-of join. A user's account, updates and uses go on one timeline and the latest
@@ -129,12 +126,8 @@ def usage_by_segment_at_time(
     timeline = uses.unionByName(changes, allowMissingColumns=True).unionByName(
         users.select("user_id", user_type), allowMissingColumns=True
     )
-    sizes = uses.select("user_id").union(changes.select("user_id")).groupBy("user_id").count()
-    is_heavy = heavy_keys(sizes, ["user_id"], "count", heavy_rows)
-    if is_heavy is not None:
-        timeline = timeline.where(~is_heavy).unionByName(_condense_days(timeline.where(is_heavy)))
     return (
-        _carry_type_forward(timeline, "user_id")
+        _carry_type_forward(_condense_days(timeline), "user_id")
         .where(F.col("feature").isNotNull())
         .groupBy(*PAIR, user_type)
         .agg(F.sum("uses").alias("uses"))
@@ -151,7 +144,7 @@ def _carry_type_forward(timeline: DataFrame, *keys: str) -> DataFrame:
 
 
 def _condense_days(timeline: DataFrame) -> DataFrame:
-    """Shrink a heavy user's timeline to a few rows per day, with the same outcome.
+    """Shrink each user's timeline to a few rows per day, with the same outcome.
 
     Each day is sorted on its own. Uses that follow a change on their own day get their type here,
     and the rest stay open for earlier days to settle. Of the rows that then agree in everything but

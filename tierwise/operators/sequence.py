@@ -1,50 +1,31 @@
 """Analyses of single uses in time order, built so that no account is too large for them."""
 
-from datetime import timedelta
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tierwise.functions.dates import hour_number, span_days
-from tierwise.functions.series import PAIR, by_pair, ordinal, running_total, so_far
+from tierwise.functions.series import PAIR, by_pair, running_total
 from tierwise.operators.activity import event_calendar, lifetime_totals
 from tierwise.operators.skew import HEAVY_ROWS, heavy_keys, repeat_rows, salted_join
 from tierwise.session import checkpoint
 
 
+def hourly_counts(events: DataFrame) -> DataFrame:
+    """Per pair and active ``hour``: its ``uses`` and its ``last`` time, computed once."""
+    hours = events.groupBy(*PAIR, hour_number("event_time").alias("hour"))
+    return checkpoint(hours.agg(F.count("*").alias("uses"), F.max("event_time").alias("last")))
+
+
 def use_sequence(
-    events: DataFrame, totals: DataFrame | None = None, heavy_rows: int = HEAVY_ROWS
+    events: DataFrame, hours: DataFrame | None = None, heavy_rows: int = HEAVY_ROWS
 ) -> DataFrame:
     """Every use with its ``use_number`` in the pair, from 1, and the pair's ``previous_time``.
 
-    ``totals`` is the log's `lifetime_totals`, for callers that already have them.
+    Each hour of a pair is sorted on its own, and the count is carried over from the hours before.
+    ``hours`` is the log's `hourly_counts`, for callers that already have them.
     """
-    sizes = lifetime_totals(events) if totals is None else totals
-    is_heavy = heavy_keys(sizes, PAIR, "total_uses", heavy_rows)
-    if is_heavy is None:
-        return _sequence_whole(events)
-    return _sequence_whole(events.where(~is_heavy)).unionByName(
-        _sequence_by_hour(events.where(is_heavy), heavy_rows)
-    )
-
-
-def _sequence_whole(events: DataFrame) -> DataFrame:
-    in_time = by_pair().orderBy("event_time")
-    return events.select(
-        *PAIR,
-        "event_time",
-        ordinal(in_time).alias("use_number"),
-        F.lag("event_time").over(in_time).alias("previous_time"),
-    )
-
-
-def _sequence_by_hour(events: DataFrame, heavy_rows: int) -> DataFrame:
-    """Sort each hour of a pair on its own, and carry the count over from the hours before."""
-    keys = [*PAIR, "hour"]
+    keys, hours = [*PAIR, "hour"], hourly_counts(events) if hours is None else hours
     events = events.withColumn("hour", hour_number("event_time"))
-    hours = checkpoint(
-        events.groupBy(*keys).agg(F.count("*").alias("uses"), F.max("event_time").alias("last"))
-    )
     across, within = by_pair().orderBy("hour"), Window.partitionBy(*keys).orderBy("event_time")
     carried = hours.select(
         *keys,
@@ -88,31 +69,3 @@ def attach_first_use(events: DataFrame, heavy_rows: int = HEAVY_ROWS) -> DataFra
         "first_use_date",
         span_days("first_use_date", "event_date").alias("days_since_first_use"),
     )
-
-
-def usage_sessions(events: DataFrame, gap_seconds: int = 1800) -> DataFrame:
-    """Split each user's uses of all features into sessions, at pauses over ``gap_seconds``.
-
-    Uses within one slot of that length can never be split apart, so each slot is first reduced to
-    its first and last use. A user's rows are then bounded by the calendar, not by their traffic.
-    """
-    slot = F.window("event_time", f"{gap_seconds} seconds")["start"]
-    bursts = events.groupBy(*PAIR, slot).agg(
-        F.min("event_time").alias("first_time"),
-        F.max("event_time").alias("last_time"),
-        F.count("*").alias("uses"),
-    )
-    in_time = Window.partitionBy("user_id").orderBy("first_time", "feature")
-    busy_until = F.max("last_time").over(in_time.rowsBetween(Window.unboundedPreceding, -1))
-    pause = F.col("first_time") - busy_until
-    opens = F.coalesce(pause > timedelta(seconds=gap_seconds), F.lit(True))
-    return (
-        bursts.withColumn("opened_at", F.when(opens, F.col("first_time")))
-        .withColumn("session_start", F.max("opened_at").over(so_far(in_time)))
-        .groupBy("user_id", "session_start")
-        .agg(
-            F.max("last_time").alias("session_end"),
-            F.sum("uses").alias("session_uses"),
-            F.count_distinct("feature").alias("features_used"),
-        )
-    )

@@ -24,10 +24,7 @@ def log_dates(usage: DataFrame) -> tuple[Column, Column]:
 
 
 def with_as_of(rollup: DataFrame, latest: str, as_of: date | None = None) -> DataFrame:
-    """Add ``as_of``: the given date, or else the highest date in the column ``latest``.
-
-    For a roll-up far smaller than the log, this is cheaper than the second scan in `log_dates`.
-    """
+    """Add ``as_of``: the given date, or else the highest date in the column ``latest``."""
     if as_of is not None:
         return rollup.withColumn("as_of", F.lit(as_of))
     rollup = checkpoint(rollup)

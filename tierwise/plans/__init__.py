@@ -1,8 +1,11 @@
-"""Ready-made jobs over a data folder, with the standard settings.
+"""Ready-made jobs over a data folder.
 
-A job takes a session and the folder that holds the input tables, and returns a DataFrame. A job
-that stores tables also takes ``out_dir``. Given the same folder again it resumes or replaces its
-earlier work; without one it uses a new folder under ``spark.checkpoint.dir``.
+A job takes a session and its source, and returns a DataFrame. The source is the folder that holds
+the input tables, or `Settings` that name it along with column mappings, an event type, tier rules
+and a date. Jobs that import or audit raw tables read every row, whatever the settings.
+
+A job that stores tables also takes ``out_dir``. Given the same folder again it resumes or replaces
+its earlier work; without one it uses a new folder under ``spark.checkpoint.dir``.
 
 ``sql/<module>/<job>.sql`` states the result of an exact job a second time, in plain DuckDB SQL and
 with no regard for scale. The tests hold each job to its statement.

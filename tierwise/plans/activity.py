@@ -1,78 +1,97 @@
 """Activity in detail: single uses, sessions, filled calendars and audience sizes."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
-from tierwise.operators import activity, rolling, segments, sequence, tiers, trends
-from tierwise.plans.inputs import usage_log, user_list, user_updates
+from tierwise.operators import activity, journeys, rolling, segments, sequence, tiers, trends
+from tierwise.plans.inputs import as_of, rules_of, usage_log, user_list, user_updates
+from tierwise.settings import Source
 
 
-def first_events(spark: SparkSession, data_dir: str) -> DataFrame:
+def first_events(spark: SparkSession, source: Source) -> DataFrame:
     """The moment each user first used each feature."""
-    return activity.first_events(usage_log(spark, data_dir))
+    return activity.first_events(usage_log(spark, source))
 
 
-def use_number(spark: SparkSession, data_dir: str) -> DataFrame:
+def use_number(spark: SparkSession, source: Source) -> DataFrame:
     """Every use, numbered in time order within its user and feature."""
-    return sequence.use_sequence(usage_log(spark, data_dir)).drop("previous_time")
+    return sequence.use_sequence(usage_log(spark, source)).drop("previous_time")
 
 
-def attach_first_use(spark: SparkSession, data_dir: str) -> DataFrame:
+def attach_first_use(spark: SparkSession, source: Source) -> DataFrame:
     """Every use with its day, its week and the days since the user first used the feature."""
-    return sequence.attach_first_use(usage_log(spark, data_dir))
+    return sequence.attach_first_use(usage_log(spark, source))
 
 
-def usage_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+def usage_sessions(spark: SparkSession, source: Source) -> DataFrame:
     """Each user's visits, split at pauses of more than half an hour."""
-    return sequence.usage_sessions(usage_log(spark, data_dir))
+    return journeys.usage_sessions(usage_log(spark, source))
+
+
+def session_paths(spark: SparkSession, source: Source) -> DataFrame:
+    """Users' routes through the features within a session, and where they enter and leave."""
+    return journeys.session_paths(usage_log(spark, source))
+
+
+def workflow_funnel(
+    spark: SparkSession,
+    source: Source,
+    steps: Sequence[str] = journeys.WORKFLOW,
+    limit_seconds: int = journeys.WORKFLOW_SECONDS,
+) -> DataFrame:
+    """How far each user gets from search through reporting to export within 14 days."""
+    return journeys.workflow_funnel(usage_log(spark, source), steps, limit_seconds)
 
 
-def join_week_spine(spark: SparkSession, data_dir: str) -> DataFrame:
+def join_week_spine(spark: SparkSession, source: Source) -> DataFrame:
     """Uses of each of a user's features in every week they were in the product."""
-    return trends.product_week_usage(usage_log(spark, data_dir))
+    return trends.product_week_usage(usage_log(spark, source))
 
 
-def previous_calendar_week(spark: SparkSession, data_dir: str) -> DataFrame:
+def previous_calendar_week(spark: SparkSession, source: Source) -> DataFrame:
     """Each week against the calendar week before it, where both were active."""
-    return trends.previous_calendar_week(usage_log(spark, data_dir))
+    return trends.previous_calendar_week(usage_log(spark, source))
 
 
-def dense_weekly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+def dense_weekly_trend(spark: SparkSession, source: Source) -> DataFrame:
     """The weekly trend on a continuous calendar, with idle weeks as zeros."""
-    return trends.dense_weekly_trend(usage_log(spark, data_dir))
+    return trends.dense_weekly_trend(usage_log(spark, source))
 
 
-def current_week_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+def current_week_trend(spark: SparkSession, source: Source) -> DataFrame:
     """Whether each user is up or down in the log's last calendar week."""
-    return trends.current_week_trend(usage_log(spark, data_dir))
+    events = usage_log(spark, source)
+    return trends.current_week_trend(events, rules=rules_of(source), as_of=as_of(source))
 
 
-def calendar_rolling_average(spark: SparkSession, data_dir: str) -> DataFrame:
+def calendar_rolling_average(spark: SparkSession, source: Source) -> DataFrame:
     """A seven-calendar-day moving average per user and feature, with idle days as zeros."""
-    return rolling.calendar_rolling_average(usage_log(spark, data_dir))
+    return rolling.calendar_rolling_average(usage_log(spark, source))
 
 
-def usage_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
+def usage_spikes(spark: SparkSession, source: Source) -> DataFrame:
     """The days on which a user's use of a feature far exceeds their daily rate."""
-    return rolling.usage_spikes(usage_log(spark, data_dir))
+    return rolling.usage_spikes(usage_log(spark, source))
 
 
-def rolling_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
+def rolling_active_users(spark: SparkSession, source: Source) -> DataFrame:
     """Exact daily, 7-day and 30-day active users per feature, and its stickiness."""
-    return rolling.rolling_active_users(usage_log(spark, data_dir))
+    return rolling.rolling_active_users(usage_log(spark, source), as_of=as_of(source))
 
 
-def top_users_per_feature(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_users_per_feature(spark: SparkSession, source: Source) -> DataFrame:
     """The ten heaviest users of each feature, and their share of its uses."""
-    return tiers.top_users_per_feature(usage_log(spark, data_dir))
+    return tiers.top_users_per_feature(usage_log(spark, source))
 
 
-def monthly_usage_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+def monthly_usage_totals(spark: SparkSession, source: Source) -> DataFrame:
     """Monthly uses and users by feature and segment, with subtotals."""
-    return segments.monthly_usage_totals(usage_log(spark, data_dir), user_list(spark, data_dir))
+    return segments.monthly_usage_totals(usage_log(spark, source), user_list(spark, source))
 
 
-def usage_by_segment_at_time(spark: SparkSession, data_dir: str) -> DataFrame:
+def usage_by_segment_at_time(spark: SparkSession, source: Source) -> DataFrame:
     """Uses per feature, credited to the segment each user was in at that moment."""
     return segments.usage_by_segment_at_time(
-        usage_log(spark, data_dir), user_list(spark, data_dir), user_updates(spark, data_dir)
+        usage_log(spark, source), user_list(spark, source), user_updates(spark, source)
     )

@@ -3,120 +3,142 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tierwise.operators import coadoption, funnel, onboarding, progression, segments, tiers
-from tierwise.plans.inputs import feature_catalog, usage_log, user_list, user_updates
-
-
-def attach_user_segment(spark: SparkSession, data_dir: str) -> DataFrame:
+from tierwise.plans.inputs import (
+    as_of,
+    feature_catalog,
+    rules_of,
+    usage_log,
+    user_list,
+    user_updates,
+)
+from tierwise.settings import Source
+
+
+def attach_user_segment(spark: SparkSession, source: Source) -> DataFrame:
     """The table behind the funnel: each user's tier per feature, with their segment."""
-    return segments.segment_tiers(usage_log(spark, data_dir), user_list(spark, data_dir))
+    events, users = usage_log(spark, source), user_list(spark, source)
+    return segments.segment_tiers(events, users, rules=rules_of(source))
 
 
-def user_adoption_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+def user_adoption_profile(spark: SparkSession, source: Source) -> DataFrame:
     """One profile per user: segment, features in each tier, and favourite feature."""
-    return segments.user_adoption_profile(usage_log(spark, data_dir), user_list(spark, data_dir))
+    events, users = usage_log(spark, source), user_list(spark, source)
+    return segments.user_adoption_profile(events, users, rules=rules_of(source))
 
 
-def funnel_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
+def funnel_by_segment(spark: SparkSession, source: Source) -> DataFrame:
     """The funnel per feature and account type."""
-    return funnel.funnel_by_segment(usage_log(spark, data_dir), user_list(spark, data_dir))
+    events, users = usage_log(spark, source), user_list(spark, source)
+    return funnel.funnel_by_segment(events, users, rules=rules_of(source))
 
 
-def signup_cohort_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+def signup_cohort_funnel(spark: SparkSession, source: Source) -> DataFrame:
     """The funnel per feature for each month's signups."""
-    return funnel.signup_cohort_funnel(usage_log(spark, data_dir), user_list(spark, data_dir))
+    events, users = usage_log(spark, source), user_list(spark, source)
+    return funnel.signup_cohort_funnel(events, users, rules=rules_of(source))
 
 
-def conversion_within_days(spark: SparkSession, data_dir: str) -> DataFrame:
+def conversion_within_days(spark: SparkSession, source: Source) -> DataFrame:
     """The share of users, and of trial users, who are power users 30 days after first use."""
-    return funnel.conversion_within_days(usage_log(spark, data_dir), user_list(spark, data_dir))
+    events, users = usage_log(spark, source), user_list(spark, source)
+    return funnel.conversion_within_days(events, users, rules=rules_of(source))
 
 
-def conversion_from_signup(spark: SparkSession, data_dir: str) -> DataFrame:
+def conversion_from_signup(spark: SparkSession, source: Source) -> DataFrame:
     """The funnel over each account's first 30 days after signup."""
-    return funnel.conversion_from_signup(usage_log(spark, data_dir), user_list(spark, data_dir))
+    events, users = usage_log(spark, source), user_list(spark, source)
+    return funnel.conversion_from_signup(events, users, rules=rules_of(source))
 
 
-def conversion_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
+def conversion_intervals(spark: SparkSession, source: Source) -> DataFrame:
     """Each feature's conversion to power user, with a 95% interval that shows thin evidence."""
-    return funnel.conversion_intervals(usage_log(spark, data_dir))
+    return funnel.conversion_intervals(usage_log(spark, source), rules=rules_of(source))
 
 
-def first_use_dropoff(spark: SparkSession, data_dir: str) -> DataFrame:
+def first_use_dropoff(spark: SparkSession, source: Source) -> DataFrame:
     """How many users each feature loses right after their first use."""
-    return funnel.first_use_dropoff(usage_log(spark, data_dir))
+    return funnel.first_use_dropoff(usage_log(spark, source), rules=rules_of(source))
 
 
-def binge_users(spark: SparkSession, data_dir: str) -> DataFrame:
+def binge_users(spark: SparkSession, source: Source) -> DataFrame:
     """Heavy users whose uses fall in too few weeks to make them power users."""
-    return tiers.binge_users(usage_log(spark, data_dir))
+    return tiers.binge_users(usage_log(spark, source), rules=rules_of(source))
 
 
-def tier_depth_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+def tier_depth_profile(spark: SparkSession, source: Source) -> DataFrame:
     """The size and depth of every tier of every feature."""
-    return tiers.tier_depth_profile(usage_log(spark, data_dir))
+    return tiers.tier_depth_profile(usage_log(spark, source), rules=rules_of(source))
 
 
-def tier_rule_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:
+def tier_rule_sensitivity(spark: SparkSession, source: Source) -> DataFrame:
     """How each feature's tier mix shifts under looser and stricter thresholds."""
-    return tiers.tier_rule_sensitivity(usage_log(spark, data_dir))
+    return tiers.tier_rule_sensitivity(usage_log(spark, source), baseline=rules_of(source))
 
 
-def tier_history(spark: SparkSession, data_dir: str) -> DataFrame:
+def tier_history(spark: SparkSession, source: Source) -> DataFrame:
     """Each user's tier per feature at the end of every active day."""
-    return progression.tier_history(usage_log(spark, data_dir))
+    return progression.tier_history(usage_log(spark, source), rules=rules_of(source))
 
 
-def time_to_tier(spark: SparkSession, data_dir: str) -> DataFrame:
+def time_to_tier(spark: SparkSession, source: Source) -> DataFrame:
     """The median days from first use to each tier, per feature."""
-    return progression.time_to_tier(usage_log(spark, data_dir))
+    return progression.time_to_tier(usage_log(spark, source), rules=rules_of(source))
 
 
-def adoption_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+def adoption_curve(spark: SparkSession, source: Source) -> DataFrame:
     """The cumulative share of users reaching each tier, by days since first use."""
-    return progression.adoption_curve(usage_log(spark, data_dir))
+    return progression.adoption_curve(usage_log(spark, source), rules=rules_of(source))
 
 
-def time_to_power_survival(spark: SparkSession, data_dir: str) -> DataFrame:
+def time_to_power_survival(spark: SparkSession, source: Source) -> DataFrame:
     """The chance of being a power user by each day, allowing for users seen only briefly."""
-    return progression.time_to_power_survival(usage_log(spark, data_dir))
+    events = usage_log(spark, source)
+    return progression.time_to_power_survival(events, rules=rules_of(source), as_of=as_of(source))
 
 
-def monthly_tier_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
+def monthly_tier_transitions(spark: SparkSession, source: Source) -> DataFrame:
     """How many users move between tiers, or stay, from one month's end to the next."""
-    return progression.monthly_tier_transitions(usage_log(spark, data_dir))
+    events = usage_log(spark, source)
+    return progression.monthly_tier_transitions(events, rules=rules_of(source), as_of=as_of(source))
 
 
-def feature_discovery(spark: SparkSession, data_dir: str) -> DataFrame:
+def feature_discovery(spark: SparkSession, source: Source) -> DataFrame:
     """The share of each segment that ever tries a feature, and how soon after signup."""
     return onboarding.feature_discovery(
-        usage_log(spark, data_dir), user_list(spark, data_dir), feature_catalog(spark, data_dir)
+        usage_log(spark, source), user_list(spark, source), feature_catalog(spark, source)
     )
 
 
-def feature_uptake_order(spark: SparkSession, data_dir: str) -> DataFrame:
+def feature_uptake_order(spark: SparkSession, source: Source) -> DataFrame:
     """Which feature users take up next after each feature, and how long that takes."""
-    return onboarding.feature_uptake_order(usage_log(spark, data_dir))
+    return onboarding.feature_uptake_order(usage_log(spark, source))
 
 
-def trial_upgrade_by_tier(spark: SparkSession, data_dir: str) -> DataFrame:
+def trial_upgrade_by_tier(spark: SparkSession, source: Source) -> DataFrame:
     """How often trial users start paying, by the tier they earned during the trial."""
     return onboarding.trial_upgrade_by_tier(
-        usage_log(spark, data_dir), user_list(spark, data_dir), user_updates(spark, data_dir)
+        usage_log(spark, source),
+        user_list(spark, source),
+        user_updates(spark, source),
+        rules=rules_of(source),
     )
 
 
-def activation_hook(spark: SparkSession, data_dir: str) -> DataFrame:
+def activation_hook(spark: SparkSession, source: Source) -> DataFrame:
     """Which features, used during the trial, go with becoming a power user of anything."""
     return onboarding.activation_hook(
-        usage_log(spark, data_dir), user_list(spark, data_dir), feature_catalog(spark, data_dir)
+        usage_log(spark, source),
+        user_list(spark, source),
+        feature_catalog(spark, source),
+        rules=rules_of(source),
     )
 
 
-def feature_co_adoption(spark: SparkSession, data_dir: str) -> DataFrame:
+def feature_co_adoption(spark: SparkSession, source: Source) -> DataFrame:
     """Whether power users of one feature are also power users of another."""
-    return coadoption.feature_co_adoption(usage_log(spark, data_dir))
+    return coadoption.feature_co_adoption(usage_log(spark, source), rules=rules_of(source))
 
 
-def feature_bundles(spark: SparkSession, data_dir: str) -> DataFrame:
+def feature_bundles(spark: SparkSession, source: Source) -> DataFrame:
     """All sets of features that many users adopt together."""
-    return coadoption.feature_bundles(usage_log(spark, data_dir))
+    return coadoption.feature_bundles(usage_log(spark, source), rules=rules_of(source))

@@ -3,30 +3,32 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tierwise.operators import estimates
-from tierwise.plans.inputs import feature_catalog, open_store, usage_log
+from tierwise.plans.inputs import feature_catalog, open_store, rules_of, usage_log
+from tierwise.settings import Source
 
 
 def approx_active_users(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
+    spark: SparkSession, source: Source, out_dir: str | None = None
 ) -> DataFrame:
     """Users per feature for weeks, months and all time, from small stored daily sketches."""
     store = open_store(spark, out_dir, "user-sketches")
     with store.commit() as commit:
-        commit.replace("daily_sketches", estimates.daily_user_sketches(usage_log(spark, data_dir)))
+        commit.replace("daily_sketches", estimates.daily_user_sketches(usage_log(spark, source)))
     return estimates.approx_active_users(store.read("daily_sketches"))
 
 
-def approx_usage_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_usage_percentiles(spark: SparkSession, source: Source) -> DataFrame:
     """Percentiles of lifetime uses and of the time between uses, for choosing thresholds."""
-    return estimates.approx_usage_percentiles(usage_log(spark, data_dir))
+    return estimates.approx_usage_percentiles(usage_log(spark, source))
 
 
-def approx_audience_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_audience_overlap(spark: SparkSession, source: Source) -> DataFrame:
     """About how many users any two features share, and how many they reach together."""
-    events, catalog = usage_log(spark, data_dir), feature_catalog(spark, data_dir)
+    events, catalog = usage_log(spark, source), feature_catalog(spark, source)
     return estimates.approx_audience_overlap(events, catalog)
 
 
-def sampled_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+def sampled_funnel(spark: SparkSession, source: Source) -> DataFrame:
     """A preview of power-user conversion from a repeatable one-in-ten sample of users."""
-    return estimates.sampled_funnel(usage_log(spark, data_dir), feature_catalog(spark, data_dir))
+    events, catalog = usage_log(spark, source), feature_catalog(spark, source)
+    return estimates.sampled_funnel(events, catalog, rules=rules_of(source))

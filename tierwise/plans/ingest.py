@@ -5,44 +5,44 @@ from pyspark.sql import DataFrame, SparkSession
 from tierwise import publishing
 from tierwise.operators import quality
 from tierwise.operators.funnel import REACH_COLUMNS
-from tierwise.plans.inputs import feature_catalog, open_store, usage_log
+from tierwise.plans.inputs import feature_catalog, open_store, raw_table, rules_of, usage_log
 from tierwise.session import new_work_folder
+from tierwise.settings import Source
 from tierwise.sources import binding, csv_files
 from tierwise.sources.archive import restore_exports
-from tierwise.sources.tables import read_table
 
 
-def read_events_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+def read_events_csv(spark: SparkSession, source: Source) -> DataFrame:
     """The valid events of the CSV export, typed, without storing a table."""
-    return csv_files.read_events_csv(spark, _csv_folder(spark, data_dir, "event_csv_lines"))
+    return csv_files.read_events_csv(spark, _csv_folder(spark, source, "event_csv_lines"))
 
 
-def read_users_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+def read_users_csv(spark: SparkSession, source: Source) -> DataFrame:
     """The user list of the CSV export, typed, without storing a table."""
-    return csv_files.read_users_csv(spark, _csv_folder(spark, data_dir, "user_csv_lines"))
+    return csv_files.read_users_csv(spark, _csv_folder(spark, source, "user_csv_lines"))
 
 
-def load_events_csv(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def load_events_csv(spark: SparkSession, source: Source, out_dir: str | None = None) -> DataFrame:
     """Import the event CSV files into a typed table, with bad lines in a quarantine."""
     store = open_store(spark, out_dir, "events")
     with store.commit() as commit:
-        csv_files.load_events(commit, _csv_folder(spark, data_dir, "event_csv_lines"))
+        csv_files.load_events(commit, _csv_folder(spark, source, "event_csv_lines"))
     return store.read(csv_files.EVENTS).select(*csv_files.EVENT_COLUMNS)
 
 
-def load_users_csv(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def load_users_csv(spark: SparkSession, source: Source, out_dir: str | None = None) -> DataFrame:
     """Import the user CSV files into a typed table with one row per user."""
     store = open_store(spark, out_dir, "users")
     with store.commit() as commit:
-        csv_files.load_users(commit, _csv_folder(spark, data_dir, "user_csv_lines"))
+        csv_files.load_users(commit, _csv_folder(spark, source, "user_csv_lines"))
     return store.read(csv_files.USERS)
 
 
-def csv_reject_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def csv_reject_report(spark: SparkSession, source: Source, out_dir: str | None = None) -> DataFrame:
     """Store every CSV line that an import refuses, with its place and reason."""
     rejects = csv_files.reject_report(
-        read_table(spark, data_dir, "event_csv_lines"),
-        read_table(spark, data_dir, "user_csv_lines"),
+        raw_table(spark, source, "event_csv_lines"),
+        raw_table(spark, source, "user_csv_lines"),
     )
     store = open_store(spark, out_dir, "rejects")
     with store.commit() as commit:
@@ -50,43 +50,43 @@ def csv_reject_report(spark: SparkSession, data_dir: str, out_dir: str | None =
     return store.read("quarantine")
 
 
-def csv_adoption_run(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def csv_adoption_run(spark: SparkSession, source: Source, out_dir: str | None = None) -> DataFrame:
     """From both CSV exports to stored tiers and a stored funnel, whose headlines it returns."""
     funnel = publishing.run_from_csv(
-        _csv_folder(spark, data_dir, "event_csv_lines"),
-        _csv_folder(spark, data_dir, "user_csv_lines"),
-        open_store(spark, out_dir, "csv-adoption"),
+        _csv_folder(spark, source, "event_csv_lines"),
+        _csv_folder(spark, source, "user_csv_lines"),
+        open_store(spark, out_dir, "csv-adoption"), rules=rules_of(source),
     )
     return funnel.select(
         "feature", *REACH_COLUMNS, "pct_to_power_user", "trial_to_power_pct", "power_user_rank"
     )
 
 
-def engagement_events(spark: SparkSession, data_dir: str) -> DataFrame:
+def engagement_events(spark: SparkSession, source: Source) -> DataFrame:
     """The warehouse's engagement rows, in its own layout."""
-    return binding.filter_event_type(read_table(spark, data_dir, "warehouse_events"))
+    return binding.filter_event_type(raw_table(spark, source, "warehouse_events"))
 
 
-def bind_events(spark: SparkSession, data_dir: str) -> DataFrame:
+def bind_events(spark: SparkSession, source: Source) -> DataFrame:
     """The warehouse's event table, presented as the usage log."""
-    rows = read_table(spark, data_dir, "warehouse_events")
+    rows = raw_table(spark, source, "warehouse_events")
     return binding.bind_events(rows, binding.WAREHOUSE_EVENTS)
 
 
-def bind_users(spark: SparkSession, data_dir: str) -> DataFrame:
+def bind_users(spark: SparkSession, source: Source) -> DataFrame:
     """The warehouse's user table, presented as the user list."""
-    rows = read_table(spark, data_dir, "warehouse_users")
+    rows = raw_table(spark, source, "warehouse_users")
     return binding.bind_users(rows, binding.WAREHOUSE_USERS)
 
 
 def warehouse_adoption_run(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
+    spark: SparkSession, source: Source, out_dir: str | None = None
 ) -> DataFrame:
     """From the warehouse tables to stored tiers and a stored funnel, whose headlines it returns."""
     funnel = publishing.run_from_warehouse(
-        read_table(spark, data_dir, "warehouse_events"),
-        read_table(spark, data_dir, "warehouse_users"),
-        open_store(spark, out_dir, "warehouse-adoption"),
+        raw_table(spark, source, "warehouse_events"),
+        raw_table(spark, source, "warehouse_users"),
+        open_store(spark, out_dir, "warehouse-adoption"), rules=rules_of(source),
     )
     return funnel.select(
         "feature",
@@ -98,22 +98,27 @@ def warehouse_adoption_run(
     )
 
 
-def event_quality_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def event_quality_audit(spark: SparkSession, source: Source) -> DataFrame:
     """How many rows of the log and the user list fail each documented rule."""
     return quality.event_quality_audit(
-        read_table(spark, data_dir, "feature_events"),
-        read_table(spark, data_dir, "app_users"),
-        feature_catalog(spark, data_dir),
+        raw_table(spark, source, "feature_events"),
+        raw_table(spark, source, "app_users"),
+        feature_catalog(spark, source),
     )
 
 
-def automated_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
+def batch_delivery_audit(spark: SparkSession, source: Source) -> DataFrame:
+    """Each nightly batch's re-sent, missing, unusable and late rows."""
+    return quality.batch_delivery_audit(raw_table(spark, source, "event_batches"))
+
+
+def automated_accounts(spark: SparkSession, source: Source) -> DataFrame:
     """Accounts that work around the clock and inflate the reports' means."""
-    return quality.automated_accounts(usage_log(spark, data_dir))
+    return quality.automated_accounts(usage_log(spark, source))
 
 
-def _csv_folder(spark: SparkSession, data_dir: str, archive: str) -> str:
+def _csv_folder(spark: SparkSession, source: Source, archive: str) -> str:
     """Restore an archived export to CSV files in the shared folder."""
     folder = new_work_folder(spark, archive)
-    restore_exports(read_table(spark, data_dir, archive), folder)
+    restore_exports(raw_table(spark, source, archive), folder)
     return folder

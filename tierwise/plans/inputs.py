@@ -1,38 +1,104 @@
 """The inputs and the output store that jobs share."""
 
-from pyspark.sql import DataFrame, SparkSession
+from datetime import date
 
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tierwise.functions.dates import date_literal, event_day
+from tierwise.functions.parsing import parse_time
+from tierwise.functions.tiers import TierRules
 from tierwise.session import new_work_folder
-from tierwise.sources.binding import bind_events, bind_updates, bind_users
+from tierwise.settings import Source, settings_of
+from tierwise.sources.binding import (
+    LOG_EVENTS,
+    bind_events,
+    bind_updates,
+    bind_users,
+    filter_event_type,
+)
 from tierwise.sources.store import TableStore
-from tierwise.sources.tables import read_table, stream_table
+from tierwise.sources.tables import LAYOUTS, read_table, stream_table
+
+
+def rules_of(source: Source) -> TierRules:
+    """The tier rules to apply."""
+    return settings_of(source).rules
+
+
+def as_of(source: Source) -> date | None:
+    """The date to take for the present, if one is set."""
+    return settings_of(source).as_of
+
+
+def raw_table(spark: SparkSession, source: Source, name: str) -> DataFrame:
+    """All rows of an input table in its declared layout, whatever the settings."""
+    return read_table(spark, settings_of(source).data_dir, name)
+
 
+def event_table(spark: SparkSession, source: Source) -> DataFrame:
+    """All rows of the table that serves as the log."""
+    settings = settings_of(source)
+    return spark.read.parquet(f"{settings.data_dir}/{settings.event_table}.parquet")
 
-def usage_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The uses in ``feature_events``."""
-    return bind_events(read_table(spark, data_dir, "feature_events"))
 
+def user_table(spark: SparkSession, source: Source) -> DataFrame:
+    """All rows of the table that serves as the user list; none if there is no such table."""
+    settings = settings_of(source)
+    if settings.user_table is not None:
+        return spark.read.parquet(f"{settings.data_dir}/{settings.user_table}.parquet")
+    mapping, missing = settings.users, F.lit(None).cast("string")
+    ids = usage_log(spark, source).select(F.col("user_id").alias(mapping.user)).limit(0)
+    return ids.withColumns({mapping.user_type: missing, mapping.signup: missing})
 
-def usage_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The uses in ``feature_events``, as a stream."""
-    return bind_events(stream_table(spark, data_dir, "feature_events"))
 
+def usage_log(spark: SparkSession, source: Source) -> DataFrame:
+    """The uses in the log."""
+    events = bind_events(event_table(spark, source), settings_of(source).events)
+    return _until(events, F.col("event_time"), source)
 
-def user_list(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The accounts in ``app_users``, one per user."""
-    return bind_users(read_table(spark, data_dir, "app_users"))
 
+def usage_stream(spark: SparkSession, source: Source) -> DataFrame:
+    """The uses in the log, as a stream."""
+    settings = settings_of(source)
+    declared = settings.event_table in LAYOUTS and settings.events == LOG_EVENTS
+    layout = None if declared else event_table(spark, source).schema
+    rows = stream_table(spark, settings.data_dir, settings.event_table, layout)
+    return _until(bind_events(rows, settings.events), F.col("event_time"), source)
 
-def user_updates(spark: SparkSession, data_dir: str) -> DataFrame:
+
+def event_batches(spark: SparkSession, source: Source, streamed: bool = False) -> DataFrame:
+    """The rows of ``event_batches``, without those that the settings leave out of the log."""
+    settings = settings_of(source)
+    rows = (stream_table if streamed else read_table)(spark, settings.data_dir, "event_batches")
+    if settings.events.keep_type is not None:
+        rows = filter_event_type(rows, settings.events.keep_type)
+    return _until(rows, parse_time("event_time"), source)
+
+
+def user_list(spark: SparkSession, source: Source) -> DataFrame:
+    """The accounts, one per user."""
+    return bind_users(user_table(spark, source), settings_of(source).users)
+
+
+def user_updates(spark: SparkSession, source: Source) -> DataFrame:
     """The account changes in ``user_updates``."""
-    return bind_updates(read_table(spark, data_dir, "user_updates"))
+    updates = bind_updates(raw_table(spark, source, "user_updates"))
+    return _until(updates, F.col("updated_at"), source)
 
 
-def feature_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+def feature_catalog(spark: SparkSession, source: Source) -> DataFrame:
     """The documented features."""
-    return read_table(spark, data_dir, "feature_catalog").select("feature")
+    return raw_table(spark, source, "feature_catalog").select("feature")
 
 
 def open_store(spark: SparkSession, out_dir: str | None, purpose: str) -> TableStore:
     """The store in ``out_dir``, or a new one in the shared folder."""
     return TableStore(spark, out_dir or new_work_folder(spark, purpose))
+
+
+def _until(rows: DataFrame, time: Column, source: Source) -> DataFrame:
+    """The rows that are not dated after the present."""
+    if as_of(source) is None:
+        return rows
+    return rows.where(F.coalesce(event_day(time) <= date_literal(as_of(source)), F.lit(True)))

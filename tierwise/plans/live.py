@@ -4,91 +4,92 @@ Run again on the same ``out_dir``, a job reads only the files that were added in
 """
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tierwise.incremental.alerts import DormancyAlerts, PowerUserAlerts
 from tierwise.incremental.counts import DailyAudience
 from tierwise.incremental.tiers import WeeklyTrend
-from tierwise.plans.inputs import open_store, usage_stream, user_list
-from tierwise.session import new_work_folder
-from tierwise.sources.archive import restore_exports
-from tierwise.sources.tables import read_table, stream_table
+from tierwise.plans.inputs import (
+    event_batches,
+    open_store,
+    raw_table,
+    rules_of,
+    usage_stream,
+    user_list,
+)
+from tierwise.settings import Source
 from tierwise.streaming import aggregates, csv_ingest
 from tierwise.streaming.sink import follow_batches, follow_events
 
 
-def stream_csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_csv_ingest(spark: SparkSession, source: Source, out_dir: str | None = None) -> DataFrame:
     """Import the event CSV files as they land, each exactly once, with a tally per file.
 
-    The archived files land in a new inbox in two waves, the backlog and then the newest file. The
-    stream stops after each wave and resumes from its checkpoint.
+    The archived files land in two waves. The stream stops after each and resumes from its
+    checkpoint.
     """
-    lines = read_table(spark, data_dir, "event_csv_lines")
-    is_newest = F.col("file_name") == lines.agg(F.max("file_name")).first()[0]
-    inbox, store = new_work_folder(spark, "inbox"), open_store(spark, None, "csv-stream")
-    for wave in (lines.where(~is_newest), lines.where(is_newest)):
-        restore_exports(wave, inbox)
-        csv_ingest.follow_csv_folder(inbox, store).awaitTermination()
+    store = open_store(spark, out_dir, "csv-stream")
+    csv_ingest.replay_archive(raw_table(spark, source, "event_csv_lines"), store)
     return csv_ingest.ingest_tally(store)
 
 
 def stream_daily_counts(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
+    spark: SparkSession, source: Source, out_dir: str | None = None
 ) -> DataFrame:
     """Live daily uses and users per feature, from a feed that can deliver a batch twice."""
     audience = DailyAudience(open_store(spark, out_dir, "daily-audience"))
-    follow_batches(stream_table(spark, data_dir, "event_batches"), audience).awaitTermination()
+    follow_batches(event_batches(spark, source, streamed=True), audience).awaitTermination()
     return audience.read()
 
 
 def stream_weekly_trend(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
+    spark: SparkSession, source: Source, out_dir: str | None = None
 ) -> DataFrame:
     """Each user's live week-over-week trend, mended when late uses fill earlier weeks."""
     trend = WeeklyTrend(open_store(spark, out_dir, "weekly-trend"))
-    follow_events(usage_stream(spark, data_dir), trend).awaitTermination()
+    follow_events(usage_stream(spark, source), trend).awaitTermination()
     return trend.read()
 
 
 def stream_rolling_usage(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
+    spark: SparkSession, source: Source, out_dir: str | None = None
 ) -> DataFrame:
     """A live seven-day moving total and average of uses per feature."""
     store = open_store(spark, out_dir, "rolling-usage")
-    aggregates.follow_rolling_usage(usage_stream(spark, data_dir), store).awaitTermination()
+    aggregates.follow_rolling_usage(usage_stream(spark, source), store).awaitTermination()
     return store.read(aggregates.ROLLING_USAGE)
 
 
-def stream_tier_table(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def stream_tier_table(spark: SparkSession, source: Source, out_dir: str | None = None) -> DataFrame:
     """Every user's live lifetime tier per feature."""
     store = open_store(spark, out_dir, "live-tiers")
-    aggregates.follow_tiers(usage_stream(spark, data_dir), store).awaitTermination()
+    events = usage_stream(spark, source)
+    aggregates.follow_tiers(events, store, rules_of(source)).awaitTermination()
     return store.read(aggregates.LIVE_TIERS)
 
 
 def stream_segment_funnel(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
+    spark: SparkSession, source: Source, out_dir: str | None = None
 ) -> DataFrame:
     """A live adoption funnel per feature and segment."""
     store = open_store(spark, out_dir, "segment-funnel")
-    events, users = usage_stream(spark, data_dir), user_list(spark, data_dir)
-    aggregates.follow_segment_funnel(events, users, store).awaitTermination()
+    events, users = usage_stream(spark, source), user_list(spark, source)
+    aggregates.follow_segment_funnel(events, users, store, rules_of(source)).awaitTermination()
     return store.read(aggregates.SEGMENT_FUNNEL)
 
 
 def stream_power_user_alerts(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
+    spark: SparkSession, source: Source, out_dir: str | None = None
 ) -> DataFrame:
     """One alert for the moment a user becomes a power user of a feature."""
-    alerts = PowerUserAlerts(open_store(spark, out_dir, "power-user-alerts"))
-    follow_events(usage_stream(spark, data_dir), alerts).awaitTermination()
+    alerts = PowerUserAlerts(open_store(spark, out_dir, "power-user-alerts"), rules_of(source))
+    follow_events(usage_stream(spark, source), alerts).awaitTermination()
     return alerts.read()
 
 
 def stream_dormancy_alerts(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
+    spark: SparkSession, source: Source, out_dir: str | None = None
 ) -> DataFrame:
     """An alert when a regular user goes 14 days without a feature, closed when they return."""
-    alerts = DormancyAlerts(open_store(spark, out_dir, "dormancy-alerts"))
-    follow_events(usage_stream(spark, data_dir), alerts).awaitTermination()
+    alerts = DormancyAlerts(open_store(spark, out_dir, "dormancy-alerts"), rules=rules_of(source))
+    follow_events(usage_stream(spark, source), alerts).awaitTermination()
     return alerts.read()

@@ -14,7 +14,8 @@ from tierwise.functions.tiers import EARNED_TIERS, Tier
 from tierwise.operators import activity, funnel, rolling, segments, tiers, trends
 from tierwise.operators.trends import PAIR_WEEK
 from tierwise.plans import reports
-from tierwise.plans.inputs import usage_log, user_list
+from tierwise.plans.inputs import rules_of, usage_log, user_list
+from tierwise.settings import Source
 from tierwise.sources.binding import UNKNOWN
 
 _DAY = (*PAIR, "event_date", "daily_uses")
@@ -24,73 +25,73 @@ _WEEK = (*PAIR_WEEK, "uses_this_week")
 # Per use and per day
 
 
-def event_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
+def event_calendar(spark: SparkSession, source: Source) -> DataFrame:
     """Every use with its date and the Monday of its week."""
-    return activity.event_calendar(usage_log(spark, data_dir))
+    return activity.event_calendar(usage_log(spark, source))
 
 
-def daily_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def daily_counts(spark: SparkSession, source: Source) -> DataFrame:
     """Uses per user, feature and active date."""
-    return activity.daily_counts(usage_log(spark, data_dir))
+    return activity.daily_counts(usage_log(spark, source))
 
 
-def daily_running_total(spark: SparkSession, data_dir: str) -> DataFrame:
+def daily_running_total(spark: SparkSession, source: Source) -> DataFrame:
     """A user's uses of a feature through each active date."""
-    return reports.daily_rolling_usage(spark, data_dir).select(*_DAY, "cumulative_uses")
+    return reports.daily_rolling_usage(spark, source).select(*_DAY, "cumulative_uses")
 
 
-def rolling_average(spark: SparkSession, data_dir: str, rows: int = 7) -> DataFrame:
+def rolling_average(spark: SparkSession, source: Source, rows: int = 7) -> DataFrame:
     """A user's mean uses of a feature over their last few active dates."""
-    days = rolling.daily_rolling_usage(usage_log(spark, data_dir), windows=[rows])
+    days = rolling.daily_rolling_usage(usage_log(spark, source), windows=[rows])
     return days.select(*_DAY, f"rolling_{rows}day_avg")
 
 
-def above_rolling_avg(spark: SparkSession, data_dir: str) -> DataFrame:
+def above_rolling_avg(spark: SparkSession, source: Source) -> DataFrame:
     """Whether each active date is at or above the mean of the last seven."""
-    return reports.daily_rolling_usage(spark, data_dir).select(*_DAY, "above_rolling_avg")
+    return reports.daily_rolling_usage(spark, source).select(*_DAY, "above_rolling_avg")
 
 
-def daily_use_rank(spark: SparkSession, data_dir: str) -> DataFrame:
+def daily_use_rank(spark: SparkSession, source: Source) -> DataFrame:
     """A user's active dates with a feature, ranked from the busiest."""
-    return reports.daily_rolling_usage(spark, data_dir).select(*_DAY, "daily_use_rank")
+    return reports.daily_rolling_usage(spark, source).select(*_DAY, "daily_use_rank")
 
 
 # Per week
 
 
-def weekly_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def weekly_counts(spark: SparkSession, source: Source) -> DataFrame:
     """Uses per user, feature and active week."""
-    return activity.weekly_counts(usage_log(spark, data_dir))
+    return activity.weekly_counts(usage_log(spark, source))
 
 
-def distinct_pair_weeks(spark: SparkSession, data_dir: str) -> DataFrame:
+def distinct_pair_weeks(spark: SparkSession, source: Source) -> DataFrame:
     """The weeks in which each user used each feature."""
-    return weekly_counts(spark, data_dir).select(*PAIR_WEEK)
+    return weekly_counts(spark, source).select(*PAIR_WEEK)
 
 
-def week_number(spark: SparkSession, data_dir: str) -> DataFrame:
+def week_number(spark: SparkSession, source: Source) -> DataFrame:
     """A user's active weeks with a feature, numbered from the first."""
-    return reports.weekly_usage(spark, data_dir).select(*_WEEK, "week_number")
+    return reports.weekly_usage(spark, source).select(*_WEEK, "week_number")
 
 
-def recency_rank(spark: SparkSession, data_dir: str) -> DataFrame:
+def recency_rank(spark: SparkSession, source: Source) -> DataFrame:
     """A user's active weeks with a feature, numbered from the latest."""
-    return weekly_counts(spark, data_dir).withColumn("recency_rank", series.recency_rank())
+    return weekly_counts(spark, source).withColumn("recency_rank", series.recency_rank())
 
 
-def nth_latest_week(spark: SparkSession, data_dir: str, n: int = 2) -> DataFrame:
+def nth_latest_week(spark: SparkSession, source: Source, n: int = 2) -> DataFrame:
     """A user's last active week but one with each feature, or any other counted from the end."""
-    return trends.nth_latest_week(weekly_counts(spark, data_dir), n)
+    return trends.nth_latest_week(weekly_counts(spark, source), n)
 
 
-def weekly_running_total(spark: SparkSession, data_dir: str) -> DataFrame:
+def weekly_running_total(spark: SparkSession, source: Source) -> DataFrame:
     """A user's uses of a feature through each active week."""
-    return reports.weekly_trend(spark, data_dir).select(*_WEEK, "cumulative_uses")
+    return reports.weekly_trend(spark, source).select(*_WEEK, "cumulative_uses")
 
 
-def lagged_uses(spark: SparkSession, data_dir: str) -> DataFrame:
+def lagged_uses(spark: SparkSession, source: Source) -> DataFrame:
     """Each active week beside the two active weeks before it."""
-    return weekly_counts(spark, data_dir).withColumns(
+    return weekly_counts(spark, source).withColumns(
         {
             "prev_week_uses": series.lagged_uses("uses_this_week", by_week()),
             "earlier_week_uses": series.lagged_uses("uses_this_week", by_week(), 2),
@@ -98,180 +99,185 @@ def lagged_uses(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def next_week_uses(spark: SparkSession, data_dir: str) -> DataFrame:
+def next_week_uses(spark: SparkSession, source: Source) -> DataFrame:
     """Each active week beside the active week after it."""
-    return reports.weekly_trend(spark, data_dir).select(*_WEEK, "next_week_uses")
+    return reports.weekly_trend(spark, source).select(*_WEEK, "next_week_uses")
 
 
-def wow_delta(spark: SparkSession, data_dir: str) -> DataFrame:
+def wow_delta(spark: SparkSession, source: Source) -> DataFrame:
     """Each active week's change in uses from the active week before it."""
-    return reports.weekly_trend(spark, data_dir).select(*_WEEK, "wow_delta")
+    return reports.weekly_trend(spark, source).select(*_WEEK, "wow_delta")
 
 
-def trend_label(spark: SparkSession, data_dir: str) -> DataFrame:
+def trend_label(spark: SparkSession, source: Source) -> DataFrame:
     """Whether each active week is new, increasing, decreasing or flat."""
-    return reports.weekly_trend(spark, data_dir).select(*_WEEK, "usage_trend")
+    return reports.weekly_trend(spark, source).select(*_WEEK, "usage_trend")
 
 
-def growth_streak(spark: SparkSession, data_dir: str) -> DataFrame:
+def growth_streak(spark: SparkSession, source: Source) -> DataFrame:
     """Whether each active week is the second rise in a row."""
-    return reports.weekly_trend(spark, data_dir).select(*_WEEK, "two_week_growth_streak")
+    return reports.weekly_trend(spark, source).select(*_WEEK, "two_week_growth_streak")
 
 
 # Per user and feature
 
 
-def lifetime_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+def lifetime_totals(spark: SparkSession, source: Source) -> DataFrame:
     """A user's uses of each feature, with the first and last date."""
-    return activity.lifetime_totals(usage_log(spark, data_dir))
+    return activity.lifetime_totals(usage_log(spark, source))
 
 
-def active_periods(spark: SparkSession, data_dir: str) -> DataFrame:
+def active_periods(spark: SparkSession, source: Source) -> DataFrame:
     """The exact number of dates and of weeks on which a user used each feature."""
-    totals = activity.pair_totals(usage_log(spark, data_dir))
+    totals = activity.pair_totals(usage_log(spark, source))
     return totals.select(*PAIR, "active_days", "active_weeks")
 
 
-def engagement_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+def engagement_spans(spark: SparkSession, source: Source) -> DataFrame:
     """The days from a user's first use of each feature to their last."""
     span = span_days("first_use_date", "last_use_date").alias("engagement_span_days")
-    return lifetime_totals(spark, data_dir).select(*PAIR, span)
+    return lifetime_totals(spark, source).select(*PAIR, span)
 
 
-def uses_per_active_day(spark: SparkSession, data_dir: str) -> DataFrame:
+def uses_per_active_day(spark: SparkSession, source: Source) -> DataFrame:
     """How intensely a user works with each feature on the days they use it."""
     intensity = rounded_ratio("total_uses", "active_days", 2).alias("uses_per_active_day")
-    return activity.pair_totals(usage_log(spark, data_dir)).select(*PAIR, intensity)
+    return activity.pair_totals(usage_log(spark, source)).select(*PAIR, intensity)
 
 
-def tier_label(spark: SparkSession, data_dir: str) -> DataFrame:
+def tier_label(spark: SparkSession, source: Source) -> DataFrame:
     """The name of a user's tier in each feature."""
-    return tiers.pair_tiers(usage_log(spark, data_dir)).select(*PAIR, "adoption_tier")
+    pairs = tiers.pair_tiers(usage_log(spark, source), rules=rules_of(source))
+    return pairs.select(*PAIR, "adoption_tier")
 
 
-def tier_rank(spark: SparkSession, data_dir: str) -> DataFrame:
+def tier_rank(spark: SparkSession, source: Source) -> DataFrame:
     """A user's tier in each feature, as a number from 1 to 4."""
-    return tiers.pair_tiers(usage_log(spark, data_dir)).select(*PAIR, "tier_rank")
+    pairs = tiers.pair_tiers(usage_log(spark, source), rules=rules_of(source))
+    return pairs.select(*PAIR, "tier_rank")
 
 
-def latest_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+def latest_trend(spark: SparkSession, source: Source) -> DataFrame:
     """The change and trend between a user's last two active weeks with each feature."""
-    recent = trends.with_latest_trend(trends.recent_weeks(usage_log(spark, data_dir)))
+    recent = trends.with_latest_trend(trends.recent_weeks(usage_log(spark, source)))
     return recent.select(*PAIR, "this_week_uses", "prev_week_uses", "wow_delta", "usage_trend")
 
 
-def attach_recent_weeks(spark: SparkSession, data_dir: str) -> DataFrame:
+def attach_recent_weeks(spark: SparkSession, source: Source) -> DataFrame:
     """A user's lifetime uses of each feature, beside those of their last two active weeks."""
-    recent = trends.with_latest_trend(trends.recent_weeks(usage_log(spark, data_dir)))
+    recent = trends.with_latest_trend(trends.recent_weeks(usage_log(spark, source)))
     return recent.select(*PAIR, "total_uses", "this_week_uses", "prev_week_uses")
 
 
-def usage_rank_in_feature(spark: SparkSession, data_dir: str) -> DataFrame:
+def usage_rank_in_feature(spark: SparkSession, source: Source) -> DataFrame:
     """Each feature's users, ranked from the heaviest without gaps."""
-    totals = lifetime_totals(spark, data_dir).select(*PAIR, "total_uses")
+    totals = lifetime_totals(spark, source).select(*PAIR, "total_uses")
     return tiers.with_usage_standing(totals).drop("usage_percentile")
 
 
-def usage_percentile(spark: SparkSession, data_dir: str) -> DataFrame:
+def usage_percentile(spark: SparkSession, source: Source) -> DataFrame:
     """The percentage of a feature's other users who have used it less than each user."""
-    totals = lifetime_totals(spark, data_dir).select(*PAIR, "total_uses")
+    totals = lifetime_totals(spark, source).select(*PAIR, "total_uses")
     return tiers.with_usage_standing(totals).drop("usage_rank_in_feature")
 
 
 # Per feature
 
 
-def feature_reach(spark: SparkSession, data_dir: str) -> DataFrame:
+def feature_reach(spark: SparkSession, source: Source) -> DataFrame:
     """How many users have ever used each feature."""
     reach = F.count("*").alias("total_ever_used")
-    return lifetime_totals(spark, data_dir).groupBy("feature").agg(reach)
+    return lifetime_totals(spark, source).groupBy("feature").agg(reach)
 
 
-def feature_peak_uses(spark: SparkSession, data_dir: str) -> DataFrame:
+def feature_peak_uses(spark: SparkSession, source: Source) -> DataFrame:
     """The uses of each feature's heaviest user."""
     peak = F.max("total_uses").alias("max_uses_any_user")
-    return lifetime_totals(spark, data_dir).groupBy("feature").agg(peak)
+    return lifetime_totals(spark, source).groupBy("feature").agg(peak)
 
 
-def feature_mean_uses(spark: SparkSession, data_dir: str) -> DataFrame:
+def feature_mean_uses(spark: SparkSession, source: Source) -> DataFrame:
     """The unrounded mean uses of each feature's users."""
     mean = F.avg("total_uses").alias("mean_uses")
-    return lifetime_totals(spark, data_dir).groupBy("feature").agg(mean)
+    return lifetime_totals(spark, source).groupBy("feature").agg(mean)
 
 
-def tier_reach(spark: SparkSession, data_dir: str) -> DataFrame:
+def tier_reach(spark: SparkSession, source: Source) -> DataFrame:
     """Each feature's users at or above every tier."""
-    return tiers.pair_tiers(usage_log(spark, data_dir)).groupBy("feature").agg(*funnel.tier_reach())
+    pairs = tiers.pair_tiers(usage_log(spark, source), rules=rules_of(source))
+    return pairs.groupBy("feature").agg(*funnel.tier_reach())
 
 
-def segment_reach(spark: SparkSession, data_dir: str) -> DataFrame:
+def segment_reach(spark: SparkSession, source: Source) -> DataFrame:
     """Each feature's trial users, and the power users among them."""
-    pairs = segments.segment_tiers(usage_log(spark, data_dir), user_list(spark, data_dir))
+    events, users = usage_log(spark, source), user_list(spark, source)
+    pairs = segments.segment_tiers(events, users, rules=rules_of(source))
     return pairs.groupBy("feature").agg(*funnel.segment_reach())
 
 
-def tier_mean_uses(spark: SparkSession, data_dir: str) -> DataFrame:
+def tier_mean_uses(spark: SparkSession, source: Source) -> DataFrame:
     """The mean uses of each feature's power users, and of its regulars."""
     means = map(funnel.tier_mean_uses, [Tier.POWER_USER, Tier.REGULAR])
-    return tiers.pair_tiers(usage_log(spark, data_dir)).groupBy("feature").agg(*means)
+    pairs = tiers.pair_tiers(usage_log(spark, source), rules=rules_of(source))
+    return pairs.groupBy("feature").agg(*means)
 
 
-def conversion_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+def conversion_rates(spark: SparkSession, source: Source) -> DataFrame:
     """Each feature's conversion to every tier, and from each tier to the next."""
     rates = [*map(funnel.conversion_to, EARNED_TIERS), *funnel.stage_conversions()]
-    return tier_reach(spark, data_dir).select("feature", *rates)
+    return tier_reach(spark, source).select("feature", *rates)
 
 
-def power_user_rank(spark: SparkSession, data_dir: str) -> DataFrame:
+def power_user_rank(spark: SparkSession, source: Source) -> DataFrame:
     """The features ranked by their conversion to power user."""
-    rates = conversion_rates(spark, data_dir).select("feature", "pct_to_power_user")
+    rates = conversion_rates(spark, source).select("feature", "pct_to_power_user")
     return funnel.with_power_user_rank(rates)
 
 
-def feature_daily_uses(spark: SparkSession, data_dir: str) -> DataFrame:
+def feature_daily_uses(spark: SparkSession, source: Source) -> DataFrame:
     """Each feature's uses per date."""
     uses = F.count("*").alias("daily_uses")
-    return event_calendar(spark, data_dir).groupBy("feature", "event_date").agg(uses)
+    return event_calendar(spark, source).groupBy("feature", "event_date").agg(uses)
 
 
-def feature_weekly_uses(spark: SparkSession, data_dir: str) -> DataFrame:
+def feature_weekly_uses(spark: SparkSession, source: Source) -> DataFrame:
     """Each feature's uses per week."""
     uses = F.count("*").alias("uses_this_week")
-    return event_calendar(spark, data_dir).groupBy("feature", "week_start").agg(uses)
+    return event_calendar(spark, source).groupBy("feature", "week_start").agg(uses)
 
 
-def same_day_last_week(spark: SparkSession, data_dir: str) -> DataFrame:
+def same_day_last_week(spark: SparkSession, source: Source) -> DataFrame:
     """Each feature's uses per date, beside its uses on the same weekday a week before."""
     in_time = Window.partitionBy("feature", F.weekday("event_date")).orderBy("event_date")
     was_active = F.lag("event_date").over(in_time) == shift_date("event_date", -7)
     before = F.when(was_active, series.lagged_uses("daily_uses", in_time)).otherwise(0)
-    return feature_daily_uses(spark, data_dir).withColumn("uses_a_week_before", before)
+    return feature_daily_uses(spark, source).withColumn("uses_a_week_before", before)
 
 
-def accounts_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
+def accounts_by_segment(spark: SparkSession, source: Source) -> DataFrame:
     """The number of accounts of each type, with a missing type as ``unknown``."""
     segment = default_if_missing("user_type", UNKNOWN).alias("user_type")
-    return user_list(spark, data_dir).groupBy(segment).agg(F.count("*").alias("accounts"))
+    return user_list(spark, source).groupBy(segment).agg(F.count("*").alias("accounts"))
 
 
 # Reports in reading order
 
 
-def order_by_usage(spark: SparkSession, data_dir: str) -> DataFrame:
+def order_by_usage(spark: SparkSession, source: Source) -> DataFrame:
     """The first-use summary by feature, heaviest user first."""
-    return reports.first_use_summary(spark, data_dir, ordered=True)
+    return reports.first_use_summary(spark, source, ordered=True)
 
 
-def order_by_period(spark: SparkSession, data_dir: str) -> DataFrame:
+def order_by_period(spark: SparkSession, source: Source) -> DataFrame:
     """Weekly usage by user, feature and week."""
-    return reports.weekly_usage(spark, data_dir, ordered=True)
+    return reports.weekly_usage(spark, source, ordered=True)
 
 
-def order_by_tier(spark: SparkSession, data_dir: str) -> DataFrame:
+def order_by_tier(spark: SparkSession, source: Source) -> DataFrame:
     """The tier report by feature, highest tier first, then by uses."""
-    return reports.tier_classification(spark, data_dir, ordered=True)
+    return reports.tier_classification(spark, source, ordered=True)
 
 
-def order_by_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
+def order_by_conversion(spark: SparkSession, source: Source) -> DataFrame:
     """The funnel, with the best conversion to power user first."""
-    return reports.adoption_funnel(spark, data_dir, ordered=True)
+    return reports.adoption_funnel(spark, source, ordered=True)

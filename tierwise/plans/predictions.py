@@ -4,49 +4,51 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tierwise.models import activation, churn, forecast, personas, propensity, recommendations
 from tierwise.operators import progression
-from tierwise.plans.inputs import feature_catalog, open_store, usage_log, user_list
+from tierwise.plans.inputs import as_of, feature_catalog, open_store, rules_of, usage_log, user_list
+from tierwise.settings import Source
 
 
-def tier_mix_projection(spark: SparkSession, data_dir: str) -> DataFrame:
+def tier_mix_projection(spark: SparkSession, source: Source) -> DataFrame:
     """Each feature's tier mix twelve months ahead, from its month-to-month moves."""
-    return progression.tier_mix_projection(usage_log(spark, data_dir))
+    events = usage_log(spark, source)
+    return progression.tier_mix_projection(events, rules=rules_of(source), as_of=as_of(source))
 
 
 def power_user_propensity(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
+    spark: SparkSession, source: Source, out_dir: str | None = None
 ) -> DataFrame:
     """The chance, from a user's first 14 days with a feature, of being a power user by day 90."""
     store = open_store(spark, out_dir, "propensity")
-    return propensity.power_user_propensity(usage_log(spark, data_dir), store)
+    return propensity.power_user_propensity(usage_log(spark, source), store, rules=rules_of(source))
 
 
-def churn_risk_model(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def churn_risk_model(spark: SparkSession, source: Source, out_dir: str | None = None) -> DataFrame:
     """The chance that an active user stops using a feature for 30 days."""
-    return churn.churn_risk(usage_log(spark, data_dir), open_store(spark, out_dir, "churn"))
+    return churn.churn_risk(usage_log(spark, source), open_store(spark, out_dir, "churn"))
 
 
-def usage_personas(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def usage_personas(spark: SparkSession, source: Source, out_dir: str | None = None) -> DataFrame:
     """Five groups of users, by how they spread their use over the features."""
-    events, catalog = usage_log(spark, data_dir), feature_catalog(spark, data_dir)
+    events, catalog = usage_log(spark, source), feature_catalog(spark, source)
     return personas.usage_personas(events, catalog, open_store(spark, out_dir, "personas"))
 
 
 def next_feature_recommendations(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
+    spark: SparkSession, source: Source, out_dir: str | None = None
 ) -> DataFrame:
     """Three untried features to suggest to each user, checked against the last 60 days."""
-    events, catalog = usage_log(spark, data_dir), feature_catalog(spark, data_dir)
+    events, catalog = usage_log(spark, source), feature_catalog(spark, source)
     store = open_store(spark, out_dir, "suggestions")
     return recommendations.next_feature_recommendations(events, catalog, store)
 
 
-def feature_usage_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+def feature_usage_forecast(spark: SparkSession, source: Source) -> DataFrame:
     """Each feature's daily uses four weeks ahead, checked against the last four weeks."""
-    events, catalog = usage_log(spark, data_dir), feature_catalog(spark, data_dir)
+    events, catalog = usage_log(spark, source), feature_catalog(spark, source)
     return forecast.feature_usage_forecast(events, catalog)
 
 
-def activation_effect_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
+def activation_effect_estimate(spark: SparkSession, source: Source) -> DataFrame:
     """How much using a feature in the trial itself raises a user's later active days."""
-    events, users = usage_log(spark, data_dir), user_list(spark, data_dir)
+    events, users = usage_log(spark, source), user_list(spark, source)
     return activation.activation_effect_estimate(events, users)

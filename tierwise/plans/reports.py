@@ -1,48 +1,91 @@
 """The six core reports, singly and as one published set."""
 
+from collections.abc import Sequence
+from functools import reduce
+from pathlib import Path
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tierwise import publishing
 from tierwise.operators import activity, funnel, rolling, tiers, trends
-from tierwise.plans.inputs import open_store, usage_log, user_list
-from tierwise.sources.tables import read_table
-
-
-def first_use_summary(spark: SparkSession, data_dir: str, ordered: bool = False) -> DataFrame:
+from tierwise.operators.funnel import REACH_COLUMNS
+from tierwise.plans.inputs import (
+    event_table,
+    open_store,
+    rules_of,
+    usage_log,
+    user_list,
+    user_table,
+)
+from tierwise.session import new_work_folder
+from tierwise.settings import Settings, SettingsError, Source, read_entries, settings_of
+from tierwise.sources.store import TableStore
+
+EXAMPLE_RUNS = tuple(sorted(Path(__file__).with_name("runs").glob("*.toml")))
+
+
+def first_use_summary(spark: SparkSession, source: Source, ordered: bool = False) -> DataFrame:
     """When each user first and last used each feature, and how much."""
-    return activity.first_use_summary(usage_log(spark, data_dir), ordered=ordered)
+    return activity.first_use_summary(usage_log(spark, source), ordered=ordered)
 
 
-def weekly_usage(spark: SparkSession, data_dir: str, ordered: bool = False) -> DataFrame:
+def weekly_usage(spark: SparkSession, source: Source, ordered: bool = False) -> DataFrame:
     """Uses per user, feature and active week, with a running total."""
-    return trends.weekly_usage(usage_log(spark, data_dir), ordered=ordered)
+    return trends.weekly_usage(usage_log(spark, source), ordered=ordered)
 
 
-def weekly_trend(spark: SparkSession, data_dir: str, ordered: bool = False) -> DataFrame:
+def weekly_trend(spark: SparkSession, source: Source, ordered: bool = False) -> DataFrame:
     """Each user's change, trend and growth streak from one active week to the next."""
-    return trends.weekly_trend(usage_log(spark, data_dir), ordered=ordered)
+    return trends.weekly_trend(usage_log(spark, source), ordered=ordered)
 
 
-def daily_rolling_usage(spark: SparkSession, data_dir: str, ordered: bool = False) -> DataFrame:
+def daily_rolling_usage(spark: SparkSession, source: Source, ordered: bool = False) -> DataFrame:
     """Daily uses per user and feature, smoothed over the last 3, 7 and 14 active days."""
-    return rolling.daily_rolling_usage(usage_log(spark, data_dir), ordered=ordered)
+    return rolling.daily_rolling_usage(usage_log(spark, source), ordered=ordered)
 
 
-def tier_classification(spark: SparkSession, data_dir: str, ordered: bool = False) -> DataFrame:
+def tier_classification(spark: SparkSession, source: Source, ordered: bool = False) -> DataFrame:
     """Every user's tier per feature, with their latest trend and standing."""
-    return tiers.tier_classification(usage_log(spark, data_dir), ordered=ordered)
+    return tiers.tier_classification(usage_log(spark, source), rules_of(source), ordered)
 
 
-def adoption_funnel(spark: SparkSession, data_dir: str, ordered: bool = False) -> DataFrame:
+def adoption_funnel(spark: SparkSession, source: Source, ordered: bool = False) -> DataFrame:
     """How many of each feature's users reach each tier, and how its trial users convert."""
-    events, users = usage_log(spark, data_dir), user_list(spark, data_dir)
-    return funnel.adoption_funnel(events, users, ordered=ordered)
+    events, users = usage_log(spark, source), user_list(spark, source)
+    return funnel.adoption_funnel(events, users, ordered=ordered, rules=rules_of(source))
 
 
-def publish_reports(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def publish_reports(spark: SparkSession, source: Source, out_dir: str | None = None) -> DataFrame:
     """Store all six reports, resuming after a stop, and return their control totals."""
+    settings, store = settings_of(source), open_store(spark, out_dir, "reports")
+    events, users = event_table(spark, source), user_table(spark, source)
     return publishing.publish_reports(
-        read_table(spark, data_dir, "feature_events"),
-        read_table(spark, data_dir, "app_users"),
-        open_store(spark, out_dir, "reports"),
+        events, users, store, settings.rules, settings.events, settings.users, settings.as_of
     )
+
+
+def configured_adoption_run(
+    spark: SparkSession,
+    source: Source,
+    out_dir: str | None = None,
+    runs: Sequence[str | Path] = EXAMPLE_RUNS,
+) -> DataFrame:
+    """Store tiers and the funnel once per settings file, and return the funnels' headlines.
+
+    Each run is named after its file, takes all its settings from it, and has a store of that name
+    in ``out_dir``. Settings and columns of all runs are checked before the first one starts.
+    """
+    folder = settings_of(source).data_dir
+    settings = {Path(run).stem: Settings.parse(folder, read_entries(run)) for run in runs}
+    if not runs or len(settings) < len(runs):
+        raise SettingsError("Give one or more settings files with different names")
+    inputs = {run: (usage_log(spark, own), user_list(spark, own)) for run, own in settings.items()}
+    out_dir = out_dir or new_work_folder(spark, "configured-runs")
+    headlines = ["feature", "total_uses", *REACH_COLUMNS, "pct_to_power_user", "power_user_rank"]
+    funnels = []
+    for name, own in settings.items():
+        store = TableStore(spark, f"{out_dir}/{name}")
+        stored = publishing.publish_configured(*inputs[name], store, own.rules)
+        funnels.append(stored.select(F.lit(name).alias("run_name"), *headlines))
+    return reduce(DataFrame.union, funnels)

@@ -3,44 +3,48 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tierwise.operators import retention, trends
-from tierwise.plans.inputs import usage_log
+from tierwise.plans.inputs import as_of, rules_of, usage_log
+from tierwise.settings import Source
 
 
-def weekly_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+def weekly_retention(spark: SparkSession, source: Source) -> DataFrame:
     """Each feature's retention triangle, by week of first use."""
-    return retention.weekly_retention(usage_log(spark, data_dir))
+    return retention.weekly_retention(usage_log(spark, source), as_of=as_of(source))
 
 
-def weekly_trend_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+def weekly_trend_mix(spark: SparkSession, source: Source) -> DataFrame:
     """Per feature and week: new, returning, rising, flat, falling and lapsed users."""
-    return trends.weekly_trend_mix(usage_log(spark, data_dir))
+    return trends.weekly_trend_mix(usage_log(spark, source), as_of=as_of(source))
 
 
-def weekly_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
+def weekly_streaks(spark: SparkSession, source: Source) -> DataFrame:
     """Each user's longest run of active weeks per feature, and their longest break."""
-    return trends.weekly_streaks(usage_log(spark, data_dir))
+    return trends.weekly_streaks(usage_log(spark, source))
 
 
-def dormant_regulars(spark: SparkSession, data_dir: str) -> DataFrame:
+def dormant_regulars(spark: SparkSession, source: Source) -> DataFrame:
     """Regular users who have not used a feature for 14 days or more."""
-    return retention.dormant_regulars(usage_log(spark, data_dir))
+    events = usage_log(spark, source)
+    return retention.dormant_regulars(events, rules=rules_of(source), as_of=as_of(source))
 
 
-def dormancy_return_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+def dormancy_return_rates(spark: SparkSession, source: Source) -> DataFrame:
     """How often users come back by themselves after 7, 14, 21 and 30 idle days."""
-    return retention.dormancy_return_rates(usage_log(spark, data_dir))
+    return retention.dormancy_return_rates(usage_log(spark, source), as_of=as_of(source))
 
 
-def near_power_users(spark: SparkSession, data_dir: str) -> DataFrame:
+def near_power_users(spark: SparkSession, source: Source) -> DataFrame:
     """Active users who are at most five uses and one week short of being power users."""
-    return retention.near_power_users(usage_log(spark, data_dir))
+    events = usage_log(spark, source)
+    return retention.near_power_users(events, rules=rules_of(source), as_of=as_of(source))
 
 
-def at_risk_users(spark: SparkSession, data_dir: str) -> DataFrame:
+def at_risk_users(spark: SparkSession, source: Source) -> DataFrame:
     """Users whose use of a feature fell in both of their last two active weeks."""
-    return retention.at_risk_users(usage_log(spark, data_dir))
+    events = usage_log(spark, source)
+    return retention.at_risk_users(events, rules=rules_of(source), as_of=as_of(source))
 
 
-def decline_churn_signal(spark: SparkSession, data_dir: str) -> DataFrame:
+def decline_churn_signal(spark: SparkSession, source: Source) -> DataFrame:
     """Whether two falling weeks in a row foretell 30 idle days, per feature."""
-    return retention.decline_churn_signal(usage_log(spark, data_dir))
+    return retention.decline_churn_signal(usage_log(spark, source), as_of=as_of(source))

@@ -10,12 +10,16 @@ tier_bands (min_uses, max_uses, min_weeks, max_weeks, adoption_tier, tier_rank)
            (25, 1e18, 5, 1e18, 'power_user', 4)
 ),
 all_rows AS (
-    SELECT user_id, feature, event_time AS time_text, false AS from_batch FROM feature_events
+    SELECT user_id, feature, event_time AS time_text, false AS from_batch, event_type,
+           NULL AS batch_id, NULL AS row_no, NULL AS export_date
+    FROM feature_events
     UNION ALL
-    SELECT DISTINCT ON (batch_id, row_no) user_id, feature, event_time, true FROM event_batches
+    SELECT DISTINCT ON (batch_id, row_no) user_id, feature, event_time, true, event_type,
+           batch_id, row_no, exported_at::DATE
+    FROM event_batches
 ),
-all_uses AS (
-    SELECT user_id, feature, from_batch,
+delivered_uses AS (
+    SELECT * EXCLUDE (time_text),
            try_strptime(time_text, '%Y-%m-%d %H:%M:%S') AS event_time,
            event_time::DATE AS event_date,
            date_trunc('week', event_time)::DATE AS week_start
@@ -23,6 +27,7 @@ all_uses AS (
     WHERE user_id IS NOT NULL AND feature IS NOT NULL
       AND strftime(event_time, '%Y-%m-%d %H:%M:%S') = time_text AND year(event_time) > 0
 ),
+all_uses AS (SELECT * EXCLUDE (event_type, batch_id, row_no, export_date) FROM delivered_uses),
 uses AS (SELECT * EXCLUDE (from_batch) FROM all_uses WHERE NOT from_batch),
 log_end AS (SELECT max(event_date) AS as_of, max(week_start) AS last_week FROM uses),
 accounts AS (

@@ -2,64 +2,121 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tierwise.functions.dates import event_day
 from tierwise.incremental.base import MaintainedResult, split_by_time
 from tierwise.incremental.counts import DailyCounts, PublishedWeeks
+from tierwise.incremental.erasure import RETENTION_DAYS, RetainedUsage
+from tierwise.incremental.event_log import EventLog
+from tierwise.incremental.nightly import NightlyAdoption
 from tierwise.incremental.tiers import TierSpells, TierTable
 from tierwise.incremental.users import UserTable
-from tierwise.plans.inputs import open_store, usage_log, user_list, user_updates
-from tierwise.sources.tables import read_table
+from tierwise.operators import onboarding
+from tierwise.plans.inputs import (
+    event_batches,
+    open_store,
+    raw_table,
+    rules_of,
+    usage_log,
+    user_list,
+    user_updates,
+)
+from tierwise.settings import Source
 
 
 def merge_daily_counts(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, increments: int = 2
+    spark: SparkSession, source: Source, out_dir: str | None = None, increments: int = 2
 ) -> DataFrame:
     """Keep daily counts current through new, late and re-sent batches."""
     counts = DailyCounts(open_store(spark, out_dir, "daily-counts"))
-    _catch_up(counts, data_dir, increments)
+    _catch_up(counts, source, increments)
     return counts.read()
 
 
 def incremental_tier_refresh(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, increments: int = 2
+    spark: SparkSession, source: Source, out_dir: str | None = None, increments: int = 2
 ) -> DataFrame:
     """Refresh stored tiers from new batches, and show who changed tier."""
-    tiers = TierTable(open_store(spark, out_dir, "tiers"))
-    _catch_up(tiers, data_dir, increments)
+    tiers = TierTable(open_store(spark, out_dir, "tiers"), rules=rules_of(source))
+    _catch_up(tiers, source, increments)
     return tiers.read()
 
 
 def tier_spells(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, increments: int = 1
+    spark: SparkSession, source: Source, out_dir: str | None = None, increments: int = 1
 ) -> DataFrame:
     """Maintain the periods each user spent in each tier, for lookups at any past date."""
-    spells = TierSpells(open_store(spark, out_dir, "tier-spells"))
-    _catch_up(spells, data_dir, increments)
+    spells = TierSpells(open_store(spark, out_dir, "tier-spells"), rules=rules_of(source))
+    _catch_up(spells, source, increments)
     return spells.read()
 
 
+def tier_at_upgrade(spark: SparkSession, source: Source, out_dir: str | None = None) -> DataFrame:
+    """The tier that trial users held in each feature when they started paying, from the spells."""
+    users, updates = user_list(spark, source), user_updates(spark, source)
+    return onboarding.tier_at_upgrade(tier_spells(spark, source, out_dir), users, updates)
+
+
 def late_week_restatement(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, increments: int = 1
+    spark: SparkSession, source: Source, out_dir: str | None = None, increments: int = 1
 ) -> DataFrame:
     """Correct published weekly figures for late uses, and report the weeks that changed."""
     weeks = PublishedWeeks(open_store(spark, out_dir, "published-weeks"))
-    _catch_up(weeks, data_dir, increments)
+    _catch_up(weeks, source, increments)
     return weeks.restatements()
 
 
 def upsert_users(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, increments: int = 2
+    spark: SparkSession, source: Source, out_dir: str | None = None, increments: int = 2
 ) -> DataFrame:
     """Keep the stored user list current from the feed of new and changed accounts."""
     users = UserTable(open_store(spark, out_dir, "users"))
-    users.start(user_list(spark, data_dir))
-    for increment in split_by_time(user_updates(spark, data_dir), "updated_at", increments):
+    users.start(user_list(spark, source))
+    for increment in split_by_time(user_updates(spark, source), "updated_at", increments):
         users.merge(increment)
     return users.read()
 
 
-def _catch_up(result: MaintainedResult, data_dir: str, increments: int) -> None:
+def nightly_adoption_run(
+    spark: SparkSession, source: Source, out_dir: str | None = None, increments: int = 2
+) -> DataFrame:
+    """Take in batches and account changes, and keep each night's headlines as known then."""
+    nightly = NightlyAdoption(open_store(spark, out_dir, "nightly"), rules_of(source))
+    nightly.start(usage_log(spark, source), user_list(spark, source))
+    batches = event_batches(spark, source).withColumn("run_date", event_day("exported_at"))
+    for nights in split_by_time(batches, "run_date", increments):
+        nightly.advance(nights, user_updates(spark, source))
+    return nightly.read()
+
+
+def compact_event_log(
+    spark: SparkSession, source: Source, out_dir: str | None = None, increments: int = 2
+) -> DataFrame:
+    """Keep every use in one typed table by month: append the batches, then merge small files."""
+    log = EventLog(open_store(spark, out_dir, "event-log"))
+    log.start(raw_table(spark, source, "feature_events"))
+    batches = raw_table(spark, source, "event_batches")
+    for increment in split_by_time(batches, "exported_at", increments):
+        log.merge(increment)
+    log.compact()
+    return log.read()
+
+
+def erase_idle_users(
+    spark: SparkSession,
+    source: Source,
+    out_dir: str | None = None,
+    retention_days: int = RETENTION_DAYS,
+) -> DataFrame:
+    """Erase users idle for 180 days from the stored tables, keeping anonymous lifetime totals."""
+    retained = RetainedUsage(open_store(spark, out_dir, "retained-usage"), rules_of(source))
+    retained.start(usage_log(spark, source))
+    retained.erase(retention_days)
+    return retained.lifetime_figures()
+
+
+def _catch_up(result: MaintainedResult, source: Source, increments: int) -> None:
     spark = result.store.spark
-    result.start(usage_log(spark, data_dir))
-    batches = read_table(spark, data_dir, "event_batches")
+    result.start(usage_log(spark, source))
+    batches = event_batches(spark, source)
     for increment in split_by_time(batches, "exported_at", increments):
         result.merge(increment)

@@ -1,20 +1,25 @@
 """Runs from end to end: from inputs to reports that are stored for others to read."""
 
 import logging
+from datetime import date
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tierwise.functions.measures import default_if_missing
+from tierwise.functions.series import PAIR
 from tierwise.functions.tiers import STANDARD_RULES, TierRules
-from tierwise.operators.activity import daily_counts, summarise_first_use
+from tierwise.operators.activity import daily_counts, summarise_first_use, weekly_activity
 from tierwise.operators.funnel import summarise_funnel
 from tierwise.operators.rolling import daily_rolling_usage
 from tierwise.operators.segments import with_segment
 from tierwise.operators.tiers import tier_classification, with_tier
+from tierwise.operators.timeline import up_to
 from tierwise.operators.trends import weekly_trend, weekly_usage
 from tierwise.sources.binding import (
+    LOG_EVENTS,
+    LOG_USERS,
     WAREHOUSE_EVENTS,
     WAREHOUSE_USERS,
     EventMapping,
@@ -23,11 +28,13 @@ from tierwise.sources.binding import (
     bind_users,
 )
 from tierwise.sources.csv_files import load_events, load_users
-from tierwise.sources.store import Commit, TableStore
+from tierwise.sources.store import Commit, Table, TableStore
 
 logger = logging.getLogger(__name__)
 
 TIERS, FUNNEL = "tier_classification", "adoption_funnel"
+# Being bucketed by pair, these feed the reports' windows and aggregates without another shuffle.
+DAYS, WEEKS = Table("daily_counts", bucket_by=PAIR), Table("weekly_activity", bucket_by=PAIR)
 
 # The six reports in the order of writing, each with the column that its control total sums.
 CONTROL_COLUMNS = {
@@ -68,44 +75,58 @@ def run_from_warehouse(
     return store.read(FUNNEL)
 
 
+def publish_configured(
+    events: DataFrame, users: DataFrame, store: TableStore, rules: TierRules = STANDARD_RULES
+) -> DataFrame:
+    """Publish tiers and a funnel that also has each feature's ``total_uses``, and return it."""
+    with store.commit() as commit:
+        tiers = commit.replace(TIERS, tier_classification(events, rules))
+        uses = tiers.groupBy("feature").agg(F.sum("total_uses").alias("total_uses"))
+        commit.replace(FUNNEL, _funnel(tiers, users, rules).join(uses, "feature"))
+    return store.read(FUNNEL)
+
+
 def publish_reports(
     raw_events: DataFrame,
     raw_users: DataFrame,
     store: TableStore,
     rules: TierRules = STANDARD_RULES,
+    event_mapping: EventMapping = LOG_EVENTS,
+    user_mapping: UserMapping = LOG_USERS,
+    as_of: date | None = None,
 ) -> DataFrame:
     """Write all six reports from one scan of the log, and return their `control_totals`.
 
-    The log's daily counts and the user list are stored first, and each report is committed on its
-    own. A run that stopped is finished from those same inputs, even if the log has grown since. On
-    a finished store, or with other rules, a new run begins. The table ``input_audit`` counts the
-    dropped rows.
+    The log's daily and weekly roll-ups and the user list are stored first, and each report is
+    committed on its own. A run that stopped is finished from those same inputs, even if the log has
+    grown since. On a finished store, or with other settings, a new run begins. The table
+    ``input_audit`` counts the dropped rows.
     """
-    events, users = bind_events(raw_events), bind_users(raw_users)
+    events = up_to(bind_events(raw_events, event_mapping), as_of)
+    users, settings = bind_users(raw_users, user_mapping), repr((rules, event_mapping, as_of))
     marks = store.snapshot().marks
-    if not marks.get("pending") or marks["pending_rules"] != repr(rules):
+    if not marks.get("pending") or marks["settings"] != settings:
         with store.commit() as commit:
-            counts = commit.replace("daily_counts", daily_counts(events))
+            counts = commit.replace(DAYS, daily_counts(events))
+            commit.replace(WEEKS, weekly_activity(commit.lookup(DAYS)))
             accounts = commit.replace("users", users)
             audit = _audit("events", raw_events, counts, F.sum("daily_uses")).unionByName(
                 _audit("users", raw_users, accounts, F.count("*"))
             )
             commit.replace("input_audit", audit)
-            commit.marks.update(pending=list(CONTROL_COLUMNS), pending_rules=repr(rules))
+            commit.marks.update(pending=list(CONTROL_COLUMNS), settings=settings)
 
-    # Daily counts hold no heavy key, so one shuffle by user serves all the steps of a report.
-    counts = store.read("daily_counts").repartition("user_id")
     reports = {
-        TIERS: lambda: tier_classification(counts, rules),
-        FUNNEL: lambda: _funnel(store.read(TIERS), store.read("users"), rules),
-        "first_use_summary": lambda: summarise_first_use(store.read(TIERS)),
-        "weekly_usage": lambda: weekly_usage(counts),
-        "weekly_trend": lambda: weekly_trend(counts),
-        "daily_rolling_usage": lambda: daily_rolling_usage(counts),
+        TIERS: lambda stored: tier_classification(stored.lookup(WEEKS), rules),
+        FUNNEL: lambda stored: _funnel(stored.read(TIERS), stored.read("users"), rules),
+        "first_use_summary": lambda stored: summarise_first_use(stored.read(TIERS)),
+        "weekly_usage": lambda stored: weekly_usage(stored.lookup(WEEKS)),
+        "weekly_trend": lambda stored: weekly_trend(stored.lookup(WEEKS)),
+        "daily_rolling_usage": lambda stored: daily_rolling_usage(stored.lookup(DAYS)),
     }
     for name in store.snapshot().marks["pending"]:
         with store.commit() as commit:
-            commit.replace(name, reports[name]())
+            commit.replace(name, reports[name](commit))
             commit.marks["pending"].remove(name)
         logger.info("Published %s in %s", name, store.root)
     return control_totals(store)

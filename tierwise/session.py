@@ -7,6 +7,8 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tierwise.files import SharedPath
+
 RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
     # Recording a Python call site for every column expression makes plans slow to build.
@@ -60,8 +62,7 @@ def scratch_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
     try:
         yield folder
     finally:
-        path = spark._jvm.org.apache.hadoop.fs.Path(folder)
-        path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+        SharedPath(spark, folder).remove()
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:

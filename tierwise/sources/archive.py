@@ -12,10 +12,8 @@ def restore_exports(lines: DataFrame, folder: str) -> None:
     Each export becomes a sub-folder of parts, written by the tasks that hold its lines, so that a
     huge export never passes through one task. Lines end in CRLF, as RFC 4180 has it.
     """
-    # Encoding keeps any name, even an empty one, valid as a folder name on any file system.
-    export = F.concat(F.lit("name-"), F.url_encode("file_name")).alias("export")
     (
-        lines.select(export, "line_no", "line_text")
+        lines.select(_export_key(), "line_no", "line_text")
         .sortWithinPartitions("export", "line_no")
         .drop("line_no")
         .write.mode("append")
@@ -24,11 +22,27 @@ def restore_exports(lines: DataFrame, folder: str) -> None:
     )
 
 
-def export_name(source_file: ColumnOrName) -> Column:
-    """The export that a file's URI belongs to: the file itself, unless it is a restored part."""
-    path = F.url_decode(F.replace(source_file, F.lit("+"), F.lit("%2B")))
-    restored_part = r"/export=name-([^/]*)/[^/]+\z"
-    # Spark escapes a folder name once more when it writes it.
-    encoded = F.regexp_replace(F.regexp_extract(path, restored_part, 1), "%25", "%")
-    file_name = F.substring_index(path, "/", -1)
-    return F.when(path.rlike(restored_part), F.url_decode(encoded)).otherwise(file_name)
+def export_names(lines: DataFrame) -> DataFrame:
+    """Each archived ``file_name``, with the ``export`` key under which it is restored."""
+    return lines.select("file_name").distinct().select(_export_key(), "file_name")
+
+
+def with_file_name(rows: DataFrame, names: DataFrame) -> DataFrame:
+    """Replace a ``source_file`` URI by its ``file_name``, or by its export's in `export_names`."""
+    export = F.regexp_extract(_decoded("source_file"), r"/export=(\w+)/[^/]+\z", 1)
+    own_name = F.substring_index(_decoded("source_file"), "/", -1)
+    return (
+        rows.withColumn("export", export)
+        .join(names, "export", "left")
+        .withColumn("file_name", F.coalesce("file_name", own_name))
+        .select("file_name", *rows.drop("source_file").columns)
+    )
+
+
+def _export_key() -> Column:
+    """A digest is a valid folder name on any file system, however long or odd the file's name."""
+    return F.sha2("file_name", 256).alias("export")
+
+
+def _decoded(uri: ColumnOrName) -> Column:
+    return F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))

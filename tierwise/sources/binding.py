@@ -6,7 +6,7 @@ Operators know two layouts only:
 * the user list: ``user_id``, ``user_type`` and ``signup_date``, one row per user.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -75,11 +75,13 @@ def filter_event_type(
     return rows.where(F.col(column) == value)
 
 
-def bind_events(rows: DataFrame, mapping: EventMapping = LOG_EVENTS) -> DataFrame:
+def bind_events(
+    rows: DataFrame, mapping: EventMapping = LOG_EVENTS, carry: Sequence[str] = ()
+) -> DataFrame:
     """The usage log in ``rows``, which may be a batch or a stream.
 
     Rows without a user, a feature or a valid time are dropped. Events have no id, so identical
-    rows stay and count as separate uses.
+    rows stay and count as separate uses. ``carry`` names further columns to keep.
     """
     require_columns(rows, [mapping.user, mapping.feature, mapping.time], "The event table")
     if mapping.keep_type is not None:
@@ -91,6 +93,7 @@ def bind_events(rows: DataFrame, mapping: EventMapping = LOG_EVENTS) -> DataFram
         F.col(mapping.user).alias("user_id"),
         F.col(mapping.feature).alias("feature"),
         time.alias("event_time"),
+        *carry,
     )
     return events.where("user_id IS NOT NULL AND feature IS NOT NULL AND event_time IS NOT NULL")
 

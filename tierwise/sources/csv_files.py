@@ -23,7 +23,7 @@ EVENTS = Table(
     "events",
     "user_id string, feature string, event_type string, event_time timestamp_ntz, "
     "event_date date, source_file string, month_start date",
-    partition_by=("month_start",),
+    partition_by="month_start",
 )
 USERS = Table("users", "user_id string, user_type string, signup_date date")
 EVENT_QUARANTINE = Table("event_quarantine", "source_file string, reason string, line_text string")
@@ -60,6 +60,12 @@ def check_user_lines(lines: DataFrame) -> DataFrame:
     return records.withColumn("reason", evaluated_once(_refusal()))
 
 
+def parsed_once(commit: Commit, checked: DataFrame) -> DataFrame:
+    """Hold checked lines for a table and its quarantine. Only refused ones keep their text."""
+    refused_text = F.when(F.col("reason").isNotNull(), F.col("line_text"))
+    return commit.hold(checked.withColumn("line_text", refused_text))
+
+
 def rejected(checked: DataFrame) -> DataFrame:
     """The checked lines that an import refuses."""
     return checked.where(F.col("reason").isNotNull())
@@ -89,14 +95,14 @@ def read_users_csv(spark: SparkSession, folder: str) -> DataFrame:
 
 def load_events(commit: Commit, folder: str) -> DataFrame:
     """Replace the stored events, and their quarantine, with what the CSV files hold."""
-    checked = check_event_lines(read_lines(commit.spark.read, folder))
+    checked = parsed_once(commit, check_event_lines(read_lines(commit.spark.read, folder)))
     commit.replace(EVENT_QUARANTINE, rejected(checked))
     return commit.replace(EVENTS, accepted_events(checked))
 
 
 def load_users(commit: Commit, folder: str) -> DataFrame:
     """Replace the stored user list, and its quarantine, with what the CSV files hold."""
-    checked = check_user_lines(read_lines(commit.spark.read, folder))
+    checked = parsed_once(commit, check_user_lines(read_lines(commit.spark.read, folder)))
     commit.replace(USER_QUARANTINE, rejected(checked))
     return commit.replace(USERS, accepted_users(checked))
 

@@ -2,30 +2,39 @@
 
 Overwriting a Parquet folder in place shows readers half a table, and loses the old one if the job
 stops. Here every write goes to a new folder, a *layer*, and takes effect only when one small commit
-file names it::
+file names its partitions::
 
-    <root>/<table>/layer=<id>/part-*.parquet
+    <root>/<table>/layer=<id>/<partition>/part-*.parquet
     <root>/_commits/<number>.json
 
-A stop before the commit leaves a folder that nobody reads. Nothing is ever deleted or overwritten;
-``TableStore.folders`` tells a retention job which folders are still in use. A store has one writer
-at a time.
+A stop before the commit leaves a folder that nobody reads. Nothing is ever overwritten, and a store
+has one writer at a time. Partitioning and bucketing are Spark's own: an increment reads only the
+partitions it touches, and joins a bucketed table without shuffling it.
 """
 
 import copy
 import json
 import uuid
-from collections.abc import Iterator, Sequence
-from contextlib import ExitStack, closing, contextmanager
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass
+from itertools import chain
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-# Upserts are folded into one layer beyond this many, which bounds the work of reading them.
+from tierwise.files import SharedPath
+from tierwise.session import shuffle_partitions
+
+# A partition with more folders than this is compacted, which bounds the work of reading it.
 MAX_LAYERS = 16
+# Compaction always takes in a folder of up to this size.
+SMALL_BYTES = 32 << 20
+
+# What Spark calls the partition of null.
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
 @dataclass(frozen=True)
@@ -33,13 +42,16 @@ class Table:
     """A stored table.
 
     With ``columns`` declared (as DDL), the table reads as empty until it is first written.
-    ``key`` names the columns, never null, by which upserted rows replace stored ones.
+    ``key`` names the columns, never null, by which upserted rows replace stored ones. A table is
+    divided either by the date or integer column ``partition_by``, or by a hash of the columns
+    ``bucket_by``. In a keyed table, these belong to the key.
     """
 
     name: str
     columns: str | None = None
     key: tuple[str, ...] = ()
-    partition_by: tuple[str, ...] = ()
+    partition_by: str | None = None
+    bucket_by: tuple[str, ...] = ()
 
 
 class UnknownTableError(LookupError):
@@ -64,42 +76,45 @@ class Snapshot:
         """Small JSON values that are committed with the tables, such as the last batch applied."""
         return self.state["marks"]
 
-    def read(self, table: Table | str) -> DataFrame:
-        """The table's rows. In a keyed table, each key comes from the last layer that holds it."""
-        table = _declared(table)
-        if table not in self:
-            return self._empty(table)
-        entry = self.state["tables"][table.name]
-        layers, key = entry["layers"], entry["key"]
-        if not key or len(layers) == 1:
-            return self._scan(table, layers).drop("layer")
-        base, changes = self._scan(table, layers[:1]).drop("layer"), self._scan(table, layers[1:])
-        return _newest(changes, key).unionByName(base.join(changes.select(key), key, "anti"))
-
-    def lookup(self, table: Table, wanted: DataFrame, on: Sequence[str]) -> DataFrame:
-        """The stored rows that match a row of ``wanted`` on some or all of the key's columns.
+    def read(self, table: Table | str, partitions: Iterable[object] | None = None) -> DataFrame:
+        """The table's rows, or only those with the given values of its partition column.
 
-        The match comes first, so a small increment filters the table without shuffling it.
+        In a keyed table, each key comes from the last layer that holds it.
         """
-        if table not in self:
-            return self._empty(table)
-        rows = self._scan(table, self.state["tables"][table.name]["layers"])
-        matches = rows.join(wanted.select(*on).distinct(), list(on), "semi").select(rows.columns)
-        return _newest(matches, table.key) if table.key else matches.drop("layer")
-
-    def _scan(self, table: Table, layers: list[str]) -> DataFrame:
-        schema = StructType.fromJson(self.state["tables"][table.name]["schema"])
-        schema.add("layer", "string")
-        reader = self.spark.read.schema(schema).option("basePath", f"{self.root}/{table.name}")
-        return reader.parquet(*[f"{self.root}/{layer}" for layer in layers]).select(schema.names)
+        table = _declared(table)
+        stacks = self._stacks(table, partitions).values()
+        oldest, later = [own[0] for own in stacks], [name for own in stacks for name in own[1:]]
+        if not later or not (key := self.state["tables"][table.name]["key"]):
+            return self._scan(table, oldest + later).drop("layer")
+        base, changes = self._scan(table, oldest).drop("layer"), self._scan(table, later)
+        return _newest(changes, key).unionByName(base.join(changes.select(key), key, "anti"))
 
-    def _empty(self, table: Table) -> DataFrame:
-        if table.columns is None:
+    def _stacks(self, table: Table, values: Iterable[object] | None = None) -> dict[str, list[str]]:
+        """The folders of all partitions or of the given ones, oldest first."""
+        stacks = self.state["tables"][table.name]["partitions"] if table in self else {}
+        if values is None:
+            return stacks
+        names = (_NULL_PARTITION if value is None else str(value) for value in values)
+        return {name: stacks[name] for name in names if name in stacks}
+
+    def _schema(self, table: Table) -> StructType:
+        """The table's columns, followed by the ``layer`` that a row comes from."""
+        if table in self:
+            schema = StructType.fromJson(self.state["tables"][table.name]["schema"])
+        elif table.columns is not None:
+            schema = StructType.fromDDL(table.columns)
+        else:
             known = ", ".join(self.state["tables"]) or "none"
             raise UnknownTableError(f"No table {table.name} in {self.root}; it has {known}")
-        fields = StructType.fromDDL(table.columns)
-        nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in fields]
-        return self.spark.range(0).select(nulls).limit(0)
+        return schema.add("layer", "string").toNullable()
+
+    def _scan(self, table: Table, folders: list[str]) -> DataFrame:
+        schema = self._schema(table)
+        if not folders:
+            nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
+            return self.spark.range(0).select(nulls).limit(0)
+        reader = self.spark.read.schema(schema).option("basePath", f"{self.root}/{table.name}")
+        return reader.parquet(*[f"{self.root}/{name}" for name in folders]).select(schema.names)
 
 
 class Commit(Snapshot):
@@ -109,33 +124,74 @@ class Commit(Snapshot):
     them without computing them again.
     """
 
-    def __init__(self, base: Snapshot, cleanup: ExitStack) -> None:
+    def __init__(self, base: Snapshot, cleanup: ExitStack, own_layers: list[str]) -> None:
         super().__init__(base.spark, base.root, copy.deepcopy(base.state))
         self.state["version"] += 1
-        self._cleanup = cleanup
+        self._cleanup, self._own_layers = cleanup, own_layers
+
+    def lookup(self, table: Table, wanted: DataFrame | None = None) -> DataFrame:
+        """The rows of a bucketed table whose bucket columns match a row of ``wanted``, or all.
+
+        Only the buckets that ``wanted`` falls in are read, and they are not shuffled, neither here
+        nor by a later join or aggregate on those columns. The result is good until the commit ends.
+        """
+        if table not in self:
+            return self.read(table)
+        entry, on = self.state["tables"][table.name], list(table.bucket_by)
+        if wanted is None:
+            rows = self._scan_buckets(table, self._stacks(table))
+        else:
+            # A value must have the stored type to hash to its bucket.
+            schema = self._schema(table)
+            wanted = wanted.select([F.col(name).cast(schema[name].dataType) for name in on])
+            buckets = wanted.select(_bucket(on, entry["buckets"])).distinct().collect()
+            stored = self._scan_buckets(table, self._stacks(table, [row[0] for row in buckets]))
+            keys = wanted.distinct().repartition(entry["buckets"], *on)
+            rows = stored.join(keys.hint("shuffle_hash"), on, "semi").select(stored.columns)
+        return _newest(rows, table.key) if table.key else rows.drop("layer")
 
     def replace(self, table: Table | str, rows: DataFrame) -> DataFrame:
-        """Make ``rows`` the whole table."""
-        return self._write(_declared(table), rows, on_top=False)
+        """Make ``rows`` the whole table, with a bucket per shuffle partition if it has any."""
+        table = _declared(table)
+        self.state["tables"].pop(table.name, None)
+        return self._write(table, rows)
 
     def append(self, table: Table, rows: DataFrame) -> DataFrame:
         """Add ``rows`` to a table without a key."""
         if table.key:
             raise ValueError(f"{table.name} has a key; upsert into it instead")
-        return self._write(table, rows, on_top=True)
+        written = self._write(table, rows)
+        self.compact(table, beyond=MAX_LAYERS)
+        return written
 
     def upsert(self, table: Table, rows: DataFrame) -> DataFrame:
         """Let ``rows`` replace all stored rows of their keys. Other keys are not rewritten."""
         if not table.key:
             raise ValueError(f"{table.name} has no key to upsert by")
-        written = self._write(table, rows, on_top=True)
-        if len(self.state["tables"][table.name]["layers"]) > MAX_LAYERS:
-            self.compact(table)
+        written = self._write(table, rows)
+        self.compact(table, beyond=MAX_LAYERS)
         return written
 
-    def compact(self, table: Table) -> None:
-        """Rewrite a table as one layer with the same rows."""
-        self.replace(table, self.read(table))
+    def compact(self, table: Table, beyond: int = 1) -> None:
+        """Merge the newest folders of each partition that has more than ``beyond``.
+
+        Merging stops at a large folder that outweighs all newer ones twice over. The bulk of a
+        table is thus rewritten only as it grows, and the cost follows the size of the increments.
+        """
+        merged = []
+        for stack in self._stacks(table).values():
+            if len(stack) > beyond:
+                sizes = [SharedPath(self.spark, f"{self.root}/{name}").size() for name in stack]
+                kept = min(len(stack), MAX_LAYERS) - 1
+                while kept and sizes[kept - 1] <= max(SMALL_BYTES, 2 * sum(sizes[kept:])):
+                    kept -= 1
+                if len(stack) - kept > 1:
+                    merged += stack[kept:]
+                    del stack[kept:]
+        if merged:
+            rows = self._scan(table, merged)
+            rows = _newest(rows, table.key) if table.key else rows.drop("layer")
+            self._write(table, rows.hint("rebalance"))
 
     def pin(self, **settings: object) -> None:
         """Record the settings that stored rows depend on, and refuse to go on with other ones."""
@@ -149,77 +205,142 @@ class Commit(Snapshot):
         self._cleanup.callback(rows.unpersist)
         return rows.persist()
 
-    def _write(self, table: Table, rows: DataFrame, on_top: bool) -> DataFrame:
+    def _write(self, table: Table, rows: DataFrame) -> DataFrame:
+        """Put a new layer on top of the partitions that ``rows`` fall in."""
         if table.columns is not None:
             fields = StructType.fromDDL(table.columns)
             rows = rows.select([F.col(field.name).cast(field.dataType) for field in fields])
-        if table.partition_by:
-            # Otherwise every task would leave a small file in every partition.
-            rows = rows.hint("rebalance", *table.partition_by)
-        layer = f"{table.name}/layer={self.state['version']:010d}-{uuid.uuid4().hex[:12]}"
-        rows.write.partitionBy(*table.partition_by).parquet(f"{self.root}/{layer}")
-        below = self.state["tables"][table.name]["layers"] if on_top and table in self else []
-        self.state["tables"][table.name] = {
-            "schema": rows.schema.jsonValue(),
-            "key": list(table.key),
-            "layers": [*below, layer],
-        }
-        return self._scan(table, [layer]).drop("layer")
+        entry = self.state["tables"].setdefault(
+            table.name, {"buckets": shuffle_partitions(rows), "partitions": {}}
+        )
+        entry |= {"key": list(table.key), "schema": rows.schema.jsonValue()}
+        number = f"{self.state['version']:010d}-{len(self._own_layers):010d}"
+        layer = f"{table.name}/layer={number}-{uuid.uuid4().hex[:12]}"
+        self._own_layers.append(layer)
+        path = f"{self.root}/{layer}"
+        if table.bucket_by:
+            (
+                rows.repartition(entry["buckets"], *table.bucket_by)
+                .withColumn("bucket", _bucket(table.bucket_by, entry["buckets"]))
+                .write.partitionBy("bucket")
+                .bucketBy(entry["buckets"], *table.bucket_by)
+                .saveAsTable(self._temporary_name(), "parquet", path=path)
+            )
+        elif table.partition_by:
+            # Without rebalancing, every task would leave a small file in every partition.
+            rows.hint("rebalance", table.partition_by).write.parquet(path, None, table.partition_by)
+        else:
+            rows.write.parquet(path)
+
+        folders = {"": layer}
+        if table.bucket_by or table.partition_by:
+            names = (name for name in SharedPath(self.spark, path).names() if "=" in name)
+            folders = {name.partition("=")[2]: f"{layer}/{name}" for name in names}
+        for partition, folder in folders.items():
+            entry["partitions"].setdefault(partition, []).append(folder)
+        return self._scan(table, list(folders.values())).drop("layer")
+
+    def _scan_buckets(self, table: Table, stacks: dict[str, list[str]]) -> DataFrame:
+        """Read folders through a catalog entry, as only that tells Spark that they are bucketed."""
+        if not stacks:
+            return self._scan(table, [])
+        name, schema = self._temporary_name(), self._schema(table)
+        self.spark.sql(
+            f"CREATE TABLE {name} ({schema.toDDL()}, bucket int) USING parquet "
+            f"PARTITIONED BY (layer, bucket) CLUSTERED BY ({', '.join(table.bucket_by)}) "
+            f"INTO {self.state['tables'][table.name]['buckets']} BUCKETS LOCATION {{folder}}",
+            folder=f"{self.root}/{table.name}",
+        )
+        partitions = (
+            f"PARTITION (layer = '{folder.split('/')[1].partition('=')[2]}', bucket = {bucket})"
+            for bucket, stack in stacks.items()
+            for folder in stack
+        )
+        self.spark.sql(f"ALTER TABLE {name} ADD {' '.join(partitions)}")
+        return self.spark.table(name).select(schema.names)
+
+    def _temporary_name(self) -> str:
+        """A name for an external table until the commit ends. Dropping one leaves its files."""
+        name = f"tierwise_{uuid.uuid4().hex}"
+        self._cleanup.callback(self.spark.sql, f"DROP TABLE IF EXISTS {name}")
+        return name
 
 
 class TableStore:
     """A job's output folder, on any file system that Spark can write to."""
 
     def __init__(self, spark: SparkSession, root: str) -> None:
-        self.spark, self.root = spark, str(root).rstrip("/")
-        self._path = spark._jvm.org.apache.hadoop.fs.Path
-        self._files = self._path(self.root).getFileSystem(spark._jsc.hadoopConfiguration())
+        self.spark, self.root = spark, SharedPath(spark, str(root)).qualified()
         self._state = {"version": 0, "tables": {}, "marks": {}}
+        self._own_layers: list[str] = []
 
     def snapshot(self) -> Snapshot:
         """The latest commit. Tables read from one snapshot are consistent with each other."""
         # Commits are numbered without gaps, so the last one is found by search and not by listing.
         version, step = self._state["version"], 1
         while step:
-            if self._files.exists(self._commit_file(version + step)):
+            if self._commit_file(version + step).exists():
                 version, step = version + step, step * 2
             else:
                 step //= 2
         if version != self._state["version"]:
-            with closing(self._files.open(self._commit_file(version))) as stream:
-                self._state = json.loads(bytes(stream.readAllBytes()))
+            self._state = json.loads(self._commit_file(version).read())
         return Snapshot(self.spark, self.root, self._state)
 
     def read(self, table: Table | str) -> DataFrame:
         """A table as of the latest commit."""
         return self.snapshot().read(table)
 
+    def path(self, name: str) -> SharedPath:
+        """A file or folder in the store."""
+        return SharedPath(self.spark, f"{self.root}/{name}")
+
     def folders(self) -> dict[str, list[str]]:
-        """The folders that make up each table now. Any other layer is superseded or abandoned."""
+        """The folders that make up each table now, oldest first."""
         return {
-            name: [f"{self.root}/{layer}" for layer in entry["layers"]]
+            name: sorted(f"{self.root}/{own}" for own in chain(*entry["partitions"].values()))
             for name, entry in self.snapshot().state["tables"].items()
         }
 
+    def purge(self, *tables: Table) -> list[str]:
+        """Remove the tables' unused layers that this object wrote, and list those that others did.
+
+        A layer is unused once all its partitions are superseded, or if its commit never took
+        effect. Whoever still reads an earlier snapshot loses its files.
+        """
+        stored, foreign = self.snapshot(), []
+        for table in tables:
+            used = {folder.split("/")[1] for folder in chain(*stored._stacks(table).values())}
+            for name in self.path(table.name).names():
+                if name.startswith("layer=") and name not in used:
+                    if (layer := f"{table.name}/{name}") in self._own_layers:
+                        self.path(layer).remove()
+                    else:
+                        foreign.append(f"{self.root}/{layer}")
+        return foreign
+
     @contextmanager
     def commit(self) -> Iterator[Commit]:
         """Collect writes, and publish them all at once if the block ends without an error."""
         with ExitStack() as cleanup:
-            commit = Commit(self.snapshot(), cleanup)
+            commit = Commit(self.snapshot(), cleanup, self._own_layers)
             yield commit
             self._publish(commit.state)
 
     def _publish(self, state: dict[str, Any]) -> None:
-        draft = self._path(f"{self.root}/_commits/draft-{uuid.uuid4().hex}")
-        with closing(self._files.create(draft, False)) as stream:
-            stream.write(json.dumps(state).encode())
-        target = self._commit_file(state["version"])
-        if self._files.exists(target) or not self._files.rename(draft, target):
+        draft = self.path(f"_commits/draft-{uuid.uuid4().hex}")
+        draft.create(json.dumps(state).encode())
+        if not draft.publish_as(self._commit_file(state["version"])):
             raise ConcurrentWriteError(f"Commit {state['version']} in {self.root} is taken")
         self._state = state
 
-    def _commit_file(self, version: int) -> Any:
-        return self._path(f"{self.root}/_commits/{version:010d}.json")
+    def _commit_file(self, version: int) -> SharedPath:
+        return self.path(f"_commits/{version:010d}.json")
+
+
+def _bucket(columns: Sequence[str], buckets: int) -> Column:
+    """The bucket in which Spark puts a row."""
+    return F.pmod(F.hash(*columns), F.lit(buckets))
 
 
 def _newest(layered: DataFrame, key: Sequence[str]) -> DataFrame:

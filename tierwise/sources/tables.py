@@ -16,6 +16,8 @@ from pyspark.sql.types import (
     TimestampNTZType,
 )
 
+from tierwise.files import SharedPath
+
 # A backlog is worked off in micro-batches of at most this many files.
 FILES_PER_BATCH = 1000
 
@@ -41,6 +43,7 @@ LAYOUTS = {
     "warehouse_events": _layout(
         user_id=_NUMBER, event_name=_TEXT, event_type=_TEXT, occurred_at=_TIME
     ),
+    "events": _layout(user_id=_NUMBER, event_type=_TEXT, ts=_TIME),
     "warehouse_users": _layout(user_id=_NUMBER, created_at=_TIME, activated_at=_TIME),
 }
 
@@ -73,9 +76,21 @@ def file_stream(spark: SparkSession, files_per_batch: int = FILES_PER_BATCH) ->
 
 
 def stream_table(
-    spark: SparkSession, data_dir: str, name: str, files_per_batch: int = FILES_PER_BATCH
+    spark: SparkSession,
+    data_dir: str,
+    name: str,
+    layout: StructType | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
 ) -> DataFrame:
-    """One input table as a stream: the files it has now, then each file that is added to it."""
-    # The braces make the path a pattern; a file stream accepts a single file only that way.
-    pattern = f"{data_dir}/{{{name}.parquet}}"
-    return file_stream(spark, files_per_batch).schema(LAYOUTS[name]).parquet(pattern)
+    """One input table as a stream: the files it has now, then each file that is added to it.
+
+    ``layout`` is for a table that has none declared.
+    """
+    path, layout = f"{data_dir}/{name}.parquet", LAYOUTS[name] if layout is None else layout
+    if SharedPath(spark, path).is_file():
+        # The braces make the path a pattern; a file stream accepts a single file only that way.
+        path = f"{data_dir}/{{{name}.parquet}}"
+    else:
+        # A batch reader adds the columns by which the folder is partitioned, as a stream needs.
+        layout = spark.read.schema(layout).parquet(path).schema
+    return file_stream(spark, files_per_batch).schema(layout).parquet(path)

@@ -1,4 +1,4 @@
-"""Live aggregates, held in Spark's state store. A micro-batch writes only the rows it changed."""
+"""Live aggregates over a stream of uses. A micro-batch writes only the rows it changed."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -8,6 +8,7 @@ from tierwise.functions.dates import event_day, shift_date, week_start
 from tierwise.functions.measures import rounded_ratio
 from tierwise.functions.series import PAIR
 from tierwise.functions.tiers import STANDARD_RULES, TierRules
+from tierwise.incremental.base import add_to_stored
 from tierwise.operators.funnel import REACH_COLUMNS, tier_reach
 from tierwise.operators.segments import with_segment
 from tierwise.operators.tiers import with_tier
@@ -19,11 +20,17 @@ LIVE_TIERS = Table(
     "user_id string, feature string, total_uses bigint, active_days bigint, active_weeks bigint, "
     "first_use_date date, last_use_date date, adoption_tier string",
     key=PAIR,
+    bucket_by=PAIR,
 )
 # The segment and tier under which the funnel counts each pair.
 FUNNEL_MEMBERS = Table(
-    "funnel_members", "user_id string, feature string, tier_rank bigint, user_type string", key=PAIR
+    "funnel_members",
+    "user_id string, feature string, tier_rank bigint, user_type string",
+    key=PAIR,
+    bucket_by=PAIR,
 )
+# The user list as of the stream's start, bucketed so that a micro-batch need not shuffle it.
+SEGMENTS = Table("segments", "user_id string, user_type string", bucket_by=("user_id",))
 SEGMENT_FUNNEL = Table(
     "segment_funnel",
     "feature string, user_type string, total_ever_used bigint, reached_occasional bigint, "
@@ -81,13 +88,18 @@ def follow_segment_funnel(
     A changed pair is taken out of the counts as it was and put back as it is. The funnel is never
     counted afresh, and a regular who falls back also leaves that stage.
     """
-    groups = ["feature", "user_type"]
+    groups, is_first = ["feature", "user_type"], True
 
     def refresh(commit: Commit, changed: DataFrame) -> None:
+        nonlocal is_first
         commit.pin(rules=rules)
+        if is_first:
+            commit.replace(SEGMENTS, users)
+            is_first = False
         changed = commit.hold(changed.select(*PAIR, "tier_rank"))
-        before = commit.lookup(FUNNEL_MEMBERS, changed, PAIR)
-        after = commit.upsert(FUNNEL_MEMBERS, with_segment(changed, users))
+        before = commit.lookup(FUNNEL_MEMBERS, changed)
+        members = with_segment(changed, commit.lookup(SEGMENTS, changed))
+        after = commit.upsert(FUNNEL_MEMBERS, members)
         lost, gained = (pairs.groupBy(groups).agg(*tier_reach()) for pairs in (before, after))
         funnel = (
             commit.read(SEGMENT_FUNNEL)
@@ -104,16 +116,22 @@ def follow_segment_funnel(
 def follow_rolling_usage(
     events: DataFrame, store: TableStore, days: int = 7, interval: str | None = None
 ) -> StreamingQuery:
-    """Keep `ROLLING_USAGE` current: each feature's uses over ``days`` dates, sliding by one."""
-    windows = (
-        events.groupBy("feature", F.window("event_time", f"{days} days", "1 day"))
-        .agg(F.count("*").alias("window_uses"))
-        .withColumn("window_end_date", shift_date(event_day("window.end"), -1))
-        .withColumn("avg_daily_uses", rounded_ratio("window_uses", F.lit(days), 2))
-    )
+    """Keep `ROLLING_USAGE` current: each feature's uses over ``days`` dates, sliding by one.
 
-    def upsert(commit: Commit, changed: DataFrame) -> None:
+    A micro-batch is counted per feature and date, and only those counts are spread over windows.
+    """
+
+    def add(commit: Commit, arrived: DataFrame) -> None:
         commit.pin(days=days)
-        commit.upsert(ROLLING_USAGE, changed)
+        gained = (
+            arrived.groupBy("feature", event_day("event_time").alias("event_date"))
+            .count()
+            .withColumn("ahead", F.explode(F.sequence(F.lit(0), F.lit(days - 1))))
+            .groupBy("feature", shift_date("event_date", F.col("ahead")).alias("window_end_date"))
+            .agg(F.sum("count").alias("window_uses"))
+        )
+        sums = add_to_stored(gained, commit.read(ROLLING_USAGE), ROLLING_USAGE.key, ["window_uses"])
+        average = rounded_ratio("window_uses", F.lit(days), 2)
+        commit.upsert(ROLLING_USAGE, sums.withColumn("avg_daily_uses", average))
 
-    return write_to_store(windows, store, upsert, interval)
+    return write_to_store(events, store, add, interval)

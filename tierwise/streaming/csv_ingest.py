@@ -1,22 +1,27 @@
 """Import event CSV files as they land in a folder, each exactly once."""
 
+import uuid
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tierwise.sources.archive import export_name
+from tierwise.sources.archive import export_names, restore_exports, with_file_name
 from tierwise.sources.csv_files import (
     EVENT_QUARANTINE,
     EVENTS,
     accepted_events,
     check_event_lines,
+    parsed_once,
     read_lines,
     rejected,
 )
-from tierwise.sources.store import Commit, TableStore
+from tierwise.sources.store import Commit, Table, TableStore
 from tierwise.sources.tables import FILES_PER_BATCH, file_stream
 from tierwise.streaming.sink import write_to_store
 
+EXPORT_NAMES = Table("export_names", "export string, file_name string")
+
 
 def follow_csv_folder(
     folder: str,
@@ -27,7 +32,7 @@ def follow_csv_folder(
     """Append each new file's valid lines to the event table, and the others to the quarantine."""
 
     def append(commit: Commit, arrived: DataFrame) -> None:
-        checked = check_event_lines(arrived)
+        checked = parsed_once(commit, check_event_lines(arrived))
         commit.append(EVENTS, accepted_events(checked))
         commit.append(EVENT_QUARANTINE, rejected(checked))
 
@@ -35,6 +40,25 @@ def follow_csv_folder(
     return write_to_store(lines, store, append, interval)
 
 
+def replay_archive(lines: DataFrame, store: TableStore, waves: int = 2) -> None:
+    """Let archived lines land in the store's inbox in waves, and import each wave as it lands.
+
+    A wave holds a share of every file. It is written aside and appears in the inbox all at once, so
+    a replay of the same archive that was stopped goes on where it was.
+    """
+    with store.commit() as commit:
+        commit.pin(waves=waves, archived_lines=lines.count())
+        commit.replace(EXPORT_NAMES, export_names(lines))
+    for wave in range(waves):
+        landed, draft = store.path(f"inbox/wave-{wave}"), f"drafts/{uuid.uuid4().hex}"
+        if not landed.exists():
+            turn = F.pmod(F.col("line_no") % waves + F.hash("file_name"), F.lit(waves))
+            restore_exports(lines.where(turn == wave), f"{store.root}/{draft}")
+            if not store.path(draft).publish_as(landed):
+                raise OSError(f"Could not move wave {wave} into {store.root}/inbox")
+        follow_csv_folder(f"{store.root}/inbox", store).awaitTermination()
+
+
 def ingest_tally(store: TableStore) -> DataFrame:
     """Per export: its stored and its quarantined lines, and the time range of the stored ones."""
     stored = store.snapshot()
@@ -45,7 +69,8 @@ def ingest_tally(store: TableStore) -> DataFrame:
         F.min("event_time").alias("first"),
         F.max("event_time").alias("last"),
     )
-    return files.groupBy(export_name("source_file").alias("file_name")).agg(
+    named = with_file_name(files, stored.read(EXPORT_NAMES))
+    return named.groupBy("file_name").agg(
         F.sum("accepted").alias("accepted_lines"),
         F.sum("rejected").alias("rejected_lines"),
         F.min("first").alias("first_event_time"),

@@ -1,13 +1,20 @@
 """An exactly-once sink from a stream into a store."""
 
+import json
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from tierwise.incremental.base import MaintainedResult, receive
+from tierwise.incremental.base import MaintainedResult
 from tierwise.sources.store import Commit, TableStore
 
+_CHECKPOINT = "_stream"
+
+
+class CheckpointMismatchError(RuntimeError):
+    """The stream's checkpoint does not continue from where the store left off."""
+
 
 def write_to_store(
     stream: DataFrame,
@@ -17,23 +24,32 @@ def write_to_store(
 ) -> StreamingQuery:
     """Call ``apply`` on the new or changed rows of each micro-batch, within one commit.
 
-    After a stop Spark offers the last micro-batch again. Its number was committed together with its
-    rows, so it is recognised and not applied twice.
+    After a stop Spark offers the last micro-batch again. Its number and its query's id were
+    committed together with its rows, so it is recognised and not applied twice. A checkpoint that
+    was lost, replaced or rolled back would skip or double rows, so it stops the stream instead.
     """
 
     def commit_batch(rows: DataFrame, batch_id: int) -> None:
-        if batch_id <= store.snapshot().marks.get("stream_batch", -1):
+        query_id = json.loads(store.path(f"{_CHECKPOINT}/metadata").read())["id"]
+        last_query, last_batch = store.snapshot().marks.get("stream", (query_id, -1))
+        if query_id != last_query or batch_id not in (last_batch, last_batch + 1):
+            raise CheckpointMismatchError(
+                f"{store.root} holds {last_batch + 1} micro-batches of query {last_query}, but its "
+                f"checkpoint offers number {batch_id} of query {query_id}. Restore the matching "
+                f"{_CHECKPOINT} folder, or start again in a new folder."
+            )
+        if batch_id == last_batch:
             # The rows still have to be computed, or Spark would not save its state for the batch.
             rows.write.format("noop").mode("append").save()
             return
         with store.commit() as commit:
             apply(commit, rows)
-            commit.marks["stream_batch"] = batch_id
+            commit.marks["stream"] = query_id, batch_id
 
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     return (
         stream.writeStream.outputMode("update")
-        .option("checkpointLocation", f"{store.root}/_stream")
+        .option("checkpointLocation", f"{store.root}/{_CHECKPOINT}")
         .foreachBatch(commit_batch)
         .trigger(**trigger)
         .start()
@@ -51,8 +67,4 @@ def follow_batches(
     batches: DataFrame, result: MaintainedResult, interval: str | None = None
 ) -> StreamingQuery:
     """Keep any maintained result current from a stream of exported batches, re-sent or not."""
-
-    def absorb_unseen(commit: Commit, rows: DataFrame) -> None:
-        result.absorb(commit, receive(commit, rows))
-
-    return write_to_store(batches, result.store, absorb_unseen, interval)
+    return write_to_store(batches, result.store, result.absorb_batches, interval)
