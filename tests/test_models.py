@@ -213,6 +213,39 @@ def test_a_user_gets_fewer_suggestions_when_fewer_features_are_left(store):
     assert rows_of(suggested) == [("some", 1, "export", 1)]
 
 
+def test_both_catalog_models_take_five_thousand_used_features(store):
+    names = [f"feature {number}" for number in range(5000)]
+    own = [on_days(f"u{n}", name, {0: 1}) for n, name in enumerate(names)]
+    shared = [on_days(f"u{n}", names[n % 7], {0: 2}) for n in range(5000)]
+    events, features = log(*own, *shared, on_days("u0", names[0], {60: 1})), catalog(*names)
+    grouped = personas.usage_personas(events, features, store)
+    assert (grouped.count(), grouped.select("persona").distinct().count()) == (5000, 5)
+    suggested = recommendations.next_feature_recommendations(events, features, store)
+    assert suggested.count() == 3 * 5000
+    assert {row.feature for row in suggested.collect()} <= set(names[:7])
+
+
+def test_a_feature_that_goes_with_a_users_own_beats_a_more_popular_one(store):
+    combined = [on_days(f"c{n}", name, {0: 1}) for n in range(30) for name in ("api", "hooks")]
+    crowd = [on_days(f"u{n}", name, {0: 1}) for n, name in enumerate(["search", "export"] * 40)]
+    events = log(*combined, *crowd, on_days("new", "api", {0: 1}))
+    features = catalog("api", "hooks", "search", "export")
+    suggested = recommendations.next_feature_recommendations(events, features, store, 3, 0)
+    places = rows_of(suggested.where("user_id = 'new'"), "place", "feature")
+    assert places == [(1, "hooks"), (2, "export"), (3, "search")]
+
+
+@pytest.mark.parametrize("weeks_back", [13, 50])
+def test_an_old_week_still_moves_the_forecast(weeks_back):
+    def next_monday(*extra):
+        events = log(on_days("u", "search", dict.fromkeys(range(364), 1)), *extra)
+        ahead = forecast.feature_usage_forecast(events, catalog("search"), 1, holdout_days=0)
+        return ahead.first().predicted_uses
+
+    assert next_monday() == pytest.approx(1)
+    assert next_monday(on_days("u", "search", {364 - 7 * weeks_back: 50})) > 1.1
+
+
 def test_the_forecast_covers_every_launched_feature_and_date(spark, data_dir):
     predicted = rows_of(jobs.feature_usage_forecast(spark, data_dir))
     assert [row[:3] for row in predicted] == [row[:3] for row in repeated_last_week(data_dir)]

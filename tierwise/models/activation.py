@@ -81,7 +81,8 @@ def _cohort(
     usage: DataFrame, users: DataFrame, trial_days: int, outcome_days: int
 ) -> tuple[DataFrame, DataFrame]:
     """The fully observed trial accounts, and the same once per feature they used in the trial."""
-    log_start, log_end = log_dates(usage)
+    days = checkpoint(daily_counts(usage))
+    log_start, log_end = log_dates(days)
     followed = trial_days + outcome_days
     trials = trial_accounts(users).where(
         (F.col("signup_date") >= log_start) & (span_days("signup_date", log_end) >= followed - 1)
@@ -89,7 +90,7 @@ def _cohort(
     after_trial = F.col("days_since_signup").between(trial_days, followed - 1)
     # Outside the trial only the date matters, and inside it only the feature.
     activity = checkpoint(
-        trials.join(daily_counts(usage).repartition("user_id"), "user_id", "left")
+        trials.join(days.repartition("user_id"), "user_id", "left")
         .withColumn("days_since_signup", span_days("signup_date", "event_date"))
         .groupBy(
             "user_id",

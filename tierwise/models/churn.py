@@ -38,12 +38,12 @@ def cutoff_snapshots(usage: DataFrame, earlier_cutoffs: int, holdout_days: int)
     """
     ago, uses = F.col("days_ago"), F.col("daily_uses")
     past, recent = ago >= 0, ago.between(0, 7 * ACTIVE_WEEKS - 1)
-    _, log_end = log_dates(usage)
+    days = checkpoint(daily_counts(usage))
+    _, log_end = log_dates(days)
     days_observed = holdout_days + F.col("cutoff") * CHURN_DAYS
     cutoff_date = shift_date(log_end, -days_observed)
     pairs = (
-        daily_counts(usage)
-        .repartition("user_id")
+        days.repartition("user_id")
         .withColumn("cutoff", F.explode(F.sequence(F.lit(0), F.lit(earlier_cutoffs))))
         .withColumn("days_ago", span_days("event_date", cutoff_date))
         .where(ago >= -CHURN_DAYS)

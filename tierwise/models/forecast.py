@@ -9,11 +9,12 @@ from tierwise.operators.activity import dated_uses
 from tierwise.operators.timeline import fill_calendar, with_as_of, zero_when_idle
 from tierwise.session import checkpoint
 
-HISTORY_WEEKS = 12
-# In the level, each week weighs this much of the week after it.
-WEEKLY_DECAY = 0.6
-# A week whose traffic across the product is this far off the median, as over holidays or in an
-# outage, keeps only a small part of its weight.
+# Every week of the history counts. In the level, each weighs this much of the week after it; the
+# weekday profile changes more slowly, and so fades more slowly.
+LEVEL_DECAY, PROFILE_DECAY = 0.6, 0.95
+# A week whose traffic across the product is this far off the median of the weeks around it, as over
+# holidays or in an outage, keeps only a small part of its weight in the level.
+SURROUNDING_WEEKS = 11
 UNUSUAL_DEVIATION, UNUSUAL_WEIGHT = 0.25, 0.1
 # A feature's weekday profile starts from this many uses that follow the whole product's profile.
 PROFILE_PRIOR_USES = 30
@@ -34,9 +35,8 @@ def feature_usage_forecast(
     weight = F.col("weight")
     weekly_level = 7 * F.sum(known_uses * weight).over(feature) / F.sum(weight).over(feature)
     prior = PROFILE_PRIOR_USES * default_if_missing("product_share", 1 / 7)
-    share = (F.sum(known_uses).over(weekday) + prior) / (
-        F.sum(known_uses).over(feature) + PROFILE_PRIOR_USES
-    )
+    faded = F.sum(F.when(F.col("weeks_back") >= 0, F.col("faded_uses")).otherwise(0))
+    share = (faded.over(weekday) + prior) / (faded.over(feature) + PROFILE_PRIOR_USES)
     return (
         series.join(_week_weights(history), "weeks_back", "left")
         .join(_product_profile(history), "weekday", "left")
@@ -52,7 +52,7 @@ def feature_usage_forecast(
 
 
 def _daily_series(usage: DataFrame, catalog: DataFrame, horizon: int, holdout: int) -> DataFrame:
-    """Uses per feature and date, zeros included, over the recent weeks and the horizon."""
+    """Uses per feature and date, zeros included, over the whole history and the horizon."""
     uses = F.sum("daily_uses").alias("uses")
     totals = dated_uses(usage).groupBy("feature", "event_date").agg(uses)
     cutoff = shift_date("as_of", -holdout)
@@ -73,19 +73,24 @@ def _daily_series(usage: DataFrame, catalog: DataFrame, horizon: int, holdout: i
             day_in_cycle("event_date", 1).alias("weekday"),
             F.floor(span_days("event_date", cutoff) / 7).alias("weeks_back"),
         )
-        .where(F.col("weeks_back") < HISTORY_WEEKS)
+        .withColumn("faded_uses", F.col("uses") * F.pow(PROFILE_DECAY, "weeks_back"))
     )
 
 
 def _week_weights(history: DataFrame) -> DataFrame:
     weeks = history.groupBy("weeks_back").agg(F.sum("uses").alias("traffic"))
-    typical = weeks.agg(F.median("traffic")).scalar()
-    unusual = F.abs(F.col("traffic") - typical) > typical * UNUSUAL_DEVIATION
-    weight = F.pow(WEEKLY_DECAY, "weeks_back") * F.when(unusual, UNUSUAL_WEIGHT).otherwise(1.0)
-    return weeks.select("weeks_back", weight.alias("weight"))
+    around = F.sequence(*(F.col("weeks_back") + side * SURROUNDING_WEEKS for side in (-1, 1)))
+    medians = (
+        weeks.withColumn("weeks_back", F.explode(around))
+        .groupBy("weeks_back")
+        .agg(F.median("traffic").alias("typical"))
+    )
+    unusual = F.abs(F.col("traffic") - F.col("typical")) > F.col("typical") * UNUSUAL_DEVIATION
+    weight = F.pow(LEVEL_DECAY, "weeks_back") * F.when(unusual, UNUSUAL_WEIGHT).otherwise(1.0)
+    return weeks.join(medians, "weeks_back").select("weeks_back", weight.alias("weight"))
 
 
 def _product_profile(history: DataFrame) -> DataFrame:
-    weekdays = history.groupBy("weekday").agg(F.sum("uses").alias("traffic"))
+    weekdays = history.groupBy("weekday").agg(F.sum("faded_uses").alias("traffic"))
     share = F.try_divide("traffic", weekdays.agg(F.sum("traffic")).scalar())
     return weekdays.select("weekday", share.alias("product_share"))

@@ -12,28 +12,28 @@ from pyspark.sql import functions as F
 
 from tierwise.models.matrices import matrix_literal
 from tierwise.operators.activity import lifetime_totals
-from tierwise.operators.catalog import catalog_features
+from tierwise.operators.catalog import feature_names, feature_slots
 from tierwise.session import checkpoint
 from tierwise.sources.store import Table, TableStore
 
 PROFILES = Table("persona_profiles", "persona bigint, users bigint, mean_mix map<string, double>")
 
 # The groups have settled once no mean share moves by this much in a step.
-MAX_STEPS, SETTLED = 50, 0.002
+SETTLED = 0.002
 # A squared distance below this is rounding noise between equal mixes.
 SAME_MIX = 1e-14
 
 
-def feature_mixes(usage: DataFrame, features: list[str]) -> DataFrame:
-    """Per user: their ``total_uses`` of ``features``, and their ``mix``.
+def feature_mixes(usage: DataFrame, slots: DataFrame) -> DataFrame:
+    """Per user: their ``total_uses`` of the features in ``slots``, and their ``mix``.
 
-    A mix lists only the features that were used, each by its ``slot`` in ``features`` and with its
-    ``share`` of the uses.
+    A mix lists only the features that were used, each by its ``slot`` and with its ``share`` of the
+    uses.
     """
-    slot = F.array_position(F.lit(features).cast("array<string>"), F.col("feature")) - 1
-    entry = F.struct(slot.alias("slot"), (F.col("uses") / F.col("total_uses")).alias("share"))
+    entry = F.struct("slot", (F.col("uses") / F.col("total_uses")).alias("share"))
     return (
-        lifetime_totals(usage.where(F.col("feature").isin(features)))
+        lifetime_totals(usage)
+        .join(slots, "feature")
         .withColumnRenamed("total_uses", "uses")
         .withColumn("total_uses", F.sum("uses").over(Window.partitionBy("user_id")))
         .groupBy("user_id", "total_uses")
@@ -48,10 +48,11 @@ def usage_personas(
 
     The personas' sizes and mean mixes are written to `PROFILES` in ``store``.
     """
-    features = catalog_features(catalog)
-    mixes = checkpoint(feature_mixes(usage, features))
-    centres = _starting_centres(mixes, personas, len(features))
-    for _ in range(MAX_STEPS):
+    slots = feature_slots(catalog)
+    mixes = checkpoint(feature_mixes(usage, slots))
+    centres = _starting_centres(mixes, personas, slots.count())
+    # Each step that does not settle the groups lowers their total distance, so the steps end.
+    while True:
         members = mixes.withColumn("persona", _nearest(centres)["persona"])
         totals = _share_totals(members, centres.shape)
         means = _means(totals)
@@ -64,7 +65,7 @@ def usage_personas(
 
     sizes = totals.sum(axis=1).round()
     means = totals / np.maximum(sizes, 1)[:, None]
-    _store_profiles(store, features, sizes, means)
+    _store_profiles(store, feature_names(catalog), sizes, means)
     distance = _distances(means)[F.col("persona")].alias("distance")
     return members.select("user_id", "total_uses", F.col("persona").cast("long"), distance)
 
@@ -72,10 +73,11 @@ def usage_personas(
 def _starting_centres(mixes: DataFrame, personas: int, width: int) -> np.ndarray:
     """One group for each of the most common favourite features, and one for all other users."""
     favourite = F.array_max(F.arrays_zip("mix.share", "mix.slot"))["slot"]
-    totals = _share_totals(mixes.withColumn("persona", favourite), (width, width))
-    largest_first = totals[np.argsort(-totals.sum(axis=1).round(), kind="stable")]
-    leaders, others = np.split(largest_first, [personas - 1])
-    return _means(np.vstack([leaders, others.sum(axis=0)]))
+    fans = mixes.groupBy(favourite.alias("slot")).count()
+    leaders = [row.slot for row in fans.orderBy(F.desc("count"), "slot").take(personas - 1)]
+    place = F.array_position(F.lit(leaders).cast("array<int>"), favourite)
+    members = mixes.withColumn("persona", F.pmod(place - 1, F.lit(personas)))
+    return _means(_share_totals(members, (personas, width)))
 
 
 def _share_totals(members: DataFrame, shape: tuple[int, int]) -> np.ndarray:
@@ -125,14 +127,12 @@ def _nearest(centres: np.ndarray) -> Column:
     return F.array_min(F.transform(_distances(centres), numbered))
 
 
-def _store_profiles(
-    store: TableStore, features: list[str], sizes: np.ndarray, means: np.ndarray
-) -> None:
+def _store_profiles(store: TableStore, names: Column, sizes: np.ndarray, means: np.ndarray) -> None:
     persona = F.col("id")
     profiles = store.spark.range(len(sizes), numPartitions=1).select(
         persona.alias("persona"),
         F.lit(sizes.tolist())[persona].alias("users"),
-        F.map_from_arrays(F.lit(features), matrix_literal(means)[persona]).alias("mean_mix"),
+        F.map_from_arrays(names, matrix_literal(means)[persona]).alias("mean_mix"),
     )
     with store.commit() as commit:
         commit.replace(PROFILES, profiles)

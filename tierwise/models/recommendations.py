@@ -1,54 +1,80 @@
 """Suggest untried features from the features that other users combine.
 
-The model predicts each feature from all the others by ridge regression (Steck, "Embarrassingly
-Shallow Autoencoders for Sparse Data", WWW 2019). It needs only the number of users that every two
-features share, which Spark counts, and its size depends on the catalog alone.
+A candidate's score is the share of all users who have it, plus an affinity from each feature that
+the user has: how much larger that share is among the users of that feature. Affinities are a sparse
+table that Spark counts and joins, so the catalog can be of any size.
 """
 
-import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tierwise.functions.dates import span_days
-from tierwise.models.matrices import matrix_literal
+from tierwise.functions.series import ordinal
 from tierwise.operators.activity import lifetime_totals
-from tierwise.operators.catalog import catalog_features
 from tierwise.operators.coadoption import shared_users
 from tierwise.operators.timeline import with_as_of
 from tierwise.session import checkpoint
 from tierwise.sources.store import Table, TableStore
 
+AFFINITIES = Table("affinities")
 SUGGESTIONS = Table("suggestions")
 
+# Two features have an affinity if they share this many standard deviations more users than chance.
+SIGNIFICANCE = 2
+# An affinity is damped as if its feature had this many more users who behave like everybody.
+PRIOR_USERS = 10
 
-def learn_affinities(sets: DataFrame, penalty: float = 100.0) -> tuple[list[str], np.ndarray]:
-    """The features that occur in ``sets``, and how much having each (row) speaks for each other."""
-    shared = shared_users(sets).collect()
-    features = sorted({row.feature_a for row in shared})
-    position = {feature: index for index, feature in enumerate(features)}
-    gram = penalty * np.eye(len(features))
-    for row in shared:
-        gram[position[row.feature_a], position[row.feature_b]] += row.users_both
-    precision = np.linalg.inv(gram)
-    return features, np.eye(len(features)) - precision / np.diag(precision)
 
+def feature_shares(sets: DataFrame) -> DataFrame:
+    """Each ``feature`` in ``sets`` with its ``users``, and their ``share`` of all."""
+    audiences = sets.select(F.explode("features").alias("feature")).groupBy("feature").count()
+    everyone = sets.agg(F.count("*")).scalar()
+    return audiences.toDF("feature", "users").withColumn("share", F.col("users") / everyone)
 
-def suggest(sets: DataFrame, features: list[str], affinities: np.ndarray, places: int) -> DataFrame:
-    """Repeat each row for its best ``places`` untried features, as ``place`` and ``feature``."""
-    names, weights = F.lit(features).cast("array<string>"), matrix_literal(affinities)
-    scores = F.aggregate(
-        "features",
-        F.array_repeat(F.lit(0.0), len(features)).cast("array<double>"),
-        lambda totals, tried: F.zip_with(
-            totals, weights[F.array_position(names, tried) - 1], lambda total, more: total + more
-        ),
+
+def learn_affinities(sets: DataFrame, shares: DataFrame) -> DataFrame:
+    """The ``weight`` with which having ``feature_a`` speaks for ``feature_b``, where it does."""
+    expected = F.col("users_a") * F.col("share_b")
+    excess = F.col("users_both") - expected
+    return (
+        shared_users(sets)
+        .where("feature_a != feature_b AND users_both > 1")
+        .join(shares.toDF("feature_a", "users_a", "share_a"), "feature_a")
+        .join(shares.toDF("feature_b", "users_b", "share_b"), "feature_b")
+        .where(excess > SIGNIFICANCE * F.sqrt(expected * (1 - F.col("share_b"))))
+        .withColumn("weight", excess / (F.col("users_a") + PRIOR_USERS))
+        .select("feature_a", "feature_b", "share_b", "weight")
     )
-    ranked = F.sort_array(
-        F.zip_with(scores, names, lambda score, name: F.struct(-score, name.alias("name")))
+
+
+def suggest(sets: DataFrame, shares: DataFrame, affinities: DataFrame, places: int) -> DataFrame:
+    """Each user's best ``places`` untried features, as ``place`` and ``feature``.
+
+    A feature without an affinity scores just its share, so of those only the most popular untried
+    ones can win. Users are therefore never paired with the whole catalog.
+    """
+    entry = F.struct((-F.col("share")).alias("order"), "feature", "share")
+    ranking = shares.agg(F.sort_array(F.collect_list(entry))).scalar()
+    leading = sets.withColumn("leading", F.slice(ranking, 1, F.size("features") + places))
+    untried = F.filter("leading", lambda top: ~F.array_contains("features", top["feature"]))
+    popular = leading.select("user_id", F.inline(F.slice(untried, 1, places))).drop("order")
+    tried = sets.select("user_id", F.explode("features").alias("feature_a"))
+    votes = (
+        tried.join(affinities, "feature_a")
+        .select("user_id", "feature_b", "share_b", "weight")
+        .toDF("user_id", "feature", "share", "weight")
+        .unionByName(popular, allowMissingColumns=True)
+        .unionByName(tried.toDF("user_id", "feature"), allowMissingColumns=True)
     )
-    best = F.slice(F.array_except(ranked["name"], "features"), 1, places)
-    return sets.select("*", F.posexplode(best).alias("place", "feature")).withColumn(
-        "place", (F.col("place") + 1).cast("long")
+    # Decimals add up to the same sum in any order, so a rerun breaks ties alike.
+    score = F.max("share") + F.coalesce(F.sum(F.col("weight").cast("decimal(8, 7)")), F.lit(0))
+    best_first = Window.partitionBy("user_id").orderBy(F.desc("score"), "feature")
+    return (
+        votes.groupBy("user_id", "feature")
+        .agg(score.alias("score"), F.bool_or(F.isnull("share")).alias("tried"))
+        .where(~F.col("tried"))
+        .select("user_id", ordinal(best_first).alias("place"), "feature")
+        .where(F.col("place") <= places)
     )
 
 
@@ -58,13 +84,12 @@ def next_feature_recommendations(
     """Write `SUGGESTIONS` as of ``holdout_days`` before the log's end, and return them.
 
     ``hit`` is 1 where the user went on to try the feature. With no holdout, the suggestions are the
-    current ones.
+    current ones. The `AFFINITIES` behind them are stored too.
     """
-    listed = F.col("feature").isin(catalog_features(catalog))
     known = span_days("first_use_date", "as_of") >= holdout_days
+    pairs = with_as_of(lifetime_totals(usage).drop("total_uses"), "last_use_date")
     sets = checkpoint(
-        with_as_of(lifetime_totals(usage).drop("total_uses"), "last_use_date")
-        .where(listed)
+        pairs.join(catalog, "feature", "semi")
         .repartition("user_id")
         .groupBy("user_id")
         .agg(
@@ -73,8 +98,10 @@ def next_feature_recommendations(
         )
         .where(F.size("features") > 0)
     )
+    shares = checkpoint(feature_shares(sets))
     hit = F.array_contains("tried_later", F.col("feature")).cast("long").alias("hit")
-    suggestions = suggest(sets, *learn_affinities(sets), places)
     with store.commit() as commit:
-        commit.replace(SUGGESTIONS, suggestions.select("user_id", "place", "feature", hit))
+        affinities = commit.replace(AFFINITIES, learn_affinities(sets, shares))
+        suggested = suggest(sets, shares, affinities, places).join(sets.drop("features"), "user_id")
+        commit.replace(SUGGESTIONS, suggested.select("user_id", "place", "feature", hit))
     return store.read(SUGGESTIONS)

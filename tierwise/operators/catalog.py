@@ -1,21 +1,24 @@
-"""The feature catalog: the product's own short list of features, which does not grow with use."""
+"""The feature catalog: the product's own list of features, which does not grow with use."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Models hold a value for every two features, so the list is checked before it is fetched.
-MAX_CATALOG_FEATURES = 1_000
 
+def feature_names(catalog: DataFrame) -> Column:
+    """The catalog's names in order, as an array that Spark works out when the query runs."""
+    return _listed(catalog).scalar()
 
-def catalog_features(catalog: DataFrame) -> list[str]:
-    """The catalog's names in order, for models that have a slot for each feature."""
-    names = catalog.select("feature").distinct().orderBy("feature").take(MAX_CATALOG_FEATURES + 1)
-    if len(names) > MAX_CATALOG_FEATURES:
-        raise ValueError(f"The feature catalog lists more than {MAX_CATALOG_FEATURES} features")
-    return [row.feature for row in names]
+
+def feature_slots(catalog: DataFrame) -> DataFrame:
+    """Each ``feature`` with its ``slot``, its position in `feature_names`."""
+    return _listed(catalog).select(F.posexplode("names").alias("slot", "feature"))
 
 
 def for_each_feature(rows: DataFrame, catalog: DataFrame, column: str = "feature") -> DataFrame:
     """Repeat summary rows once per catalog feature, for reports that list unused ones too."""
-    names = catalog.agg(F.collect_set("feature")).scalar()
-    return rows.withColumn("names", names).withColumn(column, F.explode("names")).drop("names")
+    named = rows.withColumn("names", feature_names(catalog))
+    return named.withColumn(column, F.explode("names")).drop("names")
+
+
+def _listed(catalog: DataFrame) -> DataFrame:
+    return catalog.agg(F.sort_array(F.collect_set("feature")).alias("names"))

@@ -14,6 +14,9 @@ from tierwise.operators.activity import lifetime_totals
 from tierwise.operators.tiers import pair_tiers
 from tierwise.session import checkpoint, shuffle_partitions
 
+# One row pairs up to this many features of a set with all the others.
+SLICE_FEATURES = 64
+
 
 def feature_sets(pairs: DataFrame) -> DataFrame:
     """Each user's ``features`` among ``pairs``, in ascending order."""
@@ -24,12 +27,16 @@ def shared_users(sets: DataFrame) -> DataFrame:
     """``users_both`` for each two features found together, and for each feature with itself.
 
     Users with the same set are counted first, so combinations are formed once per distinct set and
-    not once per user. The work then follows the variety of the product, not its audience.
+    not once per user. The work then follows the variety of the product, not its audience. A large
+    set is cut into slices, whose combinations are formed in different tasks.
     """
+    starts = F.sequence(F.lit(1), F.greatest(F.size("features"), F.lit(1)), F.lit(SLICE_FEATURES))
     return (
         sets.groupBy("features")
         .count()
-        .withColumn("feature_a", F.explode("features"))
+        .withColumn("start", F.explode(starts))
+        .repartition(shuffle_partitions(sets), "features", "start")
+        .withColumn("feature_a", F.explode(F.slice("features", "start", SLICE_FEATURES)))
         .withColumn("feature_b", F.explode("features"))
         .groupBy("feature_a", "feature_b")
         .agg(F.sum("count").alias("users_both"))
