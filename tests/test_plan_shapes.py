@@ -4,18 +4,18 @@ import re
 
 import pytest
 
-from tierwise.plans import jobs
+from tierwise.plans import TOPICS, jobs
 
-BATCH_TOPICS = ("reports", "activity", "adoption", "retention")
-BATCH_JOBS = [name for topic in BATCH_TOPICS for name in jobs(topic) if name != "publish_reports"]
+BATCH_TOPICS = [topic for topic in TOPICS if topic not in ("live", "measures")]
+BATCH_JOBS = [name for topic in BATCH_TOPICS for name in jobs(topic)]
 
 
 @pytest.fixture
 def plan_of(spark, awkward_dir, monkeypatch):
-    """The physical plans of a job's checkpoints and of its result, with broadcasting turned off."""
+    """The physical plans of a job's checkpoints, writes and result, with broadcasting off."""
     plans = []
     frame_type = type(spark.range(0))
-    checkpoint = frame_type.checkpoint
+    checkpoint, write = frame_type.checkpoint, frame_type.write.fget
 
     def record(rows):
         plans.append(rows._jdf.queryExecution().executedPlan().toString())
@@ -26,6 +26,7 @@ def plan_of(spark, awkward_dir, monkeypatch):
         return "\n".join(plans)
 
     monkeypatch.setattr(frame_type, "checkpoint", lambda rows: checkpoint(record(rows)))
+    monkeypatch.setattr(frame_type, "write", property(lambda rows: write(record(rows))))
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     yield plan
     spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
@@ -65,3 +66,21 @@ def test_a_core_report_scans_the_log_once_and_counts_before_it_shuffles(plan_of,
 def test_top_users_are_narrowed_down_before_a_feature_meets_in_one_task(plan_of):
     map_side = r"Exchange hashpartitioning\(feature#\d+, 8\).*\n.*WindowGroupLimit.*Partial"
     assert re.search(map_side, plan_of("top_users_per_feature"))
+
+
+@pytest.mark.parametrize(
+    ("name", "scans"),
+    [
+        ("usage_sessions", 1),
+        ("session_paths", 1),
+        ("workflow_funnel", 1),
+        ("usage_by_segment_at_time", 1),
+        ("churn_risk_model", 1),
+        ("publish_reports", 1),
+        ("use_number", 2),
+        ("approx_usage_percentiles", 2),
+    ],
+)
+def test_the_uses_are_scanned_no_more_often_than_needed(plan_of, name, scans):
+    plan = plan_of(name)
+    assert len(re.findall(r"FileScan parquet \[user_id#\d+,feature#\d+,event_time#", plan)) == scans
