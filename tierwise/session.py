@@ -76,6 +76,17 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def written(rows: DataFrame, folder: str) -> DataFrame:
+    """Store ``rows`` as a new Parquet table within ``folder``, and read them back.
+
+    Loops use this in place of `checkpoint`, which hands on Spark's size estimate. Each join
+    multiplies that estimate, and after a dozen passes the number alone no longer fits in memory.
+    """
+    path = f"{folder}/{uuid.uuid4().hex}"
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def shuffle_partitions(rows: DataFrame) -> int:
     """The number of tasks over which the session spreads a shuffle."""
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
