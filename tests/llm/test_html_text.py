@@ -67,6 +67,12 @@ def test_a_marked_article_keeps_its_headline_and_its_text_without_stop_words():
     assert main_text(page) == f"Title {code.strip()}"
 
 
+def test_wrappers_around_the_headline_are_no_clutter_if_the_page_has_no_other_prose():
+    page = f"<form><div class='content-sidebar'><div><h1>Title</h1><p>{FIRST}</div><aside>{SECOND}"
+    assert main_text(page) == f"Title {FIRST}"
+    assert main_text(f"<div id=header><h1>Mill Times</h1></div><p>{FIRST}") == FIRST
+
+
 @pytest.mark.parametrize(
     ("page", "text"),
     [

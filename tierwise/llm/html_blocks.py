@@ -2,8 +2,10 @@
 
 import re
 from collections import Counter
-from dataclasses import dataclass
+from collections.abc import Collection
+from dataclasses import dataclass, field
 from html.parser import HTMLParser
+from itertools import count
 
 # Elements without content.
 VOID_TAGS = frozenset(
@@ -41,6 +43,8 @@ IMPLIED_ENDS = {
     "tr": ("td", "th", "tr"),
 }
 
+# A headline inside more clutter elements than this belongs to them.
+_MAX_WRAPPERS = 4
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _HIDDEN_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 # Python refuses to convert a number of thousands of digits; eight are already beyond Unicode.
@@ -66,26 +70,43 @@ class Block:
 class _Element:
     tag: str = ""
     level: int = 0
-    clutter: bool = False
+    # The numbers of the outermost few elements that make this one clutter.
+    clutter: tuple[int, ...] = ()
     in_article: bool = False
     in_byline: bool = False
     in_heading: bool = False
     in_link: bool = False
 
 
-def blocks_of(html: str) -> tuple[list[Block], bool]:
-    """The non-empty blocks in page order, and whether the page marks an article or a main part.
+@dataclass
+class Page:
+    """A page's non-empty blocks in order, and whether it marks an article or a main part.
 
-    Character references are decoded, and each run of white space becomes one space.
+    ``wrappers`` numbers the elements that were taken for clutter although they hold a headline.
     """
-    parser = _BlockParser()
+
+    blocks: list[Block] = field(default_factory=list)
+    marks_article: bool = False
+    wrappers: set[int] = field(default_factory=set)
+
+
+def read_page(html: str, trusted: Collection[int] = ()) -> Page:
+    """Decode character references, and turn each run of white space into one space.
+
+    The ``trusted`` elements, from the ``wrappers`` of an earlier reading, are no clutter.
+    """
+    parser = _BlockParser(trusted)
     parser.feed(_LONG_REFERENCE.sub(r"&#\1", html))
     parser.close()
     parser.end_block()
-    return parser.blocks, parser.marks_article
+    return parser.page
 
 
-def _marked_as_clutter(attributes: dict[str, str | None]) -> bool:
+def _is_clutter(tag: str, attributes: dict[str, str | None]) -> bool:
+    if tag in CLUTTER_TAGS:
+        return True
+    if not attributes or tag in HEADING_TAGS:
+        return False
     if "hidden" in attributes or _HIDDEN_STYLE.search(attributes.get("style") or ""):
         return True
     names = " ".join(attributes.get(key) or "" for key in ("class", "id", "role")).split()
@@ -94,10 +115,10 @@ def _marked_as_clutter(attributes: dict[str, str | None]) -> bool:
 
 
 class _BlockParser(HTMLParser):
-    def __init__(self):
+    def __init__(self, trusted: Collection[int]):
         super().__init__()
-        self.blocks: list[Block] = []
-        self.marks_article = False
+        self.page = Page()
+        self._trusted, self._numbers = trusted, count()
         self._context = _Element()
         self._open, self._open_tags = [self._context], Counter()
         self._parts: list[str] = []
@@ -113,9 +134,12 @@ class _BlockParser(HTMLParser):
         while self._open[-1].tag in IMPLIED_ENDS.get(tag, ()):
             self._close(self._open[-1].tag)
         if tag not in VOID_TAGS:
-            self._open.append(self._element(tag, dict(attrs)))
+            element = self._element(tag, dict(attrs))
+            self._open.append(element)
             self._open_tags[tag] += 1
-            self.marks_article |= self._open[-1].in_article and not self._open[-1].clutter
+            self.page.marks_article |= element.in_article and not element.clutter
+            if tag == "h1":
+                self.page.wrappers.update(element.clutter)
 
     def handle_endtag(self, tag):
         if tag not in INLINE_TAGS:
@@ -139,7 +163,7 @@ class _BlockParser(HTMLParser):
         if words := "".join(self._parts).split():
             text, own = " ".join(words), self._context
             density = self._link_chars / (len(text) - len(words) + 1)
-            self.blocks.append(
+            self.page.blocks.append(
                 Block(text, density, own.in_article, own.in_heading, own.level, self._depth)
             )
             self._depth = own.level
@@ -153,16 +177,17 @@ class _BlockParser(HTMLParser):
         self._depth = min(self._depth, self._open[-1].level)
 
     def _element(self, tag: str, attributes: dict[str, str | None]) -> _Element:
-        parent = self._open[-1]
+        parent, number = self._open[-1], next(self._numbers)
         is_main = tag == "main" or attributes.get("role") == "main"
         is_article = is_main or tag == "article" or attributes.get("itemprop") == "articleBody"
         # An article's own header is clutter, but for the headline in it.
         in_byline = parent.in_byline or tag == "header" and parent.in_article and not parent.clutter
         if is_main or tag in ("html", "body") or in_byline and tag == "h1":
-            clutter = False
+            clutter = ()
+        elif _is_clutter(tag, attributes) and number not in self._trusted:
+            clutter = (*parent.clutter, number)[:_MAX_WRAPPERS]
         else:
-            marked = bool(attributes) and tag not in HEADING_TAGS and _marked_as_clutter(attributes)
-            clutter = parent.clutter or tag in CLUTTER_TAGS or marked
+            clutter = parent.clutter
         return _Element(
             tag,
             parent.level + (tag not in INLINE_TAGS),

@@ -8,13 +8,14 @@ Pomikálek, "Removing Boilerplate and Duplicate Content from Web Corpora" (2011)
 import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from itertools import compress
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tierwise.llm.corpus import text_or_empty
-from tierwise.llm.html_blocks import Block, blocks_of
+from tierwise.llm.html_blocks import Block, Page, read_page
 
 # Common function words of English, German, French and Spanish.
 STOP_WORDS = frozenset(
@@ -80,20 +81,29 @@ def extract_main_text(pages: DataFrame, rules: BlockRules = BlockRules()) -> Dat
 def main_text(html: str, rules: BlockRules = BlockRules()) -> str:
     """The blocks of a page that belong to its article, in order and joined by one space.
 
-    If the page marks its article, only the blocks in it compete. If no block is clearly prose, the
-    longest one that is not made of links stands in for prose.
+    If the page marks its article, only the blocks in it compete. A page without prose is read once
+    more if its headline lay in what seemed clutter, such as a form around the whole page. Failing
+    that, the longest block that is not made of links stands in for prose.
     """
-    blocks, marks_article = blocks_of(html)
-    labels = [block.in_article == marks_article and rules.label(block) for block in blocks]
+    page = read_page(html)
+    labels = _first_pass(page, rules)
+    if True not in labels and page.wrappers and not page.marks_article:
+        page = read_page(html, trusted=page.wrappers)
+        labels = _first_pass(page, rules)
     if True not in labels:
-        candidates = [
-            at
-            for at, block in enumerate(blocks)
-            if block.in_article == marks_article and block.link_density <= rules.max_link_density
-        ]
-        if candidates:
-            labels[max(candidates, key=lambda at: len(blocks[at].text))] = True
-    return " ".join(block.text for block, kept in zip(blocks, _inherit(blocks, labels)) if kept)
+        lengths = {
+            at: len(block.text)
+            for at, block in enumerate(page.blocks)
+            if block.in_article == page.marks_article
+            if block.link_density <= rules.max_link_density
+        }
+        if lengths:
+            labels[max(lengths, key=lengths.get)] = True
+    return " ".join(block.text for block in compress(page.blocks, _inherit(page.blocks, labels)))
+
+
+def _first_pass(page: Page, rules: BlockRules) -> list[Label]:
+    return [block.in_article == page.marks_article and rules.label(block) for block in page.blocks]
 
 
 def _inherit(blocks: Sequence[Block], labels: Sequence[Label]) -> Iterator[bool]:
