@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tierwise.llm.corpus import texts_of
-from tierwise.session import checkpoint, shuffle_partitions
+from tierwise.session import checkpoint, scratch_folder, shuffle_partitions, written
 
 BLOCK_BYTES = 4096
 # Values are sorted within this many buckets. Even a single bucket would give right names.
@@ -57,13 +57,14 @@ def document_identities(
 ) -> DataFrame:
     """Each ``doc_id`` with the ``level`` and ``name`` that it shares with exactly its copies."""
     values, finished = _blocks(texts_of(docs), block_bytes), []
-    for level in count():
-        names = _named(values, buckets)
-        whole = names.where("last = 0")
-        finished.append(whole.select("doc_id", F.lit(level).alias("level"), "name"))
-        values = checkpoint(_adjacent_pairs(names.where("last > 0")))
-        if values.isEmpty():
-            return reduce(DataFrame.union, finished)
+    with scratch_folder(docs.sparkSession, "name-pairs") as folder:
+        for level in count():
+            names = _named(values, buckets)
+            whole = names.where("last = 0")
+            finished.append(whole.select("doc_id", F.lit(level).alias("level"), "name"))
+            values = written(_adjacent_pairs(names.where("last > 0")), folder)
+            if values.isEmpty():
+                return reduce(DataFrame.union, finished)
 
 
 def _blocks(texts: DataFrame, size: int) -> DataFrame:
