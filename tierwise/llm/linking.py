@@ -18,15 +18,26 @@ from tierwise.session import checkpoint
 Matches = Callable[[int, np.ndarray], np.ndarray]
 # Prepares that test from the payloads of a cell.
 Matcher = Callable[[pa.Array], Matches]
+# Given some members, finds other groups for them in which all matching members still meet.
+Regroup = Callable[[DataFrame], DataFrame]
 
 # The load of a cell around a hub; a member's load is at least one.
 CELL_LOAD = 64
 # Strays are compared in slices this many times as large, since each slice travels repeatedly.
 _CELLS_PER_SLICE = 8
+# Up to this many slices of strays keep a group's work in proportion to its size.
+_FEW_SLICES = 4
+
+_SEAT = ["group", "cell", "doc_id", "anchored", "split_load"]
+_LINK = ["doc_id", "linked_id"]
 
 
 def spanning_links(
-    members: DataFrame, payloads: DataFrame, matcher: Matcher, cell_load: int = CELL_LOAD
+    members: DataFrame,
+    payloads: DataFrame,
+    matcher: Matcher,
+    cell_load: int = CELL_LOAD,
+    regroup: Regroup | None = None,
 ) -> DataFrame:
     """``doc_id`` and ``linked_id`` pairs that connect the same members as all matches would.
 
@@ -36,8 +47,30 @@ def spanning_links(
     A small group is one cell. A large one is dealt into many, and its most central member, the hub,
     joins each. Whatever connects to the hub in its own cell is *anchored*, and anchored members
     need not meet, so a group of near copies takes linear work. Only the *strays* that remain are
-    compared with the rest of their group, slice against slice, which loses no match.
+    compared with the rest of their group, slice against slice, which loses no match. Where strays
+    are so many that this would be quadratic, the group's members are handed to ``regroup``.
     """
+    linked = checkpoint(_link_cells(_hub_cells(members, cell_load), payloads, matcher))
+    split = linked.where(F.col("split_load").isNotNull())
+    sizes = checkpoint(_slice_counts(split, cell_load * _CELLS_PER_SLICE).where("strays > 0"))
+    links = linked.select(_LINK)
+    if sizes.isEmpty():
+        return links
+    mixed = sizes.where(F.col("strays") > _FEW_SLICES)
+    if regroup and not mixed.isEmpty():
+        regrouped = regroup(members.join(mixed, "group", "semi").drop("group").distinct())
+        links = linked.join(mixed, "group", "anti").select(_LINK)
+        links = links.union(spanning_links(regrouped, payloads, matcher, cell_load))
+        sizes = sizes.where(F.col("strays") <= _FEW_SLICES)
+    return links.union(_link_cells(_stray_cells(split, sizes), payloads, matcher).select(_LINK))
+
+
+def _dealt_among(count: Column) -> Column:
+    return F.pmod(F.xxhash64("group", "doc_id"), count)
+
+
+def _hub_cells(members: DataFrame, cell_load: int) -> DataFrame:
+    """Seat each member in one cell, and the hub of a split group in all of that group's cells."""
     groups = checkpoint(
         members.groupBy("group").agg(
             F.ceil(F.sum("load") / cell_load).alias("cells"),
@@ -48,40 +81,33 @@ def spanning_links(
         {"cell": _dealt_among(F.col("cells")), "anchored": F.col("doc_id") == F.col("hub")}
     )
     is_split = F.col("cells") > 1
-    columns = ["group", "cell", "doc_id", "anchored", "split_load"]
     hubs = dealt.where(is_split).select("group", "cell", "hub", F.lit(True), F.lit(None)).distinct()
     own = dealt.where(~(is_split & F.col("anchored")))
-    seats = own.withColumn("split_load", F.when(is_split, F.col("load"))).select(columns)
-    first = checkpoint(_link_cells(seats.union(hubs), payloads, matcher))
-
-    split = first.where(F.col("split_load").isNotNull())
-    if not split.where(~F.col("anchored")).isEmpty():
-        seats = _stray_cells(split, cell_load * _CELLS_PER_SLICE).select(columns)
-        first = first.union(_link_cells(seats, payloads, matcher))
-    return first.select("doc_id", "linked_id")
-
+    return own.withColumn("split_load", F.when(is_split, F.col("load"))).select(_SEAT).union(hubs)
 
-def _dealt_among(count: Column) -> Column:
-    return F.pmod(F.xxhash64("group", "doc_id"), count)
 
-
-def _stray_cells(members: DataFrame, slice_load: int) -> DataFrame:
-    """Seat each slice of strays with itself and with every other slice of its group."""
+def _slice_counts(members: DataFrame, slice_load: int) -> DataFrame:
+    """Per group: how many slices its ``strays`` fill, and how many the ``others``."""
 
     def slices(chosen: Column) -> Column:
         return F.ceil(F.sum(F.when(chosen, F.col("split_load")).otherwise(0)) / slice_load)
 
-    anchored, strays, others = F.col("anchored"), F.col("strays"), F.col("others")
-    sizes = members.groupBy("group").agg(
-        slices(~anchored).alias("strays"), slices(anchored).alias("others")
+    return members.groupBy("group").agg(
+        slices(~F.col("anchored")).alias("strays"), slices(F.col("anchored")).alias("others")
     )
+
+
+def _stray_cells(members: DataFrame, sizes: DataFrame) -> DataFrame:
+    """Seat each slice of strays with itself and with every other slice of its group."""
+    anchored, strays, others = F.col("anchored"), F.col("strays"), F.col("others")
     own = F.when(anchored, strays + _dealt_among(others)).otherwise(_dealt_among(strays))
     partners = F.when(anchored, strays).otherwise(strays + others)
     cell = F.least(own, F.col("partner")) * (strays + others) + F.greatest(own, F.col("partner"))
     return (
-        members.join(checkpoint(sizes.where(strays > 0)), "group")
+        members.join(sizes, "group")
         .withColumn("partner", F.explode(F.sequence(F.lit(0).cast("long"), partners - 1)))
-        .withColumns({"cell": cell, "split_load": F.lit(None).cast("double")})
+        .withColumns({"cell": cell, "split_load": F.lit(None)})
+        .select(_SEAT)
     )
 
 

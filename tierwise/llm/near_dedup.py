@@ -5,20 +5,24 @@
    enough for them to be similar, are connected into *neighbourhoods*.
 3. Within each neighbourhood the texts themselves are compared, exactly. Similar documents, directly
    or through others, form a class.
+
+A passage that very many different documents share fills a bucket with documents that are no copies.
+Such a bucket is not compared pair by pair; its members meet by their rarest shingles instead.
 """
 
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest, xxh3_128_digest
 
 from tierwise.llm import probminhash
-from tierwise.llm.arrays import slices
+from tierwise.llm.arrays import owners, row_sums, slices
 from tierwise.llm.components import connected_components
 from tierwise.llm.corpus import texts_of, without
 from tierwise.llm.linking import CELL_LOAD, Matches, spanning_links
@@ -97,7 +101,8 @@ def near_duplicates(
         )
     )
     bucketed = _shared_buckets(distinct, likeness)
-    plausible = spanning_links(bucketed, distinct.drop("fingerprint"), likeness.screen, cell_load)
+    regroup = partial(_rare_shingle_groups, texts, likeness)
+    plausible = spanning_links(bucketed, distinct, likeness.screen, cell_load, regroup)
     neighbours = connected_components(plausible).join(
         bucketed.select("doc_id", "centrality").distinct(), "doc_id"
     )
@@ -110,9 +115,8 @@ def near_duplicates(
             F.col("text").alias("payload"),
         )
     )
-    verified = spanning_links(
-        suspects.drop("payload"), suspects.select("doc_id", "payload"), likeness.verify, cell_load
-    )
+    members, payloads = suspects.drop("payload"), suspects.select("doc_id", "payload")
+    verified = spanning_links(members, payloads, likeness.verify, cell_load, regroup)
     classes = distinct.join(connected_components(verified), "doc_id", "left").select(
         "fingerprint", F.coalesce("component", "doc_id").alias("class_id")
     )
@@ -167,3 +171,41 @@ def _shared_buckets(signatures: DataFrame, likeness: Likeness) -> DataFrame:
     return by_document.select(
         F.explode("groups").alias("group"), "doc_id", "centrality", F.lit(1.0).alias("load")
     )
+
+
+def _rare_shingle_groups(texts: DataFrame, likeness: Likeness, members: DataFrame) -> DataFrame:
+    """Split documents into groups by their rarest shingles, without parting any similar pair.
+
+    Take the rarest shingle that two documents have in common. Neither can have more of its weight
+    in common than lies on that shingle and all commoner ones, and these two shares put a ceiling
+    on the similarity. Documents meet on a shingle only where the ceiling reaches the threshold,
+    which a passage among otherwise different text never does. Those that meet nobody are left out.
+    """
+    least = likeness.threshold - _ROUNDING
+
+    def explode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches):
+            bags = likeness.shingles(batch["text"])
+            row = owners(bags.bounds)
+            yield pa.record_batch(
+                {
+                    "doc_id": batch["doc_id"].take(row),
+                    "shingle": bags.elements.view(np.int64),
+                    "share": bags.counts / row_sums(bags.counts, bags.bounds)[row],
+                }
+            )
+
+    chosen = checkpoint(texts.join(members.hint("shuffle_hash"), "doc_id"))
+    shingles = chosen.mapInArrow(explode, "doc_id long, shingle long, share double")
+    shared = checkpoint(shingles.groupBy("shingle").count().where("count > 1"))
+    commonest_first = Window.partitionBy("doc_id").orderBy(F.desc("count"), "shingle")
+    rare = checkpoint(
+        shingles.join(shared, "shingle")
+        .select("doc_id", "shingle", F.sum("share").over(commonest_first).alias("share"))
+        .where(F.col("share") >= least)
+    )
+    best = checkpoint(rare.groupBy("shingle").agg(F.max(F.struct("share", "doc_id")).alias("best")))
+    ceiling = 1 / (1 / F.col("share") + 1 / F.col("best.share") - 1)
+    meetings = rare.join(best, "shingle").where(ceiling >= least)
+    groups = connected_components(meetings.withColumn("linked_id", F.col("best.doc_id")))
+    return chosen.join(groups, "doc_id").select(F.col("component").alias("group"), *members.columns)
