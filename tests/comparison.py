@@ -7,10 +7,10 @@ import duckdb
 from pyspark.sql import DataFrame
 
 from tierwise.plans import with_common_terms
-from tierwise.sources.tables import LAYOUTS
 
 SPARK_TYPES = {
     "BIGINT": "bigint",
+    "BOOLEAN": "boolean",
     "DATE": "date",
     "DOUBLE": "double",
     "TIMESTAMP": "timestamp_ntz",
@@ -25,9 +25,9 @@ UNROUNDED = {"conversion_probability", "expected_users"}
 def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     """An in-process database with a view for each input table."""
     database = duckdb.connect()
-    for name in LAYOUTS:
-        path = Path(data_dir, f"{name}.parquet")
-        database.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(name)
+    for path in Path(data_dir).glob("*.parquet"):
+        files = path / "*.parquet" if path.is_dir() else path
+        database.read_parquet(str(files)).create_view(path.stem)
     return database
 
 
