@@ -7,6 +7,7 @@ from itertools import combinations
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from tests.builders import frame, rows_of
 from tests.llm.corpora import ODD_TEXTS, corpus, edited, prose, stored, words_of
@@ -120,3 +121,8 @@ def test_components_of_long_paths_stars_and_cycles():
     links = [*zip(path, path[1:]), *((max(star), n) for n in star), *zip(cycle, cycle[1:] * 2)]
     found = connected_components(frame("doc_id long, linked_id long", links))
     assert rows_of(found) == smallest_connected(nodes, links)
+
+
+def test_a_chain_of_very_many_revisions_is_one_component(spark):
+    links = spark.range(50_000).select(F.col("id").alias("doc_id"), F.expr("id + 1 AS linked_id"))
+    assert rows_of(connected_components(links).groupBy("component").count()) == [(0, 50_001)]

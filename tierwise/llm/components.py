@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tierwise.session import checkpoint
+from tierwise.session import checkpoint, scratch_folder, written
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -12,28 +12,34 @@ def connected_components(links: DataFrame) -> DataFrame:
     ``links`` has ``doc_id`` and ``linked_id``. In every pass a node's parent is its smallest lower
     neighbour. The link to the parent jumps to the grandparent, and any other link moves to the
     parents of its two ends. The links never get more, and end as one star per component after
-    about logarithmically many passes. No node's neighbours are gathered: the parents are stored
-    before they are joined, so that Spark can split the joins at a node with very many links.
+    about logarithmically many passes. No node's neighbours are gathered.
     """
-    edges = _downward(links.withColumn("moved", F.lit(True)), "doc_id", "linked_id")
-    while not edges.where("moved").isEmpty():
-        parents = checkpoint(edges.groupBy("high").agg(F.min("low").alias("parent")))
-        both = edges.join(parents, "high").join(parents.toDF("low", "low_parent"), "low", "left")
-        to_parent = F.col("low") == F.col("parent")
-        moved = both.select(
-            F.when(to_parent, F.col("high")).otherwise(F.col("parent")).alias("one"),
-            F.coalesce("low_parent", "low").alias("other"),
-            (~to_parent | F.col("low_parent").isNotNull()).alias("moved"),
-        )
-        edges = _downward(moved, "one", "other")
-    centres = edges.select("low", F.col("low").alias("component")).distinct()
-    return edges.select("high", "low").union(centres).toDF("doc_id", "component")
-
-
-def _downward(links: DataFrame, one: str, other: str) -> DataFrame:
+    given = links.select("doc_id", "linked_id", F.lit(True)).toDF("one", "other", "moved")
+    with scratch_folder(links.sparkSession, "links") as folder:
+        edges = written(_downward(given), folder)
+        while not edges.where("moved").isEmpty():
+            edges = written(_downward(_moved(edges)), folder)
+        centres = edges.select("low", F.col("low").alias("component")).distinct()
+        return checkpoint(edges.select("high", "low").union(centres).toDF("doc_id", "component"))
+
+
+def _moved(edges: DataFrame) -> DataFrame:
+    """The ends of each link after one pass, and whether they ``moved``."""
+    # Stored first, so that Spark can split the joins at a node with very many links.
+    parents = checkpoint(edges.groupBy("high").agg(F.min("low").alias("parent")))
+    both = edges.join(parents, "high").join(parents.toDF("low", "low_parent"), "low", "left")
+    to_parent = F.col("low") == F.col("parent")
+    return both.select(
+        F.when(to_parent, F.col("high")).otherwise(F.col("parent")).alias("one"),
+        F.coalesce("low_parent", "low").alias("other"),
+        (~to_parent | F.col("low_parent").isNotNull()).alias("moved"),
+    )
+
+
+def _downward(links: DataFrame) -> DataFrame:
     """The distinct links between different nodes, each from its higher end to its lower."""
-    return checkpoint(
-        links.where(F.col(one) != F.col(other))
-        .groupBy(F.greatest(one, other).alias("high"), F.least(one, other).alias("low"))
+    return (
+        links.where("one != other")
+        .groupBy(F.greatest("one", "other").alias("high"), F.least("one", "other").alias("low"))
         .agg(F.max("moved").alias("moved"))
     )
