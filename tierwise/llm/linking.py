@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tierwise.llm.arrays import bounds_of, owners
+from tierwise.operators.skew import repeat_rows
 from tierwise.session import checkpoint
 
 # Given a member of a cell and some others, by position: which of them match it?
@@ -27,8 +28,10 @@ CELL_LOAD = 64
 _CELLS_PER_SLICE = 8
 # Up to this many slices of strays keep a group's work in proportion to its size.
 _FEW_SLICES = 4
+# One task copies a hub for so many of its cells.
+_HUB_COPIES = 256
 
-_SEAT = ["group", "cell", "doc_id", "anchored", "split_load"]
+_SEAT = ["group", "cell", "doc_id", "anchored", "split_load", "payload"]
 _LINK = ["doc_id", "linked_id"]
 
 
@@ -50,7 +53,7 @@ def spanning_links(
     compared with the rest of their group, slice against slice, which loses no match. Where strays
     are so many that this would be quadratic, the group's members are handed to ``regroup``.
     """
-    linked = checkpoint(_link_cells(_hub_cells(members, cell_load), payloads, matcher))
+    linked = checkpoint(_link_cells(_hub_cells(members, payloads, cell_load), matcher))
     split = linked.where(F.col("split_load").isNotNull())
     sizes = checkpoint(_slice_counts(split, cell_load * _CELLS_PER_SLICE).where("strays > 0"))
     links = linked.select(_LINK)
@@ -62,28 +65,36 @@ def spanning_links(
         links = linked.join(mixed, "group", "anti").select(_LINK)
         links = links.union(spanning_links(regrouped, payloads, matcher, cell_load))
         sizes = sizes.where(F.col("strays") <= _FEW_SLICES)
-    return links.union(_link_cells(_stray_cells(split, sizes), payloads, matcher).select(_LINK))
+    return links.union(_link_cells(_stray_cells(split, payloads, sizes), matcher).select(_LINK))
 
 
 def _dealt_among(count: Column) -> Column:
     return F.pmod(F.xxhash64("group", "doc_id"), count)
 
 
-def _hub_cells(members: DataFrame, cell_load: int) -> DataFrame:
-    """Seat each member in one cell, and the hub of a split group in all of that group's cells."""
+def _hub_cells(members: DataFrame, payloads: DataFrame, cell_load: int) -> DataFrame:
+    """Seat each member in one cell, and the hub of a split group in all of that group's cells.
+
+    A hub fetches its payload once and is copied afterwards, so that it is no hot key in the join.
+    """
     groups = checkpoint(
         members.groupBy("group").agg(
             F.ceil(F.sum("load") / cell_load).alias("cells"),
             F.max(F.struct("centrality", "doc_id"))["doc_id"].alias("hub"),
         )
     )
-    dealt = members.join(groups, "group").withColumns(
-        {"cell": _dealt_among(F.col("cells")), "anchored": F.col("doc_id") == F.col("hub")}
+    is_split, is_hub = F.col("cells") > 1, F.col("doc_id") == F.col("hub")
+    seat = {
+        "cell": _dealt_among(F.col("cells")),
+        "anchored": is_hub,
+        "split_load": F.when(is_split, F.col("load")),
+    }
+    dealt = members.join(groups, "group").where(~(is_split & is_hub)).withColumns(seat)
+    hubs = groups.where(is_split).withColumnRenamed("hub", "doc_id").join(payloads, "doc_id")
+    copies = repeat_rows(hubs, "cells", _HUB_COPIES).withColumns(
+        {"cell": F.col("copy") - 1, "anchored": F.lit(True), "split_load": F.lit(None)}
     )
-    is_split = F.col("cells") > 1
-    hubs = dealt.where(is_split).select("group", "cell", "hub", F.lit(True), F.lit(None)).distinct()
-    own = dealt.where(~(is_split & F.col("anchored")))
-    return own.withColumn("split_load", F.when(is_split, F.col("load"))).select(_SEAT).union(hubs)
+    return dealt.join(payloads, "doc_id").select(_SEAT).union(copies.select(_SEAT))
 
 
 def _slice_counts(members: DataFrame, slice_load: int) -> DataFrame:
@@ -97,7 +108,7 @@ def _slice_counts(members: DataFrame, slice_load: int) -> DataFrame:
     )
 
 
-def _stray_cells(members: DataFrame, sizes: DataFrame) -> DataFrame:
+def _stray_cells(members: DataFrame, payloads: DataFrame, sizes: DataFrame) -> DataFrame:
     """Seat each slice of strays with itself and with every other slice of its group."""
     anchored, strays, others = F.col("anchored"), F.col("strays"), F.col("others")
     own = F.when(anchored, strays + _dealt_among(others)).otherwise(_dealt_among(strays))
@@ -105,13 +116,14 @@ def _stray_cells(members: DataFrame, sizes: DataFrame) -> DataFrame:
     cell = F.least(own, F.col("partner")) * (strays + others) + F.greatest(own, F.col("partner"))
     return (
         members.join(sizes, "group")
+        .join(payloads, "doc_id")
         .withColumn("partner", F.explode(F.sequence(F.lit(0).cast("long"), partners - 1)))
         .withColumns({"cell": cell, "split_load": F.lit(None)})
         .select(_SEAT)
     )
 
 
-def _link_cells(seats: DataFrame, payloads: DataFrame, matcher: Matcher) -> DataFrame:
+def _link_cells(seats: DataFrame, matcher: Matcher) -> DataFrame:
     """Link each seat to a root in its cell. The seats of split groups are all returned."""
 
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -135,8 +147,7 @@ def _link_cells(seats: DataFrame, payloads: DataFrame, matcher: Matcher) -> Data
 
     seat = F.struct("doc_id", "anchored", F.col("split_load").cast("double"), "payload")
     return (
-        seats.join(payloads, "doc_id")
-        .groupBy("group", "cell")
+        seats.groupBy("group", "cell")
         .agg(F.sort_array(F.collect_list(seat)).alias("seats"))
         .mapInArrow(
             link, "group long, doc_id long, linked_id long, anchored boolean, split_load double"
