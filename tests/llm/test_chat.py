@@ -9,10 +9,11 @@ from hypothesis import strategies as st
 
 from tests.builders import frame, rows_of
 from tests.llm.corpora import ODD_TEXTS, prose, token_ids
-from tierwise.llm.chat import Budget, format_conversations, plan_windows
+from tierwise.llm.chat import Budget, format_conversations, format_sections, plan_windows
 from tierwise.llm.chat_template import read_turns, render
 from tierwise.llm.corpus import read_table
 from tierwise.llm.jobs import conversation_digests
+from tierwise.session import shuffle_partitions
 
 TURNS = "conv_id long, turn long, role string, text string"
 TRICKY = st.lists(st.sampled_from([*"<|>\\n\n", "<|im_end|>", "<|im_start|>"])).map("".join)
@@ -66,7 +67,7 @@ def test_a_later_window_repeats_the_system_turn_and_history_outside_the_mask():
 
 def test_sample_conversations_are_read_back_whole(spark, medium_dir):
     turns = read_table(spark, medium_dir, "conversations")
-    digests = rows_of(conversation_digests(format_conversations(turns)))
+    digests = rows_of(conversation_digests(format_sections(turns)))
     assert {row[:5] for row in digests} == set(plain_digests(rows_of(turns)))
     assert any(row[-1] > 1 for row in digests)
 
@@ -82,9 +83,25 @@ def test_odd_rows_and_a_conversation_of_many_sections_are_read_back_whole():
         (None, 0, "assistant", "nobody's"),
     ]
     random.Random(1).shuffle(rows)
+    sections = format_sections(frame(TURNS, rows), Budget(150), section_turns=16)
+    assert {row[:5] for row in rows_of(conversation_digests(sections))} == set(plain_digests(rows))
     windows = format_conversations(frame(TURNS, rows), Budget(150), section_turns=16)
-    assert {row[:5] for row in rows_of(conversation_digests(windows))} == set(plain_digests(rows))
     for window in windows.where("conv_id = 1 AND first_turn > 0").collect():
         assert next(read_turns(window.text)) == ("system", "be brief")
         assert (window.repeated_turns, window.over_budget) == (3, False)
     assert rows_of(windows.where("over_budget"), "conv_id") == [(2,), (2,)]
+
+
+def test_long_conversations_get_the_same_windows_whether_or_not_they_are_spread_over_tasks():
+    said = [("system", "s"), *((("user", "assistant")[n % 2], prose(n, n % 7)) for n in range(40))]
+    copies = shuffle_partitions(frame(TURNS, [])) + 3
+    rows = [(conv_id, at, *turn) for conv_id in range(copies) for at, turn in enumerate(said)]
+    windows = format_conversations(frame(TURNS, rows), Budget(100), section_turns=16)
+    alike = windows.groupBy(windows.drop("conv_id").columns).count()
+    assert {count for (count,) in rows_of(alike, "count")} == {copies}
+
+
+def test_usual_conversations_are_formatted_in_one_shuffle_and_one_pass(spark, small_dir):
+    windows = format_conversations(read_table(spark, small_dir, "conversations"))
+    plan = windows._jdf.queryExecution().executedPlan().toString()
+    assert (plan.count("Exchange"), plan.count("ArrowEvalPython")) == (1, 1)

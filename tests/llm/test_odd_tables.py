@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tests.builders import frame, rows_of
 from tierwise.llm import quality
-from tierwise.llm.chat import format_conversations
+from tierwise.llm.chat import format_sections
 from tierwise.llm.corpus import distinct_documents
 from tierwise.llm.decontamination import screen_corpus
 from tierwise.llm.exact_dedup import exact_duplicates
@@ -79,5 +79,5 @@ def test_an_empty_table_gives_an_empty_result(name):
 @pytest.mark.parametrize(("rows", "turns"), [([], []), (ROWS, [(None, 2), (1, 2), (2, 2), (3, 1)])])
 def test_every_row_is_a_turn(rows, turns):
     columns = {"conv_id": F.col("doc_id"), "turn": F.lit(0), "role": F.lit(None), "total": F.lit(7)}
-    windows = format_conversations(with_clashes(rows).withColumns(columns))
-    assert rows_of(conversation_digests(windows), "conv_id", "n_turns") == turns
+    sections = format_sections(with_clashes(rows).withColumns(columns))
+    assert rows_of(conversation_digests(sections), "conv_id", "n_turns") == turns

@@ -8,25 +8,26 @@ mask, so a model is trained on each assistant text exactly once.
 from bisect import bisect_left, bisect_right
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import partial
 from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema
+from pyspark.sql.pandas.types import from_arrow_type
 
 from tierwise.llm.arrays import ROW_BYTES, chunks
 from tierwise.llm.chat_template import MARKUP_TOKENS, escape, escape_role, render
 from tierwise.llm.corpus import text_or_empty
 from tierwise.llm.tokens import ENCODE_BYTES, share_encoder
+from tierwise.operators.skew import heavy_keys
 
 # A task holds this many turns of one conversation at most, besides their history.
 SECTION_TURNS = 1024
 
-_WINDOWS = pa.schema(
+_WINDOW = pa.struct(
     {
-        "conv_id": pa.int64(),
         "first_turn": pa.int64(),
         "repeated_turns": pa.int32(),
         "text": pa.string(),
@@ -85,6 +86,20 @@ def format_conversations(
     A null role or text is empty, and the rows without a ``conv_id`` are one conversation. Only an
     opening system turn is retained.
     """
+    sections = format_sections(turns, budget, vocabulary, section_turns)
+    return sections.select("conv_id", F.inline("windows"))
+
+
+def format_sections(
+    turns: DataFrame,
+    budget: Budget = Budget(),
+    vocabulary: str | None = None,
+    section_turns: int = SECTION_TURNS,
+) -> DataFrame:
+    """The ``windows`` of :func:`format_conversations`, in one row per ``conv_id`` and ``section``.
+
+    A section has up to ``section_turns`` new turns, and is ``whole`` if there is no other.
+    """
     if budget.history_turns > section_turns:
         raise ValueError("The history must not be longer than a section.")
     encoder = share_encoder(turns.sparkSession, vocabulary)
@@ -92,20 +107,34 @@ def format_conversations(
     def count_tokens(texts: Iterator[str]) -> np.ndarray:
         return np.diff(encoder.value.encode(pa.array(texts, pa.string()))[1])
 
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for some in chunks(batch["bytes"].to_numpy(), ENCODE_BYTES // 2):
-                sections = batch[some].to_pylist()
-                flat = [turn for section in sections for turn in section["turns"]]
-                tokens = count_tokens(escape_role(turn["role"]) for turn in flat)
-                tokens += count_tokens(escape(turn["text"]) for turn in flat) + MARKUP_TOKENS
-                for turn, count in zip(flat, tokens.tolist()):
-                    turn["tokens"] = count
-                windows = [window for section in sections for window in _windows(section, budget)]
-                yield pa.RecordBatch.from_pylist(windows, _WINDOWS)
+    def windows_of(sections: list[dict]) -> pa.Array:
+        flat = [turn for section in sections for turn in section["turns"]]
+        tokens = count_tokens(escape_role(turn["role"]) for turn in flat)
+        tokens += count_tokens(escape(turn["text"]) for turn in flat) + MARKUP_TOKENS
+        for turn, count in zip(flat, tokens.tolist()):
+            turn["tokens"] = count
+        return pa.array([list(_windows(own, budget)) for own in sections], pa.list_(_WINDOW))
 
-    sections = _sections(_numbered(turns, section_turns), budget.history_turns, section_turns)
-    return sections.mapInArrow(cut, from_arrow_schema(_WINDOWS))
+    @F.arrow_udf(from_arrow_type(pa.list_(_WINDOW)))
+    def cut(sections: pa.Array, sizes: pa.Array) -> pa.Array:
+        runs = chunks(sizes.to_numpy(), ENCODE_BYTES // 2)
+        return pa.concat_arrays([windows_of(sections[run].to_pylist()) for run in runs])
+
+    rows = turns.select(
+        F.col("conv_id").cast("long").alias("conv_id"),
+        "turn",
+        text_or_empty("role").alias("role"),
+        text_or_empty().alias("text"),
+    )
+    in_sections = partial(_sections, history_turns=budget.history_turns, size=section_turns)
+    is_heavy = heavy_keys(rows.groupBy("conv_id").count(), ["conv_id"], "count", section_turns)
+    if is_heavy is None:
+        sections = in_sections(_numbered(rows))
+    else:
+        heavy = in_sections(_numbered_in_stretches(rows.where(is_heavy), section_turns))
+        sections = in_sections(_numbered(rows.where(~is_heavy))).union(heavy)
+    windows = cut(F.struct("turns", "own"), "bytes").alias("windows")
+    return sections.select("conv_id", "section", "whole", windows)
 
 
 def _windows(section: dict, budget: Budget) -> Iterator[dict]:
@@ -122,7 +151,6 @@ def _windows(section: dict, budget: Budget) -> Iterator[dict]:
             written += len(head) + len(text) + len(tail)
         used = sum(tokens[at] for at in (*repeated, *new))
         yield {
-            "conv_id": section["conv_id"],
             "first_turn": turns[new.start]["position"],
             "repeated_turns": len(repeated),
             "text": "".join(parts),
@@ -132,19 +160,29 @@ def _windows(section: dict, budget: Budget) -> Iterator[dict]:
         }
 
 
-def _numbered(turns: DataFrame, stretch_turns: int) -> DataFrame:
+def _rank_within(*keys: str) -> Column:
+    in_order = Window.partitionBy(*keys).orderBy(F.asc_nulls_last("turn"), "role", "text")
+    return F.row_number().over(in_order).cast("long") - 1
+
+
+def _numbered(rows: DataFrame) -> DataFrame:
     """Each turn with its ``position`` among the ``total`` of its conversation.
 
+    This is the only shuffle of these turns: their sections and windows stay in the same task.
+    """
+    total = F.count("*").over(Window.partitionBy("conv_id"))
+    return rows.withColumns({"position": _rank_within("conv_id"), "total": total})
+
+
+def _numbered_in_stretches(rows: DataFrame, stretch_turns: int) -> DataFrame:
+    """The same for the longest conversations, each of which is numbered by many tasks.
+
     Turns are sorted within stretches of turn numbers, and only the stretches' counts are added up
-    across a conversation, so that a very long one is numbered by many tasks.
+    across a conversation.
     """
-    rows = turns.select(
-        F.struct(F.col("conv_id").cast("long").alias("id")).alias("conversation"),
-        F.coalesce(F.floor(F.col("turn") / stretch_turns), F.lit(2**63 - 1)).alias("stretch"),
-        "turn",
-        text_or_empty("role").alias("role"),
-        text_or_empty().alias("text"),
-    )
+    stretch = F.coalesce(F.floor(F.col("turn") / stretch_turns), F.lit(2**63 - 1))
+    # Inside a struct, a null id joins like any other.
+    rows = rows.withColumns({"conversation": F.struct("conv_id"), "stretch": stretch})
     keys, whole = ["conversation", "stretch"], Window.partitionBy("conversation")
     counts = rows.groupBy(keys).count()
     stretches = counts.select(
@@ -152,21 +190,18 @@ def _numbered(turns: DataFrame, stretch_turns: int) -> DataFrame:
         (F.sum("count").over(whole.orderBy("stretch")) - F.col("count")).alias("earlier"),
         F.sum("count").over(whole).alias("total"),
     )
-    in_order = Window.partitionBy(*keys).orderBy(F.asc_nulls_last("turn"), "role", "text")
-    position = F.col("earlier") + F.row_number().over(in_order) - 1
-    return rows.join(stretches, keys).withColumn("position", position)
+    return rows.join(stretches, keys).withColumn("position", F.col("earlier") + _rank_within(*keys))
 
 
-def _sections(numbered: DataFrame, history_turns: int, section_turns: int) -> DataFrame:
-    """Runs of turns, each after the system turn and the history for its first window."""
+def _sections(numbered: DataFrame, history_turns: int, size: int) -> DataFrame:
+    """Runs of ``size`` turns, each after the system turn and the history for its first window."""
     position, last = F.col("position"), F.col("total") - 1
     is_system = (position == 0) & (F.col("role") == "system")
     needed_until = F.when(is_system, last).otherwise(F.least(position + history_turns, last))
-    home = F.floor(position / section_turns)
-    sections = F.sequence(home, F.floor(needed_until / section_turns))
+    home = F.floor(position / size)
     return (
-        numbered.withColumn("section", F.explode(sections))
-        .groupBy(F.col("conversation.id").alias("conv_id"), "section")
+        numbered.withColumn("section", F.explode(F.sequence(home, F.floor(needed_until / size))))
+        .groupBy("conv_id", "section", (last < size).alias("whole"))
         .agg(
             F.sort_array(F.collect_list(F.struct("position", "role", "text"))).alias("turns"),
             F.count_if(home == F.col("section")).alias("own"),

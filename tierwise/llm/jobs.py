@@ -136,10 +136,11 @@ def contamination_report(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def conversation_digests(windows: DataFrame) -> DataFrame:
+def conversation_digests(sections: DataFrame) -> DataFrame:
     """Read each conversation back from its windows, and digest its turns and its loss-masked text.
 
-    A digest is sequential, so one task reads a conversation's windows, as a stream and in order.
+    ``sections`` come from `format_sections`. A digest is sequential, so one task reads all those of
+    a long conversation, as a stream and in order. Any other is read where it is.
     """
 
     def digest(conv_id: int | None, own: Iterator[dict]) -> dict:
@@ -164,8 +165,10 @@ def conversation_digests(windows: DataFrame) -> DataFrame:
         while some := list(islice(digests, 1024)):
             yield pa.RecordBatch.from_pylist(some, _CONVERSATION_DIGESTS)
 
-    in_order = windows.repartition("conv_id").sortWithinPartitions("conv_id", "first_turn")
-    return in_order.mapInArrow(read_back, from_arrow_schema(_CONVERSATION_DIGESTS))
+    gathered = sections.where(~F.col("whole")).repartition("conv_id")
+    in_order = sections.where("whole").union(gathered.sortWithinPartitions("conv_id", "section"))
+    windows = in_order.select("conv_id", F.inline("windows"))
+    return windows.mapInArrow(read_back, from_arrow_schema(_CONVERSATION_DIGESTS))
 
 
 def sql_statement(job: Callable[..., DataFrame]) -> str | None:
