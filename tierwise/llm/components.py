@@ -11,35 +11,42 @@ def connected_components(links: DataFrame) -> DataFrame:
 
     ``links`` has ``doc_id`` and ``linked_id``. In every pass a node's parent is its smallest lower
     neighbour. The link to the parent jumps to the grandparent, and any other link moves to the
-    parents of its two ends. The links never get more, and end as one star per component after
-    about logarithmically many passes. No node's neighbours are gathered.
+    parents of its two ends. The links never get more, and after about logarithmically many passes
+    each component is a star: a node with a parent has no other link. No node's neighbours are
+    gathered.
     """
-    given = links.select("doc_id", "linked_id", F.lit(True)).toDF("one", "other", "moved")
+    ends = links.select("doc_id", "linked_id").toDF("one", "other")
     with scratch_folder(links.sparkSession, "links") as folder:
-        edges = written(_downward(given), folder)
-        while not edges.where("moved").isEmpty():
-            edges = written(_downward(_moved(edges)), folder)
-        centres = edges.select("low", F.col("low").alias("component")).distinct()
-        return checkpoint(edges.select("high", "low").union(centres).toDF("doc_id", "component"))
-
-
-def _moved(edges: DataFrame) -> DataFrame:
-    """The ends of each link after one pass, and whether they ``moved``."""
-    # Stored first, so that Spark can split the joins at a node with very many links.
-    parents = checkpoint(edges.groupBy("high").agg(F.min("low").alias("parent")))
-    both = edges.join(parents, "high").join(parents.toDF("low", "low_parent"), "low", "left")
-    to_parent = F.col("low") == F.col("parent")
-    return both.select(
-        F.when(to_parent, F.col("high")).otherwise(F.col("parent")).alias("one"),
-        F.coalesce("low_parent", "low").alias("other"),
-        (~to_parent | F.col("low_parent").isNotNull()).alias("moved"),
-    )
+        while True:
+            edges = written(_downward(ends), folder)
+            # Stored first, so that Spark can split the joins at a node with very many links.
+            nodes = checkpoint(_nodes(edges))
+            children = nodes.where(F.col("parent") < F.col("doc_id"))
+            if children.where("links > 1").isEmpty():
+                return nodes.select("doc_id", F.col("parent").alias("component"))
+            ends = _moved(edges, children.drop("links"))
 
 
-def _downward(links: DataFrame) -> DataFrame:
+def _downward(ends: DataFrame) -> DataFrame:
     """The distinct links between different nodes, each from its higher end to its lower."""
+    ordered = F.greatest("one", "other").alias("high"), F.least("one", "other").alias("low")
+    return ends.where("one != other").select(*ordered).distinct()
+
+
+def _nodes(edges: DataFrame) -> DataFrame:
+    """Each node's number of ``links``, and its ``parent``: itself if no neighbour is lower."""
     return (
-        links.where("one != other")
-        .groupBy(F.greatest("one", "other").alias("high"), F.least("one", "other").alias("low"))
-        .agg(F.max("moved").alias("moved"))
+        edges.select(F.explode(F.array("high", "low")).alias("doc_id"), "low")
+        .groupBy("doc_id")
+        .agg(F.min("low").alias("parent"), F.count("*").alias("links"))
+    )
+
+
+def _moved(edges: DataFrame, parents: DataFrame) -> DataFrame:
+    """The ends of each link after one pass."""
+    hooked = edges.join(parents.toDF("high", "parent"), "high")
+    to_parent = F.col("low") == F.col("parent")
+    return hooked.join(parents.toDF("low", "low_parent"), "low", "left").select(
+        F.when(to_parent, F.col("high")).otherwise(F.col("parent")).alias("one"),
+        F.coalesce("low_parent", "low").alias("other"),
     )
