@@ -73,6 +73,38 @@ def test_wrappers_around_the_headline_are_no_clutter_if_the_page_has_no_other_pr
     assert main_text(f"<div id=header><h1>Mill Times</h1></div><p>{FIRST}") == FIRST
 
 
+@pytest.mark.parametrize(
+    "layout",
+    [
+        "<div class='content-sidebar-wrap'>{teaser}<article>{story}</article>{comments}</div>",
+        "{teaser}<article class='post comments-open'>{story}</article>{comments}",
+    ],
+)
+def test_a_marked_article_is_found_under_names_that_suggest_clutter(layout):
+    page = layout.format(
+        teaser=f"<aside><article><h2>Also</h2><p>{SECOND}</article></aside>",
+        story=f"<h2>Title</h2><p>{FIRST}",
+        comments=f"<div id=comments><article><h2>Re</h2><p>{SECOND} {SECOND}</article></div>",
+    )
+    assert main_text(page) == f"Title {FIRST}"
+
+
+def test_a_wrapped_article_wins_against_other_prose_only_with_the_headline_and_more_text():
+    def page(heading, story):
+        return f"<div class=sidebar-right><article>{heading}<p>{story}</article></div><p>{SECOND}"
+
+    assert main_text(page("<h1>Title</h1>", FIRST * 2)) == f"Title {FIRST * 2}"
+    assert main_text(page("<h1>Title</h1>", "Read on.")) == SECOND
+    assert main_text(page("<h2>Title</h2>", FIRST * 2)) == SECOND
+
+
+def test_teasers_marked_as_articles_do_not_hide_an_unmarked_story():
+    teaser = "<article><h3><a href='/next'>Another mill</a></h3><p>Read on.</p></article>"
+    story = f"<div><h1>Title</h1><p>{FIRST}</p></div>"
+    assert main_text(f"<body>{story}<div>{teaser * 3}</div>") == f"Title {FIRST}"
+    assert main_text(f"<article><p>Brief.</p></article><div>{SECOND}</div>") == "Brief."
+
+
 @pytest.mark.parametrize(
     ("page", "text"),
     [

@@ -83,17 +83,20 @@ class Page:
     """A page's non-empty blocks in order, and whether it marks an article or a main part.
 
     ``wrappers`` numbers the elements that were taken for clutter although they hold a headline.
+    ``buried`` has the headings of marked articles that lie in clutter, each as its tag and the
+    numbers of those elements.
     """
 
     blocks: list[Block] = field(default_factory=list)
     marks_article: bool = False
     wrappers: set[int] = field(default_factory=set)
+    buried: list[tuple[str, tuple[int, ...]]] = field(default_factory=list)
 
 
 def read_page(html: str, trusted: Collection[int] = ()) -> Page:
     """Decode character references, and turn each run of white space into one space.
 
-    The ``trusted`` elements, from the ``wrappers`` of an earlier reading, are no clutter.
+    The ``trusted`` elements, by their numbers in an earlier reading, are no clutter.
     """
     parser = _BlockParser(trusted)
     parser.feed(_LONG_REFERENCE.sub(r"&#\1", html))
@@ -140,6 +143,9 @@ class _BlockParser(HTMLParser):
             self.page.marks_article |= element.in_article and not element.clutter
             if tag == "h1":
                 self.page.wrappers.update(element.clutter)
+            is_buried = element.in_article and element.clutter and not self._open_tags["aside"]
+            if tag in ("h1", "h2") and is_buried:
+                self.page.buried.append((tag, element.clutter))
 
     def handle_endtag(self, tag):
         if tag not in INLINE_TAGS:

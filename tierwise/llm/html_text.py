@@ -6,7 +6,7 @@ Pomikálek, "Removing Boilerplate and Duplicate Content from Web Corpora" (2011)
 """
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Collection, Iterator, Sequence
 from dataclasses import dataclass
 from itertools import compress
 
@@ -81,15 +81,45 @@ def extract_main_text(pages: DataFrame, rules: BlockRules = BlockRules()) -> Dat
 def main_text(html: str, rules: BlockRules = BlockRules()) -> str:
     """The blocks of a page that belong to its article, in order and joined by one space.
 
-    If the page marks its article, only the blocks in it compete. A page without prose is read once
-    more if its headline lay in what seemed clutter, such as a form around the whole page. Failing
-    that, the longest block that is not made of links stands in for prose.
+    If the page marks its article, only the blocks in it compete, unless they are mere teasers.
+
+    What seemed clutter may wrap the article, as a form around the whole page does. A page without
+    prose is therefore read once more, trusting the elements around its headline. So is a page whose
+    main headline heads a marked article in there, and then the longer reading counts.
     """
     page = read_page(html)
     labels = _first_pass(page, rules)
-    if True not in labels and page.wrappers and not page.marks_article:
-        page = read_page(html, trusted=page.wrappers)
-        labels = _first_pass(page, rules)
+    text = _second_pass(page, labels, rules)
+    if page.marks_article or not (page.wrappers or page.buried):
+        return text
+    tag, wrappers = min(page.buried, key=lambda own: (own[0], len(own[1])), default=("", ()))
+
+    def read_trusting(elements: Collection[int]) -> str:
+        unwrapped = read_page(html, elements)
+        return _second_pass(unwrapped, _first_pass(unwrapped, rules), rules)
+
+    if True not in labels:
+        return read_trusting(page.wrappers.union(wrappers))
+    return max(text, read_trusting(wrappers), key=len) if tag == "h1" else text
+
+
+def _first_pass(page: Page, rules: BlockRules) -> list[Label]:
+    """Marked articles without prose that open with a link are teasers, and yield to other prose."""
+
+    def labels(marked: bool) -> list[Label]:
+        return [block.in_article == marked and rules.label(block) for block in page.blocks]
+
+    own = labels(page.marks_article)
+    opening = next((block for block in page.blocks if block.in_article), None)
+    if True not in own and opening and opening.link_density > rules.max_link_density:
+        if True in (unmarked := labels(False)):
+            return unmarked
+    return own
+
+
+def _second_pass(page: Page, labels: Sequence[Label], rules: BlockRules) -> str:
+    """Without any prose, the longest block that is not made of links stands in for it."""
+    labels = list(labels)
     if True not in labels:
         lengths = {
             at: len(block.text)
@@ -102,10 +132,6 @@ def main_text(html: str, rules: BlockRules = BlockRules()) -> str:
     return " ".join(block.text for block in compress(page.blocks, _inherit(page.blocks, labels)))
 
 
-def _first_pass(page: Page, rules: BlockRules) -> list[Label]:
-    return [block.in_article == page.marks_article and rules.label(block) for block in page.blocks]
-
-
 def _inherit(blocks: Sequence[Block], labels: Sequence[Label]) -> Iterator[bool]:
     """Settle each undecided block by the decided block before or after it, whichever is nearer.
 
