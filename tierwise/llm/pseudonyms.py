@@ -8,6 +8,7 @@ different values never do, with no lookup table and no shuffle. Whoever has the
 import re
 from collections.abc import Callable, Sequence
 from datetime import date, timedelta
+from ipaddress import IPv6Address
 from math import prod
 from string import ascii_lowercase, ascii_uppercase, digits
 
@@ -18,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tierwise.llm.feistel import Permutation
+from tierwise.llm.written_dates import DAY_PATTERN, MONTH_PATTERN, DateLayout
 
 # Dates outside these years are not taken for personal data.
 FIRST_DATE, LAST_DATE = date(1900, 1, 1), date(2099, 12, 31)
@@ -39,6 +41,10 @@ def _in_layout(value: str, new_digits: str) -> str:
     return re.sub(r"\d", lambda _: next(supply), value)
 
 
+def _cased_like(value: str, moved: str) -> str:
+    return "".join(new.upper() if old in ascii_uppercase else new for old, new in zip(value, moved))
+
+
 def _permuted(move: Move, tweak: str, value: str, alphabets: Sequence[str] = ()) -> str:
     """Another string with each character from its given alphabet, or else from its own class."""
     alphabets = [*alphabets, *(_ALPHABETS.get(char, char) for char in value[len(alphabets) :])]
@@ -115,17 +121,36 @@ def _ip_address(move: Move, value: str) -> str | None:
     return ".".join(str(ord(part)) for part in moved)
 
 
-def _date_in(layout: str) -> Callable[[Move, str], str | None]:
+def _hexadecimal(move: Move, value: str) -> str | None:
+    """Digits stay digits and letters stay letters. Without any digit it is a word, as in code."""
+    if not _digits(value):
+        return None
+    plain = value.lower()
+    alphabets = ["abcdef" if char.isalpha() else _ALPHABETS.get(char, char) for char in plain]
+    return _cased_like(value, _permuted(move, "hexadecimal", plain, alphabets))
+
+
+def _ipv6_address(move: Move, value: str) -> str | None:
+    try:
+        IPv6Address(value)
+    except ValueError:
+        return None
+    return _hexadecimal(move, value)
+
+
+def _date_in(order: str, first_day: int = 1) -> Callable[[Move, str], str | None]:
+    """A date moves on until it can be written like the old one, which fixed widths do at once."""
+    layout = DateLayout(order, first_day)
+
     def replace(move: Move, value: str) -> str | None:
-        fields = dict(zip(re.findall(r"\w", layout), map(int, re.findall(r"\d+", value))))
-        try:
-            day = date(fields["Y"], fields["m"], fields["d"])
-        except ValueError:
+        day = layout.read(value)
+        if day is None or not FIRST_DATE <= day <= LAST_DATE:
             return None
-        if not FIRST_DATE <= day <= LAST_DATE:
-            return None
-        rank = move("date", (LAST_DATE - FIRST_DATE).days + 1, (day - FIRST_DATE).days)
-        return (FIRST_DATE + timedelta(rank)).strftime(layout)
+        rank = (day - FIRST_DATE).days
+        while True:
+            rank = move("date", (LAST_DATE - FIRST_DATE).days + 1, rank)
+            if moved := layout.write_like(value, FIRST_DATE + timedelta(rank)):
+                return moved
 
     return replace
 
@@ -134,8 +159,7 @@ def _email(move: Move, value: str) -> str:
     """All but the top-level domain moves, in the same way whatever the case of its letters."""
     address, dot, ending = value.rpartition(".")
     moved = _permuted(move, f"email {ending.lower()}", address.encode().lower().decode())
-    cased = (new.upper() if old in ascii_uppercase else new for old, new in zip(address, moved))
-    return "".join(cased) + dot + ending
+    return _cased_like(address, moved) + dot + ending
 
 
 def _access_key(move: Move, value: str) -> str:
@@ -147,6 +171,7 @@ def _secret(move: Move, value: str) -> str:
     return "".join(_permuted(move, "secret", part) for part in parts)
 
 
+_SLASHED_DATE = r"\d\d?(?:/\d\d?/|-\d\d?-)\d{4}"
 # Each kind of value: its pattern, and what gives its pseudonym, or none if it fails validation.
 # Where several patterns match at one place, the first valid one counts.
 FORMATS = {
@@ -154,9 +179,14 @@ FORMATS = {
     "access_key": (r"A[KS]IA[0-9A-Z]{16}|gh[pousr]_[0-9A-Za-z]{36}", _access_key),
     "iban": (r"[A-Z]{2}\d\d(?:[0-9A-Z]{11,30}|(?: [0-9A-Z]{4}){3,7}(?: \d{1,3})?)", _iban),
     "ip_address": (r"(?<!\d\.)\d{1,3}(?:\.\d{1,3}){3}(?!\.\d)", _ip_address),
-    "iso_date": (r"\d{4}-\d\d-\d\d", _date_in("%Y-%m-%d")),
-    "dotted_date": (r"\d\d\.\d\d\.\d{4}", _date_in("%d.%m.%Y")),
-    "slashed_date": (r"\d\d/\d\d/\d{4}", _date_in("%m/%d/%Y")),
+    "ipv6_address": (r"[0-9A-Fa-f]{4}(?:::?[0-9A-Fa-f]{1,4}){1,7}", _ipv6_address),
+    "mac_address": (r"[0-9A-Fa-f]{2}(?::[0-9A-Fa-f]{2}){5}", _hexadecimal),
+    "iso_date": (r"\d{4}(?:-\d\d-|/\d\d/)\d\d", _date_in("ymd")),
+    "dotted_date": (r"(?<!\d\.)\d\d?\.\d\d?\.\d{4}", _date_in("dmy")),
+    "slashed_date": (_SLASHED_DATE, _date_in("mdy")),
+    "day_first_date": (_SLASHED_DATE, _date_in("dmy", first_day=13)),
+    "day_month_date": (rf"{DAY_PATTERN}[ -]{MONTH_PATTERN}[ -]\d{{4}}", _date_in("dmy")),
+    "month_day_date": (rf"{MONTH_PATTERN}\.? {DAY_PATTERN},? \d{{4}}", _date_in("mdy")),
     "ssn": (r"\d{3}-\d\d-\d{4}", _ssn),
     "card": (r"\d{13,19}|\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{4,5}", _card),
     "phone": (
@@ -172,8 +202,9 @@ _PATTERNS = {
 }
 # A secret is known only by the name that it is assigned to.
 _SECRET_NAMES = "password|passwd|secret|token|api[_-]?key"
+_SECRET = r"[\w+/=!@#$%^*~-]{7,}[\w+/=-]"
 _CANDIDATE = re.compile(
-    rf"""(?<![0-9A-Za-z])(?:(?i:{_SECRET_NAMES})["']? ?[=:] ?["']?(?P<secret>[\w+/=-]{{8,}})|"""
+    rf"""(?<![0-9A-Za-z])(?:(?i:{_SECRET_NAMES})["']? ?[=:] ?["']?(?P<secret>{_SECRET})|"""
     + "|".join(pattern.pattern for pattern in _PATTERNS.values())
     + ")",
     re.ASCII,
@@ -213,9 +244,11 @@ def pseudonymise(docs: DataFrame, key: bytes) -> DataFrame:
     """Every row, with pseudonyms in its ``text`` and their ``spans`` as kind, start and end.
 
     Pseudonyms are as long as the values they replace, so the spans, in code points, suit both
-    texts. A value that fails its validation is left alone. Rows are handled one by one, so repeated
-    rows and null ids stay as they are. A null text stays null and has no spans. An existing
-    ``spans`` column is replaced.
+    texts. A date therefore stays linked wherever it is written alike, and across those layouts of
+    fixed width that can hold any date. A value that fails its validation is left alone.
+
+    Rows are handled one by one, so repeated rows and null ids stay as they are. A null text stays
+    null and has no spans. An existing ``spans`` column is replaced.
     """
     return _rewritten(docs, key, 1)
 
