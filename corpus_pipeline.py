@@ -9,6 +9,7 @@ repeated id is one document.
 """
 
 import argparse
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,8 +21,11 @@ from tierwise.llm.line_dedup import drop_recurring_lines
 from tierwise.llm.near_dedup import drop_near_duplicates
 from tierwise.llm.packing import assemble_sequences, cut_documents, pack_pieces
 from tierwise.llm.quality import drop_poor_documents, fit_quality, measure_documents
+from tierwise.llm.stage_results import StageResults
 from tierwise.session import build_session, new_work_folder
 
+INPUTS = ("documents", "labels", "benchmark")
+
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what a classifier rejects that was fitted on the corpus folder's labelled documents."""
@@ -63,23 +67,25 @@ def run(spark: SparkSession, sf_dir: str, work_dir: str | None = None) -> DataFr
     """Apply all stages to the folder's ``documents``, and return the last one's rows.
 
     Each result is written as Parquet under ``work_dir`` and read back for the next stage. The
-    default is a new folder under ``spark.checkpoint.dir``.
+    default is a new folder under ``spark.checkpoint.dir``. Given the folder of a run that was
+    stopped, it goes on after the last finished stage, unless the corpus is no longer the same.
     """
-    work_dir = work_dir or new_work_folder(spark, "corpus")
     docs = read_table(spark, sf_dir, "documents")
+    results = StageResults(spark, work_dir or new_work_folder(spark, "corpus"))
+    results.claim([f"{sf_dir}/{table}.parquet" for table in INPUTS])
     for name, stage in STAGES:
-        stage(spark, docs, sf_dir).write.parquet(f"{work_dir}/{name}")
-        docs = spark.read.parquet(f"{work_dir}/{name}")
+        docs = results.get(name, partial(stage, spark, docs, sf_dir))
     return docs
 
 
 def main() -> None:
     parser = argparse.ArgumentParser(description=__doc__.partition("\n")[0])
     parser.add_argument("corpus", help="folder with the tables documents, labels and benchmark")
-    parser.add_argument("out", help="new folder for each stage's result and the padded sequences")
+    parser.add_argument("out", help="folder for each stage's result and the padded sequences")
     arguments = parser.parse_args()
-    packed = run(build_session(), arguments.corpus, arguments.out)
-    assemble_sequences(packed).write.parquet(f"{arguments.out}/sequences")
+    spark = build_session()
+    packed = run(spark, arguments.corpus, arguments.out)
+    StageResults(spark, arguments.out).get("sequences", partial(assemble_sequences, packed))
 
 
 if __name__ == "__main__":

@@ -1,10 +1,12 @@
 """The corpus pipeline from end to end, and each stage on odd input."""
 
 import pytest
+from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 import corpus_pipeline
 from tests.builders import rows_of
+from tests.faults import Stopped
 from tests.llm.corpora import stored, token_ids, words_of
 from tests.llm.test_decontamination import plain_hits, windows_of
 from tests.llm.test_near_dedup import plain_classes
@@ -31,6 +33,31 @@ def test_each_stage_does_its_job_on_what_the_last_one_kept(spark, medium_dir, tm
     assert len(clean) < len(distinct) < len(good)
 
 
+def test_a_stopped_run_goes_on_after_its_last_finished_stage(
+    spark, small_dir, medium_dir, tmp_path, monkeypatch
+):
+    def run(data_dir, **stages):
+        monkeypatch.setattr(corpus_pipeline, "STAGES", list(stages.items()))
+        return corpus_pipeline.run(spark, data_dir, str(tmp_path))
+
+    def shout(spark, docs, sf_dir):
+        return docs.withColumn("text", F.concat("text", F.lit("!")))
+
+    def fail_while_writing(spark, docs, sf_dir):
+        return docs.withColumn("text", F.raise_error("made-up failure").cast("string"))
+
+    def never_again(spark, docs, sf_dir):
+        raise Stopped
+
+    with pytest.raises(PySparkException, match="made-up failure"):
+        run(small_dir, first=shout, second=fail_while_writing)
+    resumed = run(small_dir, first=never_again, second=shout)
+    texts = stored(small_dir, "documents", "doc_id")
+    assert rows_of(resumed, "doc_id", "text") == sorted((i, f"{t}!!") for i, t in texts.items())
+    with pytest.raises(ValueError, match="another corpus"):
+        run(medium_dir, first=shout, second=shout)
+
+
 @pytest.mark.parametrize("rows", [[], ROWS], ids=["empty", "odd"])
 @pytest.mark.parametrize(("name", "stage"), corpus_pipeline.STAGES)
 def test_a_stage_takes_empty_and_odd_tables(spark, small_dir, name, stage, rows):
