@@ -7,12 +7,13 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
-from tierwise.llm.arrays import binary_rows, bounds_of, flat_bytes
+from tierwise.llm.arrays import binary_rows, bounds_of, flat_bytes, row_sums
 
 DEFAULT_VOCABULARY = "byte_bpe_50k.json"
 TOKEN_ID = np.dtype("<u4")
@@ -21,6 +22,10 @@ ENCODE_BYTES = 8 << 20
 # A worker forgets its encoded words once they take this much memory.
 MEMORY_BYTES = 48 << 20
 
+# New words that are encoded in one call, and that are joined into one of its texts.
+_BATCH, _JOINED = 4096, 128
+# How a byte-level vocabulary spells a space.
+_SPACE = "Ġ"
 # First bytes of the UTF-8 characters among which there is white space or a control character.
 _MAY_BE_SPACE = (*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3)
 
@@ -58,13 +63,22 @@ class Encoder:
             and isinstance(splitter, ByteLevel)
             and splitter.use_regex
             and not splitter.add_prefix_space
-            and not any(set(" \n.,") & set(token.content) or token.rstrip for token in added)
+            and self._tokenizer.token_to_id(_SPACE) is not None
+            and not any({*" \n.,", _SPACE} & {*token.content} or token.rstrip for token in added)
         ):
             return None
         opens = np.ones(256, bool)
         opens[[*_MAY_BE_SPACE, *(token.content.encode()[0] for token in added)]] = False
         return opens
 
+    @cached_property
+    def _is_spaced(self) -> np.ndarray:
+        """For each id, whether its token starts with a space."""
+        vocabulary = self._tokenizer.get_vocab()
+        spaced = np.zeros(max(vocabulary.values()) + 1, bool)
+        spaced[[number for token, number in vocabulary.items() if token.startswith(_SPACE)]] = True
+        return spaced
+
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, and each text's bounds in them."""
         data, edges = flat_bytes(texts)
@@ -79,15 +93,39 @@ class Encoder:
     def _ids_of(self, words: pa.Array) -> pa.Array:
         if self._words.nbytes + self._ids.nbytes > MEMORY_BYTES:
             self._forget()
-        known = len(self._words)
-        # Codes go by first appearance, so the known words keep theirs and the new ones follow.
-        coded = pa.concat_arrays([self._words, words]).dictionary_encode()
-        new = coded.dictionary[known:]
-        learnt = [self._encode_new(new[at : at + 4096]) for at in range(0, len(new), 4096)]
-        self._words, self._ids = coded.dictionary, pa.concat_arrays([self._ids, *learnt])
-        return self._ids.take(coded.indices[known:])
-
-    def _encode_new(self, words: pa.Array) -> pa.Array:
+        coded = words.dictionary_encode()
+        # The many remembered words are looked up among these few, which keeps the hash table small.
+        codes = pc.index_in(self._words, coded.dictionary)
+        places = np.full(len(coded.dictionary), -1)
+        places[codes.drop_null()] = np.flatnonzero(codes.is_valid())
+        new = np.flatnonzero(places < 0)
+        plain = self._are_plain(coded.dictionary.take(new))
+        for own, encode in ((new[plain], self._encode_joined), (new[~plain], self._encode_each)):
+            places[own] = len(self._words) + np.arange(len(own))
+            unknown = coded.dictionary.take(own)
+            learnt = [encode(unknown[at : at + _BATCH]) for at in range(0, len(own), _BATCH)]
+            self._ids = pa.concat_arrays([self._ids, *learnt])
+            self._words = pa.concat_arrays([self._words, unknown])
+        return self._ids.take(places).take(coded.indices)
+
+    def _are_plain(self, words: pa.Array) -> np.ndarray:
+        """Which words have one space only, at their start, where any text may be cut."""
+        plain = np.zeros(len(words), bool)
+        if self._opens_word is not None:
+            data, bounds = flat_bytes(words)
+            is_space = data == ord(" ")
+            own = np.flatnonzero((row_sums(is_space, bounds) == 1) & (np.diff(bounds) > 1))
+            plain[own] = is_space[bounds[own]] & self._opens_word[data[bounds[own] + 1]]
+        return plain
+
+    def _encode_joined(self, words: pa.Array) -> pa.Array:
+        """Encode plain words as a few long texts, which is faster, and part them at the spaces."""
+        data, bounds = flat_bytes(words)
+        joined = binary_rows(data, np.append(bounds[:-1:_JOINED], bounds[-1]))
+        ids = flat_bytes(self._encode_each(joined))[0].view(TOKEN_ID)
+        return binary_rows(ids, np.append(np.flatnonzero(self._is_spaced[ids]), len(ids)))
+
+    def _encode_each(self, words: pa.Array) -> pa.Array:
         texts = [word.decode(errors="replace") for word in words.to_pylist()]
         encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         ids = [encoding.ids for encoding in encodings]
