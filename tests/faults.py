@@ -1,10 +1,12 @@
-"""Stop a job at its most delicate moment."""
+"""Stop a job at its most delicate moment, or take away what its executors hold."""
 
 from collections.abc import Iterator
 from contextlib import contextmanager
 from itertools import count
 from unittest.mock import patch
 
+from pyspark.sql import DataFrameWriter, SparkSession
+
 from tierwise import TableStore
 
 
@@ -26,3 +28,29 @@ def stop_at_commit(number: int = 1, after: bool = False) -> Iterator[None]:
 
     with patch.object(TableStore, "_publish", interrupted):
         yield
+
+
+def lose_executor(spark: SparkSession) -> None:
+    """Forget what goes with an executor: all shuffle output and all cached blocks."""
+    environment = spark._jvm.org.apache.spark.SparkEnv.get()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    for cached in spark._jsc.getPersistentRDDs():
+        environment.blockManager().master().removeRdd(cached, True)
+
+
+@contextmanager
+def losing_executors(spark: SparkSession) -> Iterator[None]:
+    """Lose the executor after every checkpoint and after every Parquet folder that is written."""
+
+    def with_loss(owner: type, name: str):
+        method = getattr(owner, name)
+
+        def then_lose(*arguments, **options):
+            result = method(*arguments, **options)
+            lose_executor(spark)
+            return result
+
+        return patch.object(owner, name, then_lose)
+
+    with with_loss(type(spark.range(0)), "checkpoint"), with_loss(DataFrameWriter, "parquet"):
+        yield
