@@ -3,6 +3,7 @@
 import pytest
 
 from tests.builders import rows_of
+from tests.faults import lose_executor, losing_executors
 from tests.llm.corpora import corpus, edited, prose
 from tests.llm.test_odd_tables import BY_DOCUMENT
 
@@ -13,25 +14,11 @@ TEXTS = [
 ]
 
 
-def lose_executor(spark):
-    environment = spark._jvm.org.apache.spark.SparkEnv.get()
-    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
-    for cached in spark._jsc.getPersistentRDDs().values():
-        cached.unpersist(True)
-
-
 @pytest.mark.parametrize("name", BY_DOCUMENT)
-def test_a_loss_after_every_checkpoint_changes_no_row(spark, monkeypatch, name):
-    docs = corpus(TEXTS)
-    expected, checkpoint = rows_of(BY_DOCUMENT[name](docs)), type(docs).checkpoint
-
-    def checkpoint_then_lose(rows):
-        kept = checkpoint(rows)
-        lose_executor(spark)
-        return kept
-
-    monkeypatch.setattr(type(docs), "checkpoint", checkpoint_then_lose)
-    result = BY_DOCUMENT[name](docs)
-    assert sorted(map(tuple, result.collect())) == expected
+def test_a_loss_after_every_stored_step_changes_no_row(spark, name):
+    expected = rows_of(BY_DOCUMENT[name](corpus(TEXTS)))
+    with losing_executors(spark):
+        result = BY_DOCUMENT[name](corpus(TEXTS))
+    assert rows_of(result) == expected
     lose_executor(spark)
-    assert sorted(map(tuple, result.collect())) == expected
+    assert rows_of(result) == expected
