@@ -4,11 +4,13 @@ import hashlib
 import random
 from collections import defaultdict
 
+import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
 from tests.builders import frame, rows_of
 from tests.llm.corpora import ODD_TEXTS, prose, token_ids
+from tierwise.llm import chat
 from tierwise.llm.chat import Budget, format_conversations, format_sections, plan_windows
 from tierwise.llm.chat_template import read_turns, render
 from tierwise.llm.corpus import read_table
@@ -105,3 +107,19 @@ def test_usual_conversations_are_formatted_in_one_shuffle_and_one_pass(spark, sm
     windows = format_conversations(read_table(spark, small_dir, "conversations"))
     plan = windows._jdf.queryExecution().executedPlan().toString()
     assert (plan.count("Exchange"), plan.count("ArrowEvalPython")) == (1, 1)
+
+
+@pytest.mark.parametrize(
+    ("turn", "text"),
+    [("0L", "string(id)"), ("bigint(null)", "'same'"), ("id * 1000000", "'same'")],
+    ids=["one number", "identical rows", "sparse numbers"],
+)
+def test_a_long_conversation_is_spread_evenly_however_its_turns_are_numbered(spark, turn, text):
+    turns = spark.range(4000, numPartitions=40).selectExpr(
+        "bigint(null) AS conv_id", f"{turn} AS turn", "'assistant' AS role", f"{text} AS text"
+    )
+    tasks = shuffle_partitions(turns)
+    sizes = rows_of(chat._numbered_in_stretches(turns).groupBy("stretch").count(), "count")
+    assert len(sizes) == tasks and max(sizes)[0] < 2 * 4000 / tasks
+    digests = rows_of(conversation_digests(format_sections(turns, section_turns=100)))
+    assert [row[:5] for row in digests] == list(plain_digests(rows_of(turns)))

@@ -22,6 +22,7 @@ from tierwise.llm.chat_template import MARKUP_TOKENS, escape, escape_role, rende
 from tierwise.llm.corpus import text_or_empty
 from tierwise.llm.tokens import ENCODE_BYTES, share_encoder
 from tierwise.operators.skew import heavy_keys
+from tierwise.session import checkpoint, shuffle_partitions
 
 # A task holds this many turns of one conversation at most, besides their history.
 SECTION_TURNS = 1024
@@ -131,7 +132,7 @@ def format_sections(
     if is_heavy is None:
         sections = in_sections(_numbered(rows))
     else:
-        heavy = in_sections(_numbered_in_stretches(rows.where(is_heavy), section_turns))
+        heavy = in_sections(_numbered_in_stretches(rows.where(is_heavy)))
         sections = in_sections(_numbered(rows.where(~is_heavy))).union(heavy)
     windows = cut(F.struct("turns", "own"), "bytes").alias("windows")
     return sections.select("conv_id", "section", "whole", windows)
@@ -160,9 +161,8 @@ def _windows(section: dict, budget: Budget) -> Iterator[dict]:
         }
 
 
-def _rank_within(*keys: str) -> Column:
-    in_order = Window.partitionBy(*keys).orderBy(F.asc_nulls_last("turn"), "role", "text")
-    return F.row_number().over(in_order).cast("long") - 1
+def _turn_order() -> list[Column]:
+    return [F.asc_nulls_last("turn"), F.asc("role"), F.asc("text")]
 
 
 def _numbered(rows: DataFrame) -> DataFrame:
@@ -170,27 +170,38 @@ def _numbered(rows: DataFrame) -> DataFrame:
 
     This is the only shuffle of these turns: their sections and windows stay in the same task.
     """
-    total = F.count("*").over(Window.partitionBy("conv_id"))
-    return rows.withColumns({"position": _rank_within("conv_id"), "total": total})
+    whole = Window.partitionBy("conv_id")
+    position = F.row_number().over(whole.orderBy(*_turn_order())).cast("long") - 1
+    return rows.withColumns({"position": position, "total": F.count("*").over(whole)})
 
 
-def _numbered_in_stretches(rows: DataFrame, stretch_turns: int) -> DataFrame:
+def _numbered_in_stretches(rows: DataFrame) -> DataFrame:
     """The same for the longest conversations, each of which is numbered by many tasks.
 
-    Turns are sorted within stretches of turn numbers, and only the stretches' counts are added up
-    across a conversation.
+    The ordered turns are cut into even stretches, however sparse or repeated their numbers are,
+    and only the stretches' counts are added up across a conversation.
     """
-    stretch = F.coalesce(F.floor(F.col("turn") / stretch_turns), F.lit(2**63 - 1))
-    # Inside a struct, a null id joins like any other.
-    rows = rows.withColumns({"conversation": F.struct("conv_id"), "stretch": stretch})
-    keys, whole = ["conversation", "stretch"], Window.partitionBy("conversation")
-    counts = rows.groupBy(keys).count()
+    # The split that a row was read from parts even identical rows.
+    order = ["conv_id", *_turn_order(), "split"]
+    # Stored, since Spark draws the cuts from a sample and both readings below must share them.
+    rows = checkpoint(
+        rows.withColumn("split", F.spark_partition_id())
+        .repartitionByRange(shuffle_partitions(rows), *order)
+        .sortWithinPartitions(*order)
+        .withColumn("row", F.monotonically_increasing_id())
+        .withColumn("stretch", F.struct("conv_id", F.spark_partition_id().alias("task")))
+    )
+    counts = rows.groupBy("stretch").agg(F.count("*").alias("turns"), F.min("row").alias("first"))
+    whole = Window.partitionBy("stretch.conv_id")
+    earlier = F.sum("turns").over(whole.orderBy("first")) - F.col("turns")
     stretches = counts.select(
-        *keys,
-        (F.sum("count").over(whole.orderBy("stretch")) - F.col("count")).alias("earlier"),
-        F.sum("count").over(whole).alias("total"),
+        "stretch",
+        (earlier - F.col("first")).alias("shift"),
+        F.sum("turns").over(whole).alias("total"),
     )
-    return rows.join(stretches, keys).withColumn("position", F.col("earlier") + _rank_within(*keys))
+    # No more conversations are heavy than there are tasks, so stretches are at most twice as many.
+    numbered = rows.join(F.broadcast(stretches), "stretch")
+    return numbered.withColumn("position", F.col("row") + F.col("shift"))
 
 
 def _sections(numbered: DataFrame, history_turns: int, size: int) -> DataFrame:
