@@ -80,3 +80,11 @@ def test_ten_words_of_an_item_condemn_a_document_and_nine_do_not():
     without_id = frame(ITEMS, [(None, " ".join(words))])
     assert rows_of(drop_contaminated(docs, without_id), "doc_id") == [(0,)]
     assert drop_contaminated(docs, frame(ITEMS, [])).count() == 2
+
+
+def test_repetitive_and_repeated_items_match_a_repetitive_document_once(tmp_path):
+    index = write_index(corpus(["ha ho " * 100_000, "ha ho"]), f"{tmp_path}/index")
+    items = frame(ITEMS, [*[(1, "ho ha " * 50_000)] * 3, (2, "ha ho " * 5)])
+    matches = find_matches(index, items)
+    assert rows_of(matches) == [(0, "1", 0, 200_000, True), (0, "2", 0, 200_000, True)]
+    assert find_matches(index, frame(ITEMS, [(1, None), (2, "...")])).isEmpty()

@@ -164,7 +164,11 @@ def _item_blocks(benchmark: DataFrame, limit: int) -> Iterator[list[tuple[str |
 
 @dataclass(frozen=True)
 class _Windows:
-    """A block of items as codes into its vocabulary, and each window's item and place in them."""
+    """A block of items as codes into its vocabulary, and each window's item and place in them.
+
+    A window that recurs within an item is listed once. Otherwise a repetitive item and a repetitive
+    document would meet as often as the product of their lengths.
+    """
 
     item_ids: pa.Array
     vocabulary: pa.Array
@@ -181,7 +185,13 @@ class _Windows:
         windows = np.maximum(sizes - width + 1, sizes > 0)
         item = np.repeat(np.arange(len(items)), windows)
         first, length = ranges(words.bounds[:-1], windows), np.minimum(sizes, width)[item]
-        return cls(item_ids, coded.dictionary, coded.indices.to_numpy(), item, first, length)
+        codes = coded.indices.to_numpy()
+        names = item_ids.dictionary_encode(null_encoding="encode").indices.to_numpy()[item]
+        for offset in range(width):
+            word = np.where(offset < length, codes.take(first + offset, mode="clip") + 1, 0)
+            names = np.unique_inverse(names.astype(np.int64) << 32 | word).inverse_indices
+        new = np.sort(np.unique(names, return_index=True)[1])
+        return cls(item_ids, coded.dictionary, codes, item[new], first[new], length[new])
 
 
 class _Segment:
