@@ -19,7 +19,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tierwise.llm.feistel import Permutation
-from tierwise.llm.written_dates import DAY_PATTERN, MONTH_PATTERN, DateLayout
+from tierwise.llm.written_dates import (
+    ENGLISH_MONTHS,
+    FRENCH_MONTHS,
+    GERMAN_MONTHS,
+    SPANISH_MONTHS,
+    DateLayout,
+)
 
 # Dates outside these years are not taken for personal data.
 FIRST_DATE, LAST_DATE = date(1900, 1, 1), date(2099, 12, 31)
@@ -101,13 +107,13 @@ def _phone(move: Move, value: str) -> str | None:
 
 def _ssn(move: Move, value: str) -> str | None:
     """Areas run from 1 to 899 without 666, groups from 1 to 99 and serials from 1 to 9999."""
-    area, group, serial = map(int, value.split("-"))
+    area, group, serial = map(int, re.split("[ -]", value))
     if not (0 < area < 900 and area != 666 and group and serial):
         return None
     rank = ((area - 1 - (area > 666)) * 99 + group - 1) * 9999 + serial - 1
     rest, serial = divmod(move("ssn", 898 * 99 * 9999, rank), 9999)
     area, group = divmod(rest, 99)
-    return f"{area + 1 + (area >= 665):03}-{group + 1:02}-{serial + 1:04}"
+    return _in_layout(value, f"{area + 1 + (area >= 665):03}{group + 1:02}{serial + 1:04}")
 
 
 def _ip_address(move: Move, value: str) -> str | None:
@@ -138,9 +144,11 @@ def _ipv6_address(move: Move, value: str) -> str | None:
     return _hexadecimal(move, value)
 
 
-def _date_in(order: str, first_day: int = 1) -> Callable[[Move, str], str | None]:
+def _date_in(
+    order: str, months: Sequence[str] = (), first_day: int = 1
+) -> Callable[[Move, str], str | None]:
     """A date moves on until it can be written like the old one, which fixed widths do at once."""
-    layout = DateLayout(order, first_day)
+    layout = DateLayout(order, months, first_day)
 
     def replace(move: Move, value: str) -> str | None:
         day = layout.read(value)
@@ -172,6 +180,11 @@ def _secret(move: Move, value: str) -> str:
 
 
 _SLASHED_DATE = r"\d\d?(?:/\d\d?/|-\d\d?-)\d{4}"
+_ENGLISH_DAY = r"\d\d?(?:st|nd|rd|th)?"
+_ENGLISH, _GERMAN, _FRENCH, _SPANISH = (
+    f"(?:{'|'.join(months)})"
+    for months in (ENGLISH_MONTHS, GERMAN_MONTHS, FRENCH_MONTHS, SPANISH_MONTHS)
+)
 # Each kind of value: its pattern, and what gives its pseudonym, or none if it fails validation.
 # Where several patterns match at one place, the first valid one counts.
 FORMATS = {
@@ -185,10 +198,16 @@ FORMATS = {
     "dotted_date": (r"(?<!\d\.)\d\d?\.\d\d?\.\d{4}", _date_in("dmy")),
     "slashed_date": (_SLASHED_DATE, _date_in("mdy")),
     "day_first_date": (_SLASHED_DATE, _date_in("dmy", first_day=13)),
-    "day_month_date": (rf"{DAY_PATTERN}[ -]{MONTH_PATTERN}[ -]\d{{4}}", _date_in("dmy")),
-    "month_day_date": (rf"{MONTH_PATTERN}\.? {DAY_PATTERN},? \d{{4}}", _date_in("mdy")),
-    "ssn": (r"\d{3}-\d\d-\d{4}", _ssn),
-    "card": (r"\d{13,19}|\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{4,5}", _card),
+    "day_month_date": (
+        rf"{_ENGLISH_DAY}[ -]{_ENGLISH}[ -]\d{{4}}",
+        _date_in("dmy", ENGLISH_MONTHS),
+    ),
+    "month_day_date": (rf"{_ENGLISH}\.? {_ENGLISH_DAY},? \d{{4}}", _date_in("mdy", ENGLISH_MONTHS)),
+    "german_date": (rf"\d\d?\. {_GERMAN} \d{{4}}", _date_in("dmy", GERMAN_MONTHS)),
+    "french_date": (rf"(?:1er|\d\d?) {_FRENCH} \d{{4}}", _date_in("dmy", FRENCH_MONTHS)),
+    "spanish_date": (rf"\d\d? de {_SPANISH} de \d{{4}}", _date_in("dmy", SPANISH_MONTHS)),
+    "ssn": (r"\d{3}(?:-\d\d-| \d\d )\d{4}", _ssn),
+    "card": (r"\d{13,19}|\d{4}(?:[ .-]\d{4}){3}|\d{4}[ .-]\d{6}[ .-]\d{4,5}", _card),
     "phone": (
         r"(?:\+1[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}"
         r"|\+\d{8,15}|\+\d{1,3}(?:[ -]\d{1,8}){1,5}",

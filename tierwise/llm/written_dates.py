@@ -1,28 +1,39 @@
 """Read a date from text, and write another date in just the same way."""
 
 import re
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
 
-# The English names of the months.
-MONTHS = (
-    "January February March April May June July August September October November December"
+# The names of the months in four languages. The English ones are followed by their short forms.
+ENGLISH_MONTHS = (
+    "January February March April May June July August September October November December "
+    "Jan Feb Mar Apr May Jun Jul Aug Sep Oct Nov Dec"
+).split()
+GERMAN_MONTHS = (
+    "Januar Februar März April Mai Juni Juli August September Oktober November Dezember"
+).split()
+FRENCH_MONTHS = (
+    "janvier février mars avril mai juin juillet août septembre octobre novembre décembre"
+).split()
+SPANISH_MONTHS = (
+    "enero febrero marzo abril mayo junio julio agosto septiembre octubre noviembre diciembre"
 ).split()
-_SHORT_MONTHS = [name[:3] for name in MONTHS]
 
-MONTH_PATTERN = f"(?:{'|'.join([*MONTHS, *_SHORT_MONTHS])})"
-DAY_PATTERN = r"\d\d?(?:st|nd|rd|th)?"
-_FIELD = re.compile(r"\w+")
+# Any word but the Spanish one that stands between the fields.
+_FIELD = re.compile(r"\b(?!de\b)\w+")
 
 
 @dataclass(frozen=True)
 class DateLayout:
     """The ``order`` of year, month and day, by their initials, as in ``"dmy"``.
 
-    Days of the month before ``first_day`` are left to another layout that looks the same.
+    ``months`` are the names that a month may have. Days of the month before ``first_day`` are left
+    to another layout that looks the same.
     """
 
     order: str
+    months: Sequence[str] = ()
     first_day: int = 1
 
     def read(self, text: str) -> date | None:
@@ -30,7 +41,7 @@ class DateLayout:
         fields = dict(zip(self.order, _FIELD.findall(text)))
         month = fields["m"]
         try:
-            number = int(month) if month.isdigit() else _SHORT_MONTHS.index(month[:3]) + 1
+            number = self.months.index(month) % 12 + 1 if self.months else int(month)
             day = date(int(fields["y"]), number, int(re.sub(r"\D", "", fields["d"])))
         except ValueError:
             return None
@@ -39,18 +50,20 @@ class DateLayout:
     def write_like(self, model: str, day: date) -> str | None:
         """``day`` in the style of ``model``, if each of its fields can be just as long."""
         old = _FIELD.findall(model)
-        new = [_field(day, initial, like) for initial, like in zip(self.order, old)]
+        new = [self._field(day, initial, like) for initial, like in zip(self.order, old)]
         if day.day < self.first_day or [*map(len, new)] != [*map(len, old)]:
             return None
         supply = iter(new)
         return _FIELD.sub(lambda _: next(supply), model)
 
-
-def _field(day: date, initial: str, like: str) -> str:
-    number = {"y": day.year, "m": day.month, "d": day.day}[initial]
-    if like.isdigit():
-        return str(number).zfill(len(like))
-    if initial == "m":
-        return (_SHORT_MONTHS if len(like) == 3 else MONTHS)[number - 1]
-    ending = "th" if 11 <= number <= 13 else {1: "st", 2: "nd", 3: "rd"}.get(number % 10, "th")
-    return f"{number}{ending}".zfill(len(like))
+    def _field(self, day: date, initial: str, like: str) -> str:
+        """One field in the style of ``like``; empty if it cannot be written so."""
+        number = {"y": day.year, "m": day.month, "d": day.day}[initial]
+        if like.isdigit():
+            return str(number).zfill(len(like))
+        if initial == "m":
+            return {len(name): name for name in self.months[number - 1 :: 12]}.get(len(like), "")
+        if like == "1er":
+            return like if number == 1 else ""
+        ending = "th" if 11 <= number <= 13 else {1: "st", 2: "nd", 3: "rd"}.get(number % 10, "th")
+        return f"{number}{ending}".zfill(len(like))
