@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tests.builders import frame, rows_of
 from tests.llm.corpora import ODD_TEXTS, corpus, edited, prose, stored, words_of
-from tierwise.llm import jobs, probminhash
+from tierwise.llm import jobs, near_dedup, probminhash
 from tierwise.llm.components import connected_components
 from tierwise.llm.near_dedup import Likeness, drop_near_duplicates, near_duplicates
 
@@ -115,6 +115,24 @@ def test_a_pair_exactly_at_the_threshold_is_linked_and_one_just_below_is_not():
     assert rows_of(drop_near_duplicates(docs), "doc_id") == [(0,), (2,), (3,)]
 
 
+def test_texts_from_one_template_are_grouped_around_one_that_is_similar_to_them_all():
+    texts = {n: f"{prose(1, 204)} {prose(100 + n, 5 + (n + 7) % 60)}" for n in range(60)}
+    members = frame("doc_id long, centrality long, load double", [(n, n, 1.0) for n in texts])
+    grouped = near_dedup._rare_shingle_groups(corpus(texts), Likeness(), members).collect()
+    hub = shingles(texts[max(grouped, key=lambda member: member.centrality).doc_id])
+    similar = {n for n in texts if probability_jaccard(hub, shingles(texts[n])) >= 0.8 - 1e-9}
+    assert {member.doc_id for member in grouped} == similar
+    assert similar == {doc_id for doc_id, first in plain_classes(texts) if first == 0} != {*texts}
+
+
+def test_bands_that_would_miss_many_pairs_are_refused():
+    assert Likeness(threshold=0.5, bands=64, band_rows=3).registers == 192
+    with pytest.raises(ValueError, match="miss 60.4%"):
+        Likeness(threshold=0.5)
+    with pytest.raises(ValueError, match="at most 1"):
+        Likeness(threshold=80)
+
+
 def test_components_of_long_paths_stars_and_cycles():
     nodes = random.Random(1).sample(range(-500, 500), 200)
     path, star, cycle = nodes[:100], nodes[100:180], nodes[180:]

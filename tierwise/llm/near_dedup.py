@@ -29,6 +29,8 @@ from tierwise.llm.linking import CELL_LOAD, Matches, spanning_links
 from tierwise.llm.words import Bags, Words, shingle_hashes
 from tierwise.session import checkpoint
 
+# The share of the pairs at the threshold that a choice of bands may miss.
+_MOST_MISSED = 0.01
 # Standard deviations by which a signature may underrate a similar pair and still pass it on.
 _SCREEN_MARGIN = 4.5
 # Lets a pair exactly at the threshold pass in spite of rounding.
@@ -43,7 +45,7 @@ class Likeness:
 
     A pair of similarity ``s`` shares no band with chance ``(1 - s ** band_rows) ** bands``. By
     default that is 6 in 100,000 at the threshold, and 3 in 10 million at 0.85. A lower threshold
-    needs more or shorter bands.
+    needs more or shorter bands, and is refused without them.
     """
 
     threshold: float = 0.8
@@ -51,6 +53,16 @@ class Likeness:
     bands: int = 32
     band_rows: int = 6
 
+    def __post_init__(self) -> None:
+        if not 0 < self.threshold <= 1 or min(self.shingle_words, self.bands, self.band_rows) < 1:
+            raise ValueError("The threshold must be above 0 and at most 1, and all sizes positive.")
+        missed = (1 - self.threshold**self.band_rows) ** self.bands
+        if missed > _MOST_MISSED:
+            raise ValueError(
+                f"These bands miss {missed:.1%} of the pairs at the threshold; "
+                "use more or shorter ones."
+            )
+
     @property
     def registers(self) -> int:
         return self.bands * self.band_rows
@@ -180,6 +192,9 @@ def _rare_shingle_groups(texts: DataFrame, likeness: Likeness, members: DataFram
     in common than lies on that shingle and all commoner ones, and these two shares put a ceiling
     on the similarity. Documents meet on a shingle only where the ceiling reaches the threshold,
     which a passage among otherwise different text never does. Those that meet nobody are left out.
+
+    The document that most others meet is now the most central. Among texts that each add something
+    to one template, it is the one that adds least, and every member of its group is similar to it.
     """
     least = likeness.threshold - _ROUNDING
 
@@ -206,6 +221,14 @@ def _rare_shingle_groups(texts: DataFrame, likeness: Likeness, members: DataFram
     )
     best = checkpoint(rare.groupBy("shingle").agg(F.max(F.struct("share", "doc_id")).alias("best")))
     ceiling = 1 / (1 / F.col("share") + 1 / F.col("best.share") - 1)
-    meetings = rare.join(best, "shingle").where(ceiling >= least)
-    groups = connected_components(meetings.withColumn("linked_id", F.col("best.doc_id")))
-    return chosen.join(groups, "doc_id").select(F.col("component").alias("group"), *members.columns)
+    meetings = checkpoint(
+        rare.join(best, "shingle")
+        .where(ceiling >= least)
+        .select("doc_id", F.col("best.doc_id").alias("linked_id"))
+        .distinct()
+    )
+    met = meetings.groupBy("linked_id").count().toDF("doc_id", "centrality")
+    groups = connected_components(meetings).join(met, "doc_id", "left").fillna(0, "centrality")
+    return checkpoint(
+        groups.withColumnRenamed("component", "group").join(members.drop("centrality"), "doc_id")
+    )
