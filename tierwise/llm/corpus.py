@@ -6,6 +6,7 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tierwise.session import checkpoint
 from tierwise.sources.tables import require_columns
 
 COLUMNS = {
@@ -15,6 +16,8 @@ COLUMNS = {
     "pages": ("page_id", "url", "html"),
     "conversations": ("conv_id", "turn", "role", "text"),
 }
+# So many rows of a few numbers each take well under 100 MB as a hash table.
+BROADCAST_ROWS = 1_000_000
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -60,9 +63,18 @@ def texts_of(docs: DataFrame) -> DataFrame:
     return distinct_documents(texts)
 
 
+def as_lookup(rows: DataFrame) -> DataFrame:
+    """Store and count rows of a few numbers each, for a join with the documents.
+
+    Up to ``BROADCAST_ROWS`` they are broadcast, and no text moves. With more, both sides are
+    shuffled and the rows are hashed, which at least spares the texts a sort.
+    """
+    rows = checkpoint(rows)
+    return rows.hint("broadcast" if rows.count() <= BROADCAST_ROWS else "shuffle_hash")
+
+
 def without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
     """The distinct documents whose ``doc_id`` is not in ``dropped``, with all their columns."""
-    # Hashing the ids spares the texts a sort.
-    ids = dropped.select(F.col("doc_id").alias("dropped_id")).hint("shuffle_hash")
+    ids = as_lookup(dropped.select(F.col("doc_id").alias("dropped_id")))
     docs = distinct_documents(docs)
     return docs.join(ids, docs["doc_id"] == ids["dropped_id"], "left_anti")

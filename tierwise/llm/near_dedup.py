@@ -24,7 +24,7 @@ from xxhash import xxh3_64_intdigest, xxh3_128_digest
 from tierwise.llm import probminhash
 from tierwise.llm.arrays import owners, row_sums, slices
 from tierwise.llm.components import connected_components
-from tierwise.llm.corpus import texts_of, without
+from tierwise.llm.corpus import as_lookup, texts_of, without
 from tierwise.llm.linking import CELL_LOAD, Matches, spanning_links
 from tierwise.llm.words import Bags, Words, shingle_hashes
 from tierwise.session import checkpoint
@@ -119,7 +119,7 @@ def near_duplicates(
         bucketed.select("doc_id", "centrality").distinct(), "doc_id"
     )
     suspects = checkpoint(
-        texts.join(neighbours.hint("shuffle_hash"), "doc_id").select(
+        texts.join(as_lookup(neighbours), "doc_id").select(
             F.col("component").alias("group"),
             "doc_id",
             "centrality",
@@ -210,7 +210,8 @@ def _rare_shingle_groups(texts: DataFrame, likeness: Likeness, members: DataFram
                 }
             )
 
-    chosen = checkpoint(texts.join(members.hint("shuffle_hash"), "doc_id"))
+    members = as_lookup(members)
+    chosen = checkpoint(texts.join(members, "doc_id", "semi"))
     shingles = chosen.mapInArrow(explode, "doc_id long, shingle long, share double")
     shared = checkpoint(shingles.groupBy("shingle").count().where("count > 1"))
     commonest_first = Window.partitionBy("doc_id").orderBy(F.desc("count"), "shingle")
