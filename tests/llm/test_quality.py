@@ -78,3 +78,10 @@ def test_without_both_labels_every_text_scores_the_prior(labels, score):
     model = quality.fit_quality(measured, frame(LABELS, labels))
     scores = rows_of(measured.select(model.score(F.col("statistics")).alias("score")))
     assert [row[0] for row in scores] == pytest.approx([score] * len(ODD_TEXTS))
+
+
+def test_measuring_only_the_labelled_documents_gives_the_same_model(spark, small_dir):
+    docs, labels = (read_table(spark, small_dir, name) for name in ("documents", "labels"))
+    points = quality.text_statistics(pa.array(stored(small_dir, "documents", "doc_id").values()))
+    expected = quality.fit_quality(quality.measure_documents(docs), labels).chances(points)
+    assert quality.fit_on_texts(docs, labels).chances(points) == pytest.approx(expected)

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tierwise.llm.arrays import flat_bytes, owners, row_sums, text_chunks
-from tierwise.llm.corpus import text_or_empty
+from tierwise.llm.corpus import BROADCAST_ROWS, text_or_empty
 from tierwise.llm.words import Bags, Words, shingle_hashes
 
 THRESHOLD = 0.3
@@ -162,6 +162,16 @@ def fit_quality(
     return _from_moments(moments, pooling, sphering)
 
 
+def fit_on_texts(docs: DataFrame, labels: DataFrame) -> QualityModel:
+    """:func:`fit_quality` from documents, without shuffling any text.
+
+    If the labels are few enough to be broadcast, only their documents are measured.
+    """
+    if labels.count() <= BROADCAST_ROWS:
+        docs = docs.join(F.broadcast(labels.select("doc_id")), "doc_id", "semi")
+    return fit_quality(measure_documents(docs), labels)
+
+
 def _from_moments(moments: np.ndarray, pooling: float, sphering: float) -> QualityModel:
     def mean_and_covariance(sums: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         mean = sums[0, 1:] / sums[0, 0]
