@@ -20,7 +20,7 @@ from tierwise.llm.jobs import training_labels
 from tierwise.llm.line_dedup import drop_recurring_lines
 from tierwise.llm.near_dedup import drop_near_duplicates
 from tierwise.llm.packing import assemble_sequences, cut_documents, pack_pieces
-from tierwise.llm.quality import drop_poor_documents, fit_quality, measure_documents
+from tierwise.llm.quality import drop_poor_documents, fit_on_texts
 from tierwise.llm.stage_results import StageResults
 from tierwise.session import build_session, new_work_folder
 
@@ -29,8 +29,8 @@ INPUTS = ("documents", "labels", "benchmark")
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what a classifier rejects that was fitted on the corpus folder's labelled documents."""
-    labelled = measure_documents(read_table(spark, sf_dir, "documents"))
-    return drop_poor_documents(docs, fit_quality(labelled, training_labels(spark, sf_dir)))
+    model = fit_on_texts(read_table(spark, sf_dir, "documents"), training_labels(spark, sf_dir))
+    return drop_poor_documents(docs, model)
 
 
 def remove_recurring_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
