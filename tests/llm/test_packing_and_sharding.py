@@ -130,3 +130,10 @@ def test_written_shards_hold_every_text(spark, tmp_path):
     written = spark.read.parquet(f"{tmp_path}/shards")
     assert rows_of(written, "doc_id", "text") == list(enumerate(texts))
     assert rows_of(written.select("shard").distinct()) == [(0,), (1,), (2,)]
+
+
+def test_token_ids_do_not_pass_through_the_task_that_packs_a_pool():
+    packed = pack_pieces(cut_documents(corpus(["a b", "c"])))
+    plan = packed._jdf.queryExecution().executedPlan().toString().splitlines()
+    (step,) = (line for line in plan if "FlatMapGroupsInArrow" in line)
+    assert "length#" in step and "ids#" not in step

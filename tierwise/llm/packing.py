@@ -10,7 +10,6 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from tierwise.llm.arrays import binary_rows, bounds_of, flat_bytes, ranges, slices
 from tierwise.llm.corpus import texts_of
@@ -112,25 +111,29 @@ def pack_pieces(
 ) -> DataFrame:
     """Give each piece its ``sequence_id`` and its ``offset`` there, replacing such columns.
 
-    ``pieces`` needs ``doc_id``, ``start`` and ``length``; other columns are carried along. A hash
-    deals the pieces into pools of about ``pool_pieces``, each packed by one task. Equal lengths go
-    in order of document and start, so the result does not depend on the input's partitions.
-    Sequence ids are unique but not consecutive.
+    A piece is known by its ``doc_id`` and ``start``, and has a ``length``. A hash deals just these
+    numbers into pools of about ``pool_pieces``, each packed by one task, and the other columns are
+    joined back. Equal lengths go in order of document and start, so the result does not depend on
+    the input's partitions. Sequence ids are unique but not consecutive.
     """
     pieces = checkpoint(pieces.drop("sequence_id", "offset"))
-    pools = max(1, -(-pieces.count() // pool_pieces))
-    layout = StructType(list(pieces.schema)).add("sequence_id", "long").add("offset", "long")
+    key, pools = ["doc_id", "start"], max(1, -(-pieces.count() // pool_pieces))
 
     def pack(pool: pa.Table) -> pa.Table:
-        order = [("length", "descending"), ("doc_id", "ascending"), ("start", "ascending")]
-        own = pa.Table.from_struct_array(pool["piece"]).sort_by(order)
-        numbers, offsets = best_fit(own["length"].to_pylist(), window)
+        pool = pool.sort_by([("length", "descending"), *((name, "ascending") for name in key)])
+        numbers, offsets = best_fit(pool["length"].to_pylist(), window)
         ids = np.array(numbers, np.int64) * pools + pool["pool"][0].as_py()
-        return own.append_column("sequence_id", [ids]).append_column("offset", [offsets])
-
-    pool = F.pmod(F.xxhash64("doc_id", "start"), F.lit(pools)).cast("int")
-    dealt = pieces.select(pool.alias("pool"), F.struct("*").alias("piece"))
-    return dealt.repartitionById(pools, "pool").groupBy("pool").applyInArrow(pack, layout)
+        placed = pool.select(key).append_column("sequence_id", [ids])
+        return placed.append_column("offset", [offsets])
+
+    pool = F.pmod(F.xxhash64(*key), F.lit(pools)).cast("int")
+    places = (
+        pieces.select(*(F.col(name).cast("long") for name in key), "length", pool.alias("pool"))
+        .repartitionById(pools, "pool")
+        .groupBy("pool")
+        .applyInArrow(pack, "doc_id long, start long, sequence_id long, offset long")
+    )
+    return pieces.join(places.hint("shuffle_hash"), key)
 
 
 def assemble_sequences(packed: DataFrame, window: int = WINDOW, pad_id: int = 0) -> DataFrame:
