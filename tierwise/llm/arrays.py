@@ -63,8 +63,14 @@ def chunks(sizes: np.ndarray, limit: int) -> Iterator[slice]:
 
 
 def text_chunks(texts: pa.Array, limit: int = SLICE_BYTES) -> Iterator[slice]:
-    """Runs of whole texts with about ``limit`` bytes."""
-    return chunks(pc.binary_length(texts).fill_null(0).to_numpy() + ROW_BYTES, limit)
+    """Runs of whole texts with about ``limit`` bytes.
+
+    Arrow's freed memory is handed back after each. Spark reuses its workers, which would otherwise
+    carry the peak of one operator through all that follow.
+    """
+    for rows in chunks(pc.binary_length(texts).fill_null(0).to_numpy() + ROW_BYTES, limit):
+        yield rows
+        pa.default_memory_pool().release_unused()
 
 
 def slices(batches: Iterable[pa.RecordBatch], limit: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:

@@ -18,7 +18,7 @@ from tierwise.llm.arrays import binary_rows, bounds_of, flat_bytes, row_sums
 DEFAULT_VOCABULARY = "byte_bpe_50k.json"
 TOKEN_ID = np.dtype("<u4")
 # Text is best encoded in slices of this size: each is looked up in all the remembered words.
-ENCODE_BYTES = 8 << 20
+ENCODE_BYTES = 4 << 20
 # A worker forgets its encoded words once they take this much memory.
 MEMORY_BYTES = 48 << 20
 
