@@ -22,8 +22,13 @@ BROADCAST_ROWS = 1_000_000
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One table of a corpus folder, checked for the columns that the operators need."""
+    return read_as(spark, f"{data_dir}/{name}.parquet", name)
+
+
+def read_as(spark: SparkSession, path: str, name: str) -> DataFrame:
+    """Any Parquet table that has the columns of the corpus table ``name``."""
     expose_package(spark)
-    rows = spark.read.parquet(f"{data_dir}/{name}.parquet")
+    rows = spark.read.parquet(path)
     require_columns(rows, COLUMNS[name], name)
     return rows
 

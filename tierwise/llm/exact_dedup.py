@@ -12,7 +12,7 @@ from itertools import count
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tierwise.llm.corpus import texts_of
+from tierwise.llm.corpus import texts_of, without
 from tierwise.session import checkpoint, scratch_folder, shuffle_partitions, written
 
 BLOCK_BYTES = 4096
@@ -52,6 +52,11 @@ def exact_duplicates(
     )
 
 
+def drop_exact_duplicates(docs: DataFrame) -> DataFrame:
+    """The document with the smallest id of each group of exact copies, with all its columns."""
+    return without(docs, exact_duplicates(docs).where(~F.col("kept")))
+
+
 def document_identities(
     docs: DataFrame, block_bytes: int = BLOCK_BYTES, buckets: int = BUCKETS
 ) -> DataFrame:
