@@ -9,8 +9,13 @@ from tierwise.functions.measures import default_if_missing
 from tierwise.functions.series import PAIR, by_week, lagged_uses, trend_label
 from tierwise.functions.tiers import STANDARD_RULES, Tier, TierRules
 from tierwise.incremental.base import MaintainedResult
-from tierwise.operators.activity import daily_counts, weekly_activity, weekly_counts
-from tierwise.operators.progression import daily_standing, tier_spells
+from tierwise.operators.activity import (
+    daily_counts,
+    spread_daily_counts,
+    weekly_activity,
+    weekly_counts,
+)
+from tierwise.operators.progression import tier_spells, with_standing
 from tierwise.operators.tiers import with_tier
 from tierwise.sources.store import Commit, Table, TableStore
 
@@ -36,6 +41,7 @@ class TierTable(MaintainedResult):
 
     def begin(self, commit: Commit, events: DataFrame) -> None:
         commit.pin(rules=self.rules)
+        commit.size_for(events)
         tiers = self._classify(self._summarise(events))
         commit.replace(self.TIERS, tiers.withColumn("starting_tier", F.col("adoption_tier")))
 
@@ -104,11 +110,13 @@ class TierSpells(MaintainedResult):
 
     def absorb(self, commit: Commit, events: DataFrame) -> None:
         commit.pin(rules=self.rules)
-        added = daily_counts(events)
+        tasks = commit.size_for(events, self.DAYS, self.SPELLS)
+        added = spread_daily_counts(events, tasks)
         counts = added.unionByName(commit.lookup(self.DAYS, events).select(added.columns))
-        history = daily_standing(counts.repartition(*PAIR), self.rules)
+        history = with_standing(daily_counts(counts.repartition(tasks, *PAIR)), self.rules)
         deciding = history.where(~F.col("previous_tier").eqNullSafe(Tier.POWER_USER.label))
-        commit.upsert(self.SPELLS, tier_spells(commit.upsert(self.DAYS, deciding)))
+        days = commit.upsert(self.DAYS, deciding)
+        commit.upsert(self.SPELLS, tier_spells(days.repartition(tasks, *PAIR)))
 
     def read(self) -> DataFrame:
         return self.store.read(self.SPELLS)

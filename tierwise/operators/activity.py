@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tierwise.functions.dates import day_in_cycle, event_day, shift_date, span_days, week_start
 from tierwise.functions.measures import bit_set
 from tierwise.functions.series import PAIR
+from tierwise.session import tasks_for
 
 # Nine weeks are 63 days: the longest run of whole weeks with a bit per day in one 64-bit word.
 CYCLE_WEEKS = 9
@@ -34,6 +35,20 @@ def daily_counts(usage: DataFrame) -> DataFrame:
     return dated_uses(usage).groupBy(*PAIR, "event_date").agg(uses)
 
 
+def spread_daily_counts(usage: DataFrame, tasks: int) -> DataFrame:
+    """`daily_counts` made in ``tasks`` equal parts. A heavy pair is spread by its dates.
+
+    Counting before the shuffle would hold a counter for every pair and date in a whole file split.
+    """
+    return daily_counts(dated_uses(usage).repartition(tasks, *PAIR, "event_date"))
+
+
+def daily_series(usage: DataFrame) -> DataFrame:
+    """`daily_counts` partitioned for windows over a pair's days, in more tasks as the log grows."""
+    tasks = tasks_for(usage)
+    return spread_daily_counts(usage, tasks).repartition(tasks, *PAIR)
+
+
 def weekly_activity(usage: DataFrame) -> DataFrame:
     """Per pair and active week: its uses, its active days, and its first and last date.
 

@@ -11,7 +11,7 @@ from tierwise.operators.activity import first_events, lifetime_totals
 from tierwise.operators.catalog import for_each_feature
 from tierwise.operators.funnel import uses_since_signup
 from tierwise.operators.tiers import pair_tiers, with_tier
-from tierwise.session import checkpoint
+from tierwise.session import checkpoint, tasks_for
 from tierwise.sources.binding import ENTERPRISE, PAID, TRIAL, UNKNOWN
 
 TRIAL_DAYS = 14
@@ -63,7 +63,8 @@ def tier_at_upgrade(spells: DataFrame, users: DataFrame, updates: DataFrame) ->
     )
     on = F.col("upgrade_date")
     return (
-        spells.join(upgrades, "user_id")
+        spells.repartition(tasks_for(spells), "user_id")
+        .join(upgrades, "user_id")
         .where((F.col("valid_from") <= on) & (F.isnull("valid_to") | (on < F.col("valid_to"))))
         .select(*PAIR, on, "adoption_tier", "valid_from")
         .withColumn("days_in_tier", span_days("valid_from", on))

@@ -11,7 +11,7 @@ from tierwise.functions.dates import month_start, span_days, span_months, week_s
 from tierwise.functions.measures import default_if_missing, histogram_median, safe_percent, sum_if
 from tierwise.functions.series import PAIR, by_day, running_total, so_far
 from tierwise.functions.tiers import EARNED_TIERS, STANDARD_RULES, Tier, TierRules, reached_tier
-from tierwise.operators.activity import daily_counts
+from tierwise.operators.activity import daily_series
 from tierwise.operators.tiers import with_tier
 from tierwise.operators.timeline import up_to, with_as_of
 
@@ -23,11 +23,15 @@ def daily_standing(usage: DataFrame, rules: TierRules = STANDARD_RULES) -> DataF
 
     ``previous_tier`` is its tier on the active date before, and null on its first.
     """
+    return with_standing(daily_series(usage), rules)
+
+
+def with_standing(counts: DataFrame, rules: TierRules = STANDARD_RULES) -> DataFrame:
+    """`daily_standing` from ``counts`` that already have one row per pair and date."""
     previous_date = F.lag("event_date").over(by_day())
     opens_week = previous_date.isNull() | (previous_date < week_start("event_date"))
     days = (
-        daily_counts(usage)
-        .withColumn("opens_week", opens_week.cast("long"))
+        counts.withColumn("opens_week", opens_week.cast("long"))
         .withColumns(
             {
                 "cumulative_uses": running_total("daily_uses", by_day()),

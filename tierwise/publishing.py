@@ -107,6 +107,7 @@ def publish_reports(
     marks = store.snapshot().marks
     if not marks.get("pending") or marks["settings"] != settings:
         with store.commit() as commit:
+            commit.size_for(raw_events)
             counts = commit.replace(DAYS, daily_counts(events))
             commit.replace(WEEKS, weekly_activity(commit.lookup(DAYS)))
             accounts = commit.replace("users", users)

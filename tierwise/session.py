@@ -1,5 +1,6 @@
 """The Spark session, and the shared folder in which jobs keep intermediate results."""
 
+import math
 import tempfile
 import uuid
 from collections.abc import Iterator, Mapping
@@ -24,6 +25,9 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+# Grouping and sorting this many uses takes a task a few hundred megabytes.
+ROWS_PER_TASK = 1_000_000
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -90,3 +94,12 @@ def written(rows: DataFrame, folder: str) -> DataFrame:
 def shuffle_partitions(rows: DataFrame) -> int:
     """The number of tasks over which the session spreads a shuffle."""
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
+def tasks_for(rows: DataFrame) -> int:
+    """Count ``rows``, and return enough tasks for them: the session's shuffle partitions, or more.
+
+    Spark merges small shuffle partitions, but splits none for an aggregate or a window. With a
+    fixed number of them, the memory of each task would grow with the input.
+    """
+    return max(shuffle_partitions(rows), math.ceil(rows.count() / ROWS_PER_TASK))

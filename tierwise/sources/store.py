@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tierwise.files import SharedPath
-from tierwise.session import shuffle_partitions
+from tierwise.session import shuffle_partitions, tasks_for
 
 # A partition with more folders than this is compacted, which bounds the work of reading it.
 MAX_LAYERS = 16
@@ -97,6 +97,9 @@ class Snapshot:
         names = (_NULL_PARTITION if value is None else str(value) for value in values)
         return {name: stacks[name] for name in names if name in stacks}
 
+    def _buckets(self, table: Table) -> int:
+        return self.state["tables"][table.name]["buckets"]
+
     def _schema(self, table: Table) -> StructType:
         """The table's columns, followed by the ``layer`` that a row comes from."""
         if table in self:
@@ -128,6 +131,17 @@ class Commit(Snapshot):
         super().__init__(base.spark, base.root, copy.deepcopy(base.state))
         self.state["version"] += 1
         self._cleanup, self._own_layers = cleanup, own_layers
+        self._new_buckets: int | None = None
+
+    def size_for(self, rows: DataFrame, *tables: Table) -> int:
+        """Give the tables that this commit starts enough buckets for an input of ``rows``.
+
+        Returns the number of buckets of ``tables``. Rows that are partitioned into that many tasks
+        by the bucket columns are written without another shuffle.
+        """
+        self._new_buckets = tasks_for(rows)
+        stored = [table for table in tables if table in self]
+        return max(map(self._buckets, stored), default=self._new_buckets)
 
     def lookup(self, table: Table, wanted: DataFrame | None = None) -> DataFrame:
         """The rows of a bucketed table whose bucket columns match a row of ``wanted``, or all.
@@ -151,7 +165,7 @@ class Commit(Snapshot):
         return _newest(rows, table.key) if table.key else rows.drop("layer")
 
     def replace(self, table: Table | str, rows: DataFrame) -> DataFrame:
-        """Make ``rows`` the whole table, with a bucket per shuffle partition if it has any."""
+        """Make ``rows`` the whole table. Buckets go by `size_for`, or else by the session."""
         table = _declared(table)
         self.state["tables"].pop(table.name, None)
         return self._write(table, rows)
@@ -210,9 +224,8 @@ class Commit(Snapshot):
         if table.columns is not None:
             fields = StructType.fromDDL(table.columns)
             rows = rows.select([F.col(field.name).cast(field.dataType) for field in fields])
-        entry = self.state["tables"].setdefault(
-            table.name, {"buckets": shuffle_partitions(rows), "partitions": {}}
-        )
+        buckets = self._new_buckets or shuffle_partitions(rows)
+        entry = self.state["tables"].setdefault(table.name, {"buckets": buckets, "partitions": {}})
         entry |= {"key": list(table.key), "schema": rows.schema.jsonValue()}
         number = f"{self.state['version']:010d}-{len(self._own_layers):010d}"
         layer = f"{table.name}/layer={number}-{uuid.uuid4().hex[:12]}"
