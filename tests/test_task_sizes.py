@@ -4,7 +4,7 @@ import re
 
 import pytest
 
-from tests.builders import accounts, day, frame, log, noon, rows_of, weekly
+from tests.builders import accounts, as_batch, day, frame, log, noon, rows_of, weekly
 from tierwise import session
 from tierwise.incremental.tiers import TierSpells, TierTable
 from tierwise.operators.onboarding import tier_at_upgrade
@@ -64,3 +64,21 @@ def test_a_tier_table_gets_buckets_for_its_history(store):
 def test_a_tier_history_takes_more_tasks_only_for_a_large_log():
     assert shuffle_widths(tier_history(log(USES))) == {TASKS}
     assert shuffle_widths(tier_history(log(USES[:10]))) == {8}
+
+
+def test_spells_get_more_buckets_for_a_large_batch_and_keep_them_for_a_small_one(store):
+    spells = TierSpells(store)
+    spells.start(log(USES[:15]))
+    spells.merge(frame("event_batches", as_batch(1, USES[15:-1])))
+    bulk = set(store.folders()["tier_spells"]) | set(store.folders()["deciding_days"])
+    assert len({folder.rpartition("=")[2] for folder in bulk}) == TASKS
+
+    spells.merge(frame("event_batches", as_batch(2, USES[-1:])))
+    assert bulk < set(store.folders()["tier_spells"]) | set(store.folders()["deciding_days"])
+    assert shuffle_widths(spells.read()) == {TASKS}
+    periods = [
+        ("first_use", day(0), day(7)),
+        ("occasional", day(7), day(14)),
+        ("regular", day(14), None),
+    ]
+    assert rows_of(spells.read()) == [(user, "export", *own) for user in USERS for own in periods]

@@ -87,6 +87,8 @@ class Snapshot:
         if not later or not (key := self.state["tables"][table.name]["key"]):
             return self._scan(table, oldest + later).drop("layer")
         base, changes = self._scan(table, oldest).drop("layer"), self._scan(table, later)
+        if table.bucket_by:
+            changes = changes.repartition(self._buckets(table), *key)
         return _newest(changes, key).unionByName(base.join(changes.select(key), key, "anti"))
 
     def _stacks(self, table: Table, values: Iterable[object] | None = None) -> dict[str, list[str]]:
@@ -137,10 +139,15 @@ class Commit(Snapshot):
         """Give the tables that this commit starts enough buckets for an input of ``rows``.
 
         Returns the number of buckets of ``tables``. Rows that are partitioned into that many tasks
-        by the bucket columns are written without another shuffle.
+        by the bucket columns are written without another shuffle. A stored one is first rewritten
+        if the input needs over twice the buckets it has.
         """
         self._new_buckets = tasks_for(rows)
         stored = [table for table in tables if table in self]
+        if self._new_buckets > shuffle_partitions(rows):
+            for table in stored:
+                if self._new_buckets > 2 * self._buckets(table):
+                    self.replace(table, self.read(table))
         return max(map(self._buckets, stored), default=self._new_buckets)
 
     def lookup(self, table: Table, wanted: DataFrame | None = None) -> DataFrame:
