@@ -6,9 +6,11 @@ import pytest
 
 from tests.builders import accounts, as_batch, day, frame, log, noon, rows_of, weekly
 from tierwise import session
+from tierwise.incremental.alerts import DormancyAlerts
 from tierwise.incremental.tiers import TierSpells, TierTable
 from tierwise.operators.onboarding import tier_at_upgrade
 from tierwise.operators.progression import tier_history
+from tierwise.streaming.sink import follow_events
 
 USERS = sorted(f"user {number}" for number in range(200))
 USES = [use for user in USERS for use in weekly(user, "export", 2, 4, 4)]
@@ -41,6 +43,14 @@ def stored_widths(spark, monkeypatch):
     return widths
 
 
+@pytest.fixture
+def stream(spark, tmp_path):
+    """`USES` as one micro-batch, with a much later use by someone else in place of the last."""
+    events, folder = log(USES[:-1], [("latecomer", "export", noon(70))]), str(tmp_path / "log")
+    events.write.parquet(folder)
+    return spark.readStream.schema(events.schema).parquet(folder)
+
+
 def test_spells_are_built_and_looked_up_in_as_many_tasks_as_they_need(
     store, stored_widths, monkeypatch
 ):
@@ -82,3 +92,11 @@ def test_spells_get_more_buckets_for_a_large_batch_and_keep_them_for_a_small_one
         ("regular", day(14), None),
     ]
     assert rows_of(spells.read()) == [(user, "export", *own) for user in USERS for own in periods]
+
+
+def test_dormancy_is_watched_in_as_many_tasks_as_a_micro_batch_needs(store, stream, stored_widths):
+    alerts = DormancyAlerts(store)
+    follow_events(stream, alerts).awaitTermination()
+    assert stored_widths == {TASKS}
+    expected = [(user, "export", day(14), day(28), None) for user in USERS[:-1]]
+    assert rows_of(alerts.read()) == expected

@@ -13,8 +13,8 @@ from tierwise.functions.dates import date_literal, event_day, shift_date, span_d
 from tierwise.functions.series import PAIR, by_day
 from tierwise.functions.tiers import STANDARD_RULES, Tier, TierRules, in_tier
 from tierwise.incremental.base import MaintainedResult
-from tierwise.operators.activity import daily_counts
-from tierwise.operators.progression import daily_standing
+from tierwise.operators.activity import daily_counts, spread_daily_counts
+from tierwise.operators.progression import with_standing
 from tierwise.operators.retention import DORMANT_DAYS
 from tierwise.sources.store import Commit, Table, TableStore
 
@@ -46,6 +46,7 @@ class PowerUserAlerts(MaintainedResult):
 
     def absorb(self, commit: Commit, events: DataFrame) -> None:
         commit.pin(uses=self.uses, weeks=self.weeks)
+        commit.size_for(events, self.EVIDENCE, self.ALERTS)
         stored = commit.lookup(self.EVIDENCE, events)
         evidence = commit.upsert(self.EVIDENCE, self._evidence(stored, events))
         reached_at = F.greatest(F.element_at("first_uses", -1), F.element_at("week_openers", -1))
@@ -126,7 +127,8 @@ class DormancyAlerts(MaintainedResult):
 
     def absorb(self, commit: Commit, events: DataFrame) -> None:
         commit.pin(idle_days=self.idle_days, rules=self.rules)
-        added = commit.hold(daily_counts(events))
+        tasks = commit.size_for(events, self.WATCH, self.ALERTS)
+        added = commit.hold(spread_daily_counts(events, tasks))
         earlier = commit.marks.get("as_of")
         before = date_literal(earlier)
         latest = added.agg(F.greatest(F.max("event_date"), before).cast("string"))
@@ -137,12 +139,12 @@ class DormancyAlerts(MaintainedResult):
         waiting = commit.lookup(self.WATCH, reminded).where(F.col("alert_date") > before)
         untouched = waiting.join(added.select(*PAIR).distinct(), list(PAIR), "anti")
         history = added.unionByName(commit.lookup(self.WATCH, added).select(added.columns))
-        touched = commit.upsert(self.WATCH, self._watch(history))
+        touched = commit.upsert(self.WATCH, self._watch(history.repartition(tasks, *PAIR)))
         commit.append(self.REMINDERS, touched.where(F.col("alert_date") > now))
         due = touched.unionByName(untouched).where(F.col("alert_date") <= now)
 
         standing = self._standing(commit.lookup(self.ALERTS, added))
-        commit.upsert(self.ALERTS, self._changes(standing, due))
+        commit.upsert(self.ALERTS, self._changes(standing, due, tasks))
 
     def read(self) -> DataFrame:
         return self._standing(self.store.read(self.ALERTS))
@@ -163,13 +165,13 @@ class DormancyAlerts(MaintainedResult):
         deadline, returned = shift_date("event_date", self.idle_days), F.col("returned_date")
         lapses = in_tier(Tier.REGULAR) & (returned.isNull() | (returned > deadline))
         return (
-            daily_standing(history.repartition(*PAIR), self.rules)
+            with_standing(daily_counts(history), self.rules)
             .withColumn("returned_date", F.lead("event_date").over(by_day()))
             .where(F.col("cumulative_uses") - F.col("daily_uses") < self.rules.power_uses)
             .withColumn("alert_date", F.when(lapses, deadline))
         )
 
-    def _changes(self, standing: DataFrame, due: DataFrame) -> DataFrame:
+    def _changes(self, standing: DataFrame, due: DataFrame, tasks: int) -> DataFrame:
         """The alerts to raise, correct or withdraw, so that ``standing`` comes to equal ``due``."""
         key = [*self.ALERTS.key, "alert_date"]
         was, now = F.col("was"), F.col("now")
@@ -181,6 +183,7 @@ class DormancyAlerts(MaintainedResult):
         return (
             due.withColumnRenamed("event_date", "last_use_date")
             .select(*key, F.struct("returned_date").alias("now"))
+            .repartition(tasks, *key)
             .join(standing.select(*key, F.struct("returned_date").alias("was")), key, "full")
             .where(~now.eqNullSafe(was))
             .select(*key, "now.returned_date", status.alias("status"))
