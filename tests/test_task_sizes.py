@@ -7,7 +7,7 @@ import pytest
 from tests.builders import accounts, as_batch, day, frame, log, noon, rows_of, weekly
 from tierwise import session
 from tierwise.incremental.alerts import DormancyAlerts
-from tierwise.incremental.tiers import TierSpells, TierTable
+from tierwise.incremental.tiers import TierSpells, TierTable, WeeklyTrend
 from tierwise.operators.onboarding import tier_at_upgrade
 from tierwise.operators.progression import tier_history
 from tierwise.streaming.sink import follow_events
@@ -100,3 +100,15 @@ def test_dormancy_is_watched_in_as_many_tasks_as_a_micro_batch_needs(store, stre
     assert stored_widths == {TASKS}
     expected = [(user, "export", day(14), day(28), None) for user in USERS[:-1]]
     assert rows_of(alerts.read()) == expected
+
+
+def test_trends_are_kept_in_as_many_tasks_as_a_micro_batch_needs(store, stream, stored_widths):
+    trend = WeeklyTrend(store)
+    follow_events(stream, trend).awaitTermination()
+    assert stored_widths == {TASKS}
+    assert trend.read().count() == 3 * len(USERS) + 1
+    assert rows_of(trend.read().where("user_id = 'user 7'").drop("user_id", "feature")) == [
+        (day(0), 2, 0, "new"),
+        (day(7), 4, 2, "increasing"),
+        (day(14), 4, 4, "flat"),
+    ]

@@ -12,8 +12,8 @@ from tierwise.incremental.base import MaintainedResult
 from tierwise.operators.activity import (
     daily_counts,
     spread_daily_counts,
+    spread_weekly_counts,
     weekly_activity,
-    weekly_counts,
 )
 from tierwise.operators.progression import tier_spells, with_standing
 from tierwise.operators.tiers import with_tier
@@ -139,12 +139,13 @@ class WeeklyTrend(MaintainedResult):
     )
 
     def absorb(self, commit: Commit, events: DataFrame) -> None:
-        added = commit.hold(weekly_counts(events))
+        tasks = commit.size_for(events, self.WEEKS)
+        added = commit.hold(spread_weekly_counts(events, tasks))
         stored = commit.lookup(self.WEEKS, added)
         weeks = (
             added.withColumn("grew", F.lit(True))
             .unionByName(stored.withColumn("grew", F.lit(False)), allowMissingColumns=True)
-            .repartition(*PAIR)
+            .repartition(tasks, *PAIR)
             .groupBy(*self.WEEKS.key)
             .agg(
                 F.sum("uses_this_week").alias("uses_this_week"),

@@ -73,6 +73,19 @@ def weekly_counts(usage: DataFrame) -> DataFrame:
     return weekly_activity(usage).select(*PAIR, "week_start", "uses_this_week")
 
 
+def spread_weekly_counts(usage: DataFrame, tasks: int) -> DataFrame:
+    """`weekly_counts` made in ``tasks`` equal parts, as in `spread_daily_counts`."""
+    if "uses_this_week" in usage.columns:
+        return weekly_counts(usage)
+    return (
+        dated_uses(usage)
+        .withColumn("week_start", week_start("event_date"))
+        .repartition(tasks, *PAIR, "week_start")
+        .groupBy(*PAIR, "week_start")
+        .agg(F.sum("daily_uses").alias("uses_this_week"))
+    )
+
+
 def cycle_activity(usage: DataFrame, carry: Sequence[str] = (), by_user: bool = False) -> DataFrame:
     """Per pair and nine-week cycle: its ``uses``, and its active ``days`` and ``weeks`` as bits.
 
