@@ -8,6 +8,7 @@ from tests.builders import accounts, as_batch, day, frame, log, noon, rows_of, w
 from tierwise import session
 from tierwise.incremental.alerts import DormancyAlerts
 from tierwise.incremental.tiers import TierSpells, TierTable, WeeklyTrend
+from tierwise.models.propensity import early_behaviour
 from tierwise.operators.onboarding import tier_at_upgrade
 from tierwise.operators.progression import tier_history
 from tierwise.streaming.sink import follow_events
@@ -112,3 +113,9 @@ def test_trends_are_kept_in_as_many_tasks_as_a_micro_batch_needs(store, stream,
         (day(7), 4, 2, "increasing"),
         (day(14), 4, 4, "flat"),
     ]
+
+
+def test_early_behaviour_is_measured_in_as_many_tasks_as_the_log_needs(stored_widths):
+    pairs = early_behaviour(log(USES))
+    assert stored_widths == {TASKS}
+    assert rows_of(pairs, "user_id", "age", "early_uses") == [(user, 14, 6) for user in USERS]

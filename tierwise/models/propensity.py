@@ -8,7 +8,7 @@ from tierwise.functions.measures import sum_if
 from tierwise.functions.series import PAIR, by_pair
 from tierwise.functions.tiers import STANDARD_RULES, Tier, TierRules, tier_rank
 from tierwise.models.classifier import fit_classifier, load_model, save_model, with_score
-from tierwise.operators.activity import daily_counts
+from tierwise.operators.activity import daily_series
 from tierwise.operators.timeline import with_as_of
 from tierwise.sources.store import TableStore
 
@@ -26,7 +26,7 @@ def early_behaviour(usage: DataFrame, rules: TierRules = STANDARD_RULES) -> Data
     observed, decisive = day <= LAST_OBSERVED_DAY, day <= OUTCOME_DAY
     later = observed & (day > LAST_OBSERVED_DAY // 2)
     pairs = (
-        daily_counts(usage)
+        daily_series(usage)
         .withColumn("day", span_days(F.min("event_date").over(by_pair()), "event_date"))
         .groupBy(*PAIR)
         .agg(
