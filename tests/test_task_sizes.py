@@ -9,6 +9,7 @@ from tierwise import session
 from tierwise.incremental.alerts import DormancyAlerts
 from tierwise.incremental.tiers import TierSpells, TierTable, WeeklyTrend
 from tierwise.models.propensity import early_behaviour
+from tierwise.operators.journeys import session_paths, usage_sessions
 from tierwise.operators.onboarding import tier_at_upgrade
 from tierwise.operators.progression import tier_history
 from tierwise.streaming.sink import follow_events
@@ -119,3 +120,22 @@ def test_early_behaviour_is_measured_in_as_many_tasks_as_the_log_needs(stored_wi
     pairs = early_behaviour(log(USES))
     assert stored_widths == {TASKS}
     assert rows_of(pairs, "user_id", "age", "early_uses") == [(user, 14, 6) for user in USERS]
+
+
+def test_sessions_are_split_in_as_many_tasks_as_the_log_needs(stored_widths):
+    midnight = 12 * 3600
+    visits = [("search", 0), ("export", 60), ("export", 120)]
+    starts = [0, midnight - 90]
+    owl = [("owl", feature, noon(0, start + late)) for start in starts for feature, late in visits]
+    sessions = usage_sessions(log(USES[10:], owl))
+    assert stored_widths | shuffle_widths(sessions) == {TASKS}
+    assert rows_of(sessions) == [("owl", noon(0, at), noon(0, at + 120), 3, 2) for at in starts] + [
+        (user, noon(offset), noon(offset), uses, 1)
+        for user in USERS[1:]
+        for offset, uses in [(0, 2), (7, 4), (14, 4)]
+    ]
+
+
+def test_routes_are_traced_in_as_many_tasks_as_the_log_needs(stored_widths):
+    assert rows_of(session_paths(log(USES))) == [(["export"], 600, 200, 600, 600)]
+    assert stored_widths == {TASKS}

@@ -12,48 +12,72 @@ from pyspark.sql import functions as F
 
 from tierwise.functions.dates import event_day
 from tierwise.functions.series import PAIR, so_far
-from tierwise.session import checkpoint
+from tierwise.session import checkpoint, tasks_for
 
 SESSION_GAP_SECONDS = 1800
 WORKFLOW = ("search", "reporting", "export")
 WORKFLOW_SECONDS = 14 * 86_400
 
 
-def usage_sessions(events: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) -> DataFrame:
+def usage_sessions(
+    events: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS, tasks: int | None = None
+) -> DataFrame:
     """Split each user's uses of all features into sessions, at pauses over ``gap_seconds``.
 
     Each day is split on its own. Only its parts that lie within one gap of midnight can belong to a
-    longer session, and they are joined up without their features.
+    longer session, and they are joined up without their features. The work is divided among
+    ``tasks``; without a number, the uses are counted first to find one.
     """
-    gap = timedelta(seconds=gap_seconds)
+    gap, tasks = timedelta(seconds=gap_seconds), tasks or tasks_for(events)
     # Uses within one slot of that length can never be split apart.
     slot = F.window("event_time", f"{gap_seconds} seconds")["start"]
-    bursts = events.groupBy(*PAIR, event_day("event_time").alias("day"), slot).agg(
-        F.min("event_time").alias("start"),
-        F.max("event_time").alias("end"),
-        F.count("*").alias("uses"),
+    bursts = (
+        _by_user_and_day(events, tasks)
+        .groupBy(*PAIR, "day", slot)
+        .agg(
+            F.min("event_time").alias("start"),
+            F.max("event_time").alias("end"),
+            F.count("*").alias("uses"),
+        )
     )
-    part = ["user_id", "day", "part_start"]
+    part, session = ["user_id", "day", "part_start"], ["user_id", "session_start"]
+    in_part = Window.partitionBy(*part)
+    totals = {
+        "session_end": F.max("end"),
+        "session_uses": F.sum("uses"),
+        "features_used": F.count("feature"),
+    }
+    inside = event_day(F.col("part_start") - gap) == event_day(F.col("session_end") + gap)
     visits = checkpoint(
         _with_run_start(bursts, Window.partitionBy("user_id", "day"), gap, "part_start")
         .groupBy(*part, "feature")
         .agg(F.max("end").alias("end"), F.sum("uses").alias("uses"))
-        .withColumn("end", F.max("end").over(Window.partitionBy(*part)))
+        .withColumns({name: total.over(in_part) for name, total in totals.items()})
+        .withColumn("first_feature", F.min("feature").over(in_part))
+        # A part inside its day is a whole session, so one of its rows is enough.
+        .where(~inside | F.col("feature").eqNullSafe(F.col("first_feature")))
+        .drop("first_feature")
     )
-    inside = event_day(F.col("part_start") - gap) == event_day(F.col("end") + gap)
-    loose = visits.where(~inside).select(*part, F.col("part_start").alias("start"), "end")
-    joined = _with_run_start(loose.distinct(), Window.partitionBy("user_id"), gap, "session_start")
-    return (
-        visits.where(inside)
-        .withColumn("session_start", F.col("part_start"))
-        .unionByName(visits.where(~inside).join(joined.drop("start", "end"), part))
-        .groupBy("user_id", "session_start")
-        .agg(
-            F.max("end").alias("session_end"),
-            F.sum("uses").alias("session_uses"),
-            F.count_distinct("feature").alias("features_used"),
-        )
+    loose = visits.where(~inside).repartition(tasks, *part)
+    spans = loose.groupBy(*part).agg(F.min("part_start").alias("start"), F.max("end").alias("end"))
+    joined = _with_run_start(
+        spans.repartition(tasks, "user_id"), Window.partitionBy("user_id"), gap, "session_start"
+    )
+    near_midnight = (
+        loose.join(joined.drop("start", "end"), part)
+        .repartition(tasks, *session, "feature")
+        .groupBy(*session, "feature")
+        .agg(F.max("end").alias("end"), F.sum("uses").alias("uses"))
+        .repartition(tasks, *session)
+        .groupBy(*session)
+        .agg(*[total.alias(name) for name, total in totals.items()])
     )
+    within_day = visits.where(inside).withColumnRenamed("part_start", "session_start")
+    return within_day.select(*session, *totals).unionByName(near_midnight)
+
+
+def _by_user_and_day(events: DataFrame, tasks: int) -> DataFrame:
+    return events.withColumn("day", event_day("event_time")).repartition(tasks, "user_id", "day")
 
 
 def _with_run_start(spans: DataFrame, group: WindowSpec, gap: timedelta, name: str) -> DataFrame:
@@ -69,7 +93,10 @@ def _after_pause(previous: Column, gap: timedelta) -> Column:
 
 
 def session_paths(
-    events: DataFrame, max_stops: int = 3, gap_seconds: int = SESSION_GAP_SECONDS
+    events: DataFrame,
+    max_stops: int = 3,
+    gap_seconds: int = SESSION_GAP_SECONDS,
+    tasks: int | None = None,
 ) -> DataFrame:
     """Every route of up to ``max_stops`` stops within a session, and how often it is taken.
 
@@ -77,15 +104,15 @@ def session_paths(
     ``entries`` and ``exits`` count the occurrences that begin and that end their session.
 
     A route from the middle of a day is settled within that day. Only the first and last few stops
-    of each day meet those of the user's other days.
+    of each day meet those of the user's other days. ``tasks`` is as in `usage_sessions`.
     """
-    gap = timedelta(seconds=gap_seconds)
+    gap, tasks = timedelta(seconds=gap_seconds), tasks or tasks_for(events)
     day, user = Window.partitionBy("user_id", "day"), Window.partitionBy("user_id")
     in_day, overall = day.orderBy("start", "feature"), user.orderBy("start", "feature")
     stops = checkpoint(
-        events.select(*PAIR, F.col("event_time").alias("start"))
+        _by_user_and_day(events, tasks)
+        .select(*PAIR, F.col("event_time").alias("start"), "day")
         .distinct()
-        .withColumn("day", event_day("start"))
         .withColumn("day_end", F.max("start").over(day))
         .withColumns(_against_previous(in_day, "start", gap))
         .where("opens OR moves")
@@ -101,6 +128,7 @@ def session_paths(
     }
     across_days = (
         stops.where((F.col("before") <= max_stops) | ~settled)
+        .repartition(tasks, "user_id")
         .withColumns(revised)
         .where("opens OR moves")
         .transform(_with_routes, overall, max_stops)

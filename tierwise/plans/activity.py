@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from tierwise.operators import activity, journeys, rolling, segments, sequence, tiers, trends
-from tierwise.plans.inputs import as_of, rules_of, usage_log, user_list, user_updates
+from tierwise.plans.inputs import as_of, log_tasks, rules_of, usage_log, user_list, user_updates
 from tierwise.settings import Source
 
 
@@ -26,12 +26,12 @@ def attach_first_use(spark: SparkSession, source: Source) -> DataFrame:
 
 def usage_sessions(spark: SparkSession, source: Source) -> DataFrame:
     """Each user's visits, split at pauses of more than half an hour."""
-    return journeys.usage_sessions(usage_log(spark, source))
+    return journeys.usage_sessions(usage_log(spark, source), tasks=log_tasks(spark, source))
 
 
 def session_paths(spark: SparkSession, source: Source) -> DataFrame:
     """Users' routes through the features within a session, and where they enter and leave."""
-    return journeys.session_paths(usage_log(spark, source))
+    return journeys.session_paths(usage_log(spark, source), tasks=log_tasks(spark, source))
 
 
 def workflow_funnel(

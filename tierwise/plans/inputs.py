@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tierwise.functions.dates import date_literal, event_day
 from tierwise.functions.parsing import parse_time
 from tierwise.functions.tiers import TierRules
-from tierwise.session import new_work_folder
+from tierwise.session import new_work_folder, tasks_for
 from tierwise.settings import Source, settings_of
 from tierwise.sources.binding import (
     LOG_EVENTS,
@@ -58,6 +58,11 @@ def usage_log(spark: SparkSession, source: Source) -> DataFrame:
     return _until(events, F.col("event_time"), source)
 
 
+def log_tasks(spark: SparkSession, source: Source) -> int:
+    """Enough tasks for the log. Parquet knows its number of rows, so no column is read for this."""
+    return tasks_for(event_table(spark, source))
+
+
 def usage_stream(spark: SparkSession, source: Source) -> DataFrame:
     """The uses in the log, as a stream."""
     settings = settings_of(source)
