@@ -68,6 +68,15 @@ def test_top_users_are_narrowed_down_before_a_feature_meets_in_one_task(plan_of)
     assert re.search(map_side, plan_of("top_users_per_feature"))
 
 
+def test_the_nightly_run_keeps_pairs_and_accounts_in_their_buckets(plan_of):
+    plan = plan_of("nightly_adoption_run")
+    # Of all the work per pair, only counting its weeks takes a shuffle.
+    assert not re.search(r"Exchange hashpartitioning\(user_id#\d+, feature#\d+,( \S+,)? 8\)", plan)
+    writes = re.findall(r"AS bucket#\d+\]\n((?:.*\n)*?).*Scan ExistingRDD", plan)
+    assert len(writes) == 6
+    assert not any("Exchange" in write for write in writes)
+
+
 @pytest.mark.parametrize(
     ("name", "scans"),
     [

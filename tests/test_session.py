@@ -3,8 +3,10 @@
 from unittest.mock import Mock
 
 import pytest
+from pyspark.sql import functions as F
 
-from tierwise.session import new_work_folder, shared_folder
+from tests.builders import rows_of
+from tierwise.session import new_work_folder, partitioned_checkpoint, shared_folder
 
 
 def session_on(master, setting):
@@ -34,3 +36,11 @@ def test_a_single_machine_may_use_a_temporary_folder():
     session = session_on("local[2]", None)
     shared_folder(session)
     session.sparkContext.setCheckpointDir.assert_called_once()
+
+
+def test_a_partitioned_checkpoint_is_grouped_in_place_and_leaves_the_session_adaptive(spark):
+    keys = spark.range(6).select((F.col("id") % 2).alias("key")).repartition(3, "key")
+    counts = partitioned_checkpoint(keys.select(F.col("key").alias("key"))).groupBy("key").count()
+    assert "Exchange" not in counts._jdf.queryExecution().executedPlan().toString()
+    assert rows_of(counts) == [(0, 3), (1, 3)]
+    assert spark.conf.get("spark.sql.adaptive.enabled") == "true"

@@ -20,7 +20,7 @@ from tests.builders import (
 )
 from tests.comparison import assert_matches_sql
 from tests.faults import Stopped, stop_at_commit
-from tierwise import TableStore
+from tierwise import TableStore, session
 from tierwise.incremental.erasure import RetainedUsage
 from tierwise.incremental.event_log import EventLog
 from tierwise.incremental.nightly import NightlyAdoption
@@ -51,6 +51,30 @@ def test_each_night_keeps_the_figures_that_were_known_then(store):
     ]
 
 
+def test_odd_rows_count_as_ever_when_a_night_outgrows_the_buckets(store, monkeypatch):
+    nightly = NightlyAdoption(store)
+    listed = accounts(("a", "trial", None), ("a", "trial", None), ("", None, None))
+    nightly.start(log(spread("a", "search", uses=24, weeks=5)), listed)
+    # The broken and repeated rows are made up for the test.
+    broken = [(None, "search", noon(0)), ("a", None, noon(0)), ("a", "search", "junk")]
+    newcomers = [(f"user {number}", "export", noon(0)) for number in range(20)]
+    batch = as_batch(1, [("a", "search", noon(0)), ("", "", noon(0)), *broken, *newcomers])
+    rivals = [(1, "a", "trial", None, noon(101)), (2, "a", None, None, noon(101))]
+    changes = [*rivals, (3, "", "trial", "junk", noon(100)), (4, "a", "trial", None, noon(102))]
+    updates = bind_updates(frame("user_updates", 2 * changes))
+    monkeypatch.setattr(session, "ROWS_PER_TASK", 1)
+    nightly.advance(frame("event_batches", 2 * batch), updates)
+    nightly.advance(frame("event_batches", as_batch(2, broken)), updates)
+    assert rows_of(nightly.read()) == [
+        (day(101), "", 1, 1, 0, 1, 0),
+        (day(101), "export", 20, 20, 0, 0, 0),
+        (day(101), "search", 25, 1, 1, 0, 0),
+        (day(102), "", 1, 1, 0, 1, 0),
+        (day(102), "export", 20, 20, 0, 0, 0),
+        (day(102), "search", 25, 1, 1, 1, 1),
+    ]
+
+
 @pytest.mark.parametrize("increments", [1, 3])
 def test_the_nightly_history_does_not_depend_on_the_increments(spark, awkward_dir, increments):
     job = upkeep.nightly_adoption_run

Keep nightly_adoption_run's work within the user buckets

Symptom: nightly_adoption_run shuffled about seven times the size of its input.
Evidence: On 7.2 million events it wrote and read 355 MB of shuffle. Checkpoints lost their partitioning, so the same pairs and accounts, stored ones included, were shuffled again for the window, the bucketed write and the trial join.
Fix: Deal the rolled-up uses and account changes into the tables' buckets by user, with more buckets for a large increment, and keep that partitioning through the checkpoints.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1796 -> 1585 s, shuffle 3.60 -> 2.14 GB, spill 0.00 -> 0.00 GB, read 1.06 -> 1.64 GB, longest task 18 -> 14 s, peak JVM execution memory of a task 302 -> 302 MB; at 6 GB of input CPU 5094 -> 4559 s, shuffle 22.27 -> 13.20 GB, spill 0.00 -> 0.00 GB, read 6.31 -> 9.81 GB, longest task 18 -> 12 s, peak JVM execution memory of a task 436 -> 436 MB; with hot keys, at 1 GB of input CPU 1392 -> 1499 s, shuffle 3.37 -> 2.01 GB, spill 0.00 -> 0.00 GB, read 1.02 -> 1.58 GB, longest task 15 -> 12 s, peak JVM execution memory of a task 268 -> 268 MB.

@@ -3,6 +3,9 @@
 The figures are never counted afresh. Each pair that an increment touches says in which night it
 appeared, became a power user, or joined or left the trial segment, and these changes are added to
 the last figures. A backlog of many nights therefore costs little more than one night.
+
+Uses and account changes are rolled up first, which bounds a heavy account's rows, and then dealt
+into the stored tables' buckets by user. All further work per user or pair stays within a bucket.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -15,7 +18,7 @@ from tierwise.functions.tiers import STANDARD_RULES, Tier, TierRules, in_tier
 from tierwise.incremental.base import receive
 from tierwise.incremental.users import UserTable
 from tierwise.operators.tiers import with_tier
-from tierwise.session import checkpoint
+from tierwise.session import checkpoint, partitioned_checkpoint
 from tierwise.sources.binding import TRIAL, bind_events
 from tierwise.sources.store import Commit, Table, TableStore
 
@@ -100,13 +103,15 @@ class NightlyAdoption:
         """Update all but the history. Returns a feature's figures per night that moved them."""
         commit.pin(rules=self.rules)
         weeks = events.groupBy(*PAIR, "night", week_start("event_time").alias("week")).count()
-        added = checkpoint(
-            weeks.groupBy(*PAIR, "night").agg(
-                F.sum("count").alias("total_uses"), F.collect_list("week").alias("weeks")
-            )
+        added = partitioned_checkpoint(
+            weeks.repartition("user_id")
+            .groupBy(*PAIR, "night")
+            .agg(F.sum("count").alias("total_uses"), F.collect_list("week").alias("weeks"))
         )
-        trials = self._update_users(commit, accounts, added)
-        pairs = self._update_tiers(commit, added, trials.where("moved").select("user_id"))
+        tasks = commit.size_for(added, self.TIERS, self.USERS)
+        trials = self._update_users(commit, accounts, added, tasks)
+        moved = checkpoint(trials.where("moved").select("user_id"))
+        pairs = self._update_tiers(commit, added, moved, tasks)
         changes = (
             _pair_changes(pairs.join(trials, "user_id", "left"))
             .unionByName(added.select("feature", "night", "total_uses"), allowMissingColumns=True)
@@ -120,7 +125,9 @@ class NightlyAdoption:
         commit.replace(self.LATEST, figures.groupBy("feature").agg(*latest))
         return figures
 
-    def _update_users(self, commit: Commit, accounts: DataFrame, active: DataFrame) -> DataFrame:
+    def _update_users(
+        self, commit: Commit, accounts: DataFrame, active: DataFrame, tasks: int
+    ) -> DataFrame:
         """Store the newest accounts. Returns each affected user's ``trial_steps`` in and out."""
         affected = accounts.select("user_id").union(active.select("user_id"))
         stored = commit.lookup(self.USERS, affected).withColumn("night", F.lit(_STORED))
@@ -130,12 +137,19 @@ class NightlyAdoption:
         def is_trial(name: str) -> Column:
             return F.col(name)["user_type"].eqNullSafe(TRIAL).cast("int")
 
-        changed = checkpoint(
-            accounts.select(stored.columns)
-            .union(stored)
-            .groupBy("user_id", "night")
-            .agg(F.max(account).alias("account"))
-            .withColumn("account", F.max("account").over(so_far(in_order)))
+        latest_first = Window.partitionBy("user_id", "night").orderBy(F.desc("account"))
+        nights = (
+            accounts.withColumn("account", account)
+            .withColumn("place", F.row_number().over(latest_first))
+            .where("place = 1")
+            .select("user_id", "night", "account")
+            .repartition(tasks, "user_id")
+        )
+        # A union with a table that has no buckets yet would lose the partitioning.
+        if self.USERS in commit:
+            nights = nights.union(stored.select("user_id", "night", account))
+        changed = partitioned_checkpoint(
+            nights.withColumn("account", F.max("account").over(so_far(in_order)))
             .withColumn("previous", F.lag("account").over(in_order))
             .where(~F.col("account").eqNullSafe(F.col("previous")))
             .withColumn("step", is_trial("account") - is_trial("previous"))
@@ -148,16 +162,19 @@ class NightlyAdoption:
         by_user = changed.where("step != 0").groupBy("user_id")
         return by_user.agg(steps, F.bool_or(is_new).alias("moved"))
 
-    def _update_tiers(self, commit: Commit, added: DataFrame, moved: DataFrame) -> DataFrame:
+    def _update_tiers(
+        self, commit: Commit, added: DataFrame, moved: DataFrame, tasks: int
+    ) -> DataFrame:
         """Store the grown pairs. Returns affected pairs with their first and their power night."""
         stored = commit.lookup(self.TIERS, added.select("user_id").union(moved))
+        nights = added.repartition(tasks, "user_id")
+        if self.TIERS in commit:
+            nights = nights.union(stored.withColumn("night", F.lit(_STORED)).select(added.columns))
         in_order = by_pair().orderBy("night")
+        uses = running_total("total_uses", in_order)
         weeks = F.array_distinct(F.flatten(F.collect_list("weeks").over(so_far(in_order))))
-        pairs = checkpoint(
-            stored.withColumn("night", F.lit(_STORED))
-            .select(added.columns)
-            .union(added)
-            .withColumns({"total_uses": running_total("total_uses", in_order), "weeks": weeks})
+        pairs = partitioned_checkpoint(
+            nights.withColumns({"total_uses": uses, "weeks": weeks})
             .withColumn("active_weeks", F.size("weeks"))
             .transform(with_tier, self.rules)
             .groupBy(*PAIR)

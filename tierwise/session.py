@@ -2,6 +2,7 @@
 
 import math
 import tempfile
+import threading
 import uuid
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
@@ -28,6 +29,9 @@ RECOMMENDED_SETTINGS = {
 # Grouping and sorting this many uses takes a task a few hundred megabytes.
 ROWS_PER_TASK = 1_000_000
 
+# Jobs that share a session must not take each other's passing settings for the session's own.
+_PLANNING = threading.Lock()
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -80,6 +84,25 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def partitioned_checkpoint(rows: DataFrame) -> DataFrame:
+    """A `checkpoint` that later joins, groups and writes by its partition columns do not shuffle.
+
+    Spark forgets how an adaptive plan left its rows partitioned, so adaptive execution is off for
+    the moment in which this plan is made. ``rows`` must be in a fitting number of tasks already.
+    """
+    # Spark also loses track of a column that was aliased to its own name, but not of a renamed one.
+    renamed = rows.toDF(*[f"{name}_" for name in rows.columns])
+    conf, adaptive = rows.sparkSession.conf, "spark.sql.adaptive.enabled"
+    with _PLANNING:
+        before = conf.get(adaptive)
+        conf.set(adaptive, "false")
+        try:
+            renamed._jdf.queryExecution().executedPlan()
+        finally:
+            conf.set(adaptive, before)
+    return checkpoint(renamed).toDF(*rows.columns)
+
+
 def written(rows: DataFrame, folder: str) -> DataFrame:
     """Store ``rows`` as a new Parquet table within ``folder``, and read them back.
 
