@@ -6,8 +6,14 @@ from itertools import combinations, groupby
 
 import pytest
 
-from tests.builders import log, noon, rows_of
-from tierwise.operators.journeys import session_paths, usage_sessions, workflow_funnel
+from tests.builders import as_raw, frame, log, noon, rows_of
+from tierwise.operators.journeys import (
+    HEAVY_USER_ROWS,
+    session_paths,
+    usage_sessions,
+    workflow_funnel,
+)
+from tierwise.sources.binding import bind_events
 
 MIDNIGHT, DAY = 43_200, 86_400
 
@@ -16,10 +22,11 @@ def uses(user, *steps):
     return [(user, feature, noon(0, seconds)) for feature, seconds in steps]
 
 
-def test_a_stop_and_its_routes_run_on_across_midnight():
+@pytest.mark.parametrize("heavy_rows", [HEAVY_USER_ROWS, 3, 0], ids=["whole", "mixed", "split"])
+def test_a_stop_and_its_routes_run_on_across_midnight(heavy_rows):
     steps = [("a", MIDNIGHT - 20), ("b", MIDNIGHT - 10), ("b", MIDNIGHT), ("a", MIDNIGHT + 1800)]
     events = log(uses("u", *steps, ("a", MIDNIGHT + 3601)), uses("v", ("b", 0), ("a", 0), ("a", 0)))
-    assert rows_of(session_paths(events)) == [
+    assert rows_of(session_paths(events, heavy_rows=heavy_rows)) == [
         (["a"], 4, 2, 3, 2),
         (["a", "b"], 2, 2, 2, 1),
         (["a", "b", "a"], 1, 1, 1, 1),
@@ -28,8 +35,22 @@ def test_a_stop_and_its_routes_run_on_across_midnight():
     ]
 
 
+@pytest.mark.parametrize("heavy_rows", [HEAVY_USER_ROWS, 0], ids=["whole", "split"])
+def test_routes_skip_broken_rows_and_keep_empty_names(heavy_rows):
+    # The broken and repeated rows are made up for the test.
+    broken = [(None, "a", noon(0)), ("", None, noon(0)), ("", "b", "junk")]
+    raw = frame("feature_events", as_raw(2 * [*broken, *uses("", ("a", 0), ("", 0))]))
+    assert rows_of(session_paths(bind_events(raw), heavy_rows=heavy_rows)) == [
+        ([""], 1, 1, 1, 0),
+        (["", "a"], 1, 1, 1, 1),
+        (["a"], 1, 1, 0, 1),
+    ]
+    assert session_paths(log(), heavy_rows=heavy_rows).isEmpty()
+
+
+@pytest.mark.parametrize("heavy_rows", [HEAVY_USER_ROWS, 0], ids=["whole", "split"])
 @pytest.mark.parametrize(("gap", "max_stops"), [(9000, 3), (2 * DAY, 4), (9000, 1)])
-def test_sessions_and_routes_equal_those_of_one_walk_through_time(gap, max_stops):
+def test_sessions_and_routes_equal_those_of_one_walk_through_time(gap, max_stops, heavy_rows):
     rng, now, steps, sessions = random.Random(gap), 0, [], []
     for _ in range(1500):
         now += rng.choice([0, 1, 4000, 4000, 9000, 9000, gap, gap + 1])
@@ -51,7 +72,7 @@ def test_sessions_and_routes_equal_those_of_one_walk_through_time(gap, max_stops
         ("u", noon(0, own[0][0]), noon(0, own[-1][0]), len(own), len({step[1] for step in own}))
         for own in sessions
     ]
-    assert rows_of(session_paths(events, max_stops, gap)) == [
+    assert rows_of(session_paths(events, max_stops, gap, heavy_rows=heavy_rows)) == [
         (list(path), seen[path], 1, entries[path], exits[path]) for path in sorted(seen)
     ]
 

@@ -68,6 +68,15 @@ def test_top_users_are_narrowed_down_before_a_feature_meets_in_one_task(plan_of)
     assert re.search(map_side, plan_of("top_users_per_feature"))
 
 
+def test_the_routes_of_ordinary_users_are_counted_where_their_uses_were_sorted(plan_of):
+    plan = plan_of("session_paths")
+    sorting, counting = plan.split("AdaptiveSparkPlan", 1)
+    assert sorting.count("Exchange") == 1
+    whole_users = counting[: counting.index("Scan ExistingRDD")]
+    [keys] = re.findall(r"Exchange hashpartitioning\((.*), 8\)", whole_users)
+    assert re.fullmatch(r"path#\d+", keys)
+
+
 def test_the_nightly_run_keeps_pairs_and_accounts_in_their_buckets(plan_of):
     plan = plan_of("nightly_adoption_run")
     # Of all the work per pair, only counting its weeks takes a shuffle.

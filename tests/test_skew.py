@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tests.builders import frame, log, noon, rows_of
 from tests.comparison import assert_matches_sql
+from tierwise import session
 from tierwise.operators import journeys
 from tierwise.operators.segments import usage_by_segment_at_time
 from tierwise.operators.sequence import attach_first_use, use_sequence
@@ -27,6 +28,11 @@ def test_no_more_heavy_keys_are_fetched_than_there_are_shuffle_partitions():
     ]
 
 
+def test_a_job_with_more_tasks_can_fetch_more_heavy_keys():
+    sizes = frame("name string, n bigint", [(f"key{n}", n) for n in range(30)])
+    assert sizes.where(heavy_keys(sizes, ["name"], "n", 0, limit=20)).count() == 20
+
+
 def test_rows_are_repeated_across_chunk_boundaries():
     repeated = repeat_rows(frame("n bigint", [(1,), (3,), (4,), (7,)]), "n", chunk=3)
     assert rows_of(repeated) == [(n, copy) for n in (1, 3, 4, 7) for copy in range(1, n + 1)]
@@ -53,6 +59,11 @@ def test_heavy_users_are_credited_to_the_segment_of_the_moment(spark, request, t
     assert_matches_sql(credited, sql_statement(activity.usage_by_segment_at_time), folder)
 
 
+def test_heavy_users_take_the_same_routes_as_any_other(spark, awkward_dir):
+    paths = journeys.session_paths(usage_log(spark, awkward_dir), heavy_rows=5)
+    assert_matches_sql(paths, sql_statement(activity.session_paths), awkward_dir)
+
+
 def test_a_flood_of_identical_uses_is_numbered_in_many_tasks():
     flood = [("robot", "export", noon(0))] * 4000
     numbered = use_sequence(log(flood, [("robot", "export", noon(-1))]), heavy_rows=50)
@@ -68,6 +79,7 @@ def test_an_endless_session_on_thousands_of_features_is_sorted_in_many_tasks(spa
         return stored
 
     monkeypatch.setattr(journeys, "checkpoint", measured)
+    monkeypatch.setattr(session, "checkpoint", measured)
     events = log([("robot", f"feature {n % 3000}", noon(0, 600 * n)) for n in range(12_000)])
     spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     try:
@@ -77,4 +89,5 @@ def test_an_endless_session_on_thousands_of_features_is_sorted_in_many_tasks(spa
         spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
     assert sessions == [("robot", noon(0), noon(0, 600 * 11_999), 12_000, 3000)]
     assert paths == 3 * 3000
+    assert len(shares) == 2
     assert max(shares) < 0.3

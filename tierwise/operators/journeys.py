Shuffle ordinary users only once in session_paths

Symptom: session_paths shuffled about six times the size of its input.
Evidence: On 7.2 million events it wrote and read 266 MB of shuffle. Every user was split by day like a heavy account, so 102 MB went to joining their days up again and 30 MB to counting users per path.
Fix: Count each user's uses first and split only the heavy users by day. All others stay whole in one task, where their routes are also counted.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1224 -> 926 s, shuffle 2.81 -> 1.29 GB, spill 0.00 -> 0.00 GB, read 0.44 -> 0.88 GB, longest task 13 -> 10 s, peak JVM execution memory of a task 235 -> 235 MB; at 6 GB of input CPU 5138 -> 4320 s, shuffle 16.83 -> 7.68 GB, spill 0.00 -> 0.00 GB, read 2.64 -> 5.29 GB, longest task 13 -> 12 s, peak JVM execution memory of a task 705 -> 705 MB; with hot keys, at 1 GB of input CPU 1169 -> 957 s, shuffle 2.72 -> 1.37 GB, spill 0.00 -> 0.00 GB, read 0.43 -> 0.86 GB, longest task 12 -> 12 s, peak JVM execution memory of a task 336 -> 336 MB.

@@ -1,6 +1,6 @@
 """How users move across features: their sessions, their routes, and ordered workflows.
 
-These follow a user through time, yet no task ever sorts more than one day of one user's uses. What
+These follow a user through time, yet a heavy user's uses are only ever sorted a day at a time. What
 crosses midnight is settled afterwards, from a few rows per day.
 """
 
@@ -12,8 +12,11 @@ from pyspark.sql import functions as F
 
 from tierwise.functions.dates import event_day
 from tierwise.functions.series import PAIR, so_far
-from tierwise.session import checkpoint, tasks_for
+from tierwise.operators.skew import heavy_keys
+from tierwise.session import ROWS_PER_TASK, checkpoint, partitioned_checkpoint, tasks_for
 
+# Users with up to this many uses can be dealt out whole and still fill the tasks evenly.
+HEAVY_USER_ROWS = ROWS_PER_TASK // 100
 SESSION_GAP_SECONDS = 1800
 WORKFLOW = ("search", "reporting", "export")
 WORKFLOW_SECONDS = 14 * 86_400
@@ -76,8 +79,12 @@ def usage_sessions(
     return within_day.select(*session, *totals).unionByName(near_midnight)
 
 
-def _by_user_and_day(events: DataFrame, tasks: int) -> DataFrame:
-    return events.withColumn("day", event_day("event_time")).repartition(tasks, "user_id", "day")
+def _by_user_and_day(events: DataFrame, tasks: int, split: Column | bool = True) -> DataFrame:
+    """Deal out the uses by user and ``day``. A user who is not to be ``split`` has a null day."""
+    day = F.when(F.lit(split), event_day("event_time"))
+    # With a constant among the keys, Spark would not see that each user's rows are together.
+    keys = ["user_id"] if split is False else ["user_id", day]
+    return events.repartition(tasks, *keys).withColumn("day", day)
 
 
 def _with_run_start(spans: DataFrame, group: WindowSpec, gap: timedelta, name: str) -> DataFrame:
@@ -97,20 +104,26 @@ def session_paths(
     max_stops: int = 3,
     gap_seconds: int = SESSION_GAP_SECONDS,
     tasks: int | None = None,
+    heavy_rows: int = HEAVY_USER_ROWS,
 ) -> DataFrame:
     """Every route of up to ``max_stops`` stops within a session, and how often it is taken.
 
     A stop is an unbroken run of uses of one feature; simultaneous uses go by feature name.
     ``entries`` and ``exits`` count the occurrences that begin and that end their session.
 
-    A route from the middle of a day is settled within that day. Only the first and last few stops
-    of each day meet those of the user's other days. ``tasks`` is as in `usage_sessions`.
+    Each user's uses are counted first. Most users are then shuffled once, whole, and their routes
+    are counted where they land. The largest with over ``heavy_rows`` uses are split by day: a route
+    from the middle of a day is settled within that day, and only the first and last few stops of
+    each day meet those of the user's other days. ``tasks`` is as in `usage_sessions`.
     """
     gap, tasks = timedelta(seconds=gap_seconds), tasks or tasks_for(events)
+    # A user whom this limit leaves whole has less than a tenth of an average task's uses.
+    sizes, limit = events.groupBy("user_id").count(), 10 * tasks
+    is_heavy = heavy_keys(sizes, ["user_id"], "count", heavy_rows, limit)
     day, user = Window.partitionBy("user_id", "day"), Window.partitionBy("user_id")
     in_day, overall = day.orderBy("start", "feature"), user.orderBy("start", "feature")
-    stops = checkpoint(
-        _by_user_and_day(events, tasks)
+    stops = partitioned_checkpoint(
+        _by_user_and_day(events, tasks, split=False if is_heavy is None else is_heavy)
         .select(*PAIR, F.col("event_time").alias("start"), "day")
         .distinct()
         .withColumn("day_end", F.max("start").over(day))
@@ -120,6 +133,7 @@ def session_paths(
         .withColumn("after", F.max("before").over(day) - F.col("before"))
         .transform(_with_routes, in_day, max_stops)
     )
+    whole, split = stops.where("day IS NULL"), stops.where("day IS NOT NULL")
     settled = (F.col("before") > 0) & (F.col("after") >= max_stops)
     # A day's first stop may turn out to continue a session, or even the last stop, of a day before.
     revised = {
@@ -127,22 +141,16 @@ def session_paths(
         for name, value in _against_previous(overall, "day_end", gap).items()
     }
     across_days = (
-        stops.where((F.col("before") <= max_stops) | ~settled)
+        split.where((F.col("before") <= max_stops) | ~settled)
         .repartition(tasks, "user_id")
         .withColumns(revised)
         .where("opens OR moves")
         .transform(_with_routes, overall, max_stops)
     )
+    rejoined = split.where(settled).unionByName(across_days.where(~settled))
     return (
-        stops.where(settled)
-        .unionByName(across_days.where(~settled))
-        .select("user_id", "opens", F.inline("routes"))
-        .groupBy("path", "user_id")
-        .agg(
-            F.count("*").alias("occurrences"),
-            F.count_if("opens").alias("entries"),
-            F.count_if("closes").alias("exits"),
-        )
+        _count_routes(whole, "user_id", "day")
+        .unionByName(_count_routes(rejoined, "user_id"))
         .groupBy("path")
         .agg(
             F.sum("occurrences").alias("occurrences"),
@@ -153,6 +161,20 @@ def session_paths(
     )
 
 
+def _count_routes(stops: DataFrame, *user: str) -> DataFrame:
+    """One row of counts per path and value of the columns ``user``, without those columns."""
+    return (
+        stops.select(*user, "opens", F.inline("routes"))
+        .groupBy("path", *user)
+        .agg(
+            F.count("*").alias("occurrences"),
+            F.count_if("opens").alias("entries"),
+            F.count_if("closes").alias("exits"),
+        )
+        .drop(*user)
+    )
+
+
 def _against_previous(in_time: WindowSpec, ended: str, gap: timedelta) -> dict[str, Column]:
     """Whether a row ``opens`` a session, and whether it ``moves`` to another feature."""
     return {

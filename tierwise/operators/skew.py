@@ -16,19 +16,21 @@ from tierwise.session import shuffle_partitions
 HEAVY_ROWS = 100_000
 
 
-def heavy_keys(sizes: DataFrame, keys: Sequence[str], size: str, threshold: int) -> Column | None:
+def heavy_keys(
+    sizes: DataFrame, keys: Sequence[str], size: str, threshold: int, limit: int | None = None
+) -> Column | None:
     """A test for the largest keys with more than ``threshold`` rows; None if there are none.
 
     ``sizes`` has one row per key, with its number of rows in the column ``size``. At most one
     8-byte hash per shuffle partition is fetched, so a key that is left out has no more rows than
-    the threshold or than an average partition.
+    the threshold or than an average partition. ``limit`` sets another number of hashes.
     """
     fingerprint = F.xxhash64(*keys)
     largest = (
         sizes.where(F.col(size) > threshold)
         .orderBy(F.desc(size))
         .select(fingerprint)
-        .take(shuffle_partitions(sizes))
+        .take(limit or shuffle_partitions(sizes))
     )
     return fingerprint.isin([row[0] for row in largest]) if largest else None
 
