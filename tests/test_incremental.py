@@ -155,6 +155,17 @@ def test_a_power_user_is_announced_once_and_corrected_by_late_uses(store):
     assert (len(evidence.first_uses), len(evidence.week_openers)) == (25, 5)
 
 
+def test_an_alert_counts_repeated_uses_and_empty_names_but_no_broken_rows(store):
+    alerts = PowerUserAlerts(store)
+    alerts.start(log())
+    # The broken rows are made up for the test.
+    nameless = weekly(None, "", 21, 1, 1, 1, 1) + weekly("", None, 21, 1, 1, 1, 1)
+    alerts.merge(batch(1, nameless, [("", "", "junk")], weekly("", "", 20, 1, 1, 1, 1)))
+    assert alerts.read().isEmpty()
+    alerts.merge(batch(2, on_days("", "", {0: 1})))
+    assert rows_of(alerts.read()) == [("", "", noon(28), 28)]
+
+
 def test_a_dormancy_alert_is_raised_closed_and_withdrawn(store):
     def stored():
         return rows_of(store.read(DormancyAlerts.ALERTS), "alert_date", "returned_date", "status")

@@ -3,9 +3,10 @@
 import pytest
 from pyspark.sql import functions as F
 
-from tests.builders import frame, log, noon, rows_of
+from tests.builders import frame, log, noon, rows_of, weekly
 from tests.comparison import assert_matches_sql
 from tierwise import session
+from tierwise.incremental.alerts import PowerUserAlerts
 from tierwise.operators import journeys
 from tierwise.operators.segments import usage_by_segment_at_time
 from tierwise.operators.sequence import attach_first_use, use_sequence
@@ -71,6 +72,23 @@ def test_a_flood_of_identical_uses_is_numbered_in_many_tasks():
     assert largest_task_share(numbered) < 0.3
 
 
+def test_a_flood_is_dealt_out_before_it_is_sorted_for_an_alert(spark, store, monkeypatch):
+    dealt, frame_type = [], type(spark.range(0))
+    repartition = frame_type.repartition
+    events = log(weekly("robot", "export", 4000, 1, 1, 1, 1)).repartition(40)
+
+    def recorded(rows, *keys):
+        dealt.append(repartition(rows, *keys))
+        return dealt[-1]
+
+    monkeypatch.setattr(frame_type, "repartition", recorded)
+    alerts = PowerUserAlerts(store)
+    alerts.start(events)
+    assert "Sort" not in dealt[0]._jdf.queryExecution().executedPlan().toString()
+    assert largest_task_share(dealt[0]) < 0.3
+    assert rows_of(alerts.read()) == [("robot", "export", noon(28), 28)]
+
+
 def test_an_endless_session_on_thousands_of_features_is_sorted_in_many_tasks(spark, monkeypatch):
     shares, checkpoint = [], journeys.checkpoint
 

@@ -6,7 +6,7 @@ import pytest
 
 from tests.builders import accounts, as_batch, day, frame, log, noon, rows_of, weekly
 from tierwise import session
-from tierwise.incremental.alerts import DormancyAlerts
+from tierwise.incremental.alerts import DormancyAlerts, PowerUserAlerts
 from tierwise.incremental.tiers import TierSpells, TierTable, WeeklyTrend
 from tierwise.models.propensity import early_behaviour
 from tierwise.operators.journeys import session_paths, usage_sessions
@@ -104,6 +104,16 @@ def test_dormancy_is_watched_in_as_many_tasks_as_a_micro_batch_needs(store, stre
     assert rows_of(alerts.read()) == expected
 
 
+def test_power_users_are_found_in_as_many_tasks_as_a_micro_batch_needs(
+    store, stream, stored_widths
+):
+    alerts = PowerUserAlerts(store)
+    follow_events(stream, alerts).awaitTermination()
+    assert stored_widths == {TASKS}
+    alerts.merge(frame("event_batches", as_batch(1, weekly("user 7", "export", 0, 0, 0, 14, 1))))
+    assert rows_of(alerts.read()) == [("user 7", "export", noon(28), 28)]
+
+
 def test_trends_are_kept_in_as_many_tasks_as_a_micro_batch_needs(store, stream, stored_widths):
     trend = WeeklyTrend(store)
     follow_events(stream, trend).awaitTermination()

Sort in tasks of bounded size in stream_power_user_alerts

Symptom: stream_power_user_alerts spilled to disk on large micro-batches.
Evidence: Each scan task sorted its whole file split, 101 MB for 0.7 million events, and the steps after it ran in a fixed number of tasks, so both grew until they spilled.
Fix: Deal the uses out to a task per million before sorting, by pair, week and file split so that a heavy pair stays spread. Then gather each pair straight into its bucket.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 835 -> 793 s, shuffle 2.02 -> 2.21 GB, spill 0.23 -> 0.00 GB, read 1.38 -> 1.38 GB, longest task 26 -> 11 s, peak JVM execution memory of a task 705 -> 84 MB; at 6 GB of input CPU 4449 -> 3982 s, shuffle 17.48 -> 14.53 GB, spill 1.25 -> 0.00 GB, read 14.88 -> 14.83 GB, longest task 25 -> 15 s, peak JVM execution memory of a task 705 -> 604 MB; with hot keys, at 1 GB of input CPU 813 -> 719 s, shuffle 1.76 -> 2.04 GB, spill 0.17 -> 0.00 GB, read 1.31 -> 1.31 GB, longest task 24 -> 10 s, peak JVM execution memory of a task 705 -> 84 MB.

@@ -16,6 +16,7 @@ from tierwise.incremental.base import MaintainedResult
 from tierwise.operators.activity import daily_counts, spread_daily_counts
 from tierwise.operators.progression import with_standing
 from tierwise.operators.retention import DORMANT_DAYS
+from tierwise.session import shuffle_partitions
 from tierwise.sources.store import Commit, Table, TableStore
 
 
@@ -46,9 +47,9 @@ class PowerUserAlerts(MaintainedResult):
 
     def absorb(self, commit: Commit, events: DataFrame) -> None:
         commit.pin(uses=self.uses, weeks=self.weeks)
-        commit.size_for(events, self.EVIDENCE, self.ALERTS)
+        tasks = max(commit.size_for(events, self.EVIDENCE, self.ALERTS), shuffle_partitions(events))
         stored = commit.lookup(self.EVIDENCE, events)
-        evidence = commit.upsert(self.EVIDENCE, self._evidence(stored, events))
+        evidence = commit.upsert(self.EVIDENCE, self._evidence(stored, events, tasks))
         reached_at = F.greatest(F.element_at("first_uses", -1), F.element_at("week_openers", -1))
         days = span_days(event_day(F.element_at("first_uses", 1)), event_day(reached_at))
         alerts = evidence.where(
@@ -60,14 +61,18 @@ class PowerUserAlerts(MaintainedResult):
     def read(self) -> DataFrame:
         return self.store.read(self.ALERTS)
 
-    def _evidence(self, stored: DataFrame, events: DataFrame) -> DataFrame:
+    def _evidence(self, stored: DataFrame, events: DataFrame, tasks: int) -> DataFrame:
         """Per touched pair: its earliest uses, and the first use in each of its earliest weeks."""
-        in_week = F.row_number().over(Window.partitionBy(*PAIR, "week").orderBy("event_time"))
-        # Spark applies the limit in every task before the shuffle, so no pair can swamp a task.
+        # A file split can hold too many uses to sort in memory, so they are dealt out first. Those
+        # of different splits stay apart, so that not even a flood within one week swamps a task.
+        group = [*PAIR, week_start("event_time"), "split"]
+        in_week = F.row_number().over(Window.partitionBy(*group).orderBy("event_time"))
         arrived = (
-            events.withColumn("week", week_start("event_time"))
+            events.withColumn("split", F.spark_partition_id())
+            .repartition(tasks, *group)
             .withColumn("place", in_week)
             .where(F.col("place") <= self.uses)
+            .repartition(tasks, *PAIR)
             .groupBy(*PAIR)
             .agg(F.collect_list("event_time").alias("times"))
         )
