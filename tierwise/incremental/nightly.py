Size the tasks of nightly_adoption_run to its input

Symptom: nightly_adoption_run spilled a little on a very large history.
Evidence: Each user's weeks were gathered in the session's fixed number of tasks, which grew with the log.
Fix: Count the uses first, and take a task and a bucket per million of them.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1796 -> 1585 s, shuffle 3.60 -> 2.14 GB, spill 0.00 -> 0.00 GB, read 1.06 -> 1.64 GB, longest task 18 -> 14 s, peak JVM execution memory of a task 302 -> 302 MB; at 6 GB of input CPU 5094 -> 4559 s, shuffle 22.27 -> 13.20 GB, spill 0.00 -> 0.00 GB, read 6.31 -> 9.81 GB, longest task 18 -> 12 s, peak JVM execution memory of a task 436 -> 436 MB; with hot keys, at 1 GB of input CPU 1392 -> 1499 s, shuffle 3.37 -> 2.01 GB, spill 0.00 -> 0.00 GB, read 1.02 -> 1.58 GB, longest task 15 -> 12 s, peak JVM execution memory of a task 268 -> 268 MB.

@@ -102,13 +102,13 @@ class NightlyAdoption:
     def _apply(self, commit: Commit, events: DataFrame, accounts: DataFrame) -> DataFrame:
         """Update all but the history. Returns a feature's figures per night that moved them."""
         commit.pin(rules=self.rules)
+        tasks = commit.size_for(events, self.TIERS, self.USERS)
         weeks = events.groupBy(*PAIR, "night", week_start("event_time").alias("week")).count()
         added = partitioned_checkpoint(
-            weeks.repartition("user_id")
+            weeks.repartition(tasks, "user_id")
             .groupBy(*PAIR, "night")
             .agg(F.sum("count").alias("total_uses"), F.collect_list("week").alias("weeks"))
         )
-        tasks = commit.size_for(added, self.TIERS, self.USERS)
         trials = self._update_users(commit, accounts, added, tasks)
         moved = checkpoint(trials.where("moved").select("user_id"))
         pairs = self._update_tiers(commit, added, moved, tasks)
